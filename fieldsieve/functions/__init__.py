@@ -1 +1,5 @@
-"""Column expressions. They look at one row at a time and run in the JVM."""
+"""Column expressions. They look at one row at a time and run in the JVM.
+
+Every node of an expression takes several calls into the JVM to build. The large expressions, here
+and in the operators, are therefore cached: streams and training loops ask for them again and again.
+"""

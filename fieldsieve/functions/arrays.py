@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +13,22 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row and hand it to `body`.
 
     Spark shares no work with or between lambdas: an expression named inside one is computed again
-    for every element.
+    for every element. Folding over nothing passes the value on without copying it.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
-def constant(items: list, element_type: str) -> Column:
+def constant(items: Sequence, element_type: str) -> Column:
     """A list of plain values or dicts as one literal, however long, so that plans stay small."""
     return F.from_json(F.lit(json.dumps(items, ensure_ascii=False)), f"array<{element_type}>")
 
 
+def constant_map(entries: dict[str, object], value_type: str) -> Column:
+    """A small dict as one literal map."""
+    values = constant(list(entries.values()), value_type)
+    return F.map_from_arrays(constant(list(entries), "string"), values)
+
+
 def no_texts() -> Column:
     """The empty list of strings."""
     return F.array().cast("array<string>")
@@ -41,8 +47,3 @@ def non_empty(texts: Column) -> Column:
 def ordered_union(*lists: Column) -> Column:
     """The non-empty items of all `lists`, each at its first occurrence."""
     return F.array_distinct(non_empty(F.concat(*lists)))
-
-
-def positions_where(flags: Column) -> Column:
-    """The positions, from 0, at which a list of booleans is true."""
-    return F.array_compact(F.transform(flags, lambda flag, position: F.when(flag, position)))

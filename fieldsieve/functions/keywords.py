@@ -1,40 +1,58 @@
-"""Searching a text for all the keywords of a hand-kept sheet at once."""
+"""Searching a text for all the keywords of a hand-kept sheet at once.
+
+An *entry* is a dict with a non-empty, lower-case `needle` and whatever else the caller wants back.
+"""
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import bind, constant
+from fieldsieve.functions.arrays import bind, constant, constant_map
 from fieldsieve.functions.text import HAN
 
-# Every keyword is filed under the first of these that it matches. A text that does not match it
-# cannot hold the keyword, so numbers skip nearly all keywords and English skips the Chinese ones.
-_SCRIPTS = [f"[{HAN}]", "[a-z]{3}", ""]
+# A keyword made of one script can occur only within a run of that script. Searching just those
+# runs shortens mixed text, and lets numbers skip nearly every keyword.
+_RUNS = [f"[{HAN}]{{2,}}", "[a-z_][a-z_ ]+"]
+
+# From this size on it pays to compile a keyword: the regular-expression engine skips through a
+# text, while `contains` looks at every byte.
+_LONG_TEXT_BYTES = 512
 
 
 def entries_in_text(text: Column, entries: list[dict], entry_type: str) -> Column:
-    """The `entries` whose lower-case `needle` occurs literally in the lower-cased `text`."""
-    by_script = {script: [] for script in _SCRIPTS}
+    """The `entries` whose needle occurs literally in the lower-cased `text`, in any order."""
+    by_run = {run: [] for run in [*_RUNS, None]}
     for entry in entries:
-        script = next(script for script in _SCRIPTS if re.search(script, entry["needle"]))
-        by_script[script].append(entry)
-    nothing = constant([], entry_type)
+        fitting = (run for run in _RUNS if re.fullmatch(run, entry["needle"]))
+        by_run[next(fitting, None)].append(entry)
+
+    def found(lowered: Column, run: str | None) -> Column:
+        candidates = constant(by_run[run], entry_type)
 
-    def found(lowered: Column, script: str) -> Column:
-        candidates = constant(by_script[script], entry_type)
-        if script:
-            candidates = F.when(lowered.rlike(script), candidates).otherwise(nothing)
-        return F.filter(candidates, lambda entry: lowered.contains(entry.needle))
+        def scan(part: Column) -> Column:
+            return F.filter(candidates, lambda entry: part.contains(entry.needle))
 
-    return bind(F.lower(text), lambda lowered: F.concat(*(found(lowered, s) for s in _SCRIPTS)))
+        def search(part: Column) -> Column:
+            skipping = F.filter(candidates, lambda entry: F.rlike(part, entry.needle))
+            size = F.octet_length(part)
+            nothing = F.when(size == 0, constant([], entry_type))
+            return nothing.when(size < _LONG_TEXT_BYTES, scan(part)).otherwise(skipping)
+
+        if run is None:
+            return scan(lowered)
+        return bind(F.array_join(F.regexp_extract_all(lowered, F.lit(run), 0), "|"), search)
+
+    return bind(F.lower(text), lambda lowered: F.concat(*(found(lowered, run) for run in by_run)))
 
 
 def entries_in_list(words: Column, entries: list[dict], entry_type: str) -> Column:
-    """The `entries` whose `needle` equals one of `words`."""
-    candidates = constant(entries, entry_type)
-    return bind(
-        words, lambda known: F.filter(candidates, lambda e: F.array_contains(known, e.needle))
-    )
+    """The `entries` whose needle equals one of `words`, each once, in any order."""
+    by_needle = defaultdict(list)
+    for entry in entries:
+        by_needle[entry["needle"]].append(entry)
+    index = constant_map(by_needle, f"array<{entry_type}>")
+    return F.flatten(F.array_compact(F.transform(F.array_distinct(words), lambda w: index[w])))

@@ -9,12 +9,12 @@ from __future__ import annotations
 import operator
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import bind, constant
+from fieldsieve.functions.arrays import constant_map
 from fieldsieve.functions.text import WORD_CHARACTERS
 
 
@@ -56,23 +56,26 @@ PATTERNS = (
         "location", 3, "位置字段特征", r"(?i)(lat|lng|gps|longitude|latitude|经度|纬度|定位|轨迹)"
     ),
 )
-PATTERN_NAMES = [pattern.name for pattern in PATTERNS]
+PATTERN_NAMES = tuple(pattern.name for pattern in PATTERNS)
+
+# Any number is an amount, so that format shapes a profile but says nothing about a whole field.
+FIELD_PATTERNS = tuple(name for name in PATTERN_NAMES if name != "amount")
 
 # Formats of which a single occurrence is worth acting on.
-STRONG_PATTERNS = [
+STRONG_PATTERNS = (
     "mobile_phone",
     "email",
     "id_number",
     "bank_card",
     "social_credit_code",
     "secret_token",
-]
+)
 
-# Zero-width tests put in front of a pattern to give up early at positions where no match needs to
-# start. The first also stops long runs of letters from taking quadratic time.
+# Zero-width tests put in front of a pattern to give up early where no match needs to start. The
+# first also stops long runs of letters from taking quadratic time.
 _OPENINGS = {
     "email": r"(?<![A-Za-z0-9._%+-])",
-    "secret_token": r"(?i:(?=[steap]))",
+    "secret_token": r"(?=[sSſtTeEaApP])",
     "location": r"(?=[lLgG经纬定轨])",
 }
 
@@ -82,23 +85,34 @@ def java_regex(pattern: Pattern) -> str:
     word = f"[{WORD_CHARACTERS}]"
     regex = pattern.regex.replace(r"\w", WORD_CHARACTERS).replace("$", r"\n?\z")
     if regex.startswith(r"\b"):
-        regex = rf"(?<!{word})" + regex.removeprefix(r"\b")
+        regex = rf"(?=[\dA-Za-z])(?<!{word})" + regex.removeprefix(r"\b")
     regex = regex.replace(r"\b", rf"(?:(?<={word})(?!{word})|(?<!{word})(?={word}))")
-    # The JVM looks behind by whole code points only if a supplementary character follows somewhere
-    # in the pattern's text; the last group holds one and matches nothing.
-    return f"(?U){_OPENINGS.get(pattern.name, '')}(?:{regex})(?:\U00010000){{0}}"
+    if "(?<" in regex:
+        # The JVM looks behind by whole code points only if the pattern's text goes on to hold a
+        # supplementary character. This group holds one and matches nothing.
+        regex += "(?:\U00010000){0}"
+    return f"(?U){_OPENINGS.get(pattern.name, '')}(?:{regex})"
 
 
 def pattern_mask(text: Column, names: Collection[str] = PATTERN_NAMES) -> Column:
     """The mask of those formats among `names` that occur anywhere in `text`; 0 for null."""
+    size = F.octet_length(text)
+
+    def holds(*marks: str) -> Column:
+        return reduce(operator.or_, map(text.contains, marks))
+
     # A cheap test that every match must pass spares most texts most of the searches.
+    has_long_number = (size >= 11) & (holds("****") | text.rlike(r"(?U)\d{11}"))
     gates = [
-        (text.rlike(r"(?U)\d{4}"), ["mobile_phone", "id_number", "bank_card", "date", "datetime"]),
-        (text.contains("@"), ["email"]),
-        (text.contains(".") | text.contains("://"), ["ip_address", "url"]),
-        (text.rlike("[0-9A-Z]{18}"), ["social_credit_code"]),
-        (text.rlike("[:-]..[:-]..[:-]"), ["mac_address"]),
-        (text.isNotNull(), ["amount", "secret_token", "location"]),
+        (has_long_number, ["mobile_phone", "id_number", "bank_card"]),
+        (holds("@"), ["email"]),
+        (holds(".") & text.rlike(r"\.[^.]{1,3}\.[^.]{1,3}\."), ["ip_address"]),
+        (holds("://", "w.", "W."), ["url"]),
+        (holds("-", "/", "年") & text.rlike("[-/年]..?[-/月]"), ["date", "datetime"]),
+        ((size >= 18) & text.rlike("[0-9A-Z]{18}"), ["social_credit_code"]),
+        ((size >= 17) & holds(":", "-") & text.rlike("[:-]..[:-]..[:-]..[:-]"), ["mac_address"]),
+        (size >= 3, ["secret_token", "location"]),
+        (size >= 1, ["amount"]),
     ]
     masks = []
     for gate, gated in gates:
@@ -107,6 +121,12 @@ def pattern_mask(text: Column, names: Collection[str] = PATTERN_NAMES) -> Column
     return reduce(operator.add, masks)
 
 
+@cache
+def column_mask(column: str, names: tuple[str, ...] = PATTERN_NAMES) -> Column:
+    """The `pattern_mask` of a named column."""
+    return pattern_mask(F.col(column), names)
+
+
 def _bit_if_found(text: Column, name: str) -> Column:
     position = PATTERN_NAMES.index(name)
     return F.when(text.rlike(java_regex(PATTERNS[position])), 1 << position).otherwise(0)
@@ -117,10 +137,11 @@ def pattern_bit(mask: Column | str, name: str) -> Column:
     return F.getbit(mask, F.lit(PATTERN_NAMES.index(name)))
 
 
-def pattern_names(mask: Column) -> Column:
-    """The names of the formats in `mask`, in pattern order."""
-    names = constant(PATTERN_NAMES, "string")
-    return bind(mask, lambda bits: F.filter(names, lambda _, at: F.getbit(bits, at) == 1))
+@cache
+def pattern_names(mask: str) -> Column:
+    """The names of the formats in the column `mask`, in pattern order."""
+    names = (F.when(pattern_bit(mask, name) == 1, name).otherwise("") for name in PATTERN_NAMES)
+    return F.array_remove(F.array(*names), "")
 
 
 def pattern_evidence(names: Column) -> Column:
@@ -138,5 +159,5 @@ def pattern_tokens(names: Column) -> Column:
 
 
 def _definition(name: Column) -> Column:
-    definitions = constant(list(map(asdict, PATTERNS)), "struct<weight:int,evidence:string>")
-    return F.map_from_arrays(constant(PATTERN_NAMES, "string"), definitions)[name]
+    definitions = {pattern.name: asdict(pattern) for pattern in PATTERNS}
+    return constant_map(definitions, "struct<weight:int,evidence:string>")[name]

@@ -6,6 +6,8 @@ or from an aggregation over many rows; `profile_of` serves both, so they cannot
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,8 +54,15 @@ def value_traits(value: Column) -> Column:
     return pattern_mask(value) + numeric + chinese
 
 
-def tally_of_list(values: Column) -> Column:
-    """The tally of a list of non-empty values."""
+@cache
+def column_traits(column: str) -> Column:
+    """The `value_traits` of a named column."""
+    return value_traits(F.col(column))
+
+
+@cache
+def tally_of_list(values: str) -> Column:
+    """The tally of the column `values`, a list of non-empty texts."""
 
     def trait_counts(traits: Column) -> Column:
         return F.transform(
@@ -72,12 +81,14 @@ def tally_of_list(values: Column) -> Column:
     )
 
 
-def tally_of_rows(length: Column, traits: Column, copies: Column, is_new: Column) -> Column:
+@cache
+def tally_of_rows() -> Column:
     """The aggregate that tallies a group of rows.
 
     Each row stands for `copies` values of one `length` and with the same `traits`; `is_new` marks
     one row per distinct value.
     """
+    length, traits, copies, is_new = map(F.col, ["length", "traits", "copies", "is_new"])
     return record(
         values=F.sum(copies),
         distinct_values=F.count_if(is_new),
@@ -93,8 +104,10 @@ def is_mostly_unique(unique_ratio: Column, value_count: Column) -> Column:
     return (unique_ratio >= MOSTLY_UNIQUE) & (value_count >= MIN_VALUES_FOR_UNIQUENESS)
 
 
-def profile_of(tally: Column) -> Column:
-    """The profile struct: `PROFILE_COLUMNS`, and `total_length` for the exact mean."""
+@cache
+def profile_of(column: str) -> Column:
+    """The profile of the tally in `column`: `PROFILE_COLUMNS`, and the exact `total_length`."""
+    tally = F.col(column)
     count = tally["values"]
     avg_length = rounded_share(tally.total_length, count, 2)
     unique_ratio = rounded_share(tally.distinct_values, count)

@@ -62,4 +62,4 @@ def display_list(items: Column | str) -> Column:
 
 def has_han(text: Column) -> Column:
     """Whether `text` holds a Chinese character."""
-    return text.rlike(f"[{HAN}]")
+    return (F.octet_length(text) > F.length(text)) & text.rlike(f"[{HAN}]")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,12 +74,13 @@ def flag_token(flag: Column, name: str) -> Column:
     return F.concat(F.lit(f"{name}_"), flag.cast("string"))
 
 
-def counted_terms(feature_text: Column) -> Column:
-    """The distinct words and word pairs of a text, as a list of (term, term_count).
+@cache
+def counted_terms(column: str) -> Column:
+    """The distinct words and word pairs of a text column, as a list of (term, term_count).
 
     Counting within the row saves a shuffle of every term occurrence.
     """
-    words = F.regexp_extract_all(F.lower(feature_text), F.lit(f"[{WORD_CHARACTERS}]{{2,}}"), 0)
+    words = F.regexp_extract_all(F.lower(column), F.lit(f"[{WORD_CHARACTERS}]{{2,}}"), 0)
     return bind(F.sort_array(bind(words, _with_pairs)), _run_lengths)
 
 

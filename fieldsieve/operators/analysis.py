@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.arrays import constant, no_texts
-from fieldsieve.functions.patterns import PATTERN_NAMES
+from fieldsieve.functions.patterns import FIELD_PATTERNS
 from fieldsieve.operators import features, rules
 from fieldsieve.operators.bayes import Model
 from fieldsieve.operators.classification import classify
@@ -40,8 +40,6 @@ VERDICT_COLUMNS = [
     "grading_source",
 ]
 
-# Any number is an amount, so that format shapes a profile but says nothing about a whole field.
-_FIELD_PATTERNS = [name for name in PATTERN_NAMES if name != "amount"]
 _WORD_BITS = 64
 
 
@@ -56,10 +54,20 @@ class Analyzer:
 
     def analyze(self, records: DataFrame, keys: Sequence[str] = ("field_id",)) -> DataFrame:
         """Add description, classification and grade to records, from the samples they carry."""
-        return self._judge(rules.with_rule_hits(features.describe(records), self.book), keys)
+        return self.analyze_described(features.describe(records), keys)
+
+    def analyze_described(
+        self, described: DataFrame, keys: Sequence[str] = ("field_id",)
+    ) -> DataFrame:
+        """Classify and grade described records.
+
+        They are read twice, for scoring and for the rest. That is cheap while each side needs other
+        columns; a caller who reports the descriptions too does better to cache them.
+        """
+        return self._judge(rules.with_rule_hits(described, self.book), keys)
 
     def analyze_values(self, records: DataFrame, counted: DataFrame) -> DataFrame:
-        """The same for the records that occur in `counted`, from all their counted values.
+        """Analyse the records that occur in `counted`, from all their counted values.
 
         Each value is searched by itself. What it triggers is folded into fixed-size counters and
         bit sets, so one value among billions is noticed and no field's values meet in one task.
@@ -74,7 +82,7 @@ class Analyzer:
         in_metadata = features.with_patterns(bare.join(scans.hint("merge"), "field_id"))
         found = F.concat("matched_patterns", "profile.pattern_names")
         profiled = in_metadata.withColumn(
-            "matched_patterns", F.array_intersect(constant(_FIELD_PATTERNS, "string"), found)
+            "matched_patterns", F.array_intersect(constant(FIELD_PATTERNS, "string"), found)
         )
         value_hits = _set_bits(F.col("value_hits"), len(self.book.rows))
         hits = rules.rule_hits(features.metadata_text(), self.book, value_hits)

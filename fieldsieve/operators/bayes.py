@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,14 +103,29 @@ def fit(examples: DataFrame, keys: Sequence[str], settings: Settings = Settings(
 
     weights = tfidf.weigh_terms(examples, sum(counts.values()), keys)
     vocabulary = materialize(_sum_by_label(weights, labels))
-    label_sums = (F.sum(_for_label(F.col("weight_sums"), n)) for n in range(len(labels)))
-    size, size_bytes, weight_totals = vocabulary.agg(
-        F.count("*"), F.sum(row_bytes(vocabulary)), F.array(*label_sums)
-    ).first()
-    if not size:
+
+    # Each term is counted and measured at its first label, so one pass gives all the totals.
+    is_first = F.col("offset") == 0
+    sums = (
+        _by_label(vocabulary.withColumn("bytes", row_bytes(vocabulary)))
+        .groupBy("label_no")
+        .agg(
+            F.sum("weight_sum").alias("weight"),
+            F.count_if(is_first).alias("terms"),
+            F.sum(F.when(is_first, F.col("bytes")).otherwise(0)).alias("bytes"),
+        )
+        .collect()
+    )
+    if not sums:
         raise ValueError("The training examples hold no terms")
-    totals = [LabelTotals(x, counts[x], total or 0.0) for x, total in zip(labels, weight_totals)]
-    return Model(vocabulary, size, size_bytes, totals, settings)
+    weight = {labels[row.label_no]: row.weight for row in sums}
+    return Model(
+        vocabulary=vocabulary,
+        vocabulary_size=sum(row.terms for row in sums),
+        vocabulary_bytes=sum(row.bytes for row in sums),
+        totals=[LabelTotals(label, counts[label], weight.get(label, 0.0)) for label in labels],
+        settings=settings,
+    )
 
 
 def count_labels(examples: DataFrame, at_least: int = 1) -> dict[str, int]:
@@ -131,8 +147,11 @@ def _sum_by_label(weights: DataFrame, labels: list[str]) -> DataFrame:
     return by_term.select("term", "idf", first.alias("first_label"), sums.alias("weight_sums"))
 
 
-def _for_label(values: Column, label_no: int) -> Column:
-    return F.get(values, label_no - F.col("first_label"))
+def _by_label(vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary with a row, a `label_no` and a `weight_sum` for each label that saw a term."""
+    pairs = vocabulary.select("*", F.posexplode("weight_sums").alias("offset", "weight_sum"))
+    seen = pairs.filter(F.col("weight_sum") > 0)
+    return seen.withColumn("label_no", F.col("first_label") + F.col("offset"))
 
 
 def with_probabilities(texts: DataFrame, model: Model, keys: Sequence[str]) -> DataFrame:
@@ -143,26 +162,34 @@ def with_probabilities(texts: DataFrame, model: Model, keys: Sequence[str]) -> D
     """
     if model.vocabulary_bytes > broadcast_limit(texts.sparkSession):
         texts = materialize(texts)
-    terms = texts.select(*keys, F.posexplode_outer(counted_terms(F.col("feature_text"))))
+    terms = texts.select(*keys, F.posexplode_outer(counted_terms("feature_text")))
     terms = terms.select(*keys, "pos", "col.*")
     lifts = model.vocabulary.withColumn("lifts", F.transform("weight_sums", model.lift))
     known = lookup(terms, lifts.drop("weight_sums"), "term", "left", model.vocabulary_bytes)
+    weighted = known.withColumn("weight", tfidf.raw_weight())
+    summed = weighted.groupBy(*keys).agg(_term_sums(len(model.labels)).alias("_sums"))
 
-    weight = F.col("weight")
-    label_lifts = (F.sum(weight * _for_label(F.col("lifts"), n)) for n in range(len(model.labels)))
-    sums = F.struct(
+    sums = F.col("_sums")
+    refusal = F.raise_error(F.lit(f"Fields need a unique, non-null key in {', '.join(keys)}"))
+    log_scores = F.when(sums.texts == 1, _log_scores(sums, model)).otherwise(refusal)
+    return (
+        texts.join(summed.hint("merge"), list(keys), "left")
+        .withColumn("_log_scores", log_scores)
+        .withColumn("millionths", _softmax("_log_scores"))
+        .drop("_sums", "_log_scores")
+    )
+
+
+@cache
+def _term_sums(label_count: int) -> Column:
+    weight, first_label = F.col("weight"), F.col("first_label")
+    lifts = (F.sum(weight * F.get("lifts", n - first_label)) for n in range(label_count))
+    return F.struct(
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("texts"),
         F.sum(weight).alias("weight"),
         F.sqrt(F.sum(weight * weight)).alias("length"),
-        F.array(*label_lifts).alias("lifts"),
+        F.array(*lifts).alias("lifts"),
     )
-    summed = known.withColumn("weight", tfidf.raw_weight()).groupBy(*keys).agg(sums.alias("_sums"))
-
-    sums = F.col("_sums")
-    refusal = F.raise_error(F.lit(f"Fields need a unique, non-null key in {', '.join(keys)}"))
-    millionths = F.when(sums.texts == 1, bind(_log_scores(sums, model), _softmax)).otherwise(refusal)
-    scored = texts.join(summed.hint("merge"), list(keys), "left")
-    return scored.withColumn("millionths", millionths).drop("_sums")
 
 
 def _log_scores(sums: Column, model: Model) -> Column:
@@ -173,7 +200,8 @@ def _log_scores(sums: Column, model: Model) -> Column:
     return F.zip_with(model.classes(), sums.lifts, score)
 
 
-def _softmax(scores: Column) -> Column:
+@cache
+def _softmax(scores: str) -> Column:
     def in_millionths(odds: Column) -> Column:
         return F.aggregate(
             odds,
@@ -197,11 +225,8 @@ def label_probabilities(scored: DataFrame, model: Model, keys: Sequence[str]) ->
 def term_weights(model: Model) -> DataFrame:
     """The model as one row per label and term seen with it."""
     term_total = F.aggregate("weight_sums", F.lit(0.0), lambda total, weight: total + weight)
-    pairs = model.vocabulary.withColumn("term_total", term_total).select(
-        "*", F.posexplode("weight_sums").alias("offset", "weight_sum")
-    )
-    label, weight_sum = model.classes()[F.col("first_label") + F.col("offset")], F.col("weight_sum")
-    return pairs.filter(weight_sum > 0).select(
+    label, weight_sum = model.classes()[F.col("label_no")], F.col("weight_sum")
+    return _by_label(model.vocabulary.withColumn("term_total", term_total)).select(
         label.label.alias("label"),
         "term",
         "weight_sum",

@@ -5,6 +5,8 @@ Boosts are counted in whole tenths, so that their sums are exact.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,7 @@ def _boost(needle: str, label_id: str, weight: float) -> dict:
     return {"needle": needle, "label_id": label_id, "tenths": round(weight * 10)}
 
 
+@lru_cache
 def _keyword_boosts(labels: LabelCatalog) -> Column:
     """The catalogue keywords that a record's metadata holds.
 
@@ -61,6 +64,7 @@ def _keyword_boosts(labels: LabelCatalog) -> Column:
     )
 
 
+@lru_cache
 def record_boosts(labels: LabelCatalog) -> Column:
     """Every keyword and format boost that a record with `matched_patterns` earns."""
     by_format = [_boost(*entry) for entry in PATTERN_BOOSTS]
@@ -69,8 +73,7 @@ def record_boosts(labels: LabelCatalog) -> Column:
     )
 
 
-def tenths_for(boosts: Column, label: Column) -> Column:
-    """What `boosts` give to one label."""
+def _tenths_for(boosts: Column, label: Column) -> Column:
     own = F.filter(boosts, lambda boost: boost.label_id == label)
     return F.aggregate(own, F.lit(0), lambda total, boost: total + boost.tenths)
 
@@ -91,8 +94,8 @@ def label_boosts(records: DataFrame, labels: LabelCatalog) -> DataFrame:
             F.array_distinct(boosts.label_id),
             lambda label: record(
                 label_id=label,
-                keywords=tenths_for(from_keywords, label),
-                total=tenths_for(boosts, label),
+                keywords=_tenths_for(from_keywords, label),
+                total=_tenths_for(boosts, label),
             ),
         )
 

@@ -7,6 +7,7 @@ With or without a catalogue, classifying adds the same columns: `label_id`, `cat
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from fieldsieve.functions.json_text import record
 from fieldsieve.functions.numbers import rounded_share, share
 from fieldsieve.functions.text import display_list
 from fieldsieve.operators.bayes import MILLION, Model, with_probabilities
-from fieldsieve.operators.boosts import record_boosts, tenths_for
+from fieldsieve.operators.boosts import record_boosts
 from fieldsieve.sources.sheets import LabelCatalog
 
 
@@ -34,51 +35,54 @@ def classify(
     """
     if top_k < 0:
         raise ValueError("top_k must not be negative")
-    scored = with_probabilities(described, model, keys)
-    if labels is None:
-        scores, total = F.col("millionths"), F.lit(MILLION)
-    else:
-        scores = bind(record_boosts(labels), lambda boosts: _boosted_scores(model, boosts))
-        total = F.aggregate("_scores", F.lit(0).cast("long"), lambda total, score: total + score)
-
-    best = _best_first(F.col("_scores"), model, top_k or model.settings.top_k)
-    is_unsure = share(F.array_max("_scores"), "_total") < model.settings.review_threshold
-    ranked = (
-        scored.withColumn("_scores", scores)
-        .withColumn("_total", total)
-        .withColumns({"candidates": F.transform(best, _candidate), "need_review": is_unsure})
-        .drop("_scores", "_total")
-    )
+    names, settings = tuple(model.labels), model.settings
+    total = F.aggregate("_scores", F.lit(0).cast("long"), lambda total, score: total + score)
+    is_unsure = share(F.array_max("_scores"), "_total") < settings.review_threshold
     winner = F.col("candidates")[0]
-    return ranked.withColumns(
-        {
-            "label_id": winner.label_id,
-            "category": labels.category(winner.label_id) if labels else winner.label_id,
-            "classification_confidence": winner.probability,
-        }
+    verdict = {
+        "label_id": winner.label_id,
+        "category": labels.category(winner.label_id) if labels else winner.label_id,
+        "classification_confidence": winner.probability,
+        "need_review": is_unsure,
+    }
+    return (
+        with_probabilities(described, model, keys)
+        .withColumn("_scores", _boosted_scores(names, labels) if labels else F.col("millionths"))
+        .withColumn("_total", total if labels else F.lit(MILLION))
+        .withColumn("candidates", _candidates(names, top_k or settings.top_k))
+        .withColumns(verdict)
+        .drop("_scores", "_total")
     )
 
 
-def _boosted_scores(model: Model, boosts: Column) -> Column:
-    return F.zip_with(
-        "millionths",
-        constant(model.labels, "string"),
-        lambda score, label: score + tenths_for(boosts, label).cast("long") * (MILLION // 10),
-    )
+@lru_cache
+def _boosted_scores(names: tuple[str, ...], labels: LabelCatalog) -> Column:
+    def apply(scores: Column, boost: Column) -> Column:
+        def raised(score: Column, name: Column) -> Column:
+            return score + (name == boost.label_id).cast("long") * boost.tenths * (MILLION // 10)
 
+        return F.zip_with(scores, constant(names, "string"), raised)
 
-def _best_first(scores: Column, model: Model, count: int) -> Column:
-    entries = F.zip_with(
-        scores,
-        constant(model.labels, "string"),
-        lambda score, label: record(negated_score=-score, label=label),
-    )
-    return F.slice(F.sort_array(entries), 1, count)
+    return F.aggregate(record_boosts(labels), "millionths", apply)
+
+
+@lru_cache
+def _candidates(names: tuple[str, ...], count: int) -> Column:
+    """The best labels by `_scores`, ties by name. Only those that reach the cut are sorted."""
+
+    def contenders(cut: Column) -> Column:
+        return F.zip_with(
+            "_scores",
+            constant(names, "string"),
+            lambda score, name: F.when(score >= cut, record(negated=-score, name=name)),
+        )
 
+    def candidate(best: Column) -> Column:
+        return record(label_id=best["name"], probability=rounded_share(-best.negated, F.col("_total")))
 
-def _candidate(entry: Column) -> Column:
-    probability = rounded_share(-entry.negated_score, F.col("_total"))
-    return record(label_id=entry.label, probability=probability)
+    cut = F.sort_array("_scores", asc=False)[min(count, len(names)) - 1]
+    ranked = F.sort_array(F.array_compact(bind(cut, contenders)))
+    return F.transform(F.slice(ranked, 1, count), candidate)
 
 
 def most_probable_label(model: Model) -> Column:

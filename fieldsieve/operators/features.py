@@ -6,6 +6,8 @@ feature text or the evidence, so both can be stored and shared.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +38,18 @@ def record_name_pieces() -> Column:
 
 def with_patterns(records: DataFrame) -> DataFrame:
     """Add `matched_patterns`: the formats in a record's metadata and samples, read as one text."""
-    searched = records.withColumn("_searched", F.concat_ws(" ", metadata_text(), "samples"))
-    names = patterns.pattern_names(patterns.pattern_mask(F.col("_searched")))
-    return searched.withColumn("matched_patterns", names).drop("_searched")
+    return (
+        records.withColumn("_searched", F.concat_ws(" ", metadata_text(), "samples"))
+        .withColumn("_mask", patterns.column_mask("_searched", patterns.FIELD_PATTERNS))
+        .withColumn("matched_patterns", patterns.pattern_names("_mask"))
+        .drop("_searched", "_mask")
+    )
 
 
 def with_sample_profile(records: DataFrame) -> DataFrame:
     """Add the `profile` of the samples that each record carries itself."""
-    tallied = records.withColumn("_tally", profiles.tally_of_list(F.col("samples")))
-    return tallied.withColumn("profile", profiles.profile_of(F.col("_tally"))).drop("_tally")
+    tallied = records.withColumn("_tally", profiles.tally_of_list("samples"))
+    return tallied.withColumn("profile", profiles.profile_of("_tally")).drop("_tally")
 
 
 def comment_tokens(records: DataFrame, comment: str) -> Column:
@@ -53,28 +58,39 @@ def comment_tokens(records: DataFrame, comment: str) -> Column:
     A list column named `<comment>_words` replaces the built-in cutting. That is how the dictionary
     segmenter, or any tokenizer of the caller's, is plugged in.
     """
-    supplied = f"{comment}_words"
-    words = F.col(supplied) if supplied in records.columns else tokens.comment_words(F.col(comment))
+    return _comment_tokens(comment, f"{comment}_words" in records.columns)
+
+
+@cache
+def _comment_tokens(comment: str, is_cut: bool) -> Column:
+    words = F.col(f"{comment}_words") if is_cut else tokens.comment_words(F.col(comment))
     return tokens.prefixed(words, comment)
 
 
-def feature_tokens(profiled: DataFrame) -> Column:
-    """All model tokens of records that have a `profile` and `matched_patterns`."""
-    return F.concat(
-        tokens.identifier_tokens(F.col("table_name"), "table"),
-        tokens.identifier_tokens(F.col("column_name"), "column"),
-        *(comment_tokens(profiled, comment) for comment in COMMENT_COLUMNS),
+@cache
+def _name_tokens() -> list[Column]:
+    return [tokens.identifier_tokens(F.col(f"{kind}_name"), kind) for kind in ("table", "column")]
+
+
+@cache
+def _content_tokens() -> list[Column]:
+    return [
         tokens.type_tokens(F.col("data_type")),
         present(*(tokens.flag_token(F.col(flag), name) for flag, name in FLAG_TOKENS.items())),
         profiles.profile_tokens(F.col("profile")),
         patterns.pattern_tokens(F.col("matched_patterns")),
-    )
+    ]
 
 
 def with_feature_text(profiled: DataFrame) -> DataFrame:
-    """Add `feature_text`, the model's input, and its `token_count`."""
+    """Add `feature_text`, the model's input, and its `token_count`.
+
+    The records need a `profile` and `matched_patterns`.
+    """
+    comments = (comment_tokens(profiled, comment) for comment in COMMENT_COLUMNS)
     joined = {"feature_text": F.concat_ws(" ", "_tokens"), "token_count": F.size("_tokens")}
-    return profiled.withColumn("_tokens", feature_tokens(profiled)).withColumns(joined).drop("_tokens")
+    listed = profiled.withColumn("_tokens", F.concat(*_name_tokens(), *comments, *_content_tokens()))
+    return listed.withColumns(joined).drop("_tokens")
 
 
 def describe(records: DataFrame) -> DataFrame:
@@ -82,6 +98,7 @@ def describe(records: DataFrame) -> DataFrame:
     return with_feature_text(with_sample_profile(with_patterns(records)))
 
 
+@cache
 def evidence_features() -> Column:
     """What speaks for a described record's label, in words for people, sorted and distinct."""
     profile = F.col("profile")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache, lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,21 +35,30 @@ SENTENCES = {
 }
 
 
-def with_base_level(rows: DataFrame, labels: LabelCatalog, patterns: Column) -> DataFrame:
-    """Add the catalogue `entry` for `label_id`, `hint_floor`, and the `base_level` they demand."""
-    looked_up = rows.withColumns(
-        {
-            "entry": labels.entry(F.col("label_id")),
-            "hint_floor": F.arrays_overlap(patterns, constant(SEVERE_HINTS, "string")),
-        }
-    )
+def with_base_level(rows: DataFrame, labels: LabelCatalog) -> DataFrame:
+    """Add the catalogue `entry` for `label_id`, `hint_floor`, and the `base_level` they demand.
+
+    `hint_floor` says that `matched_patterns` hold one of the severe hints.
+    """
+    return rows.withColumns(_lookup_columns(labels)).withColumn("base_level", _base_level())
+
+
+@lru_cache
+def _lookup_columns(labels: LabelCatalog) -> dict[str, Column]:
+    return {
+        "entry": labels.entry(F.col("label_id")),
+        "hint_floor": F.arrays_overlap("matched_patterns", constant(SEVERE_HINTS, "string")),
+    }
+
+
+@cache
+def _base_level() -> Column:
     entry = F.col("entry")
-    base_level = raised_level(
+    return raised_level(
         F.when(entry.default_level == "", DEFAULT_LEVEL).otherwise(entry.default_level),
         F.when(entry.is_sensitive_personal_info | F.col("hint_floor"), "L4"),
         F.when(entry.is_personal_info | entry.important_data_hint, "L3"),
     )
-    return looked_up.withColumn("base_level", base_level)
 
 
 def grade(
@@ -62,30 +73,38 @@ def grade(
     `grading_confidence`, `controls`, `reason` and `grading_source`. Every source can only raise the
     level, so a wrong label never undercuts a rule.
     """
-    rows = with_base_level(with_rule_outcome(classified, book), labels, F.col("matched_patterns"))
-    confidence, label_controls = F.col("classification_confidence"), F.col("entry.controls")
-    causes = present(
-        F.when(confidence < review_threshold, "low_confidence"),
-        F.when(F.col("label_id") == FALLBACK_LABEL, "unknown_label"),
-        F.when(F.col("tag_review"), "candidate_tag"),
-        F.when(F.col("rule_review"), "rule_demands"),
-    )
-    level = raised_level(F.col("base_level"), F.col("rule_floor"))
-    decided = rows.withColumns({"level": level, "review_causes": causes})
+    rows = with_base_level(with_rule_outcome(classified, book), labels)
+    decided = rows.withColumns(_decision_columns(review_threshold))
+    return decided.withColumns(_consequence_columns(book)).drop("entry")
+
+
+@lru_cache
+def _decision_columns(review_threshold: float) -> dict[str, Column]:
+    return {
+        "level": raised_level(F.col("base_level"), F.col("rule_floor")),
+        "review_causes": present(
+            F.when(F.col("classification_confidence") < review_threshold, "low_confidence"),
+            F.when(F.col("label_id") == FALLBACK_LABEL, "unknown_label"),
+            F.when(F.col("tag_review"), "candidate_tag"),
+            F.when(F.col("rule_review"), "rule_demands"),
+        ),
+    }
 
+
+@lru_cache
+def _consequence_columns(book: RuleBook) -> dict[str, Column]:
     requires_review = F.size("review_causes") > 0
-    capped = F.least(confidence, F.when(requires_review, CONFIDENCE_CAP))
+    capped = F.least("classification_confidence", F.when(requires_review, CONFIDENCE_CAP))
+    label_controls = F.col("entry.controls")
     all_controls = ordered_union(label_controls, F.col("rule_controls"))
-    return decided.withColumns(
-        {
-            "level_name": level_name(F.col("level")),
-            "requires_review": requires_review,
-            "grading_confidence": F.bround(capped, 4),
-            "controls": F.when(F.size("rule_hits") > 0, all_controls).otherwise(label_controls),
-            "reason": _reason(book, requires_review),
-            "grading_source": F.lit("rule"),
-        }
-    ).drop("entry")
+    return {
+        "level_name": level_name(F.col("level")),
+        "requires_review": requires_review,
+        "grading_confidence": F.bround(capped, 4),
+        "controls": F.when(F.size("rule_hits") > 0, all_controls).otherwise(label_controls),
+        "reason": _reason(book, requires_review),
+        "grading_source": F.lit("rule"),
+    }
 
 
 def _reason(book: RuleBook, requires_review: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.profiles import is_mostly_unique, profile_of, tally_of_rows, value_traits
+from fieldsieve.functions.profiles import column_traits, is_mostly_unique, profile_of, tally_of_rows
 
 # A sketch of 2**13 hashes is exact up to that many values and about 1% off beyond.
 SKETCH_SIZE_LOG2 = 13
@@ -30,16 +30,16 @@ def profile_values(counted: DataFrame, *also: Column) -> DataFrame:
     """The `profile` of each field's counted values, and the aggregates `also` from the same pass."""
     value = F.col("value")
     is_filled = value != ""
-    tally = tally_of_rows(F.col("length"), F.col("traits"), F.col("copies"), is_filled)
     measured = counted.withColumns(
         {
             "length": F.when(is_filled, F.length(value)),
-            "traits": value_traits(value),
+            "traits": column_traits("value"),
+            "is_new": is_filled,
             "copies": F.when(is_filled, F.col("copies")).otherwise(0),
         }
     )
-    tallied = measured.groupBy("field_id").agg(tally.alias("tally"), *also)
-    return tallied.withColumn("profile", profile_of(F.col("tally"))).drop("tally")
+    tallied = measured.groupBy("field_id").agg(tally_of_rows().alias("tally"), *also)
+    return tallied.withColumn("profile", profile_of("tally")).drop("tally")
 
 
 def estimate_uniqueness(cells: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ is also the order in which they apply. Matching looks at one row at a time and w
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from fieldsieve.functions.arrays import bind, constant
 from fieldsieve.functions.json_text import record
 from fieldsieve.functions.keywords import entries_in_list, entries_in_text
 from fieldsieve.functions.levels import valid_level
-from fieldsieve.functions.patterns import pattern_mask, pattern_names
+from fieldsieve.functions.patterns import column_mask, pattern_names
 from fieldsieve.functions.text import or_empty
 from fieldsieve.operators.features import metadata_text, with_patterns
 from fieldsieve.sources.sheets import RuleBook
@@ -59,7 +60,12 @@ def with_rule_hits(records: DataFrame, book: RuleBook) -> DataFrame:
     """Add `rule_hits` to field records, and `matched_patterns` unless they have them."""
     if "matched_patterns" not in records.columns:
         records = with_patterns(records)
-    return records.withColumn("rule_hits", rule_hits(haystack(), book))
+    return records.withColumn("rule_hits", _record_hits(book))
+
+
+@lru_cache
+def _record_hits(book: RuleBook) -> Column:
+    return rule_hits(haystack(), book)
 
 
 def rule_floor(hits: Column, book: RuleBook) -> Column:
@@ -86,23 +92,26 @@ def with_rule_outcome(matched: DataFrame, book: RuleBook) -> DataFrame:
 
     Both categories come from one rule: the first that names a level-1 category, else the last.
     """
+    return matched.withColumns(_outcome_columns(book))
+
+
+@lru_cache
+def _outcome_columns(book: RuleBook) -> dict[str, Column]:
     hits = F.col("rule_hits")
     level1, level2 = book.column("output_category_level1"), book.column("output_category_level2")
     naming = F.filter(hits, lambda rule: level1[rule] != "")
     category_rule = F.coalesce(F.array_min(naming), F.array_max(hits))
-    return matched.withColumns(
-        {
-            "rule_floor": rule_floor(hits, book),
-            "matched_rules": book.pick(hits, "rule_id"),
-            "risk_tags": _merged(hits, book, "risk_tags"),
-            "legal_basis": _merged(hits, book, "legal_basis"),
-            "rule_controls": _merged(hits, book, "controls"),
-            "rule_category_level1": or_empty(level1[category_rule]),
-            "rule_category_level2": or_empty(level2[category_rule]),
-            "tag_review": tag_review(hits, book),
-            "rule_review": rule_review(hits, book),
-        }
-    )
+    return {
+        "rule_floor": rule_floor(hits, book),
+        "matched_rules": book.pick(hits, "rule_id"),
+        "risk_tags": _merged(hits, book, "risk_tags"),
+        "legal_basis": _merged(hits, book, "legal_basis"),
+        "rule_controls": _merged(hits, book, "controls"),
+        "rule_category_level1": or_empty(level1[category_rule]),
+        "rule_category_level2": or_empty(level2[category_rule]),
+        "tag_review": tag_review(hits, book),
+        "rule_review": rule_review(hits, book),
+    }
 
 
 def apply_rules(records: DataFrame, book: RuleBook) -> DataFrame:
@@ -117,9 +126,12 @@ def rules_demand_review() -> Column:
 
 def apply_rules_to_texts(texts: DataFrame, column: str, book: RuleBook) -> DataFrame:
     """Add `matched_patterns` and the rule outcome for a column of free text."""
-    text = F.col(column)
-    searched = texts.withColumn("matched_patterns", pattern_names(pattern_mask(text)))
-    return with_rule_outcome(searched.withColumn("rule_hits", rule_hits(or_empty(text), book)), book)
+    matched = (
+        texts.withColumn("_mask", column_mask(column))
+        .withColumn("matched_patterns", pattern_names("_mask"))
+        .withColumn("rule_hits", rule_hits(or_empty(column), book))
+    )
+    return with_rule_outcome(matched.drop("_mask"), book)
 
 
 def explain_matches(matched: DataFrame, book: RuleBook) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
 
 from fieldsieve.session import materialize
 
@@ -60,6 +60,8 @@ def measure_bytes(table: DataFrame) -> int:
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         content = F.octet_length(value)
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        content = F.array_size(value) * 8
     elif isinstance(data_type, ArrayType):
         content = F.aggregate(
             value, F.lit(0), lambda total, item: total + _value_bytes(item, data_type.elementType)

@@ -11,8 +11,8 @@ from fieldsieve.functions.json_text import record
 from fieldsieve.functions.patterns import (
     PATTERN_NAMES,
     STRONG_PATTERNS,
+    column_mask,
     pattern_bit,
-    pattern_mask,
     pattern_names,
 )
 from fieldsieve.functions.profiles import DOMINANT_PATTERN
@@ -38,7 +38,7 @@ def count_pattern_hits(
         for name in names
     ]
     totals = (
-        rows.withColumn("mask", pattern_mask(F.col(text), names))
+        rows.withColumn("mask", column_mask(text, tuple(names)))
         .groupBy(*by)
         .agg(F.array(*counters).alias("counters"), F.sum(F.lit(copies)).alias("value_count"))
     )
@@ -54,7 +54,7 @@ def scan_cells(cells: DataFrame, names: Sequence[str] = PATTERN_NAMES) -> DataFr
 
 def locate_sensitive_cells(cells: DataFrame, records: DataFrame) -> DataFrame:
     """The source rows in which some scan saw a strong format, named but without their values."""
-    masked = cells.withColumn("mask", pattern_mask(F.col("cell_text"), STRONG_PATTERNS))
+    masked = cells.withColumn("mask", column_mask("cell_text", STRONG_PATTERNS))
     findings = (
         filter_computed(masked, F.col("mask") != 0)
         .groupBy("field_id", "row_no")
@@ -70,7 +70,7 @@ def locate_sensitive_cells(cells: DataFrame, records: DataFrame) -> DataFrame:
         "row_no",
         or_empty("table_name").alias("table_name"),
         or_empty("column_name").alias("column_name"),
-        pattern_names(F.col("mask")).alias("pattern_names"),
+        pattern_names("mask").alias("pattern_names"),
         "hit_rows",
         "last_hit_at",
     )

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import constant
+from fieldsieve.functions.arrays import constant, constant_map
 from fieldsieve.functions.text import or_empty
 
 SYNTHETIC_KEYS = ["seed", "label", "record_no"]
@@ -69,7 +70,12 @@ def synthetic_fields(
     """For each seed and template, that many field records labelled with its `broad_label`."""
     if records_per_label < 1 or samples_per_record < 1:
         raise ValueError("The numbers of records and of samples must be positive")
+    numbered = _numbered(templates, records_per_label, seeds)
+    return numbered.select(*SYNTHETIC_KEYS, *_drawn_columns(samples_per_record))
 
+
+@cache
+def _drawn_columns(samples_per_record: int) -> list[Column]:
     def draw(*choice: Column | str) -> Column:
         return F.xxhash64(*SYNTHETIC_KEYS, *map(F.lit, choice))
 
@@ -77,14 +83,13 @@ def synthetic_fields(
         family = _pick(F.col("value_families"), draw("family", number))
         return invented_value(family, draw("value", number))
 
-    return _numbered(templates, records_per_label, seeds).select(
-        *SYNTHETIC_KEYS,
+    return [
         *(or_empty(_pick(F.col(pool), draw(name))).alias(name) for name, pool in POOLS.items()),
         F.transform(F.sequence(F.lit(1), F.lit(samples_per_record)), sample).alias("sample_values"),
         F.coalesce("nullable", F.pmod(draw("nullable"), 2) == 0).alias("nullable"),
         F.lit(False).alias("is_primary_key"),
         F.coalesce("is_unique", F.pmod(draw("is_unique"), 3) == 0).alias("is_unique"),
-    )
+    ]
 
 
 def _numbered(templates: DataFrame, count: int, seeds: Sequence[int]) -> DataFrame:
@@ -104,8 +109,8 @@ def _numbered(templates: DataFrame, count: int, seeds: Sequence[int]) -> DataFra
 
 def invented_value(family: Column, draw: Column) -> Column:
     """A made-up value of `family`, fixed by the number `draw`. Unknown families give letters."""
-    shapes = _as_map(VALUE_SHAPES, "array<string>")
-    alphabets = _as_map({sign: list(letters) for sign, letters in ALPHABETS.items()}, "array<string>")
+    shapes = constant_map(VALUE_SHAPES, "array<string>")
+    alphabets = constant_map({sign: list(ALPHABETS[sign]) for sign in ALPHABETS}, "array<string>")
 
     def character(sign: Column, place: Column) -> Column:
         return F.coalesce(_pick(alphabets[sign], F.xxhash64(draw, place)), sign)
@@ -114,10 +119,5 @@ def invented_value(family: Column, draw: Column) -> Column:
     return F.array_join(F.transform(F.split(shape, ""), character), "")
 
 
-def _as_map(entries: dict, value_type: str) -> Column:
-    values = constant(list(entries.values()), value_type)
-    return F.map_from_arrays(constant(list(entries), "string"), values)
-
-
 def _pick(pool: Column, draw: Column) -> Column:
     return F.get(pool, F.pmod(draw, F.greatest(F.size(pool), F.lit(1))).cast("int"))

@@ -18,7 +18,7 @@ from fieldsieve.session import materialize
 
 def count_terms(texts: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per row of `texts` and distinct term of its `feature_text`, with `term_count`."""
-    return texts.select(*carried, F.inline(counted_terms(F.col("feature_text"))))
+    return texts.select(*carried, F.inline(counted_terms("feature_text")))
 
 
 def inverse_document_frequencies(texts: DataFrame, text_count: int) -> DataFrame:
@@ -38,8 +38,10 @@ def weigh_terms(texts: DataFrame, text_count: int, keys: Sequence[str]) -> DataF
     `texts` is read more than once and should be materialized.
     """
     frequencies = materialize(inverse_document_frequencies(texts, text_count).select("term", "idf"))
-    # Shuffling each text once, ahead of the explode, keeps its terms together for the scaling.
-    terms = count_terms(texts.repartition(*keys), texts.drop("feature_text").columns)
+    # Shuffling each text once, ahead of the explode, keeps its terms together for the scaling. The
+    # partitions are counted out, or Spark would size them for the texts instead of their terms.
+    together = texts.repartition(max(texts.rdd.getNumPartitions(), 1), *keys)
+    terms = count_terms(together, texts.drop("feature_text").columns)
     weighted = lookup(terms, frequencies, "term").withColumn("weight", raw_weight())
     weight = F.col("weight")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))

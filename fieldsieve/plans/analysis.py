@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from fieldsieve.operators import advice, documents
 from fieldsieve.operators.analysis import Analyzer
+from fieldsieve.operators.features import describe
 from fieldsieve.operators.grading import REVIEW_THRESHOLD
 from fieldsieve.operators.profiling import count_values, filled_cells
 from fieldsieve.operators.summaries import upload_summary
 from fieldsieve.operators.warehouse import TEXT_AND_INTEGERS, unpivot_tables
 from fieldsieve.plans.advising import LiveAdvisor
 from fieldsieve.plans.training import ensure_model
-from fieldsieve.session import materialize
+from fieldsieve.session import cached, materialize
 from fieldsieve.sources import uploads
 from fieldsieve.sources.fields import clean_records, read_fields
 from fieldsieve.sources.inputs import Source, read_source
@@ -26,6 +27,9 @@ from fieldsieve.sources.versions import Version, new_version, publish_table, wri
 
 GRADERS = ("rule", "llm")
 
+# Where second opinions come from: a table of replies, or a service to ask.
+Advisor = Source | LiveAdvisor
+
 
 @dataclass(frozen=True)
 class GradingSetup:
@@ -55,7 +59,7 @@ def analyze_catalog(
     setup: GradingSetup,
     report_dir: str,
     grader: str = "rule",
-    advisor: Source | LiveAdvisor | None = None,
+    advisor: Advisor | None = None,
 ) -> DataFrame:
     """Analyse a field list and return the analysis.
 
@@ -63,13 +67,11 @@ def analyze_catalog(
     (JSON). The grader `llm` merges in the opinions of `advisor`, a table of replies or a live
     service, and keeps the unusable ones in `rejected_replies`.
     """
-    _check_grader(grader, advisor)
+    advisor = _advisor_for(grader, advisor)
     records = clean_records(read_fields(spark, fields))
-    analysis = setup.load(spark).analyze(records)
+    analyzer = setup.load(spark)
     with new_version(spark, report_dir) as version:
-        if grader == "llm":
-            analysis = _with_advice(analysis, advisor, version)
-        return _write_reports(analysis, ["field_id"], version)
+        return _write_reports(records, ["field_id"], analyzer, advisor, version)
 
 
 def analyze_uploads(
@@ -78,25 +80,23 @@ def analyze_uploads(
     setup: GradingSetup,
     report_dir: str,
     grader: str = "rule",
-    advisor: Source | LiveAdvisor | None = None,
+    advisor: Advisor | None = None,
 ) -> DataFrame:
     """Analyse every usable upload and return a summary of each upload.
 
     Reports are as for `analyze_catalog`. Their rows carry `file_id` and `record_no`, and the two
     joined by a colon as `field_id`. Refused files are kept in `quarantine` with the cause.
     """
-    _check_grader(grader, advisor)
+    advisor = _advisor_for(grader, advisor)
     files = uploads.read_uploads(spark, files)
     parsed = uploads.parse_uploads(files)
-    field_id = F.concat_ws(":", "file_id", "record_no")
-    records = clean_records(uploads.upload_rows(parsed).drop("label"))
-    analysis = setup.load(spark).analyze(records.withColumn("field_id", field_id))
+    rows = uploads.upload_rows(parsed).drop("label")
+    records = clean_records(rows.withColumn("field_id", F.concat_ws(":", "file_id", "record_no")))
+    analyzer = setup.load(spark)
     with new_version(spark, report_dir) as version:
         uploads.refused_uploads(parsed, files).write.parquet(f"{version.path}/quarantine")
-        if grader == "llm":
-            analysis = _with_advice(analysis, advisor, version)
-        written = _write_reports(analysis, ["field_id", "file_id", "record_no"], version)
-    return upload_summary(written, parsed)
+        keys = ["field_id", "file_id", "record_no"]
+        return upload_summary(_write_reports(records, keys, analyzer, advisor, version), parsed)
 
 
 def check_uploads(spark: SparkSession, files: Source, quarantine_dir: str) -> DataFrame:
@@ -128,14 +128,15 @@ def analyze_tables(
     return publish_table(report, report_dir)
 
 
-def _check_grader(grader: str, advisor: Source | LiveAdvisor | None) -> None:
+def _advisor_for(grader: str, advisor: Advisor | None) -> Advisor | None:
     if grader not in GRADERS:
         raise ValueError(f"Unknown grader {grader!r}: use {' or '.join(GRADERS)}")
     if grader == "llm" and advisor is None:
         raise ValueError("The grader llm needs a table of replies or a live advisor")
+    return advisor if grader == "llm" else None
 
 
-def _with_advice(analysis: DataFrame, advisor: Source | LiveAdvisor, version: Version) -> DataFrame:
+def _with_advice(analysis: DataFrame, advisor: Advisor, version: Version) -> DataFrame:
     if isinstance(advisor, LiveAdvisor):
         analysis = materialize(analysis)
         replies = advisor.consult(documents.advisor_prompts(analysis))
@@ -146,8 +147,18 @@ def _with_advice(analysis: DataFrame, advisor: Source | LiveAdvisor, version: Ve
     return advice.merge_advice(analysis, parsed)
 
 
-def _write_reports(analysis: DataFrame, keys: Sequence[str], version: Version) -> DataFrame:
-    written = write_table(analysis.drop("millionths", "rule_hits"), f"{version.path}/analysis")
+def _write_reports(
+    records: DataFrame,
+    keys: Sequence[str],
+    analyzer: Analyzer,
+    advisor: Advisor | None,
+    version: Version,
+) -> DataFrame:
+    with cached(describe(records)) as described:
+        analysis = analyzer.analyze_described(described).drop("millionths", "rule_hits")
+        if advisor is not None:
+            analysis = _with_advice(analysis, advisor, version)
+        written = write_table(analysis, f"{version.path}/analysis")
     write_csv(documents.flat_report(written, keys), f"{version.path}/flat")
     write_json(documents.nested_report(written, keys), f"{version.path}/nested")
     return written

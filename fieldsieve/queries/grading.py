@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsieve.functions.json_text import json_text
 from fieldsieve.functions.text import pipe_list
 from fieldsieve.operators import audits, documents, grading, summaries
 from fieldsieve.operators.analysis import VERDICT_COLUMNS
+from fieldsieve.operators.features import describe
 from fieldsieve.operators.scale import filter_computed
 from fieldsieve.plans import analysis, catalog
 from fieldsieve.queries.dataset import Dataset
+from fieldsieve.session import cached
 from fieldsieve.sources.fields import clean_records
-from fieldsieve.sources.reports import write_csv
+from fieldsieve.sources.reports import write_csv, write_json
 from fieldsieve.sources.versions import new_version
 
 
 def label_base_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level that each annotated field's label and hints demand, before any rule."""
     data = Dataset(spark, data_dir)
-    labelled = data.examples().withColumn("label_id", F.col("label"))
-    return grading.with_base_level(labelled, data.labels(), pipe_list("pattern_hints")).select(
+    given = {"label_id": F.col("label"), "matched_patterns": pipe_list("pattern_hints")}
+    return grading.with_base_level(data.examples().withColumns(given), data.labels()).select(
         "example_id",
         "label",
         "entry.category",
@@ -92,9 +97,23 @@ def regrade_changed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_flat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat CSV report, and return it as it reads back."""
-    data = Dataset(spark, data_dir)
-    with new_version(spark, data.output_dir("flat-report")) as version:
-        return write_csv(documents.flat_report(data.analysis()), version.path)
+    return _export(Dataset(spark, data_dir), documents.flat_report, write_csv)
+
+
+def export_nested_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the nested JSON report, and return its three parts per field as they read back."""
+    report = _export(Dataset(spark, data_dir), documents.nested_report, write_json)
+    return report.withColumns({part: json_text(F.col(part)) for part in report.columns[1:]})
+
+
+def _export(
+    data: Dataset,
+    shape: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    analyzer, folder = data.analyzer(), data.output_dir("report")
+    with cached(describe(data.records())) as described, new_version(data.spark, folder) as version:
+        return write(shape(analyzer.analyze_described(described)), version.path)
 
 
 def level_summary(spark: SparkSession, data_dir: str) -> DataFrame:

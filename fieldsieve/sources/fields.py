@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from fieldsieve.functions.text import field_flag, or_empty, trimmed
 from fieldsieve.session import materialize
 from fieldsieve.sources.inputs import Source, file_format, read_source
 from fieldsieve.sources.schemas import (
+    EXPORT_COLUMNS,
     FLAG_COLUMNS,
     LABEL_COLUMNS,
     REQUIRED_COLUMNS,
@@ -56,18 +58,23 @@ def clean_records(rows: DataFrame) -> DataFrame:
     Only the table and column name are required. Columns that are no part of a record pass through.
     """
     require_columns(rows, REQUIRED_COLUMNS, "field list")
-    types = {column.name: column.dataType for column in rows.schema}
+    known = (column for column in rows.schema if column.name in [*EXPORT_COLUMNS, "samples"])
+    shape = frozenset((column.name, isinstance(column.dataType, ArrayType)) for column in known)
+    return rows.withColumns(_record_columns(shape)).drop("sample_values")
+
+
+@cache
+def _record_columns(shape: frozenset[tuple[str, bool]]) -> dict[str, Column]:
+    is_list = dict(shape)
 
     def text(name: str) -> Column:
-        if isinstance(types.get(name), ArrayType):
-            return F.to_json(name)
-        return (F.col(name) if name in types else F.lit(None)).cast("string")
-
-    listed = text("sample_values" if "sample_values" in types else "samples")
-    return rows.withColumns(
-        {
-            **{name: or_empty(text(name)) for name in TEXT_COLUMNS},
-            **{name: field_flag(text(name)) for name in FLAG_COLUMNS},
-            "samples": parse_samples(listed, text("sample_value")),
-        }
-    ).drop("sample_values")
+        if name not in is_list:
+            return F.lit("")
+        return F.to_json(name) if is_list[name] else F.col(name).cast("string")
+
+    listed = text("sample_values" if "sample_values" in is_list else "samples")
+    return {
+        **{name: or_empty(text(name)) for name in TEXT_COLUMNS},
+        **{name: field_flag(text(name)) for name in FLAG_COLUMNS},
+        "samples": parse_samples(listed, text("sample_value")),
+    }

@@ -7,7 +7,9 @@ query plans as literals, so that matching billions of fields against it needs no
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ MAX_SHEET_ROWS = 10_000
 FALLBACK_LABEL = "unknown"
 
 
-def _priority(text: str) -> Column:
+def _priority(text: Column) -> Column:
     written = trimmed(text)
     number = F.when(written.rlike(r"\A[+-]?[0-9]+\z"), written.try_cast("int"))
     refusal = F.raise_error(F.concat(F.lit("A rule's priority is not an integer: "), written))
@@ -70,13 +72,19 @@ _ABSENT_RULE_COLUMNS = {"enabled": "true", "minimum_level": DEFAULT_LEVEL}
 
 def _read_sheet(sheet: DataFrame, readers: dict, what: str) -> DataFrame:
     require_columns(sheet, readers, what)
+    # One task reads a sheet from top to bottom, which numbers its lines and needs no shuffle.
+    sheet = sheet.coalesce(1)
     if "line_no" not in sheet.columns:
-        # A sheet is one small file, and one task reads it from top to bottom.
-        sheet = sheet.coalesce(1).withColumn("line_no", F.monotonically_increasing_id() + 1)
-    cells = (read(name).alias(name) for name, read in readers.items())
+        sheet = sheet.withColumn("line_no", F.monotonically_increasing_id() + 1)
+    cells = (_cell(read, name) for name, read in readers.items())
     return sheet.select(F.col("line_no").cast("long"), *cells)
 
 
+@cache
+def _cell(read: Callable[[Column], Column], name: str) -> Column:
+    return read(F.col(name).cast("string")).alias(name)
+
+
 def load_labels(sheet: DataFrame) -> DataFrame:
     """One typed definition per label; of repeated ids the last line counts."""
     return latest_per_key(
@@ -107,8 +115,10 @@ def load_taxonomy(sheet: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Sheet:
-    table: DataFrame
-    rows: list[dict]
+    """Sheets with equal rows are equal, so expressions built for one are reused for the other."""
+
+    table: DataFrame = field(compare=False)
+    rows: list[dict] = field(hash=False)
 
     def column(self, name: str) -> Column:
         """One column of the sheet as a literal list."""
@@ -122,7 +132,8 @@ class LabelCatalog(_Sheet):
     @classmethod
     def read(cls, spark: SparkSession, source: Source) -> LabelCatalog:
         table = load_labels(read_source(spark, source))
-        return cls(table, collect_small(table, MAX_SHEET_ROWS, "label definitions"))
+        rows = collect_small(table, MAX_SHEET_ROWS, "label definitions")
+        return cls(table, sorted(rows, key=lambda label: label["label_id"]))
 
     def category(self, label: Column) -> Column:
         """The display name of `label`, or the label itself if it is not defined."""

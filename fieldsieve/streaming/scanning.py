@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldsieve.functions.json_text import record
-from fieldsieve.functions.patterns import PATTERN_NAMES, pattern_bit, pattern_mask
-from fieldsieve.functions.profiles import profile_columns, profile_of, tally_of_rows, value_traits
+from fieldsieve.functions.patterns import PATTERN_NAMES, column_mask, pattern_bit
+from fieldsieve.functions.profiles import column_traits, profile_columns, profile_of, tally_of_rows
 from fieldsieve.operators.profiling import filled_cells
 from fieldsieve.sources.keyed_table import KeyedTable
 from fieldsieve.streaming.runtime import append_batch, start_batches
@@ -27,7 +27,7 @@ def start_profiles(cells: DataFrame, output_dir: str, interval: str | None = Non
     sightings = cells.select(
         "field_id",
         F.when(is_filled, F.length(text)).alias("length"),
-        value_traits(text).alias("traits"),
+        column_traits("cell_text").alias("traits"),
         is_filled.cast("long").alias("copies"),
     )
     first_sightings = (
@@ -36,16 +36,15 @@ def start_profiles(cells: DataFrame, output_dir: str, interval: str | None = Non
         .distinct()
         .select("field_id", F.lit(True).alias("is_new"))
     )
-    tally = tally_of_rows(F.col("length"), F.col("traits"), F.col("copies"), F.col("is_new"))
     tallies = (
         sightings.unionByName(first_sightings, allowMissingColumns=True)
         .groupBy("field_id")
-        .agg(tally.alias("tally"))
+        .agg(tally_of_rows().alias("tally"))
     )
     table = _profiles_table(cells.sparkSession, output_dir)
 
     def store(updated: DataFrame, batch_id: int) -> None:
-        profile = profile_of(F.col("tally")).alias("profile")
+        profile = profile_of("tally").alias("profile")
         table.merge(updated.select("field_id", F.lit(batch_id).alias("batch_id"), profile))
 
     return start_batches(tallies, store, output_dir, interval)
@@ -95,7 +94,7 @@ def _ledger_entries(cells: DataFrame) -> DataFrame:
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("scanned_at") / SECONDS_PER_DAY))
     hits = (F.sum(pattern_bit("mask", name)).alias(name) for name in PATTERN_NAMES)
     return (
-        cells.withColumn("mask", pattern_mask(F.col("cell_text")))
+        cells.withColumn("mask", column_mask("cell_text"))
         .groupBy(utc_day.alias("scan_day"), "field_id")
         .agg(F.count("*").alias("value_count"), *hits)
     )
