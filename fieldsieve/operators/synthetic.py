@@ -83,12 +83,15 @@ def _drawn_columns(samples_per_record: int) -> list[Column]:
         family = _pick(F.col("value_families"), draw("family", number))
         return invented_value(family, draw("value", number))
 
+    def flag(name: str, one_in: int) -> Column:
+        return F.coalesce(F.col(name).cast("boolean"), F.pmod(draw(name), one_in) == 0).alias(name)
+
     return [
         *(or_empty(_pick(F.col(pool), draw(name))).alias(name) for name, pool in POOLS.items()),
         F.transform(F.sequence(F.lit(1), F.lit(samples_per_record)), sample).alias("sample_values"),
-        F.coalesce("nullable", F.pmod(draw("nullable"), 2) == 0).alias("nullable"),
+        flag("nullable", one_in=2),
         F.lit(False).alias("is_primary_key"),
-        F.coalesce("is_unique", F.pmod(draw("is_unique"), 3) == 0).alias("is_unique"),
+        flag("is_unique", one_in=3),
     ]
 
 

@@ -9,6 +9,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldsieve.sources.files import Location
+from fieldsieve.sources.versions import latest_version
 
 Source = DataFrame | str | os.PathLike
 
@@ -41,7 +42,10 @@ def file_format(spark: SparkSession, source: Source) -> str | None:
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
-    """The rows of `source`. Text formats are read as text, so `007` and `NA` stay as written."""
+    """The rows of `source`; for a table that a job has published, those of its latest version.
+
+    Text formats are read as text, so `007` and `NA` stay as written.
+    """
     if isinstance(source, DataFrame):
         return source
     path = os.fspath(source)
@@ -52,7 +56,8 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
             reader = spark.read.options(primitivesAsString=True, mode="FAILFAST")
             return reader.json(path, multiLine=kind == "json")
         case "parquet":
-            return spark.read.parquet(path)
+            published = latest_version(spark, path)
+            return spark.read.parquet(published.path if published else path)
     return spark.table(path.removeprefix(TABLE_PREFIX))
 
 

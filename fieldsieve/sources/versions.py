@@ -74,8 +74,3 @@ def publish_table(frame: DataFrame, folder: str) -> DataFrame:
     """Make `frame` the current content of `folder` and return the written rows."""
     with new_version(frame.sparkSession, folder) as version:
         return write_table(frame, version.path)
-
-
-def read_published_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows last published in `folder`."""
-    return spark.read.parquet(current_version(spark, folder).path)
