@@ -127,7 +127,7 @@ def profile_of(column: str) -> Column:
         high_unique_ratio=is_mostly_unique(unique_ratio, count),
         pattern_names=F.array_compact(found),
         pattern_ratios=F.transform(F.array_remove(hits, 0), lambda n: rounded_share(n, count)),
-        total_length=tally.total_length,
+        total_length=F.coalesce(tally.total_length, F.lit(0)),
     )
 
 

@@ -21,6 +21,7 @@ FILE_FORMATS = {".csv": "csv", ".txt": "csv", ".json": "json", ".jsonl": "jsonl"
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -5,7 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from fieldsieve.operators.analysis import Analyzer
+from fieldsieve.operators.scale import BROADCAST_SETTING
+from fieldsieve.plans.analysis import GradingSetup
 from fieldsieve.session import build_session
+from tests.support import EXAMPLES
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +36,26 @@ def data_root() -> Path:
 def data_dir(data_root) -> str:
     """The tables that queries are checked on; TEST_DATA_SET names another folder beside them."""
     return str(data_root / os.environ.get("TEST_DATA_SET", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def example_setup(spark, tmp_path_factory) -> GradingSetup:
+    """The starter sheets, with a model trained on the starter examples."""
+    return GradingSetup(
+        model_dir=str(tmp_path_factory.mktemp("model")),
+        label_catalog=EXAMPLES / "labels.csv",
+        risk_rules=EXAMPLES / "rules.csv",
+        examples=EXAMPLES / "labelled_fields.csv",
+    )
+
+
+@pytest.fixture(scope="session")
+def analyzer(spark, example_setup) -> Analyzer:
+    return example_setup.load(spark)
+
+
+@pytest.fixture
+def limit_broadcasts(spark):
+    """Lowers the broadcast limit, so that small tables take the path meant for huge ones."""
+    yield lambda size: spark.conf.set(BROADCAST_SETTING, str(size))
+    spark.conf.unset(BROADCAST_SETTING)

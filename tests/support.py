@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
+import random
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fieldsieve.sources.fields import clean_records
+from fieldsieve.sources.schemas import TABLE_SCHEMAS
+
+EXAMPLES = Path(__file__).parents[1] / "examples"
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -53,3 +67,69 @@ def _same(got, wanted) -> bool:
     if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and all(map(_same, got, wanted))
     return _plain(got) == _plain(wanted)
+
+
+def by_key(frame: DataFrame, key: str = "field_id") -> dict:
+    rows = rows_of(frame)
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows), f"{key} is not unique"
+    return keyed
+
+
+def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows of a standard table. Columns that a row leaves out are null, ids count up from 1."""
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    filled = [{schema.names[0]: number} | row for number, row in enumerate(rows, 1)]
+    return spark.createDataFrame(pa.Table.from_pylist(filled, to_arrow_schema(schema)))
+
+
+def records_of(spark: SparkSession, *rows: dict) -> DataFrame:
+    return clean_records(table_of(spark, "field_catalog", list(rows)))
+
+
+def cells_of(spark: SparkSession, values_by_field: dict[int, list[str | None]]) -> DataFrame:
+    rows = [
+        {"field_id": field_id, "row_no": 1, "cell_text": value}
+        for field_id, values in values_by_field.items()
+        for value in values
+    ]
+    return table_of(spark, "column_values", rows)
+
+
+def sheet_of(spark: SparkSession, *rows: dict) -> DataFrame:
+    """A hand-kept sheet, all text, with the columns that any of `rows` has."""
+    names = dict.fromkeys(name for row in rows for name in row)
+    schema = pa.schema([(name, pa.string()) for name in names])
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema))
+
+
+def computed(spark: SparkSession, expression: Callable[[Column], Column], texts: list) -> list:
+    """The value of `expression` for each of `texts`, which it gets as the column `text`."""
+    frame = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return frame.select(expression(F.col("text"))).toArrow().column(0).to_pylist()
+
+
+def random_texts(pieces: list[str], count: int, longest: int) -> list[str]:
+    """Repeatable texts glued together from `pieces`."""
+    chance = random.Random(7)
+    return ["".join(chance.choices(pieces, k=chance.randint(0, longest))) for _ in range(count)]
+
+
+def at(day: int, hour: int = 0) -> datetime:
+    return datetime(2025, 1, day, hour, tzinfo=UTC)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def csv_lines(folder: str) -> list[list[str]]:
+    """The header and all rows of the CSV files that Spark wrote into `folder`."""
+    header, rows = [], []
+    for file in sorted(Path(folder).glob("*.csv")):
+        with file.open(newline="", encoding="utf-8") as lines:
+            header, *more = csv.reader(lines)
+        rows += more
+    return [header, *rows]
