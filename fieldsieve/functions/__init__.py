@@ -1,5 +1,6 @@
-"""Column expressions. They look at one row at a time and run in the JVM.
+"""Column expressions, each of which looks at one row at a time.
 
-Every node of an expression takes several calls into the JVM to build. The large expressions, here
-and in the operators, are therefore cached: streams and training loops ask for them again and again.
+They run in the JVM, except for `keywords` and `terms`, which work on Arrow batches. Every node of
+an expression takes several calls into the JVM to build, so the large ones are cached: streams and
+training loops ask for them again and again.
 """

@@ -29,14 +29,23 @@ def constant_map(entries: dict[str, object], value_type: str) -> Column:
     return F.map_from_arrays(constant(list(entries), "string"), values)
 
 
+def pick(items: Column, positions: Column | str) -> Column:
+    """The `items` at `positions`, which count from 0."""
+    return F.transform(positions, lambda position: items[position])
+
+
 def no_texts() -> Column:
     """The empty list of strings."""
     return F.array().cast("array<string>")
 
 
-def present(*items: Column) -> Column:
-    """The list of those `items` that are not null, in order."""
-    return F.array_compact(F.array(*items))
+def present(*texts: Column) -> Column:
+    """The list of those `texts` that are neither null nor empty, in order.
+
+    `array_compact` is a lambda underneath, and would keep all of `texts` out of generated code.
+    """
+    empty = F.lit("")
+    return F.array_remove(F.array(*(F.coalesce(text, empty) for text in texts)), "")
 
 
 def non_empty(texts: Column) -> Column:
@@ -45,5 +54,5 @@ def non_empty(texts: Column) -> Column:
 
 
 def ordered_union(*lists: Column) -> Column:
-    """The non-empty items of all `lists`, each at its first occurrence."""
-    return F.array_distinct(non_empty(F.concat(*lists)))
+    """The items of all `lists` but the empty string, each at its first occurrence."""
+    return F.array_distinct(F.array_remove(F.concat(*lists), ""))

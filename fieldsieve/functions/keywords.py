@@ -1,58 +1,66 @@
-"""Searching a text for all the keywords of a hand-kept sheet at once.
+"""Searching texts for all the keywords of a hand-kept sheet at once.
 
-An *entry* is a dict with a non-empty, lower-case `needle` and whatever else the caller wants back.
+Spark tests one literal at a time, at a cost that grows with the sheet. An Aho-Corasick automaton
+reads each text once, however many keywords there are.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
+from collections.abc import Iterable
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import bind, constant, constant_map
-from fieldsieve.functions.text import HAN
+# Sheets separate their keywords with this sign, so no keyword holds it.
+_WORD_EDGE = "|"
 
-# A keyword made of one script can occur only within a run of that script. Searching just those
-# runs shortens mixed text, and lets numbers skip nearly every keyword.
-_RUNS = [f"[{HAN}]{{2,}}", "[a-z_][a-z_ ]+"]
 
-# From this size on it pays to compile a keyword: the regular-expression engine skips through a
-# text, while `contains` looks at every byte.
-_LONG_TEXT_BYTES = 512
+def word_list(words: Column | str) -> Column:
+    """A list of words as one text, in which a `whole_word` is found only if it equals one."""
+    return F.concat_ws(_WORD_EDGE, F.lit(""), words, F.lit(""))
 
 
-def entries_in_text(text: Column, entries: list[dict], entry_type: str) -> Column:
-    """The `entries` whose needle occurs literally in the lower-cased `text`, in any order."""
-    by_run = {run: [] for run in [*_RUNS, None]}
-    for entry in entries:
-        fitting = (run for run in _RUNS if re.fullmatch(run, entry["needle"]))
-        by_run[next(fitting, None)].append(entry)
+def whole_word(keyword: str) -> str:
+    """`keyword` as it is sought in a `word_list`."""
+    return f"{_WORD_EDGE}{keyword}{_WORD_EDGE}"
 
-    def found(lowered: Column, run: str | None) -> Column:
-        candidates = constant(by_run[run], entry_type)
 
-        def scan(part: Column) -> Column:
-            return F.filter(candidates, lambda entry: part.contains(entry.needle))
+class KeywordSearch:
+    """Finds numbered keywords in the texts of a row, literally and ignoring case.
 
-        def search(part: Column) -> Column:
-            skipping = F.filter(candidates, lambda entry: F.rlike(part, entry.needle))
-            size = F.octet_length(part)
-            nothing = F.when(size == 0, constant([], entry_type))
-            return nothing.when(size < _LONG_TEXT_BYTES, scan(part)).otherwise(skipping)
+    It takes a list of `(keyword, number)` for each text to be searched. Numbers may repeat.
+    """
 
-        if run is None:
-            return scan(lowered)
-        return bind(F.array_join(F.regexp_extract_all(lowered, F.lit(run), 0), "|"), search)
+    def __init__(self, *keyword_lists: Iterable[tuple[str, int]]) -> None:
+        self._automata = [_automaton(keywords) for keywords in keyword_lists]
 
-    return bind(F.lower(text), lambda lowered: F.concat(*(found(lowered, run) for run in by_run)))
+    def in_columns(self, *texts: Column | str) -> Column:
+        """The distinct numbers found in each row, in ascending order."""
 
+        @F.arrow_udf("array<int>")
+        def find_keywords(*batches: pa.Array) -> pa.Array:
+            return self.in_batch(*batches)
 
-def entries_in_list(words: Column, entries: list[dict], entry_type: str) -> Column:
-    """The `entries` whose needle equals one of `words`, each once, in any order."""
-    by_needle = defaultdict(list)
-    for entry in entries:
-        by_needle[entry["needle"]].append(entry)
-    index = constant_map(by_needle, f"array<{entry_type}>")
-    return F.flatten(F.array_compact(F.transform(F.array_distinct(words), lambda w: index[w])))
+        return find_keywords(*texts)
+
+    def in_batch(self, *texts: pa.Array) -> pa.ListArray:
+        """The same as `in_columns`, for use inside a task."""
+        found = [set() for _ in range(len(texts[0]))]
+        for automaton, batch in zip(self._automata, texts):
+            if len(automaton) == 0:
+                continue
+            for numbers, text in zip(found, batch.fill_null("").to_numpy(zero_copy_only=False)):
+                for _, own_numbers in automaton.iter(text.lower()):
+                    numbers.update(own_numbers)
+        return pa.array([sorted(numbers) for numbers in found], pa.list_(pa.int32()))
+
+
+def _automaton(keywords: Iterable[tuple[str, int]]) -> ahocorasick.Automaton:
+    automaton = ahocorasick.Automaton()
+    for keyword, number in keywords:
+        lowered = keyword.lower()
+        automaton.add_word(lowered, (*automaton.get(lowered, ()), number))
+    automaton.make_automaton()
+    return automaton

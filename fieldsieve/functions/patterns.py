@@ -7,6 +7,7 @@ A search gives a bit mask with one bit per format. A mask is cheap to shuffle, t
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from functools import cache, reduce
@@ -14,7 +15,7 @@ from functools import cache, reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import constant_map
+from fieldsieve.functions.arrays import constant_map, present
 from fieldsieve.functions.text import WORD_CHARACTERS
 
 
@@ -71,13 +72,32 @@ STRONG_PATTERNS = (
     "secret_token",
 )
 
-# Zero-width tests put in front of a pattern to give up early where no match needs to start. The
-# first also stops long runs of letters from taking quadratic time.
-_OPENINGS = {
-    "email": r"(?<![A-Za-z0-9._%+-])",
-    "secret_token": r"(?=[sSſtTeEaApP])",
-    "location": r"(?=[lLgG经纬定轨])",
+# Every match of a format holds one of its clues. Testing for a literal is some twenty times faster
+# than a search, and spares most texts all of them. These are sought in a text's *shape*, in which
+# every digit and capital is a 0.
+_SHAPE_CLUES = {
+    "mobile_phone": ["0" * 11, "****0000"],
+    "id_number": ["0" * 17, "********000"],
+    "bank_card": ["0" * 13, "****0000"],
+    "ip_address": [".0.0", ".00.0", ".000.0"],
+    "date": ["0000-0", "0000/0", "0000年0"],
+    "datetime": ["0:00"],
+    "amount": ["0"],
+    "social_credit_code": ["0" * 18],
 }
+# These are sought in the lower-cased text. A search that ignores case also takes three rare letters
+# for an s or an i.
+_RARE_LETTERS = ["ſ", "ı", "İ".lower()]
+_TEXT_CLUES = {
+    "email": ["@"],
+    "url": ["://", "www."],
+    "mac_address": [":", "-"],
+    "secret_token": ["sk-", "token_", "eyj", "akia", "api", "secret", "session", "passw"]
+    + _RARE_LETTERS,
+    "location": ["lat", "lng", "gp", "tude", "经度", "纬度", "定位", "轨迹"],
+}
+# Where the clues are weak, a simpler search comes before the real one.
+_SKETCHES = {"mac_address": "[:-]..[:-]..[:-]..[:-]"}
 
 
 def java_regex(pattern: Pattern) -> str:
@@ -85,40 +105,44 @@ def java_regex(pattern: Pattern) -> str:
     word = f"[{WORD_CHARACTERS}]"
     regex = pattern.regex.replace(r"\w", WORD_CHARACTERS).replace("$", r"\n?\z")
     if regex.startswith(r"\b"):
-        regex = rf"(?=[\dA-Za-z])(?<!{word})" + regex.removeprefix(r"\b")
+        regex = rf"(?<!{word})" + regex.removeprefix(r"\b")
     regex = regex.replace(r"\b", rf"(?:(?<={word})(?!{word})|(?<!{word})(?={word}))")
+    if opening_run := re.match(r"(\[[^]]+])\+", regex):
+        # Starting again from every character of a long run would take quadratic time.
+        regex = f"(?<!{opening_run[1]}){regex}"
     if "(?<" in regex:
         # The JVM looks behind by whole code points only if the pattern's text goes on to hold a
         # supplementary character. This group holds one and matches nothing.
         regex += "(?:\U00010000){0}"
-    return f"(?U){_OPENINGS.get(pattern.name, '')}(?:{regex})"
+    return f"(?U){regex}"
 
 
 def pattern_mask(text: Column, names: Collection[str] = PATTERN_NAMES) -> Column:
     """The mask of those formats among `names` that occur anywhere in `text`; 0 for null."""
-    size = F.octet_length(text)
-
-    def holds(*marks: str) -> Column:
-        return reduce(operator.or_, map(text.contains, marks))
-
-    # A cheap test that every match must pass spares most texts most of the searches.
-    has_long_number = (size >= 11) & (holds("****") | text.rlike(r"(?U)\d{11}"))
-    gates = [
-        (has_long_number, ["mobile_phone", "id_number", "bank_card"]),
-        (holds("@"), ["email"]),
-        (holds(".") & text.rlike(r"\.[^.]{1,3}\.[^.]{1,3}\."), ["ip_address"]),
-        (holds("://", "w.", "W."), ["url"]),
-        (holds("-", "/", "年") & text.rlike("[-/年]..?[-/月]"), ["date", "datetime"]),
-        ((size >= 18) & text.rlike("[0-9A-Z]{18}"), ["social_credit_code"]),
-        ((size >= 17) & holds(":", "-") & text.rlike("[:-]..[:-]..[:-]..[:-]"), ["mac_address"]),
-        (size >= 3, ["secret_token", "location"]),
-        (size >= 1, ["amount"]),
-    ]
-    masks = []
-    for gate, gated in gates:
-        if bits := [_bit_if_found(text, name) for name in gated if name in names]:
-            masks.append(F.when(gate, reduce(operator.add, bits)).otherwise(0))
-    return reduce(operator.add, masks)
+    lowered = F.lower(text)
+    shape = F.mask(text, upperChar=F.lit("0"), lowerChar=F.lit(None), digitChar=F.lit("0"))
+    # `mask` leaves the digits beyond U+FFFF as they are. In UTF-8 they all begin with this byte.
+    may_hide_digits = F.contains(text.cast("binary"), F.lit(b"\xf0"))
+
+    def is_found(pattern: Pattern) -> Column:
+        if pattern.name in _SHAPE_CLUES:
+            is_possible = may_hide_digits | _holds_any(shape, _SHAPE_CLUES[pattern.name])
+        else:
+            is_possible = _holds_any(lowered, _TEXT_CLUES[pattern.name])
+        if pattern.name in _SKETCHES:
+            is_possible &= text.rlike(_SKETCHES[pattern.name])
+        return is_possible & text.rlike(java_regex(pattern))
+
+    bits = (
+        F.when(is_found(pattern), 1 << position).otherwise(0)
+        for position, pattern in enumerate(PATTERNS)
+        if pattern.name in names
+    )
+    return reduce(operator.add, bits)
+
+
+def _holds_any(text: Column, clues: list[str]) -> Column:
+    return reduce(operator.or_, map(text.contains, clues))
 
 
 @cache
@@ -127,11 +151,6 @@ def column_mask(column: str, names: tuple[str, ...] = PATTERN_NAMES) -> Column:
     return pattern_mask(F.col(column), names)
 
 
-def _bit_if_found(text: Column, name: str) -> Column:
-    position = PATTERN_NAMES.index(name)
-    return F.when(text.rlike(java_regex(PATTERNS[position])), 1 << position).otherwise(0)
-
-
 def pattern_bit(mask: Column | str, name: str) -> Column:
     """1 if `mask` holds the format `name`, else 0."""
     return F.getbit(mask, F.lit(PATTERN_NAMES.index(name)))
@@ -140,8 +159,7 @@ def pattern_bit(mask: Column | str, name: str) -> Column:
 @cache
 def pattern_names(mask: str) -> Column:
     """The names of the formats in the column `mask`, in pattern order."""
-    names = (F.when(pattern_bit(mask, name) == 1, name).otherwise("") for name in PATTERN_NAMES)
-    return F.array_remove(F.array(*names), "")
+    return present(*(F.when(pattern_bit(mask, name) == 1, name) for name in PATTERN_NAMES))
 
 
 def pattern_evidence(names: Column) -> Column:

@@ -6,16 +6,25 @@ or from an aggregation over many rows; `profile_of` serves both, so they cannot
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import bind, constant, present
+from fieldsieve.functions.arrays import present
 from fieldsieve.functions.json_text import record
 from fieldsieve.functions.numbers import rounded_share
-from fieldsieve.functions.patterns import PATTERN_NAMES, pattern_mask
-from fieldsieve.functions.text import has_han
+from fieldsieve.functions.patterns import (
+    FIELD_PATTERNS,
+    PATTERN_NAMES,
+    PATTERNS,
+    Pattern,
+    column_mask,
+    java_regex,
+    pattern_bit,
+)
+from fieldsieve.functions.text import has_han, is_digits
 
 PROFILE_SCALARS = [
     "sample_count",
@@ -47,37 +56,39 @@ _CHINESE_BIT = _NUMERIC_BIT + 1
 _TRAIT_BITS = list(range(_CHINESE_BIT + 1))
 
 
-def value_traits(value: Column) -> Column:
-    """A mask of everything that a profile counts about one value; 0 for null."""
-    numeric = F.when(value.rlike(r"(?U)\A\d+\z"), 1 << _NUMERIC_BIT).otherwise(0)
-    chinese = F.when(has_han(value), 1 << _CHINESE_BIT).otherwise(0)
-    return pattern_mask(value) + numeric + chinese
-
-
 @cache
 def column_traits(column: str) -> Column:
-    """The `value_traits` of a named column."""
-    return value_traits(F.col(column))
+    """A mask of everything that a profile counts about the value in `column`; 0 for null."""
+    numeric = F.when(is_digits(F.col(column)), 1 << _NUMERIC_BIT).otherwise(0)
+    chinese = F.when(has_han(F.col(column)), 1 << _CHINESE_BIT).otherwise(0)
+    return column_mask(column) + numeric + chinese
 
 
 @cache
-def tally_of_list(values: str) -> Column:
-    """The tally of the column `values`, a list of non-empty texts."""
+def tally_of_list(values: str, mask: str) -> Column:
+    """The tally of the column `values`, a list of non-empty texts.
+
+    The column `mask` has the formats of a text that holds all the values between spaces. No other
+    format can be in one of them, except an amount, which has to be the whole value.
+    """
+
+    def count(condition: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(values, condition))
 
-    def trait_counts(traits: Column) -> Column:
-        return F.transform(
-            constant(_TRAIT_BITS, "int"),
-            lambda bit: F.aggregate(traits, F.lit(0), lambda n, mask: n + F.getbit(mask, bit)),
-        )
+    def count_matches(pattern: Pattern) -> Column:
+        matches = count(lambda value: value.rlike(java_regex(pattern)))
+        if pattern.name not in FIELD_PATTERNS:
+            return matches
+        return F.when(pattern_bit(mask, pattern.name) == 1, matches).otherwise(0)
 
     lengths = F.transform(values, F.length)
     return record(
         values=F.size(values).cast("long"),
         distinct_values=F.size(F.array_distinct(values)),
-        total_length=F.aggregate(lengths, F.lit(0), lambda total, length: total + length),
+        total_length=F.length(F.concat_ws("", values)),
         min_length=F.array_min(lengths),
         max_length=F.array_max(lengths),
-        trait_counts=bind(F.transform(values, value_traits), trait_counts),
+        trait_counts=F.array(*map(count_matches, PATTERNS), count(is_digits), count(has_han)),
     )
 
 
@@ -113,7 +124,7 @@ def profile_of(column: str) -> Column:
     unique_ratio = rounded_share(tally.distinct_values, count)
     buckets = (F.when(avg_length <= longest, name) for name, longest in LENGTH_BUCKETS.items())
     hits = F.slice(tally.trait_counts, 1, len(PATTERN_NAMES))
-    found = F.zip_with(constant(PATTERN_NAMES, "string"), hits, lambda name, n: F.when(n > 0, name))
+    found = (F.when(tally.trait_counts[bit] > 0, name) for bit, name in enumerate(PATTERN_NAMES))
     return record(
         sample_count=count,
         avg_length=avg_length,
@@ -125,7 +136,7 @@ def profile_of(column: str) -> Column:
         contains_chinese_ratio=rounded_share(tally.trait_counts[_CHINESE_BIT], count),
         unique_ratio=unique_ratio,
         high_unique_ratio=is_mostly_unique(unique_ratio, count),
-        pattern_names=F.array_compact(found),
+        pattern_names=present(*found),
         pattern_ratios=F.transform(F.array_remove(hits, 0), lambda n: rounded_share(n, count)),
         total_length=F.coalesce(tally.total_length, F.lit(0)),
     )

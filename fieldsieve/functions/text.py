@@ -60,6 +60,11 @@ def display_list(items: Column | str) -> Column:
     return F.array_join(items, DISPLAY_SEPARATOR)
 
 
+def is_digits(text: Column) -> Column:
+    """Whether `text` is wholly made of decimal digits, in any script."""
+    return text.rlike(r"(?U)\A\d++\z")
+
+
 def has_han(text: Column) -> Column:
     """Whether `text` holds a Chinese character."""
     return (F.octet_length(text) > F.length(text)) & text.rlike(f"[{HAN}]")

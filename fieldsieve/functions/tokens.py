@@ -1,15 +1,12 @@
-"""Tokens for the model from names, comments, declared types and flags, and their terms."""
+"""Tokens for the model from names, comments, declared types and flags."""
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import bind, constant, no_texts, present
-from fieldsieve.functions.json_text import record
-from fieldsieve.functions.text import HAN, WORD_CHARACTERS, trimmed
+from fieldsieve.functions.arrays import constant, no_texts, present
+from fieldsieve.functions.text import HAN, trimmed
 
 ASCII_WORD = "[A-Za-z0-9_]+"
 
@@ -28,76 +25,45 @@ TYPE_FAMILIES = {
 }
 
 
-def prefixed(words: Column, origin: str) -> Column:
-    """`words` marked with where they came from."""
-    return F.transform(words, lambda word: F.concat(F.lit(f"{origin}_"), word))
-
-
-def name_pieces(name: Column) -> Column:
-    """The lower-cased words of a snake, kebab, camel or Chinese name.
+def name_pieces(name: Column | str) -> Column:
+    """The words of a snake, kebab, camel or Chinese name, as written.
 
     A capital continues a word unless it follows a small letter or digit, so `peerIPAddr2` gives
-    `peer` and `ipaddr2`.
+    `peer` and `IPAddr2`.
     """
     piece = f"[A-Za-z0-9{HAN}](?:[a-z0-9{HAN}]++|(?<![a-z0-9])[A-Z]++)*+"
-    return F.transform(F.regexp_extract_all(name, F.lit(piece), 0), F.lower)
+    return F.regexp_extract_all(name, F.lit(piece), 0)
 
 
-def identifier_tokens(name: Column, origin: str) -> Column:
-    """The whole lower-cased name and then its pieces; nothing for an empty name."""
-    words = F.concat(F.array(F.lower(name)), name_pieces(name))
-    return F.when(name != "", prefixed(words, origin)).otherwise(no_texts())
+def name_words(name: Column) -> Column:
+    """The whole name and then its pieces; nothing for an empty name."""
+    return F.when(name != "", F.concat(F.array(name), name_pieces(name))).otherwise(no_texts())
 
 
-def comment_words(comment: Column) -> Column:
-    """The Chinese runs and the lower-cased ASCII words of a comment, in order."""
-    return F.transform(F.regexp_extract_all(comment, F.lit(f"[{HAN}]+|{ASCII_WORD}"), 0), F.lower)
+def comment_words(comment: Column | str) -> Column:
+    """The Chinese runs and the ASCII words of a comment, in order and as written."""
+    return F.regexp_extract_all(comment, F.lit(f"[{HAN}]+|{ASCII_WORD}"), 0)
 
 
-def type_tokens(data_type: Column) -> Column:
-    """The declared type without its arguments, followed by its family if it has one."""
-    families = constant(
-        [{"word": word, "family": name} for name, words in TYPE_FAMILIES.items() for word in words],
-        "struct<word:string,family:string>",
-    )
+def word_tokens(words: Column, origin: str) -> Column:
+    """`words` in lower case, each marked with where it came from."""
+    return F.transform(words, lambda word: F.concat(F.lit(f"{origin}_"), F.lower(word)))
 
-    def tokens(base: Column) -> Column:
-        family = F.get(F.filter(families, lambda entry: base.contains(entry.word)), 0).family
-        return present(F.concat(F.lit("raw_type_"), base), family)
 
-    without_arguments = trimmed(F.regexp_replace(F.lower(data_type), r"\([^\n]*\)", ""))
-    return F.when(trimmed(data_type) != "", bind(without_arguments, tokens)).otherwise(no_texts())
+def spaced_word_tokens(words: Column, origin: str) -> Column:
+    """The `word_tokens` as one text with a space before each, which needs no lambda."""
+    return F.lower(F.concat_ws(f" {origin}_", F.lit(""), words))
+
+
+def type_tokens(data_type: Column) -> Column:
+    """The declared type without its arguments, followed by its family if it has one."""
+    family_of = {word: family for family, words in TYPE_FAMILIES.items() for word in words}
+    base = trimmed(F.regexp_replace(F.lower(data_type), r"\([^\n]*\)", ""))
+    first_contained = F.array_position(F.array(*map(base.contains, family_of)), True)
+    family = F.get(constant(list(family_of.values()), "string"), first_contained.cast("int") - 1)
+    return present(F.when(trimmed(data_type) != "", F.concat(F.lit("raw_type_"), base)), family)
 
 
 def flag_token(flag: Column, name: str) -> Column:
     """`name_true` or `name_false`; null for an unknown flag."""
     return F.concat(F.lit(f"{name}_"), flag.cast("string"))
-
-
-@cache
-def counted_terms(column: str) -> Column:
-    """The distinct words and word pairs of a text column, as a list of (term, term_count).
-
-    Counting within the row saves a shuffle of every term occurrence.
-    """
-    words = F.regexp_extract_all(F.lower(column), F.lit(f"[{WORD_CHARACTERS}]{{2,}}"), 0)
-    return bind(F.sort_array(bind(words, _with_pairs)), _run_lengths)
-
-
-def _with_pairs(words: Column) -> Column:
-    later_words = F.slice(words, 2, F.size(words))
-    pairs = F.transform(later_words, lambda word, before: F.concat(words[before], F.lit(" "), word))
-    return F.concat(words, pairs)
-
-
-def _run_lengths(terms: Column) -> Column:
-    def is_edge(at: Column) -> Column:
-        return ~F.get(terms, at - 1).eqNullSafe(F.get(terms, at))
-
-    def runs(edges: Column) -> Column:
-        return F.transform(
-            F.slice(edges, 2, F.size(edges)),
-            lambda end, run: record(term=terms[end - 1], term_count=(end - edges[run]).cast("long")),
-        )
-
-    return bind(F.filter(F.sequence(F.lit(0), F.size(terms)), is_edge), runs)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,6 @@ from fieldsieve.operators.bayes import Model
 from fieldsieve.operators.classification import classify
 from fieldsieve.operators.grading import REVIEW_THRESHOLD, grade
 from fieldsieve.operators.profiling import profile_values
-from fieldsieve.session import materialize
 from fieldsieve.sources.sheets import LabelCatalog, RuleBook
 
 # What is worth keeping of an analysis once the samples and the model's inputs are left out.
@@ -52,19 +50,9 @@ class Analyzer:
     book: RuleBook
     review_threshold: float = REVIEW_THRESHOLD
 
-    def analyze(self, records: DataFrame, keys: Sequence[str] = ("field_id",)) -> DataFrame:
+    def analyze(self, records: DataFrame) -> DataFrame:
         """Add description, classification and grade to records, from the samples they carry."""
-        return self.analyze_described(features.describe(records), keys)
-
-    def analyze_described(
-        self, described: DataFrame, keys: Sequence[str] = ("field_id",)
-    ) -> DataFrame:
-        """Classify and grade described records.
-
-        They are read twice, for scoring and for the rest. That is cheap while each side needs other
-        columns; a caller who reports the descriptions too does better to cache them.
-        """
-        return self._judge(rules.with_rule_hits(described, self.book), keys)
+        return self._judge(rules.with_rule_hits(features.describe(records), self.book))
 
     def analyze_values(self, records: DataFrame, counted: DataFrame) -> DataFrame:
         """Analyse the records that occur in `counted`, from all their counted values.
@@ -72,7 +60,7 @@ class Analyzer:
         Each value is searched by itself. What it triggers is folded into fixed-size counters and
         bit sets, so one value among billions is noticed and no field's values meet in one task.
         """
-        searched = counted.withColumn("hits", rules.hits_in_text(F.col("value"), self.book))
+        searched = counted.withColumn("hits", rules.rule_hits(self.book, "value"))
         word_count = len(self.book.rows) // _WORD_BITS + 1
         packed = searched.withColumn("hits", _as_bit_set(F.col("hits"), word_count))
         any_hit = F.array(*(F.bit_or(F.col("hits")[word]) for word in range(word_count)))
@@ -85,12 +73,13 @@ class Analyzer:
             "matched_patterns", F.array_intersect(constant(FIELD_PATTERNS, "string"), found)
         )
         value_hits = _set_bits(F.col("value_hits"), len(self.book.rows))
-        hits = rules.rule_hits(features.metadata_text(), self.book, value_hits)
+        own_hits = rules.rule_hits(self.book, features.metadata_text(), "matched_patterns")
+        hits = F.sort_array(F.array_union(own_hits, value_hits))
         matched = features.with_feature_text(profiled).withColumn("rule_hits", hits)
-        return self._judge(materialize(matched.drop("value_hits")), ["field_id"])
+        return self._judge(matched.drop("value_hits"))
 
-    def _judge(self, matched: DataFrame, keys: Sequence[str]) -> DataFrame:
-        classified = classify(matched, self.model, self.labels, keys)
+    def _judge(self, matched: DataFrame) -> DataFrame:
+        classified = classify(matched, self.model, self.labels)
         return grade(classified, self.labels, self.book, self.review_threshold)
 
 

@@ -7,8 +7,9 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldsieve.functions.arrays import constant
 from fieldsieve.functions.json_text import record
-from fieldsieve.functions.keywords import entries_in_text
+from fieldsieve.functions.keywords import KeywordSearch
 from fieldsieve.functions.levels import is_below, valid_level
 from fieldsieve.functions.numbers import share
 from fieldsieve.functions.text import field_flag, pipe_list, trimmed
@@ -118,24 +119,16 @@ def rule_coverage(records: DataFrame, book: RuleBook) -> DataFrame:
 def keyword_overmatch(records: DataFrame, book: RuleBook) -> DataFrame:
     """How often each rule keyword hits, hits only inside longer words, and hits only in samples."""
     keywords = sorted({keyword.lower() for rule in book.rows for keyword in rule["keywords"]})
-    entries = [{"needle": keyword, "alone": _standing_alone(keyword)} for keyword in keywords]
-    found = entries_in_text(rules.haystack(), entries, "struct<needle:string,alone:string>")
-
-    def hit(entry: Column) -> Column:
-        return record(
-            keyword=entry.needle,
-            is_embedded=entry.alone.isNotNull() & ~F.rlike(F.lower(rules.haystack()), entry.alone),
-            is_sample_only=~F.lower(metadata_text()).contains(entry.needle),
-        )
-
-    counts = (
-        records.select(F.inline(F.transform(found, hit)))
-        .groupBy("keyword")
-        .agg(
-            F.count("*").alias("hit_count"),
-            F.count_if("is_embedded").alias("embedded_count"),
-            F.count_if("is_sample_only").alias("sample_only_count"),
-        )
+    search = KeywordSearch([(keyword, number) for number, keyword in enumerate(keywords)])
+    texts = records.select(rules.haystack().alias("haystack"), metadata_text().alias("metadata"))
+    hits = texts.withColumn("number", F.explode(search.in_columns("haystack")))
+
+    keyword = constant(keywords, "string")[hits.number]
+    alone = constant([_standing_alone(keyword) for keyword in keywords], "string")[hits.number]
+    counts = hits.groupBy(keyword.alias("keyword")).agg(
+        F.count("*").alias("hit_count"),
+        F.count_if(~F.rlike(F.lower("haystack"), alone)).alias("embedded_count"),
+        F.count_if(~F.lower("metadata").contains(keyword)).alias("sample_only_count"),
     )
     own_keywords = F.explode(F.array_distinct(F.transform("keywords", F.lower)))
     listed = book.table.select("line_no", own_keywords.alias("keyword"), "rule_id")

@@ -1,39 +1,42 @@
-"""Multinomial Naive Bayes over TF-IDF weights, as aggregations and joins.
+"""Multinomial Naive Bayes over TF-IDF weights.
 
-The vocabulary grows with the catalogue, because table and column names are terms. It therefore
-stays a table from training to scoring; only a few numbers per label are held outside Spark.
+Training is two aggregations by term, and the model is the table that they give. Only a few numbers
+per label are held outside Spark.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cache
-
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import bind, constant
-from fieldsieve.functions.numbers import share
-from fieldsieve.functions.tokens import counted_terms
-from fieldsieve.operators import tfidf
-from fieldsieve.operators.scale import broadcast_limit, collect_small, lookup, row_bytes
+from fieldsieve.functions.arrays import constant
+from fieldsieve.functions.terms import TermMatrix
+from fieldsieve.operators.scale import collect_small, row_bytes
+from fieldsieve.operators.tfidf import Vocabulary, entries_for, learn_vocabulary
 from fieldsieve.session import materialize
 
 MAX_LABELS = 2000
 # Probabilities are kept as whole millionths, so that later sums and ties are exact.
 MILLION = 1_000_000
 
-# A term's `weight_sums` run over the labels, in label order, from the first one that it was seen
-# with to the last. Most terms belong to one label and take one number, and any label is found by
-# index.
-VOCABULARY_SCHEMA = "term string, idf double, first_label int, weight_sums array<double>"
+# A term lists only the labels that it was seen with, by their number, and its weight under each.
+VOCABULARY_SCHEMA = (
+    "term string, example_count bigint, idf double, label_nos array<int>, weight_sums array<double>"
+)
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How a model is smoothed, and how its predictions are reported unless a caller says otherwise."""
+    """How a model is smoothed, and how its predictions are reported by default."""
 
     smoothing: float = 0.05
     review_threshold: float = 0.6
@@ -41,91 +44,100 @@ class Settings:
 
 
 @dataclass(frozen=True)
-class LabelTotals:
-    """What the training examples of one label add up to."""
+class LabelClass:
+    """What a model knows about a label apart from its terms."""
 
     label: str
     example_count: int
-    weight_total: float
+    log_prior: float
+    unseen_log_likelihood: float
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """The part of a model that tasks need."""
+
+    common_terms: Broadcast[pa.Table]
+    classes: list[LabelClass]
+    smoothing: float
+
+    def millionths(self, texts: pa.Array, rare_entries: pa.Array) -> np.ndarray:
+        """The probabilities for a batch of texts: a row per text and a column per label."""
+        scores = self._log_scores(TermMatrix.of(texts), rare_entries)
+        # Measuring from the best score keeps exp() from underflowing on long texts.
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return np.rint(odds / odds.sum(axis=1, keepdims=True) * MILLION).astype(np.int64)
+
+    def _log_scores(self, matrix: TermMatrix, rare_entries: pa.Array) -> np.ndarray:
+        entries = entries_for(matrix, self.common_terms.value, rare_entries)
+        weights = matrix.weights(entries["idf"])
+        term_nos = pc.list_parent_indices(entries["label_nos"]).to_numpy()
+        label_nos = pc.list_flatten(entries["label_nos"]).to_numpy()
+        lifts = np.log1p(pc.list_flatten(entries["weight_sums"]).to_numpy() / self.smoothing)
+
+        def log_score(label_no: int, label: LabelClass) -> np.ndarray:
+            log_likelihoods = np.full(len(matrix.terms), label.unseen_log_likelihood)
+            seen = label_nos == label_no
+            log_likelihoods[term_nos[seen]] += lifts[seen]
+            return label.log_prior + matrix.sum_by_text(weights * log_likelihoods[matrix.term_no])
+
+        return np.column_stack([log_score(*numbered) for numbered in enumerate(self.classes)])
 
 
 @dataclass(frozen=True)
 class Model:
-    """A trained classifier. `totals` are in code-point order of the labels."""
+    """A trained classifier. Its `classes` are numbered in code-point order of their labels."""
 
     vocabulary: DataFrame
     vocabulary_size: int
     vocabulary_bytes: int
-    totals: list[LabelTotals]
+    classes: list[LabelClass]
     settings: Settings
 
     @property
     def labels(self) -> list[str]:
-        return [totals.label for totals in self.totals]
+        return [label.label for label in self.classes]
 
     @property
     def example_count(self) -> int:
-        return sum(totals.example_count for totals in self.totals)
-
-    def classes(self) -> Column:
-        """The literal list of each label's prior and its likelihood for terms it never saw."""
-        smoothing, examples = self.settings.smoothing, self.example_count
-        classes = [
-            {
-                "label": totals.label,
-                "example_count": totals.example_count,
-                "log_prior": math.log(totals.example_count / examples),
-                "unseen_log_likelihood": math.log(
-                    smoothing / (totals.weight_total + smoothing * self.vocabulary_size)
-                ),
-            }
-            for totals in self.totals
-        ]
-        return constant(
-            classes,
-            "struct<label:string,example_count:bigint,log_prior:double,unseen_log_likelihood:double>",
-        )
+        return sum(label.example_count for label in self.classes)
 
-    def lift(self, weight_sum: Column) -> Column:
-        """How far a term's log-likelihood lies above that of a term the label never saw."""
-        return F.log1p(weight_sum / self.settings.smoothing)
+    @cached_property
+    def terms(self) -> Vocabulary:
+        """The vocabulary, ready for scoring. It is broadcast once however often it is used."""
+        return Vocabulary.split(self.vocabulary, self.vocabulary_bytes)
 
+    def scorer(self) -> Scorer:
+        return Scorer(self.terms.common, self.classes, self.settings.smoothing)
 
-def fit(examples: DataFrame, keys: Sequence[str], settings: Settings = Settings()) -> Model:
-    """Train on rows with unique `keys`, a `feature_text` and a non-empty `label`."""
-    examples = materialize(examples.select(*dict.fromkeys([*keys, "label", "feature_text"])))
+
+def fit(examples: DataFrame, settings: Settings = Settings()) -> Model:
+    """Train on rows with a `feature_text` and a non-empty `label`."""
+    examples = materialize(examples.select("label", "feature_text"))
     counts = count_labels(examples)
     if not counts:
         raise ValueError("There are no labelled examples to train on")
     if not all(counts):
         raise ValueError("Every training example needs a label")
-    labels = sorted(counts)
+    labels, example_count = sorted(counts), sum(counts.values())
 
-    weights = tfidf.weigh_terms(examples, sum(counts.values()), keys)
-    vocabulary = materialize(_sum_by_label(weights, labels))
+    terms = learn_vocabulary(examples, example_count)
+    vocabulary = materialize(_sum_weights(examples, terms, labels))
+    size, size_in_bytes, weight_totals = _measure(vocabulary)
+    if size == 0:
+        raise ValueError("The training examples hold no terms")
 
-    # Each term is counted and measured at its first label, so one pass gives all the totals.
-    is_first = F.col("offset") == 0
-    sums = (
-        _by_label(vocabulary.withColumn("bytes", row_bytes(vocabulary)))
-        .groupBy("label_no")
-        .agg(
-            F.sum("weight_sum").alias("weight"),
-            F.count_if(is_first).alias("terms"),
-            F.sum(F.when(is_first, F.col("bytes")).otherwise(0)).alias("bytes"),
+    def label_class(label_no: int, label: str) -> LabelClass:
+        smoothed_total = weight_totals.get(label_no, 0.0) + settings.smoothing * size
+        return LabelClass(
+            label=label,
+            example_count=counts[label],
+            log_prior=math.log(counts[label] / example_count),
+            unseen_log_likelihood=math.log(settings.smoothing / smoothed_total),
         )
-        .collect()
-    )
-    if not sums:
-        raise ValueError("The training examples hold no terms")
-    weight = {labels[row.label_no]: row.weight for row in sums}
-    return Model(
-        vocabulary=vocabulary,
-        vocabulary_size=sum(row.terms for row in sums),
-        vocabulary_bytes=sum(row.bytes for row in sums),
-        totals=[LabelTotals(label, counts[label], weight.get(label, 0.0)) for label in labels],
-        settings=settings,
-    )
+
+    classes = [label_class(*numbered) for numbered in enumerate(labels)]
+    return Model(vocabulary, size, size_in_bytes, classes, settings)
 
 
 def count_labels(examples: DataFrame, at_least: int = 1) -> dict[str, int]:
@@ -134,103 +146,97 @@ def count_labels(examples: DataFrame, at_least: int = 1) -> dict[str, int]:
     return {row["label"]: row["count"] for row in collect_small(counts, MAX_LABELS, "labels")}
 
 
-def _sum_by_label(weights: DataFrame, labels: list[str]) -> DataFrame:
-    label_no = (F.array_position(constant(labels, "string"), F.col("label")) - 1).cast("int")
-    by_term = (
-        weights.groupBy("term", "idf", "label")
-        .agg(F.sum("weight").alias("weight_sum"))
-        .groupBy("term", "idf")
-        .agg(F.map_from_entries(F.collect_list(F.struct(label_no, "weight_sum"))).alias("sums"))
-    )
-    first, last = F.array_min(F.map_keys("sums")), F.array_max(F.map_keys("sums"))
-    sums = F.transform(F.sequence(first, last), lambda n: F.coalesce(F.col("sums")[n], F.lit(0.0)))
-    return by_term.select("term", "idf", first.alias("first_label"), sums.alias("weight_sums"))
+def _sum_weights(examples: DataFrame, terms: Vocabulary, labels: list[str]) -> DataFrame:
+    """Each term with its summed weight under every label. Batches are summed before the shuffle."""
+    common = terms.common
 
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = TermMatrix.of(batch["feature_text"])
+            entries = entries_for(matrix, common.value, batch["rare_entries"])
+            cells = {
+                "term_no": matrix.term_no,
+                "label_no": pc.index_in(batch["label"], pa.array(labels)).take(matrix.text_no),
+                "weight": matrix.weights(entries["idf"]),
+            }
+            grouped = pa.table(cells).group_by(["term_no", "label_no"], use_threads=False)
+            sums = grouped.aggregate([("weight", "sum")])
+            summed = entries.take(sums["term_no"]).append_column("label_no", sums["label_no"])
+            yield from summed.append_column("weight_sum", sums["weight_sum"]).to_batches()
 
-def _by_label(vocabulary: DataFrame) -> DataFrame:
-    """The vocabulary with a row, a `label_no` and a `weight_sum` for each label that saw a term."""
-    pairs = vocabulary.select("*", F.posexplode("weight_sums").alias("offset", "weight_sum"))
-    seen = pairs.filter(F.col("weight_sum") > 0)
-    return seen.withColumn("label_no", F.col("first_label") + F.col("offset"))
-
-
-def with_probabilities(texts: DataFrame, model: Model, keys: Sequence[str]) -> DataFrame:
-    """Add `millionths`: the probability of each of the model's labels, given `feature_text`.
-
-    A row's terms are summed up in the task that produced them, so one vector per row is shuffled.
-    The job fails if `keys` turn out to be null or repeated, rather than mixing rows up.
-    """
-    if model.vocabulary_bytes > broadcast_limit(texts.sparkSession):
-        texts = materialize(texts)
-    terms = texts.select(*keys, F.posexplode_outer(counted_terms("feature_text")))
-    terms = terms.select(*keys, "pos", "col.*")
-    lifts = model.vocabulary.withColumn("lifts", F.transform("weight_sums", model.lift))
-    known = lookup(terms, lifts.drop("weight_sums"), "term", "left", model.vocabulary_bytes)
-    weighted = known.withColumn("weight", tfidf.raw_weight())
-    summed = weighted.groupBy(*keys).agg(_term_sums(len(model.labels)).alias("_sums"))
-
-    sums = F.col("_sums")
-    refusal = F.raise_error(F.lit(f"Fields need a unique, non-null key in {', '.join(keys)}"))
-    log_scores = F.when(sums.texts == 1, _log_scores(sums, model)).otherwise(refusal)
+    term = ["term", "example_count", "idf"]
+    schema = "term string, example_count bigint, idf double, label_no int, weight_sum double"
     return (
-        texts.join(summed.hint("merge"), list(keys), "left")
-        .withColumn("_log_scores", log_scores)
-        .withColumn("millionths", _softmax("_log_scores"))
-        .drop("_sums", "_log_scores")
+        terms.with_rare_entries(examples)
+        .mapInArrow(sum_batches, schema)
+        .groupBy(*term, "label_no")
+        .agg(F.sum("weight_sum").alias("weight_sum"))
+        .groupBy(*term)
+        .agg(F.collect_list(F.struct("label_no", "weight_sum")).alias("seen"))
+        .withColumns({"label_nos": F.col("seen.label_no"), "weight_sums": F.col("seen.weight_sum")})
+        .drop("seen")
     )
 
 
-@cache
-def _term_sums(label_count: int) -> Column:
-    weight, first_label = F.col("weight"), F.col("first_label")
-    lifts = (F.sum(weight * F.get("lifts", n - first_label)) for n in range(label_count))
-    return F.struct(
-        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("texts"),
-        F.sum(weight).alias("weight"),
-        F.sqrt(F.sum(weight * weight)).alias("length"),
-        F.array(*lifts).alias("lifts"),
+def _measure(vocabulary: DataFrame) -> tuple[int, int, dict[int, float]]:
+    """The number of terms, their size in bytes, and the total weight under each label number."""
+    # Each term is counted and measured at its first label, so one pass gives all three.
+    is_first = F.col("pos") == 0
+    sums = (
+        _by_label(vocabulary.withColumn("bytes", row_bytes(vocabulary)))
+        .groupBy("label_no")
+        .agg(
+            F.count_if(is_first).alias("terms"),
+            F.sum(F.when(is_first, F.col("bytes")).otherwise(0)).alias("bytes"),
+            F.sum("weight_sum").alias("weight"),
+        )
+        .collect()
     )
+    weights = {row.label_no: row.weight for row in sums}
+    return sum(row.terms for row in sums), sum(row.bytes for row in sums), weights
 
 
-def _log_scores(sums: Column, model: Model) -> Column:
-    def score(label: Column, lift: Column) -> Column:
-        evidence = sums.weight * label.unseen_log_likelihood + F.coalesce(lift, F.lit(0.0))
-        return label.log_prior + share(evidence, sums.length)
+def _by_label(vocabulary: DataFrame) -> DataFrame:
+    """The vocabulary with a row, a `label_no` and a `weight_sum` for each label that saw a term."""
+    pairs = vocabulary.select("*", F.posexplode("label_nos").alias("pos", "label_no"))
+    return pairs.withColumn("weight_sum", F.col("weight_sums")[F.col("pos")])
 
-    return F.zip_with(model.classes(), sums.lifts, score)
 
+def _label_class(model: Model) -> Column:
+    """The `LabelClass` of a row's `label_no`."""
+    members = "label:string,example_count:bigint,log_prior:double,unseen_log_likelihood:double"
+    classes = constant([asdict(label) for label in model.classes], f"struct<{members}>")
+    return classes[F.col("label_no")]
 
-@cache
-def _softmax(scores: str) -> Column:
-    def in_millionths(odds: Column) -> Column:
-        return F.aggregate(
-            odds,
-            F.lit(0.0),
-            lambda total, odd: total + odd,
-            lambda total: F.transform(odds, lambda odd: F.rint(odd / total * MILLION).cast("long")),
-        )
 
-    # Measuring from the best score keeps exp() from underflowing on long texts.
-    odds = bind(F.array_max(scores), lambda best: F.transform(scores, lambda x: F.exp(x - best)))
-    return bind(odds, in_millionths)
+def label_probabilities(texts: DataFrame, model: Model, carried: Sequence[str]) -> DataFrame:
+    """One row per text and label, with the label's `probability` given the `feature_text`."""
+    scorer, label_count = model.scorer(), len(model.classes)
 
+    @F.arrow_udf("array<bigint>")
+    def score(batch: pa.Array, rare_entries: pa.Array) -> pa.Array:
+        millionths = scorer.millionths(batch, rare_entries)
+        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * label_count, millionths.ravel())
 
-def label_probabilities(scored: DataFrame, model: Model, keys: Sequence[str]) -> DataFrame:
-    """The `millionths` of scored rows as one row per label."""
-    per_label = scored.select(*keys, F.posexplode_outer("millionths"))
-    label = constant(model.labels, "string")[F.col("pos")]
-    return per_label.select(*keys, label.alias("label"), (F.col("col") / MILLION).alias("probability"))
+    per_label = F.posexplode(score("feature_text", "rare_entries")).alias("label_no", "millionths")
+    scored = model.terms.with_rare_entries(texts.select(*carried, "feature_text"))
+    return scored.select(*carried, per_label).select(
+        *carried,
+        _label_class(model).label.alias("label"),
+        (F.col("millionths") / MILLION).alias("probability"),
+    )
 
 
 def term_weights(model: Model) -> DataFrame:
     """The model as one row per label and term seen with it."""
     term_total = F.aggregate("weight_sums", F.lit(0.0), lambda total, weight: total + weight)
-    label, weight_sum = model.classes()[F.col("label_no")], F.col("weight_sum")
+    label, weight_sum = _label_class(model), F.col("weight_sum")
+    lift = F.log1p(weight_sum / model.settings.smoothing)
     return _by_label(model.vocabulary.withColumn("term_total", term_total)).select(
         label.label.alias("label"),
         "term",
         "weight_sum",
-        (label.unseen_log_likelihood + model.lift(weight_sum)).alias("log_likelihood"),
+        (label.unseen_log_likelihood + lift).alias("log_likelihood"),
         label.log_prior.alias("log_prior"),
         (weight_sum / F.col("term_total")).alias("label_share"),
     )
@@ -239,18 +245,17 @@ def term_weights(model: Model) -> DataFrame:
 def label_summary(model: Model) -> DataFrame:
     """One row per label: how much the model has learnt about it, and the model's settings."""
     learnt = (
-        term_weights(model)
-        .groupBy("label")
+        _by_label(model.vocabulary)
+        .groupBy("label_no")
         .agg(F.count("*").alias("term_count"), F.sum("weight_sum").alias("weight_total"))
     )
-    label = F.map_from_arrays(constant(model.labels, "string"), model.classes())[F.col("label")]
-    return learnt.select(
-        "label",
-        label.example_count.alias("example_count"),
-        label.log_prior.alias("log_prior"),
+    return learnt.withColumn("class", _label_class(model)).select(
+        "class.label",
+        "class.example_count",
+        "class.log_prior",
         "term_count",
         "weight_total",
-        label.unseen_log_likelihood.alias("unseen_log_likelihood"),
+        "class.unseen_log_likelihood",
         F.lit(model.vocabulary_size).cast("long").alias("vocabulary_size"),
         F.lit(model.settings.review_threshold).alias("review_threshold"),
         F.lit(model.settings.top_k).alias("top_k"),
@@ -259,7 +264,8 @@ def label_summary(model: Model) -> DataFrame:
 
 def top_terms(model: Model, count: int = 20) -> DataFrame:
     """The terms that weigh most for each label. Weights are rounded so that noise breaks no tie."""
-    by_weight = Window.partitionBy("label").orderBy(F.rint(F.col("weight_sum") * -MILLION), "term")
+    rounded = F.rint(F.col("weight_sum") * MILLION)
+    by_weight = Window.partitionBy("label").orderBy(rounded.desc(), "term")
     ranked = term_weights(model).withColumn("term_rank", F.row_number().over(by_weight))
     return ranked.filter(F.col("term_rank") <= count).select(
         "label", "term_rank", "term", "weight_sum", "log_likelihood", "label_share"

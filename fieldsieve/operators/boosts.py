@@ -5,14 +5,17 @@ Boosts are counted in whole tenths, so that their sums are exact.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import bind
+from fieldsieve.functions.arrays import bind, constant, pick
 from fieldsieve.functions.json_text import record
-from fieldsieve.functions.keywords import entries_in_list, entries_in_text
+from fieldsieve.functions.keywords import KeywordSearch, whole_word, word_list
 from fieldsieve.operators.features import metadata_text, record_name_pieces
 from fieldsieve.sources.sheets import LabelCatalog
 
@@ -30,7 +33,16 @@ PATTERN_BOOSTS = [
     ("amount", "transaction_amount", 1.2),
 ]
 
-_BOOST = "struct<needle:string,label_id:string,tenths:int,keyword_no:int,keyword:string>"
+
+@dataclass(frozen=True)
+class Boost:
+    """What a label gains if a field shows a catalogue `keyword` or else a format, the `pattern`."""
+
+    label_id: str
+    tenths: int
+    keyword_no: int | None = None
+    keyword: str | None = None
+    pattern: str | None = None
 
 
 def keyword_weight(keyword: str) -> float:
@@ -40,47 +52,72 @@ def keyword_weight(keyword: str) -> float:
     return {1: 1.0, 2: 1.0, 3: 1.3}.get(len(keyword), 1.6)
 
 
-def _boost(needle: str, label_id: str, weight: float) -> dict:
-    return {"needle": needle, "label_id": label_id, "tenths": round(weight * 10)}
+def _boosts(labels: LabelCatalog) -> list[Boost]:
+    by_keyword = [
+        Boost(label["label_id"], round(10 * keyword_weight(keyword.lower())), number, keyword)
+        for label in labels.rows
+        for number, keyword in enumerate(label["keywords"], 1)
+    ]
+    by_format = [
+        Boost(label_id, round(10 * boost), pattern=pattern)
+        for pattern, label_id, boost in PATTERN_BOOSTS
+    ]
+    return by_keyword + by_format
+
 
+def boost_texts() -> list[Column]:
+    """Where boosts are sought: a record's metadata, the words of its names, and its formats."""
+    return [metadata_text(), word_list(record_name_pieces()), word_list("matched_patterns")]
 
-@lru_cache
-def _keyword_boosts(labels: LabelCatalog) -> Column:
-    """The catalogue keywords that a record's metadata holds.
+
+def _search(boosts: Sequence[Boost]) -> KeywordSearch:
+    """The search of the `boost_texts` that gives positions in `boosts`.
 
     A plain ASCII word must be a whole word of the table or column name, or `pan` would fire on
     `company`. Compound and Chinese keywords are specific enough to count anywhere.
     """
-    name_words, phrases = [], []
-    for label in labels.rows:
-        for number, keyword in enumerate(label["keywords"], 1):
-            needle = keyword.lower()
-            boost = _boost(needle, label["label_id"], keyword_weight(needle))
-            group = name_words if needle.isascii() and "_" not in needle else phrases
-            group.append(boost | {"keyword_no": number, "keyword": keyword})
-    return F.concat(
-        entries_in_list(record_name_pieces(), name_words, _BOOST),
-        entries_in_text(metadata_text(), phrases, _BOOST),
-    )
-
-
-@lru_cache
-def record_boosts(labels: LabelCatalog) -> Column:
-    """Every keyword and format boost that a record with `matched_patterns` earns."""
-    by_format = [_boost(*entry) for entry in PATTERN_BOOSTS]
-    return F.concat(
-        _keyword_boosts(labels), entries_in_list(F.col("matched_patterns"), by_format, _BOOST)
-    )
-
-
-def _tenths_for(boosts: Column, label: Column) -> Column:
-    own = F.filter(boosts, lambda boost: boost.label_id == label)
-    return F.aggregate(own, F.lit(0), lambda total, boost: total + boost.tenths)
+    phrases, name_words, formats = [], [], []
+    for position, boost in enumerate(boosts):
+        if boost.pattern:
+            formats.append((whole_word(boost.pattern), position))
+        elif boost.keyword.lower().isascii() and "_" not in boost.keyword:
+            name_words.append((whole_word(boost.keyword), position))
+        else:
+            phrases.append((boost.keyword, position))
+    return KeywordSearch(phrases, name_words, formats)
+
+
+class Booster:
+    """Adds up boosts inside a task, for the labels that a model knows."""
+
+    def __init__(self, labels: LabelCatalog, model_labels: list[str]) -> None:
+        boosts = [boost for boost in _boosts(labels) if boost.label_id in model_labels]
+        self._search = _search(boosts)
+        self._label_count = len(model_labels)
+        self._label_nos = np.array([model_labels.index(boost.label_id) for boost in boosts], int)
+        self._tenths = np.array([boost.tenths for boost in boosts], int)
+
+    def tenths(self, *texts: pa.Array) -> np.ndarray:
+        """The boosts for a batch of `boost_texts`: a row per field and a column per label."""
+        found = self._search.in_batch(*texts)
+        field_nos, earned = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
+        sums = np.zeros((len(found), self._label_count), np.int64)
+        np.add.at(sums, (field_nos, self._label_nos[earned]), self._tenths[earned])
+        return sums
+
+
+def _earned_boosts(labels: LabelCatalog, *texts: Column) -> Column:
+    """The list of every `Boost` that is found in a record's `texts`."""
+    boosts = _boosts(labels)
+    members = "label_id:string,tenths:int,keyword_no:int,keyword:string"
+    listed = constant([asdict(boost) for boost in boosts], f"struct<{members}>")
+    return pick(listed, _search(boosts).in_columns(*texts))
 
 
 def keyword_hits(records: DataFrame, labels: LabelCatalog) -> DataFrame:
     """One row per field and catalogue keyword that it holds."""
-    hits = records.select("field_id", F.inline(_keyword_boosts(labels)))
+    metadata, names, _ = boost_texts()
+    hits = records.select("field_id", F.inline(_earned_boosts(labels, metadata, names)))
     weight = (F.col("tenths") / 10).alias("weight")
     return hits.select("field_id", "label_id", "keyword_no", "keyword", weight)
 
@@ -99,7 +136,8 @@ def label_boosts(records: DataFrame, labels: LabelCatalog) -> DataFrame:
             ),
         )
 
-    sums = records.select("field_id", F.inline(bind(record_boosts(labels), per_label)))
+    earned = _earned_boosts(labels, *boost_texts())
+    sums = records.select("field_id", F.inline(bind(earned, per_label)))
     return sums.select(
         "field_id",
         "label_id",
@@ -107,3 +145,8 @@ def label_boosts(records: DataFrame, labels: LabelCatalog) -> DataFrame:
         ((sums.total - sums.keywords) / 10).alias("pattern_boost"),
         (sums.total / 10).alias("boost"),
     )
+
+
+def _tenths_for(boosts: Column, label: Column) -> Column:
+    own = F.filter(boosts, lambda boost: boost.label_id == label)
+    return F.aggregate(own, F.lit(0), lambda total, boost: total + boost.tenths)

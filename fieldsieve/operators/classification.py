@@ -1,100 +1,87 @@
-"""Choosing a label for each described field.
-
-With or without a catalogue, classifying adds the same columns: `label_id`, `category`,
-`classification_confidence`, `need_review` and `candidates`, the best labels with their probabilities.
-"""
+"""Choosing a label for each described field."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import lru_cache
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import bind, constant
-from fieldsieve.functions.json_text import record
-from fieldsieve.functions.numbers import rounded_share, share
 from fieldsieve.functions.text import display_list
-from fieldsieve.operators.bayes import MILLION, Model, with_probabilities
-from fieldsieve.operators.boosts import record_boosts
+from fieldsieve.operators.bayes import MILLION, Model
+from fieldsieve.operators.boosts import Booster, boost_texts
 from fieldsieve.sources.sheets import LabelCatalog
 
+_RANKING = (
+    "candidates array<struct<label_id:string,probability:double>>, "
+    "best_share double, plain_label string"
+)
+
 
 def classify(
-    described: DataFrame,
-    model: Model,
-    labels: LabelCatalog | None = None,
-    keys: Sequence[str] = ("field_id",),
-    top_k: int = 0,
+    described: DataFrame, model: Model, labels: LabelCatalog | None = None, top_k: int = 0
 ) -> DataFrame:
     """Label each field by the model alone or, given a catalogue, by the model plus boosts.
 
+    This adds `label_id`, `category`, `classification_confidence`, `need_review`, the best labels
+    with their probabilities as `candidates`, and `plain_label`, the choice of the model alone.
+
     With boosts, a label's probability is its share of the field's summed scores, and labels that
     the model does not know get none. A `top_k` of 0 means the model's own setting.
     """
     if top_k < 0:
         raise ValueError("top_k must not be negative")
-    names, settings = tuple(model.labels), model.settings
-    total = F.aggregate("_scores", F.lit(0).cast("long"), lambda total, score: total + score)
-    is_unsure = share(F.array_max("_scores"), "_total") < settings.review_threshold
-    winner = F.col("candidates")[0]
+    booster = Booster(labels, model.labels) if labels else None
+    ranked = model.terms.with_rare_entries(described).withColumn(
+        "_ranking", _ranking(model, booster, top_k or model.settings.top_k)
+    )
+    ranking = F.col("_ranking")
+    winner = ranking.candidates[0]
     verdict = {
         "label_id": winner.label_id,
         "category": labels.category(winner.label_id) if labels else winner.label_id,
         "classification_confidence": winner.probability,
-        "need_review": is_unsure,
+        "need_review": ranking.best_share < model.settings.review_threshold,
+        "candidates": ranking.candidates,
+        "plain_label": ranking.plain_label,
     }
-    return (
-        with_probabilities(described, model, keys)
-        .withColumn("_scores", _boosted_scores(names, labels) if labels else F.col("millionths"))
-        .withColumn("_total", total if labels else F.lit(MILLION))
-        .withColumn("candidates", _candidates(names, top_k or settings.top_k))
-        .withColumns(verdict)
-        .drop("_scores", "_total")
-    )
-
-
-@lru_cache
-def _boosted_scores(names: tuple[str, ...], labels: LabelCatalog) -> Column:
-    def apply(scores: Column, boost: Column) -> Column:
-        def raised(score: Column, name: Column) -> Column:
-            return score + (name == boost.label_id).cast("long") * boost.tenths * (MILLION // 10)
-
-        return F.zip_with(scores, constant(names, "string"), raised)
-
-    return F.aggregate(record_boosts(labels), "millionths", apply)
-
-
-@lru_cache
-def _candidates(names: tuple[str, ...], count: int) -> Column:
-    """The best labels by `_scores`, ties by name. Only those that reach the cut are sorted."""
-
-    def contenders(cut: Column) -> Column:
-        return F.zip_with(
-            "_scores",
-            constant(names, "string"),
-            lambda score, name: F.when(score >= cut, record(negated=-score, name=name)),
+    return ranked.withColumns(verdict).drop("_ranking", "rare_entries")
+
+
+def _ranking(model: Model, booster: Booster | None, top_k: int) -> Column:
+    """The best labels of a field, ties in label order. Only these leave the batch's matrix."""
+    scorer, names = model.scorer(), pa.array(model.labels)
+
+    @F.arrow_udf(_RANKING)
+    def rank_labels(texts: pa.Array, rare_entries: pa.Array, *searched: pa.Array) -> pa.Array:
+        plain = scorer.millionths(texts, rare_entries)
+        scores, totals = plain, MILLION
+        if booster:
+            scores = plain + booster.tenths(*searched) * (MILLION // 10)
+            totals = scores.sum(axis=1, keepdims=True)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :top_k]
+        best_scores = np.take_along_axis(scores, best, axis=1)
+        # Scaling before dividing keeps a true half exact, so that it rounds to even.
+        rounded = np.rint(best_scores * 10_000 / totals) / 10_000
+        listed = _structs(label_id=names.take(best.ravel()), probability=rounded.ravel())
+        return _structs(
+            candidates=pa.ListArray.from_arrays(np.arange(len(best) + 1) * best.shape[1], listed),
+            best_share=(best_scores / totals)[:, 0],
+            plain_label=names.take(plain.argmax(axis=1)),
         )
 
-    def candidate(best: Column) -> Column:
-        return record(label_id=best["name"], probability=rounded_share(-best.negated, F.col("_total")))
+    return rank_labels("feature_text", "rare_entries", *(boost_texts() if booster else []))
 
-    cut = F.sort_array("_scores", asc=False)[min(count, len(names)) - 1]
-    ranked = F.sort_array(F.array_compact(bind(cut, contenders)))
-    return F.transform(F.slice(ranked, 1, count), candidate)
 
+def _structs(**members: pa.Array | np.ndarray) -> pa.StructArray:
+    return pa.record_batch(members).to_struct_array()
 
-def most_probable_label(model: Model) -> Column:
-    """The label that the model alone gives a scored field; ties go to the first in label order."""
-    place = F.array_position("millionths", F.array_max("millionths"))
-    return F.element_at(constant(model.labels, "string"), place.cast("int"))
 
-
-def predict_labels(examples: DataFrame, model: Model, keys: Sequence[str]) -> DataFrame:
+def predict_labels(examples: DataFrame, model: Model) -> DataFrame:
     """Just the `expected_label` and the bare model's `predicted_label` of described examples."""
-    return with_probabilities(examples, model, keys).select(
-        F.col("label").alias("expected_label"), most_probable_label(model).alias("predicted_label")
+    classified = classify(examples.select("label", "feature_text"), model, top_k=1)
+    return classified.select(
+        F.col("label").alias("expected_label"), F.col("label_id").alias("predicted_label")
     )
 
 
@@ -108,6 +95,8 @@ def candidate_columns() -> list[Column]:
 
 def candidates_text() -> Column:
     """`candidates` as one report cell, such as `email:0.9100 | password:0.0500`."""
-    return display_list(
-        F.transform("candidates", lambda c: F.format_string("%s:%.4f", c.label_id, c.probability))
-    )
+
+    def written(candidate: Column) -> Column:
+        return F.concat_ws(":", candidate.label_id, candidate.probability.cast("decimal(5,4)"))
+
+    return display_list(F.transform("candidates", written))

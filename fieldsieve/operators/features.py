@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsieve.functions import patterns, profiles, tokens
-from fieldsieve.functions.arrays import ordered_union, present
+from fieldsieve.functions.arrays import present
 from fieldsieve.sources.schemas import COMMENT_COLUMNS
 
 METADATA_COLUMNS = [
@@ -32,44 +32,50 @@ def metadata_text() -> Column:
 
 
 def record_name_pieces() -> Column:
-    """The distinct words of a record's table and column name."""
-    return F.array_distinct(tokens.name_pieces(F.concat_ws(" ", "table_name", "column_name")))
+    """The words of a record's table and column name, as written."""
+    return tokens.name_pieces(F.concat_ws(" ", "table_name", "column_name"))
 
 
 def with_patterns(records: DataFrame) -> DataFrame:
     """Add `matched_patterns`: the formats in a record's metadata and samples, read as one text."""
-    return (
-        records.withColumn("_searched", F.concat_ws(" ", metadata_text(), "samples"))
-        .withColumn("_mask", patterns.column_mask("_searched", patterns.FIELD_PATTERNS))
-        .withColumn("matched_patterns", patterns.pattern_names("_mask"))
-        .drop("_searched", "_mask")
-    )
+    masked = _with_mask(records, metadata_text(), "samples")
+    return masked.withColumn("matched_patterns", patterns.pattern_names("_mask")).drop("_mask")
 
 
 def with_sample_profile(records: DataFrame) -> DataFrame:
     """Add the `profile` of the samples that each record carries itself."""
-    tallied = records.withColumn("_tally", profiles.tally_of_list("samples"))
-    return tallied.withColumn("profile", profiles.profile_of("_tally")).drop("_tally")
+    return _with_profile(_with_mask(records, "samples")).drop("_mask")
 
 
-def comment_tokens(records: DataFrame, comment: str) -> Column:
-    """The tokens of one comment column.
+def describe(records: DataFrame) -> DataFrame:
+    """Add `matched_patterns`, `profile` and `feature_text` from each record's own samples."""
+    profiled = _with_profile(_with_mask(records, metadata_text(), "samples"))
+    matched = profiled.withColumn("matched_patterns", patterns.pattern_names("_mask"))
+    return with_feature_text(matched.drop("_mask"))
 
-    A list column named `<comment>_words` replaces the built-in cutting. That is how the dictionary
-    segmenter, or any tokenizer of the caller's, is plugged in.
-    """
-    return _comment_tokens(comment, f"{comment}_words" in records.columns)
 
+def _with_mask(records: DataFrame, *searched: Column | str) -> DataFrame:
+    joined = records.withColumn("_searched", F.concat_ws(" ", *searched))
+    mask = patterns.column_mask("_searched", patterns.FIELD_PATTERNS)
+    return joined.withColumn("_mask", mask).drop("_searched")
 
-@cache
-def _comment_tokens(comment: str, is_cut: bool) -> Column:
-    words = F.col(f"{comment}_words") if is_cut else tokens.comment_words(F.col(comment))
-    return tokens.prefixed(words, comment)
 
+def _with_profile(masked: DataFrame) -> DataFrame:
+    tallied = masked.withColumn("_tally", profiles.tally_of_list("samples", "_mask"))
+    return tallied.withColumn("profile", profiles.profile_of("_tally")).drop("_tally")
 
-@cache
-def _name_tokens() -> list[Column]:
-    return [tokens.identifier_tokens(F.col(f"{kind}_name"), kind) for kind in ("table", "column")]
+
+def record_words(records: DataFrame) -> dict[str, Column]:
+    """The words of a record's names and comments, by the origin that marks their tokens.
+
+    A list column named `<comment>_words` replaces the built-in cutting of that comment. That is how
+    the dictionary segmenter, or any tokenizer of the caller's, is plugged in.
+    """
+    words = {kind: tokens.name_words(F.col(f"{kind}_name")) for kind in ("table", "column")}
+    for comment in COMMENT_COLUMNS:
+        is_cut = f"{comment}_words" in records.columns
+        words[comment] = F.col(f"{comment}_words") if is_cut else tokens.comment_words(comment)
+    return words
 
 
 @cache
@@ -83,19 +89,16 @@ def _content_tokens() -> list[Column]:
 
 
 def with_feature_text(profiled: DataFrame) -> DataFrame:
-    """Add `feature_text`, the model's input, and its `token_count`.
+    """Add `feature_text`, the model's input, to records with a `profile` and `matched_patterns`."""
+    words = record_words(profiled)
+    worded = F.concat(*(tokens.spaced_word_tokens(words[origin], origin) for origin in words))
+    spaced = F.concat_ws(" ", worded, *_content_tokens())
+    return profiled.withColumn("feature_text", F.ltrim(spaced))
 
-    The records need a `profile` and `matched_patterns`.
-    """
-    comments = (comment_tokens(profiled, comment) for comment in COMMENT_COLUMNS)
-    joined = {"feature_text": F.concat_ws(" ", "_tokens"), "token_count": F.size("_tokens")}
-    listed = profiled.withColumn("_tokens", F.concat(*_name_tokens(), *comments, *_content_tokens()))
-    return listed.withColumns(joined).drop("_tokens")
 
-
-def describe(records: DataFrame) -> DataFrame:
-    """Add `matched_patterns`, `profile` and `feature_text` from each record's own samples."""
-    return with_feature_text(with_sample_profile(with_patterns(records)))
+def token_count(described: DataFrame) -> Column:
+    """How many tokens make up a record's `feature_text`. A token may itself hold spaces."""
+    return sum(map(F.size, [*record_words(described).values(), *_content_tokens()]))
 
 
 @cache
@@ -103,7 +106,7 @@ def evidence_features() -> Column:
     """What speaks for a described record's label, in words for people, sorted and distinct."""
     profile = F.col("profile")
     # The wording of the reports: table, key, unique, fixed length, mostly unique, mean length.
-    remarks = F.array(
+    remarks = present(
         F.when(F.col("table_name") != "", F.concat("table_name", F.lit("表"))),
         F.col("column_comment"),
         F.when(F.col("is_primary_key"), "主键字段"),
@@ -112,7 +115,8 @@ def evidence_features() -> Column:
         F.when(profile.high_unique_ratio, "样本高唯一率"),
         F.concat(F.lit("平均长度约"), profiles.average_length_text(profile)),
     )
-    return F.sort_array(ordered_union(patterns.pattern_evidence(F.col("matched_patterns")), remarks))
+    formats = patterns.pattern_evidence(F.col("matched_patterns"))
+    return F.sort_array(F.array_union(formats, remarks))
 
 
 def data_type_usage(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cache, lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import constant, ordered_union, present
+from fieldsieve.functions.arrays import constant, ordered_union, pick, present
 from fieldsieve.functions.levels import DEFAULT_LEVEL, level_name, raised_level
 from fieldsieve.functions.text import pipe_list, trimmed
 from fieldsieve.operators.features import with_patterns
@@ -120,7 +120,7 @@ def _reason(book: RuleBook, requires_review: Column) -> Column:
         ),
         F.when(entry.important_data_hint, SENTENCES["important_data"]),
         F.when(F.col("hint_floor"), SENTENCES["severe_hint"]),
-        F.transform("rule_hits", lambda rule: rule_sentences[rule]),
+        pick(rule_sentences, "rule_hits"),
         F.when(F.col("tag_review"), SENTENCES["review_tag"]),
         F.when(requires_review, SENTENCES["review"]),
     )

@@ -6,15 +6,16 @@ is also the order in which they apply. Matching looks at one row at a time and w
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterable
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import bind, constant
+from fieldsieve.functions.arrays import bind, constant, pick
 from fieldsieve.functions.json_text import record
-from fieldsieve.functions.keywords import entries_in_list, entries_in_text
+from fieldsieve.functions.keywords import KeywordSearch, whole_word, word_list
 from fieldsieve.functions.levels import valid_level
 from fieldsieve.functions.patterns import column_mask, pattern_names
 from fieldsieve.functions.text import or_empty
@@ -24,7 +25,14 @@ from fieldsieve.sources.sheets import RuleBook
 # Risk tags that always call for a manual check.
 REVIEW_TAGS = ["important_data_candidate", "core_data_candidate"]
 
-_CONDITION = "struct<needle:string,rules:array<int>>"
+# The kinds of condition, and the column of the rule sheet that lists each.
+CONDITION_COLUMNS = {"keyword": "keywords", "regex": "regex_features"}
+
+
+class _Condition(NamedTuple):
+    rule: int
+    kind: str
+    text: str
 
 
 def haystack() -> Column:
@@ -32,40 +40,36 @@ def haystack() -> Column:
     return F.concat_ws(" ", metadata_text(), "sample_value", "samples")
 
 
-def _conditions(book: RuleBook, *columns: str) -> list[dict]:
-    """Each distinct condition with the rules that share it, so that it is tested only once."""
-    rules_by_needle = defaultdict(list)
-    for position, rule in enumerate(book.rows):
-        for column in columns:
-            for condition in rule[column]:
-                rules_by_needle[condition.lower()].append(position)
-    return [{"needle": needle, "rules": rules} for needle, rules in rules_by_needle.items()]
+def _conditions(book: RuleBook) -> list[_Condition]:
+    return [
+        _Condition(position, kind, text)
+        for position, rule in enumerate(book.rows)
+        for kind, column in CONDITION_COLUMNS.items()
+        for text in rule[column]
+    ]
 
 
-def hits_in_text(text: Column, book: RuleBook) -> Column:
-    """The rules with a keyword or format name that occurs in `text`, unordered and with repeats."""
-    conditions = _conditions(book, "keywords", "regex_features")
-    return F.flatten(entries_in_text(text, conditions, _CONDITION).rules)
+def _search(numbered: Iterable[tuple[int, _Condition]]) -> KeywordSearch:
+    """Any condition may occur in a row's text. A format name may also be one of its patterns."""
+    in_text, in_patterns = [], []
+    for number, condition in numbered:
+        in_text.append((condition.text, number))
+        if condition.kind == "regex":
+            in_patterns.append((whole_word(condition.text), number))
+    return KeywordSearch(in_text, in_patterns)
 
 
-def rule_hits(text: Column, book: RuleBook, *known_hits: Column) -> Column:
-    """The rules that `text` or the row's `matched_patterns` trigger, and `known_hits`, in order."""
-    patterns = F.transform("matched_patterns", F.lower)
-    by_pattern = entries_in_list(patterns, _conditions(book, "regex_features"), _CONDITION)
-    hits = F.concat(hits_in_text(text, book), F.flatten(by_pattern.rules), *known_hits)
-    return F.sort_array(F.array_distinct(hits))
+def rule_hits(book: RuleBook, text: Column | str, patterns: str | None = None) -> Column:
+    """The rules that `text`, or the list of format names in the column `patterns`, triggers."""
+    search = _search((condition.rule, condition) for condition in _conditions(book))
+    return search.in_columns(text, word_list(patterns)) if patterns else search.in_columns(text)
 
 
 def with_rule_hits(records: DataFrame, book: RuleBook) -> DataFrame:
     """Add `rule_hits` to field records, and `matched_patterns` unless they have them."""
     if "matched_patterns" not in records.columns:
         records = with_patterns(records)
-    return records.withColumn("rule_hits", _record_hits(book))
-
-
-@lru_cache
-def _record_hits(book: RuleBook) -> Column:
-    return rule_hits(haystack(), book)
+    return records.withColumn("rule_hits", rule_hits(book, haystack(), "matched_patterns"))
 
 
 def rule_floor(hits: Column, book: RuleBook) -> Column:
@@ -129,37 +133,29 @@ def apply_rules_to_texts(texts: DataFrame, column: str, book: RuleBook) -> DataF
     matched = (
         texts.withColumn("_mask", column_mask(column))
         .withColumn("matched_patterns", pattern_names("_mask"))
-        .withColumn("rule_hits", rule_hits(or_empty(column), book))
+        .withColumn("rule_hits", rule_hits(book, column, "matched_patterns"))
     )
     return with_rule_outcome(matched.drop("_mask"), book)
 
 
-def explain_matches(matched: DataFrame, book: RuleBook) -> DataFrame:
-    """One row per field and rule among its `rule_hits`, with the conditions that triggered it."""
-    patterns = F.transform("matched_patterns", F.lower)
-
-    def matches(text: Column) -> Column:
-        def in_text(condition: Column) -> Column:
-            return text.contains(F.lower(condition))
-
-        def in_text_or_patterns(condition: Column) -> Column:
-            return in_text(condition) | F.array_contains(patterns, F.lower(condition))
+def explain_matches(records: DataFrame, book: RuleBook) -> DataFrame:
+    """One row per field and rule that matches it, with the conditions that triggered the match."""
+    conditions = _conditions(book)
+    rule_of = constant([condition.rule for condition in conditions], "int")
+    wording = constant([f"{kind}:{text}" for _, kind, text in conditions], "string")
 
+    def matches(met: Column) -> Column:
         def match(rule: Column, before: Column) -> Column:
-            keywords = F.filter(book.column("keywords")[rule], in_text)
-            formats = F.filter(book.column("regex_features")[rule], in_text_or_patterns)
+            own = F.filter(met, lambda condition: rule_of[condition] == rule)
             return record(
                 line_no=book.column("line_no")[rule],
                 rule_id=book.column("rule_id")[rule],
                 match_rank=before + 1,
                 minimum_level=book.column("minimum_level")[rule],
-                matched_by=F.concat(_marked(keywords, "keyword:"), _marked(formats, "regex:")),
+                matched_by=pick(wording, own),
             )
 
-        return F.transform("rule_hits", match)
-
-    return matched.select("field_id", F.inline(bind(F.lower(haystack()), matches)))
-
+        return F.transform(F.array_distinct(pick(rule_of, met)), match)
 
-def _marked(conditions: Column, mark: str) -> Column:
-    return F.transform(conditions, lambda condition: F.concat(F.lit(mark), condition))
+    found = _search(enumerate(conditions)).in_columns(haystack(), word_list("matched_patterns"))
+    return with_patterns(records).select("field_id", F.inline(bind(found, matches)))

@@ -6,15 +6,14 @@ from bisect import bisect_right
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
 
 from fieldsieve.session import materialize
 
 BROADCAST_SETTING = "spark.fieldsieve.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
-MAX_HOT_KEYS = 100_000
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
 def collect_small(frame: DataFrame, max_rows: int, what: str) -> list[dict]:
@@ -71,38 +70,48 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + 16
 
 
+def broadcast_threshold(table: DataFrame, uses: str) -> int:
+    """From how many `uses` on the rows of `table` fit the broadcast limit; 0 if all of them do.
+
+    Rows are measured by the power of two of their uses, so there are 64 sums at most and no sort.
+    """
+    binary_digits = F.length(F.bin(uses))
+    sizes = table.groupBy(binary_digits).agg(F.sum(row_bytes(table))).collect()
+    room = broadcast_limit(table.sparkSession)
+    for digits, size in sorted(sizes, reverse=True):
+        room -= size
+        if room < 0:
+            return 2**digits
+    return 0
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", table_bytes: int | None = None
 ) -> DataFrame:
-    """Join `rows` (`inner` or `left`) with a `table` that holds each non-null `key` once.
+    """Join `rows` (`inner` or `left`) with a `table` that holds each `key` once. No key is null.
 
     A table within the broadcast limit is broadcast; its size is measured unless it is given. Of a
     larger one, only the entries for the keys most frequent in `rows` are. The remaining rows have
-    rare keys, so they are few and shuffle evenly. Both inputs are read more than once and should
-    be cheap to recompute.
+    rare keys and shuffle evenly. Both inputs are read more than once and should be cheap to read.
     """
-    limit = broadcast_limit(rows.sparkSession)
     if table_bytes is None:
         table_bytes = measure_bytes(table)
-    if table_bytes <= limit:
+    if table_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), key, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, table, key, limit))
+    hot_keys = F.broadcast(_hot_keys(rows, table, key))
     hot_entries = F.broadcast(table.join(hot_keys, key, "left_semi"))
     hot = rows.join(hot_keys, key, "left_semi").join(hot_entries, key, how)
     rare = rows.join(hot_keys, key, "left_anti").join(table.hint("merge"), key, how)
     return hot.unionByName(rare)
 
 
-def _hot_keys(rows: DataFrame, table: DataFrame, key: str, limit: int) -> DataFrame:
-    """The most used keys, in the table or not, as far as their entries fit into `limit` bytes."""
-    by_use = [F.desc("_uses"), key]
-    uses = rows.groupBy(key).agg(F.count("*").alias("_uses"))
-    top = materialize(uses.orderBy(*by_use).limit(MAX_HOT_KEYS))
-    sized = top.join(table.join(top, key, "left_semi"), key, "left")
-    so_far = F.sum(row_bytes(table)).over(Window.orderBy(*by_use))
-    fitting = sized.withColumn("_bytes", so_far).filter(F.col("_bytes") <= limit)
-    return materialize(fitting.select(key))
+def _hot_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The most used keys, in the table or not, as far as their entries fit the broadcast limit."""
+    uses = F.col("_uses")
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_uses")).filter(uses > 1)
+    entries = materialize(repeated.join(table.hint("merge"), key, "left"))
+    return entries.filter(uses >= broadcast_threshold(entries, "_uses")).select(key)
 
 
 def rows_at_ranks(rows: DataFrame, ranks: Iterable[int]) -> dict[int, Row]:

@@ -93,7 +93,7 @@ def with_comment_words(
             records = materialize(records)
         name = f"{comment}_words"
         found = lookup(records, cut.toDF(comment, name), comment, "left", size)
-        records = found.withColumn(name, F.coalesce(name, comment_words(F.col(comment))))
+        records = found.withColumn(name, F.coalesce(name, F.transform(comment_words(comment), F.lower)))
     return records
 
 

@@ -1,21 +1,81 @@
 """Term weights: damped counts times inverse document frequency, scaled to unit length.
 
 MLlib's `IDF` lacks the added 1 that keeps terms found in every example from vanishing, and its
-`CountVectorizer` holds the whole vocabulary in one process, so both are plain aggregations here.
+`CountVectorizer` holds the whole vocabulary in one process. Table and column names are terms, so
+here the vocabulary grows with the catalogue and stays a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.tokens import counted_terms
-from fieldsieve.operators.scale import lookup
+from fieldsieve.functions.terms import TermMatrix, counted_terms
+from fieldsieve.operators.scale import broadcast_limit, broadcast_threshold, lookup
 from fieldsieve.session import materialize
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A table with a row per `term`, in two parts that reach the texts in different ways.
+
+    The `common` terms, as many as the broadcast limit allows, are sent to every task. They make up
+    most occurrences and all the hot keys. The `rare` ones, if there are any, are found by a join.
+    """
+
+    common: Broadcast[pa.Table]
+    rare: DataFrame | None
+
+    @classmethod
+    def split(cls, table: DataFrame, table_bytes: int | None = None) -> Vocabulary:
+        """Divide a stored `table` by `example_count`. A known size may save measuring it."""
+        spark = table.sparkSession
+        fits = table_bytes is not None and table_bytes <= broadcast_limit(spark)
+        threshold = 0 if fits else broadcast_threshold(table, "example_count")
+        is_common = F.col("example_count") >= threshold
+        common = spark.sparkContext.broadcast(table.filter(is_common).toArrow().combine_chunks())
+        return cls(common, table.filter(~is_common) if threshold else None)
+
+    def with_rare_entries(self, texts: DataFrame) -> DataFrame:
+        """Add `rare_entries`: the table's rows for the rare terms of each `feature_text`."""
+        if self.rare is None:
+            return texts.withColumn("rare_entries", F.lit(None))
+        common = self.common
+
+        @F.arrow_udf("array<struct<term:string,term_count:bigint>>")
+        def uncommon_terms(batch: pa.Array) -> pa.Array:
+            matrix = TermMatrix.of(batch)
+            is_common = pc.is_in(matrix.terms, _occurring(common.value, matrix)["term"])
+            return matrix.lists(~is_common.to_numpy(zero_copy_only=False)[matrix.term_no])
+
+        numbered = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
+        wanted = numbered.select("_row", F.inline(uncommon_terms("feature_text")))
+        found = lookup(materialize(wanted.select("_row", "term")), self.rare, "term")
+        entries = F.collect_list(F.struct(*self.rare.columns)).alias("rare_entries")
+        per_text = found.groupBy("_row").agg(entries)
+        return numbered.join(per_text.hint("merge"), "_row", "left").drop("_row")
+
+
+def entries_for(matrix: TermMatrix, common: pa.Table, rare_entries: pa.Array) -> pa.Table:
+    """The vocabulary's row for each term of a batch; all null for a term that it lacks."""
+    known = _occurring(common, matrix)
+    if rare_entries.null_count < len(rare_entries):
+        rare = pa.Table.from_struct_array(rare_entries.flatten())
+        known = pa.concat_tables([known, rare.cast(known.schema)])
+    return known.take(pc.index_in(matrix.terms, known["term"]))
+
+
+def _occurring(entries: pa.Table, matrix: TermMatrix) -> pa.Table:
+    return entries.filter(pc.is_in(entries["term"], matrix.terms))
+
+
 def count_terms(texts: DataFrame, carried: Sequence[str]) -> DataFrame:
     """One row per row of `texts` and distinct term of its `feature_text`, with `term_count`."""
     return texts.select(*carried, F.inline(counted_terms("feature_text")))
@@ -23,26 +83,31 @@ def count_terms(texts: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def inverse_document_frequencies(texts: DataFrame, text_count: int) -> DataFrame:
     """Every term with the `example_count` of texts that hold it, and its `idf`."""
-    frequencies = count_terms(texts, []).groupBy("term").agg(F.count("*").alias("example_count"))
-    return frequencies.withColumn("idf", F.log((1 + text_count) / (1 + F.col("example_count"))) + 1)
 
+    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = TermMatrix.of(batch["feature_text"])
+            yield pa.record_batch({"term": matrix.terms, "texts": np.bincount(matrix.term_no)})
 
-def raw_weight() -> Column:
-    """A term's weight in one text before scaling."""
-    return (1 + F.log("term_count")) * F.col("idf")
+    per_batch = texts.select("feature_text").mapInArrow(count_texts, "term string, texts bigint")
+    counts = per_batch.groupBy("term").agg(F.sum("texts").alias("example_count"))
+    return counts.withColumn("idf", F.log((1 + text_count) / (1 + F.col("example_count"))) + 1)
 
 
-def weigh_terms(texts: DataFrame, text_count: int, keys: Sequence[str]) -> DataFrame:
-    """One row per text and term, with `idf` and `weight`. A text's squared weights sum to 1.
+def learn_vocabulary(texts: DataFrame, text_count: int) -> Vocabulary:
+    """The `inverse_document_frequencies` of `texts`, ready for weighing."""
+    return Vocabulary.split(materialize(inverse_document_frequencies(texts, text_count)))
 
-    `texts` is read more than once and should be materialized.
-    """
-    frequencies = materialize(inverse_document_frequencies(texts, text_count).select("term", "idf"))
-    # Shuffling each text once, ahead of the explode, keeps its terms together for the scaling. The
-    # partitions are counted out, or Spark would size them for the texts instead of their terms.
-    together = texts.repartition(max(texts.rdd.getNumPartitions(), 1), *keys)
-    terms = count_terms(together, texts.drop("feature_text").columns)
-    weighted = lookup(terms, frequencies, "term").withColumn("weight", raw_weight())
-    weight = F.col("weight")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
-    return weighted.withColumn("weight", weight / length)
+
+def weigh_terms(texts: DataFrame, vocabulary: Vocabulary, carried: Sequence[str]) -> DataFrame:
+    """`count_terms` with each term's `weight`. A text's squared weights sum to 1."""
+    common = vocabulary.common
+
+    @F.arrow_udf("array<struct<term:string,term_count:bigint,weight:double>>")
+    def weigh(batch: pa.Array, rare_entries: pa.Array) -> pa.Array:
+        matrix = TermMatrix.of(batch)
+        entries = entries_for(matrix, common.value, rare_entries)
+        return matrix.lists(weight=matrix.weights(entries["idf"]))
+
+    weighted = weigh("feature_text", "rare_entries")
+    return vocabulary.with_rare_entries(texts).select(*carried, F.inline(weighted))

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from fieldsieve.operators import advice, documents
 from fieldsieve.operators.analysis import Analyzer
-from fieldsieve.operators.features import describe
 from fieldsieve.operators.grading import REVIEW_THRESHOLD
 from fieldsieve.operators.profiling import count_values, filled_cells
 from fieldsieve.operators.summaries import upload_summary
 from fieldsieve.operators.warehouse import TEXT_AND_INTEGERS, unpivot_tables
 from fieldsieve.plans.advising import LiveAdvisor
 from fieldsieve.plans.training import ensure_model
-from fieldsieve.session import cached, materialize
+from fieldsieve.session import materialize
 from fieldsieve.sources import uploads
 from fieldsieve.sources.fields import clean_records, read_fields
 from fieldsieve.sources.inputs import Source, read_source
@@ -154,11 +153,10 @@ def _write_reports(
     advisor: Advisor | None,
     version: Version,
 ) -> DataFrame:
-    with cached(describe(records)) as described:
-        analysis = analyzer.analyze_described(described).drop("millionths", "rule_hits")
-        if advisor is not None:
-            analysis = _with_advice(analysis, advisor, version)
-        written = write_table(analysis, f"{version.path}/analysis")
+    analysis = analyzer.analyze(records).drop("rule_hits")
+    if advisor is not None:
+        analysis = _with_advice(analysis, advisor, version)
+    written = write_table(analysis, f"{version.path}/analysis")
     write_csv(documents.flat_report(written, keys), f"{version.path}/flat")
     write_json(documents.nested_report(written, keys), f"{version.path}/nested")
     return written

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldsieve.functions.text import display_list
 from fieldsieve.operators import metrics
 from fieldsieve.operators.bayes import Model, count_labels, fit
-from fieldsieve.operators.classification import candidates_text, classify, most_probable_label
+from fieldsieve.operators.classification import candidates_text, classify
 from fieldsieve.operators.features import describe, evidence_features
 from fieldsieve.operators.splitting import SEED, TEST_SHARE, safe_split, stratified_split
 from fieldsieve.plans.training import ensure_model
@@ -32,14 +32,13 @@ SUMMARY_SCHEMA = (
 def predict_examples(examples: DataFrame, model: Model, labels: LabelCatalog | None) -> DataFrame:
     """Classify labelled fields, setting each prediction beside the `expected_label`.
 
-    `plain_label` is what the model says without boosts. Categories need a catalogue.
+    With a catalogue, the categories of both labels are added as well.
     """
     records = clean_records(examples.withColumnRenamed("label", "expected_label"))
-    predictions = classify(describe(records), model, labels, ["example_id"]).withColumns(
+    predictions = classify(describe(records), model, labels).withColumns(
         {
             "predicted_label": F.col("label_id"),
             "confidence": F.col("classification_confidence"),
-            "plain_label": most_probable_label(model),
             "is_correct": F.col("label_id") == F.col("expected_label"),
             "top_candidates": candidates_text(),
         }
@@ -69,7 +68,7 @@ def evaluate(
     labelled = read_examples(spark, examples, label_column)
     labels = None if label_catalog is None else LabelCatalog.read(spark, label_catalog)
     split = (stratified_split if labels else safe_split)(labelled, test_size, seed)
-    model = fit(describe(clean_records(split.side("train"))), ["example_id"])
+    model = fit(describe(clean_records(split.side("train"))))
     predictions = _prediction_table(predict_examples(split.side("test"), model, labels))
 
     with new_version(spark, output_dir) as version:

@@ -16,7 +16,7 @@ from fieldsieve.operators.bayes import Model, fit
 from fieldsieve.operators.classification import predict_labels
 from fieldsieve.operators.features import describe
 from fieldsieve.operators.scale import rows_at_ranks
-from fieldsieve.operators.synthetic import SYNTHETIC_KEYS, synthetic_fields
+from fieldsieve.operators.synthetic import synthetic_fields
 from fieldsieve.session import materialize
 from fieldsieve.sources.fields import clean_records, read_examples
 from fieldsieve.sources.inputs import Source, read_source
@@ -79,7 +79,7 @@ def train_on_templates(
     templates = read_source(spark, templates)
     fields = synthetic_fields(templates, records_per_label, [seed], samples_per_record)
     with new_version(spark, model_dir) as version:
-        write_model(fit(describe(clean_records(fields)), SYNTHETIC_KEYS), version)
+        write_model(fit(describe(clean_records(fields))), version)
         if export_records:
             write_json(fields, f"{version.path}/records")
     return load_model(spark, model_dir)
@@ -97,7 +97,7 @@ def train_on_growing_synthetic_sets(
 
     def examples(count: int, seeds: Sequence[int]) -> DataFrame:
         fields = synthetic_fields(templates, count, seeds, schedule.samples_per_record)
-        return describe(clean_records(fields)).select(*SYNTHETIC_KEYS, "feature_text")
+        return describe(clean_records(fields)).select("label", "feature_text")
 
     def size(index):
         return schedule.initial_records + (index - 1) * schedule.increment
@@ -106,7 +106,6 @@ def train_on_growing_synthetic_sets(
         training=lambda index: examples(size(index), [schedule.train_seed + index]),
         validation=materialize(examples(schedule.validation_records, schedule.validation_seeds)),
         test=examples(schedule.test_records, [schedule.test_seed]),
-        keys=SYNTHETIC_KEYS,
         rule=rule,
         model_dir=model_dir,
     )
@@ -135,7 +134,7 @@ def train_on_growing_history(
     )
     arrival = record(micros=F.unix_micros(labeled_at), example_id=F.col("example_id"))
     described = describe(clean_records(usable)).select(
-        "example_id", "label", "feature_text", period.alias("period"), arrival.alias("arrival")
+        "label", "feature_text", period.alias("period"), arrival.alias("arrival")
     )
     described = materialize(described)
     sizes = dict(described.groupBy("period").count().collect())
@@ -153,14 +152,13 @@ def train_on_growing_history(
         bound = record(**{name: F.lit(value) for name, value in last.items()})
         return sets["pool"].filter(F.col("arrival") <= bound)
 
-    return _train_until_good(oldest, sets["validation"], sets["test"], ["example_id"], rule, model_dir)
+    return _train_until_good(oldest, sets["validation"], sets["test"], rule, model_dir)
 
 
 def _train_until_good(
     training: Callable[[int], DataFrame],
     validation: DataFrame,
     test: DataFrame,
-    keys: Sequence[str],
     rule: StoppingRule,
     model_dir: str,
 ) -> DataFrame:
@@ -172,13 +170,13 @@ def _train_until_good(
     spark = validation.sparkSession
     models, scores = {}, {}
     for index in range(rule.interval, rule.max_rounds + 1, rule.interval):
-        models[index] = fit(training(index), keys)
-        scores[index] = metrics.accuracy(predict_labels(validation, models[index], keys))
+        models[index] = fit(training(index))
+        scores[index] = metrics.accuracy(predict_labels(validation, models[index]))
         if scores[index] >= rule.target:
             break
 
     best = max(scores, key=scores.get)
-    test_accuracy = metrics.accuracy(predict_labels(test, models[best], keys))
+    test_accuracy = metrics.accuracy(predict_labels(test, models[best]))
     history = {
         index: {
             "round_index": index,

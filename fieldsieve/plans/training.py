@@ -11,7 +11,6 @@ from fieldsieve.operators.bayes import Model, Settings, fit
 from fieldsieve.operators.classification import classify
 from fieldsieve.operators.documents import prediction_report
 from fieldsieve.operators.features import describe
-from fieldsieve.session import cached
 from fieldsieve.sources.fields import clean_records, read_examples, read_fields
 from fieldsieve.sources.inputs import Source
 from fieldsieve.sources.models import load_model, write_model
@@ -34,7 +33,7 @@ def train_model(
     """
     labelled = read_examples(spark, examples, label_column)
     has_label = F.col("label") != ""
-    model = fit(describe(clean_records(labelled.filter(has_label))), ["example_id"], settings)
+    model = fit(describe(clean_records(labelled.filter(has_label))), settings)
     with new_version(spark, model_dir) as version:
         labelled.filter(~has_label).write.parquet(f"{version.path}/quarantine")
         write_model(model, version)
@@ -65,6 +64,6 @@ def predict_categories(
     A `top_k` of 0 lists as many candidates as the model was saved with.
     """
     records = clean_records(read_fields(spark, fields))
-    model = load_model(spark, model_dir)
-    with cached(describe(records)) as described, new_version(spark, output_dir) as version:
-        return write_json(prediction_report(classify(described, model, top_k=top_k)), version.path)
+    classified = classify(describe(records), load_model(spark, model_dir), top_k=top_k)
+    with new_version(spark, output_dir) as version:
+        return write_json(prediction_report(classified), version.path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldsieve.operators import bayes, metrics
 from fieldsieve.operators.classification import predict_labels
 from fieldsieve.operators.features import describe
-from fieldsieve.operators.synthetic import SYNTHETIC_KEYS, synthetic_fields
+from fieldsieve.operators.synthetic import synthetic_fields
 from fieldsieve.plans import learning_curves
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.sources.fields import clean_records
@@ -41,7 +41,7 @@ def evaluate_synthetic_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         data.table("field_templates"), schedule.validation_records, schedule.validation_seeds
     )
     described = describe(clean_records(fields))
-    return metrics.label_accuracy(predict_labels(described, _synthetic_model(data), SYNTHETIC_KEYS))
+    return metrics.label_accuracy(predict_labels(described, _synthetic_model(data)))
 
 
 def synthetic_model_on_real_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def synthetic_model_on_real_labels(spark: SparkSession, data_dir: str) -> DataFr
     data = Dataset(spark, data_dir)
     model = _synthetic_model(data)
     described = describe(clean_records(data.examples("broad_label").filter(F.col("label") != "")))
-    by_label = metrics.label_accuracy(predict_labels(described, model, ["example_id"]))
+    by_label = metrics.label_accuracy(predict_labels(described, model))
     in_model = F.col("label").isin(model.labels).alias("in_model")
     return by_label.select("label", "total", in_model, "correct", "accuracy")
 

@@ -41,9 +41,7 @@ def top_terms_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fine model's probability of every label for every field, before any boost."""
     data = Dataset(spark, data_dir)
-    model = data.fine_model()
-    scored = bayes.with_probabilities(describe(data.records()), model, ["field_id"])
-    return bayes.label_probabilities(scored, model, ["field_id"])
+    return bayes.label_probabilities(describe(data.records()), data.fine_model(), ["field_id"])
 
 
 def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:

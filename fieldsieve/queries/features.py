@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsieve.functions import patterns, tokens
@@ -28,29 +28,27 @@ def detect_field_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def identifier_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table and column names of any naming style, cut into words."""
     records = Dataset(spark, data_dir).records()
-    return records.select(
-        "field_id",
-        tokens.identifier_tokens(F.col("table_name"), "table").alias("table_tokens"),
-        tokens.identifier_tokens(F.col("column_name"), "column").alias("column_tokens"),
-        F.sort_array(features.record_name_pieces()).alias("name_pieces"),
-    )
+    pieces = F.sort_array(F.array_distinct(F.transform(features.record_name_pieces(), F.lower)))
+    lists = _token_lists(records, ["table", "column"])
+    return records.select("field_id", *lists, pieces.alias("name_pieces"))
 
 
 def comment_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each field's three comments, marked with the comment that they came from."""
-    return _comment_token_lists(Dataset(spark, data_dir).records())
+    records = Dataset(spark, data_dir).records()
+    return records.select("field_id", *_token_lists(records, COMMENT_COLUMNS))
 
 
 def segment_chinese_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """`comment_tokens` with Chinese runs cut into words learnt from the catalogue itself."""
     records = Dataset(spark, data_dir).records()
-    dictionary = segmentation.learn_dictionary(records)
-    return _comment_token_lists(segmentation.with_comment_words(records, dictionary))
+    cut = segmentation.with_comment_words(records, segmentation.learn_dictionary(records))
+    return cut.select("field_id", *_token_lists(cut, COMMENT_COLUMNS))
 
 
-def _comment_token_lists(records: DataFrame) -> DataFrame:
-    lists = (features.comment_tokens(records, c).alias(f"{c}_tokens") for c in COMMENT_COLUMNS)
-    return records.select("field_id", *lists)
+def _token_lists(records: DataFrame, origins: list[str]) -> list[Column]:
+    words = features.record_words(records)
+    return [tokens.word_tokens(words[name], name).alias(f"{name}_tokens") for name in origins]
 
 
 def normalize_data_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +59,8 @@ def normalize_data_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that the model reads for each field. No sample value is part of it."""
     described = features.describe(Dataset(spark, data_dir).records())
-    return described.select("field_id", "feature_text", "token_count")
+    token_count = features.token_count(described).alias("token_count")
+    return described.select("field_id", "feature_text", token_count)
 
 
 def field_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +83,7 @@ def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit-length term weights of every training example."""
     texts = materialize(_training_texts(Dataset(spark, data_dir)))
-    weights = tfidf.weigh_terms(texts, texts.count(), ["example_id"])
-    return weights.select("example_id", "term", "term_count", "weight")
+    return tfidf.weigh_terms(texts, tfidf.learn_vocabulary(texts, texts.count()), ["example_id"])
 
 
 def _training_texts(data: Dataset) -> DataFrame:

@@ -11,11 +11,9 @@ from fieldsieve.functions.json_text import json_text
 from fieldsieve.functions.text import pipe_list
 from fieldsieve.operators import audits, documents, grading, summaries
 from fieldsieve.operators.analysis import VERDICT_COLUMNS
-from fieldsieve.operators.features import describe
 from fieldsieve.operators.scale import filter_computed
 from fieldsieve.plans import analysis, catalog
 from fieldsieve.queries.dataset import Dataset
-from fieldsieve.session import cached
 from fieldsieve.sources.fields import clean_records
 from fieldsieve.sources.reports import write_csv, write_json
 from fieldsieve.sources.versions import new_version
@@ -111,9 +109,8 @@ def _export(
     shape: Callable[[DataFrame], DataFrame],
     write: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
-    analyzer, folder = data.analyzer(), data.output_dir("report")
-    with cached(describe(data.records())) as described, new_version(data.spark, folder) as version:
-        return write(shape(analyzer.analyze_described(described)), version.path)
+    with new_version(data.spark, data.output_dir("report")) as version:
+        return write(shape(data.analysis()), version.path)
 
 
 def level_summary(spark: SparkSession, data_dir: str) -> DataFrame:

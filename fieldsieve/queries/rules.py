@@ -13,8 +13,7 @@ from fieldsieve.sources.sheets import load_taxonomy
 def match_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match of a field with a rule, and the conditions that triggered it."""
     data = Dataset(spark, data_dir)
-    book = data.rule_book()
-    return rules.explain_matches(rules.with_rule_hits(data.records(), book), book)
+    return rules.explain_matches(data.records(), data.rule_book())
 
 
 def fold_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from fieldsieve.operators.bayes import VOCABULARY_SCHEMA, LabelTotals, Model, Settings
+from fieldsieve.operators.bayes import VOCABULARY_SCHEMA, LabelClass, Model, Settings
 from fieldsieve.sources.versions import Version, current_version, new_version
 
 
@@ -16,7 +16,7 @@ def write_model(model: Model, version: Version) -> None:
     version.details.update(
         vocabulary_size=model.vocabulary_size,
         vocabulary_bytes=model.vocabulary_bytes,
-        totals=[asdict(totals) for totals in model.totals],
+        classes=[asdict(label) for label in model.classes],
         settings=asdict(model.settings),
     )
 
@@ -34,6 +34,6 @@ def load_model(spark: SparkSession, folder: str) -> Model:
         vocabulary=spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{version.path}/vocabulary"),
         vocabulary_size=version.details["vocabulary_size"],
         vocabulary_bytes=version.details["vocabulary_bytes"],
-        totals=[LabelTotals(**totals) for totals in version.details["totals"]],
+        classes=[LabelClass(**label) for label in version.details["classes"]],
         settings=Settings(**version.details.get("settings", {})),
     )

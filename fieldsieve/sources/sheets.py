@@ -14,7 +14,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import constant
+from fieldsieve.functions.arrays import constant, pick
 from fieldsieve.functions.levels import DEFAULT_LEVEL
 from fieldsieve.functions.text import pipe_list, sheet_flag, trimmed
 from fieldsieve.operators.scale import collect_small, latest_per_key
@@ -164,5 +164,4 @@ class RuleBook(_Sheet):
 
     def pick(self, positions: Column, name: str) -> Column:
         """The column `name` of the rules at `positions`."""
-        values = self.column(name)
-        return F.transform(positions, lambda position: values[position])
+        return pick(self.column(name), positions)

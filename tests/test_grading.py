@@ -34,7 +34,7 @@ def test_conditions_hit_inside_words_in_samples_and_by_format(spark):
         {"keywords": " | "},
     )
     records = records_of(spark, {"column_name": "Trip", "sample_values": "C++;a@example.com"}, {})
-    matches = rows_of(rules.explain_matches(rules.with_rule_hits(records, book), book))
+    matches = rows_of(rules.explain_matches(records, book))
     assert [(m["field_id"], m["rule_id"], m["match_rank"], m["matched_by"]) for m in matches] == [
         (1, "R2", 1, ["regex:EMAIL", "regex:rip"]),
         (1, "R1", 2, ["keyword:IP", "keyword:c++", "keyword:ip"]),

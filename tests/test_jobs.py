@@ -156,7 +156,7 @@ def test_each_upload_is_summed_up_from_its_own_records(spark, data_dir):
     data = Dataset(spark, data_dir)
     records = loading.read_csv_uploads(spark, data_dir).union(loading.read_json_uploads(spark, data_dir))
     counts = Counter()
-    for row in rows_of(data.analyzer().analyze(records, ["file_id", "record_no"])):
+    for row in rows_of(data.analyzer().analyze(records)):
         flags = {"high": row["level"] >= "L3", "review": row["requires_review"]}
         kinds = ["field", row["level"].lower(), *filter(flags.get, flags)]
         counts.update((row["file_id"], f"{kind}_count") for kind in kinds)

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from fieldsieve.operators import bayes
 from fieldsieve.operators.classification import classify
@@ -16,8 +16,6 @@ from fieldsieve.sources.models import load_model, save_model
 from fieldsieve.sources.versions import current_version
 from tests.support import EXAMPLES, by_key, random_texts, rows_of, sheet_of
 
-KEYS = ["field_id"]
-
 
 def texts_of(spark, texts, labels=None):
     rows = list(zip(range(len(texts)), texts, labels or texts))
@@ -40,37 +38,49 @@ def dense_probabilities(texts: list[str], labels: list[str], scored: list[str])
     return odds / odds.sum(1, keepdims=True)
 
 
-@pytest.mark.parametrize("label_count", [1, 4, 150])
-def test_probabilities_match_the_dense_formulas_before_and_after_saving(spark, tmp_path, label_count):
+@pytest.mark.parametrize(
+    ("label_count", "broadcast_bytes"), [(1, 1 << 20), (150, 1 << 20), (4, 8000), (4, 0)]
+)
+def test_probabilities_match_the_dense_formulas_before_and_after_saving(
+    spark, tmp_path, limit_broadcasts, label_count, broadcast_bytes
+):
+    limit_broadcasts(broadcast_bytes)
     texts = random_texts([f"w{n} " for n in range(25)], 340, 12)
     known, scored = texts[:300], [*texts[300:], "never seen", "", "w1 w2 " * 50_000]
-    labels = [f"label{n * n % 151 % label_count}{'é' * (n % 2 * (label_count > 4))}" for n in range(300)]
-    fresh = bayes.fit(texts_of(spark, known, labels), KEYS)
+    names = [f"{'éZ𠀾Ｚ'[n % 4]}{n}" for n in range(label_count)]
+    labels = [names[n * n % 307 % label_count] for n in range(300)]
+    fresh = bayes.fit(texts_of(spark, known, labels))
     save_model(fresh, str(tmp_path))
-    expected = np.rint(dense_probabilities(known, labels, scored) * bayes.MILLION)
+    expected = np.rint(dense_probabilities(known, labels, scored) * bayes.MILLION) / bayes.MILLION
     for model in (fresh, load_model(spark, str(tmp_path))):
-        rows = by_key(bayes.with_probabilities(texts_of(spark, scored), model, KEYS))
-        assert [rows[n]["millionths"] for n in range(len(scored))] == expected.tolist()
+        assert (model.terms.rare is None) == (broadcast_bytes > 8000)
+        assert model.terms.common.value.nbytes <= broadcast_bytes
+        rows = bayes.label_probabilities(texts_of(spark, scored), model, ["field_id"]).collect()
+        assert [row.probability for row in sorted(rows)] == expected.ravel().tolist()
 
 
 def test_ties_go_to_the_first_label_in_code_point_order(spark):
-    model = bayes.fit(texts_of(spark, ["same"] * 4, ["b", "é", "B", "a"]), KEYS)
+    model = bayes.fit(texts_of(spark, ["same"] * 4, ["b", "é", "B", "a"]))
     (row,) = rows_of(classify(texts_of(spark, ["same"]), model))
     assert [tuple(best.values()) for best in row["candidates"]] == [(x, 0.25) for x in "Bab"]
     assert (row["label_id"], row["need_review"]) == ("B", True)
 
 
-def test_repeated_keys_fail_instead_of_mixing_fields(spark, analyzer):
-    texts = texts_of(spark, ["len_short"])
-    with pytest.raises(PySparkException, match="unique, non-null key"):
-        classify(texts.union(texts), analyzer.model).collect()
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_rows_with_one_id_are_never_mixed_up(spark, limit_broadcasts, broadcast_bytes):
+    limit_broadcasts(broadcast_bytes)
+    texts = texts_of(spark, ["aa", "bb", "aa"]).withColumn("field_id", F.lit(1))
+    classified = classify(texts, bayes.fit(texts)).select("label", "label_id")
+    assert sorted(classified.collect()) == [("aa", "aa"), ("aa", "aa"), ("bb", "bb")]
 
 
 def test_training_needs_labelled_examples(spark):
     with pytest.raises(ValueError, match="no labelled examples"):
-        bayes.fit(texts_of(spark, []), KEYS)
+        bayes.fit(texts_of(spark, []))
     with pytest.raises(ValueError, match="needs a label"):
-        bayes.fit(texts_of(spark, ["ab", "cd"], ["x", ""]), KEYS)
+        bayes.fit(texts_of(spark, ["ab", "cd"], ["x", ""]))
+    with pytest.raises(ValueError, match="no terms"):
+        bayes.fit(texts_of(spark, ["a b"]))
 
 
 def test_a_saved_model_is_reused_until_retraining_is_asked_for(spark, tmp_path):

@@ -72,11 +72,11 @@ def test_rules_need_neither_a_join_nor_a_shuffle(spark, data_dir):
     assert "Exchange" not in plan and "Join" not in plan
 
 
-def test_an_analysis_shuffles_by_field_only_and_stays_in_the_jvm(spark, data_dir, analyzer):
+def test_an_analysis_is_one_pass_with_one_trip_to_python(spark, data_dir, analyzer):
     records = clean_records(Dataset(spark, data_dir).table("field_catalog"))
     plan = physical_plan(analyzer.analyze(records))
-    assert plan.count("Exchange hashpartitioning") == plan.count("hashpartitioning(field_id") == 2
-    assert not any(word in plan for word in ["Python", "Cartesian", "NestedLoop", "Window"])
+    assert plan.count("FileScan") == plan.count("EvalPython") == plan.count("ArrowEvalPython") == 1
+    assert not any(word in plan for word in ["Exchange", "Join", "Window"])
 
 
 def test_cell_jobs_read_two_columns_and_reduce_before_they_shuffle(spark, data_dir):

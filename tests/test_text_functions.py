@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from fieldsieve.functions import tokens
 from fieldsieve.functions.json_text import is_strict_json
-from fieldsieve.functions.keywords import entries_in_text
+from fieldsieve.functions.keywords import KeywordSearch, whole_word, word_list
 from fieldsieve.functions.levels import level_name, raised_level
 from fieldsieve.functions.numbers import rounded_share
 from fieldsieve.functions.patterns import PATTERNS, pattern_mask
+from fieldsieve.functions.terms import counted_terms
 from fieldsieve.functions.text import field_flag, pipe_list, sheet_flag, trimmed
 from tests.support import computed, random_texts
 
@@ -22,6 +23,7 @@ FORMAT_PIECES = """
     15400000000 154****0000 990000190001010012 99000019000101001X 990000********001 0000****0000
     a.b@example.com @ 192.0.2.7 1.2 http://x HTTPS://é WWW.x 2025-1-2 2025年12月3日 2025/01/02 T3:04 :05
     -12.5 ABCDEFGHI 123456789 02:00:5e:00:53:af 02-00-5e-00-53-** SK- toKen_ apikey ſecret İ apıkey
+    AKİA ſk- toKen_ gpſ EyJ PassWd seſſion 纬度 定位 轨迹 longıtude LNG 𝟏𝟐𝟑𝟒-𝟏-𝟐 10.20.300.4
     LaT 经度 ０１２３４５６７８９ ² _ - . * 0 7 x é 日 𠀾 𝟗 👍
 """.split() + [" ", " ", " ", "\n", "\r", "\N{COMBINING ACUTE ACCENT}", "\N{LINE SEPARATOR}"]
 
@@ -47,18 +49,25 @@ def test_a_format_at_the_end_of_a_huge_text_is_found(spark):
 @pytest.mark.parametrize("longest", [6, 600])
 def test_keywords_are_found_literally_in_short_and_long_texts(spark, longest):
     needles = ["ip", "ipv4", "peer_ip", "a b", "c++", "%", "\\d", "(x)", "证照", "证", "照ip", "é"]
-    entries = [{"needle": needle} for needle in needles]
-    texts = random_texts([*"ip_ab c+%\\d(x)证照É4", "IPv", "peer", "zzzzzzzz"], 2000, longest)
-    found = computed(
-        spark, lambda text: entries_in_text(text, entries, "struct<needle:string>").needle, texts
-    )
-    for text, hits in zip(texts, found):
-        assert sorted(hits) == sorted(needle for needle in needles if needle in text.lower())
+    needles += ["𠀾证", "\0"]
+    search = KeywordSearch([(needle.upper(), number) for number, needle in enumerate(needles)])
+    texts = random_texts([*"ip_ab c+%\\d(x)证照É4𠀾\0", "IPv", "peer", "zzzzzzzz"], 2000, longest)
+    for text, hits in zip(texts, computed(spark, search.in_columns, texts)):
+        assert hits == [number for number, needle in enumerate(needles) if needle in text.lower()]
+
+
+def test_each_text_has_its_own_keywords_and_whole_words_must_be_equal(spark):
+    search = KeywordSearch([], [("b", 2), ("c", 2)], [(whole_word("ab"), 1)])
+
+    def found(text):
+        return search.in_columns(text, text, word_list(F.split(text, " ")))
+
+    check(spark, found, {"c AB": [1, 2], "abc": [2], "a": [], "": [], None: []})
 
 
 def test_terms_are_words_and_pairs_with_their_counts(spark):
     texts = random_texts(["ab", "AB", "c", "d_e", "字段", "é", "𠀾", " ", " ", "-", "👍"], 2000, 25)
-    for text, terms in zip(texts, computed(spark, lambda _: tokens.counted_terms("text"), texts)):
+    for text, terms in zip(texts, computed(spark, counted_terms, texts)):
         words = re.findall(r"\w{2,}", text.lower())
         expected = Counter(words) + Counter(map(" ".join, zip(words, words[1:])))
         assert [tuple(term.values()) for term in terms] == sorted(expected.items())
@@ -89,13 +98,19 @@ def test_only_one_whole_json_value_is_strict(spark):
 
 def test_names_are_cut_in_every_style(spark):
     cases = {
-        "peerIPAddr2": ["peer", "ipaddr2"],
-        "APP_MEMBER-v2X": ["app", "member", "v2", "x"],
-        "客户Name é1": ["客户name", "1"],
+        "peerIPAddr2": ["peer", "IPAddr2"],
+        "APP_MEMBER-v2X": ["APP", "MEMBER", "v2", "X"],
+        "客户Name é1": ["客户Name", "1"],
         "__": [],
     }
     check(spark, tokens.name_pieces, cases)
-    check(spark, lambda name: tokens.identifier_tokens(name, "t"), {"Id": ["t_id", "t_id"], "": []})
+
+
+def test_tokens_are_the_same_as_a_list_and_as_a_text(spark):
+    cases = {"Id": ["t_id", "t_id"], "ΟΔΟΣ a": ["t_οδος a", "t_a"], "": []}
+    check(spark, lambda name: tokens.word_tokens(tokens.name_words(name), "t"), cases)
+    spaced = {name: "".join(f" {token}" for token in listed) for name, listed in cases.items()}
+    check(spark, lambda name: tokens.spaced_word_tokens(tokens.name_words(name), "t"), spaced)
 
 
 def test_the_first_contained_word_decides_the_type_family(spark):
