@@ -25,7 +25,15 @@ SHOWN_ROWS = 50
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a model on labelled fields and save it."""
-    return label_summary(training.train_model(spark, args.input, args.model, args.label_column))
+    model = training.train_model(
+        spark, args.input, args.model, args.label_column, dictionary=args.dictionary
+    )
+    return label_summary(model)
+
+
+def learn_dictionary(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the Chinese words in a field list's comments, for use with --dictionary."""
+    return training.build_dictionary(spark, args.input, args.output)
 
 
 def train_synthetic(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -39,7 +47,8 @@ def train_synthetic(spark: SparkSession, args: Namespace) -> DataFrame:
 def train_until_target(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train on ever more generated fields until validation accuracy reaches the target."""
     rule = StoppingRule(args.target, args.max_rounds, args.interval)
-    schedule = SyntheticSchedule(**{name: getattr(args, name) for name in vars(SyntheticSchedule())})
+    options = {name: getattr(args, name) for name in vars(SyntheticSchedule())}
+    schedule = SyntheticSchedule(**options)
     return learning_curves.train_on_growing_synthetic_sets(
         spark, args.input, args.model, rule, schedule
     )
@@ -53,8 +62,9 @@ def predict(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure a classifier on held-out fields: with boosts if there is a label sheet."""
+    options = {"test_size": args.test_size, "seed": args.seed, "dictionary": args.dictionary}
     return evaluation.evaluate(
-        spark, args.input, args.output, args.labels, args.label_column, args.test_size, args.seed
+        spark, args.input, args.output, args.labels, args.label_column, **options
     )
 
 
@@ -100,7 +110,9 @@ def _advisor(args: Namespace) -> analysis.Advisor | None:
         return args.replies
     if not (args.chat_model and args.replies):
         raise ValueError("--chat-url needs --chat-model, and --replies as the folder for answers")
-    service = ChatService(args.chat_url, args.chat_model, args.chat_protocol, args.chat_key_variable)
+    service = ChatService(
+        args.chat_url, args.chat_model, args.chat_protocol, args.chat_key_variable
+    )
     return LiveAdvisor(service, args.replies)
 
 
@@ -122,6 +134,13 @@ def _add_command(commands, command: Command, *folders: str, tables: bool = False
     return parser
 
 
+def _add_training(commands, command: Command, folder: str) -> ArgumentParser:
+    parser = _add_command(commands, command, folder)
+    parser.add_argument("--label-column", help="by default label, or else label_id")
+    parser.add_argument("--dictionary", help="a table of words to cut Chinese comments into")
+    return parser
+
+
 def _add_analysis(commands, command: Command, tables: bool = False) -> ArgumentParser:
     parser = _add_command(commands, command, "model", "output", tables=tables)
     parser.add_argument("--labels", required=True, help="the label sheet")
@@ -144,7 +163,8 @@ def build_parser() -> ArgumentParser:
     root = ArgumentParser("fieldsieve", description=__doc__)
     commands = root.add_subparsers(required=True, metavar="COMMAND")
 
-    _add_command(commands, train, "model").add_argument("--label-column")
+    _add_training(commands, train, "model")
+    _add_command(commands, learn_dictionary, "output")
 
     parser = _add_command(commands, train_synthetic, "model")
     parser.add_argument("--records", type=int, default=60, help="records per template")
@@ -154,15 +174,15 @@ def build_parser() -> ArgumentParser:
 
     parser = _add_command(commands, train_until_target, "model")
     for name, default in (vars(StoppingRule()) | vars(SyntheticSchedule())).items():
-        kind = {"type": int, "nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+        is_list = isinstance(default, tuple)
+        kind = {"type": int, "nargs": "+"} if is_list else {"type": type(default)}
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, **kind)
 
     parser = _add_command(commands, predict, "model", "output")
     parser.add_argument("--top-k", type=int, default=0, help="0 takes the model's own setting")
 
-    parser = _add_command(commands, evaluate, "output")
+    parser = _add_training(commands, evaluate, "output")
     parser.add_argument("--labels", help="the label sheet")
-    parser.add_argument("--label-column")
     parser.add_argument("--test-size", type=float, default=TEST_SHARE, help="a share or a count")
     parser.add_argument("--seed", type=int, default=SEED)
 

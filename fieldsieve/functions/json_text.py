@@ -28,13 +28,13 @@ def strict_json(text: Column, schema: str) -> Column:
 
 
 def is_json_string(value: Column) -> Column:
-    """Whether a variant holds a string."""
-    return F.to_json(value).startswith('"')
+    """Whether a variant holds a string, the only JSON value that can be read as bytes."""
+    return value.try_cast("binary").isNotNull()
 
 
 def is_json_array(value: Column) -> Column:
     """Whether a variant holds an array."""
-    return F.to_json(value).startswith("[")
+    return value.try_cast("array<variant>").isNotNull()
 
 
 def record(**members: Column) -> Column:

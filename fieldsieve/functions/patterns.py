@@ -1,16 +1,14 @@
-"""The thirteen sensitive formats, and the search for them in any text.
+"""The thirteen sensitive formats.
 
-A search gives a bit mask with one bit per format. A mask is cheap to shuffle, to combine with
-`bit_or` and to count; it is turned into names only for output.
+Searching a text gives a `pattern_mask` with one bit per format. A mask is cheap to shuffle, to
+combine with `bit_or` and to count; it is turned into names only for output.
 """
 
 from __future__ import annotations
 
-import operator
 import re
-from collections.abc import Collection
 from dataclasses import asdict, dataclass
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,33 +70,6 @@ STRONG_PATTERNS = (
     "secret_token",
 )
 
-# Every match of a format holds one of its clues. Testing for a literal is some twenty times faster
-# than a search, and spares most texts all of them. These are sought in a text's *shape*, in which
-# every digit and capital is a 0.
-_SHAPE_CLUES = {
-    "mobile_phone": ["0" * 11, "****0000"],
-    "id_number": ["0" * 17, "********000"],
-    "bank_card": ["0" * 13, "****0000"],
-    "ip_address": [".0.0", ".00.0", ".000.0"],
-    "date": ["0000-0", "0000/0", "0000年0"],
-    "datetime": ["0:00"],
-    "amount": ["0"],
-    "social_credit_code": ["0" * 18],
-}
-# These are sought in the lower-cased text. A search that ignores case also takes three rare letters
-# for an s or an i.
-_RARE_LETTERS = ["ſ", "ı", "İ".lower()]
-_TEXT_CLUES = {
-    "email": ["@"],
-    "url": ["://", "www."],
-    "mac_address": [":", "-"],
-    "secret_token": ["sk-", "token_", "eyj", "akia", "api", "secret", "session", "passw"]
-    + _RARE_LETTERS,
-    "location": ["lat", "lng", "gp", "tude", "经度", "纬度", "定位", "轨迹"],
-}
-# Where the clues are weak, a simpler search comes before the real one.
-_SKETCHES = {"mac_address": "[:-]..[:-]..[:-]..[:-]"}
-
 
 def java_regex(pattern: Pattern) -> str:
     """The pattern for the JVM, whose own word characters and line ends are wider than ours."""
@@ -117,49 +88,15 @@ def java_regex(pattern: Pattern) -> str:
     return f"(?U){regex}"
 
 
-def pattern_mask(text: Column, names: Collection[str] = PATTERN_NAMES) -> Column:
-    """The mask of those formats among `names` that occur anywhere in `text`; 0 for null."""
-    lowered = F.lower(text)
-    shape = F.mask(text, upperChar=F.lit("0"), lowerChar=F.lit(None), digitChar=F.lit("0"))
-    # `mask` leaves the digits beyond U+FFFF as they are. In UTF-8 they all begin with this byte.
-    may_hide_digits = F.contains(text.cast("binary"), F.lit(b"\xf0"))
-
-    def is_found(pattern: Pattern) -> Column:
-        if pattern.name in _SHAPE_CLUES:
-            is_possible = may_hide_digits | _holds_any(shape, _SHAPE_CLUES[pattern.name])
-        else:
-            is_possible = _holds_any(lowered, _TEXT_CLUES[pattern.name])
-        if pattern.name in _SKETCHES:
-            is_possible &= text.rlike(_SKETCHES[pattern.name])
-        return is_possible & text.rlike(java_regex(pattern))
-
-    bits = (
-        F.when(is_found(pattern), 1 << position).otherwise(0)
-        for position, pattern in enumerate(PATTERNS)
-        if pattern.name in names
-    )
-    return reduce(operator.add, bits)
-
-
-def _holds_any(text: Column, clues: list[str]) -> Column:
-    return reduce(operator.or_, map(text.contains, clues))
-
-
-@cache
-def column_mask(column: str, names: tuple[str, ...] = PATTERN_NAMES) -> Column:
-    """The `pattern_mask` of a named column."""
-    return pattern_mask(F.col(column), names)
-
-
-def pattern_bit(mask: Column | str, name: str) -> Column:
-    """1 if `mask` holds the format `name`, else 0."""
-    return F.getbit(mask, F.lit(PATTERN_NAMES.index(name)))
+def pattern_bit(name: str) -> Column:
+    """1 if a row's `pattern_mask` holds the format `name`, else 0."""
+    return F.getbit("pattern_mask", F.lit(PATTERN_NAMES.index(name)))
 
 
 @cache
-def pattern_names(mask: str) -> Column:
-    """The names of the formats in the column `mask`, in pattern order."""
-    return present(*(F.when(pattern_bit(mask, name) == 1, name) for name in PATTERN_NAMES))
+def pattern_names() -> Column:
+    """The names of the formats in a row's `pattern_mask`, in pattern order."""
+    return present(*(F.when(pattern_bit(name) == 1, name) for name in PATTERN_NAMES))
 
 
 def pattern_evidence(names: Column) -> Column:

@@ -20,7 +20,6 @@ from fieldsieve.functions.patterns import (
     PATTERN_NAMES,
     PATTERNS,
     Pattern,
-    column_mask,
     java_regex,
     pattern_bit,
 )
@@ -50,25 +49,16 @@ OFTEN_CHINESE = 0.5
 DOMINANT_PATTERN = 0.6
 MIN_VALUES_FOR_UNIQUENESS = 3
 
-# A value's traits are its pattern mask with two more bits.
-_NUMERIC_BIT = len(PATTERN_NAMES)
-_CHINESE_BIT = _NUMERIC_BIT + 1
-_TRAIT_BITS = list(range(_CHINESE_BIT + 1))
+# A tally counts the values with each trait: the formats in pattern order, and then these two.
+_NUMERIC = len(PATTERN_NAMES)
+_CHINESE = _NUMERIC + 1
 
 
 @cache
-def column_traits(column: str) -> Column:
-    """A mask of everything that a profile counts about the value in `column`; 0 for null."""
-    numeric = F.when(is_digits(F.col(column)), 1 << _NUMERIC_BIT).otherwise(0)
-    chinese = F.when(has_han(F.col(column)), 1 << _CHINESE_BIT).otherwise(0)
-    return column_mask(column) + numeric + chinese
-
-
-@cache
-def tally_of_list(values: str, mask: str) -> Column:
+def tally_of_list(values: str) -> Column:
     """The tally of the column `values`, a list of non-empty texts.
 
-    The column `mask` has the formats of a text that holds all the values between spaces. No other
+    The row needs the `pattern_mask` of a text that holds all the values between spaces. No other
     format can be in one of them, except an amount, which has to be the whole value.
     """
 
@@ -79,7 +69,7 @@ def tally_of_list(values: str, mask: str) -> Column:
         matches = count(lambda value: value.rlike(java_regex(pattern)))
         if pattern.name not in FIELD_PATTERNS:
             return matches
-        return F.when(pattern_bit(mask, pattern.name) == 1, matches).otherwise(0)
+        return F.when(pattern_bit(pattern.name) == 1, matches).otherwise(0)
 
     lengths = F.transform(values, F.length)
     return record(
@@ -96,17 +86,19 @@ def tally_of_list(values: str, mask: str) -> Column:
 def tally_of_rows() -> Column:
     """The aggregate that tallies a group of rows.
 
-    Each row stands for `copies` values of one `length` and with the same `traits`; `is_new` marks
-    one row per distinct value.
+    Each row stands for `copies` values with its `length`, `pattern_mask`, `is_numeric` and
+    `has_chinese`. `is_new` marks one row per distinct value.
     """
-    length, traits, copies, is_new = map(F.col, ["length", "traits", "copies", "is_new"])
+    length, copies = F.col("length"), F.col("copies")
+    flags = (F.col(name).cast("int") for name in ["is_numeric", "has_chinese"])
+    traits = [*map(pattern_bit, PATTERN_NAMES), *flags]
     return record(
         values=F.sum(copies),
-        distinct_values=F.count_if(is_new),
+        distinct_values=F.count_if("is_new"),
         total_length=F.sum(length * copies),
         min_length=F.min(length),
         max_length=F.max(length),
-        trait_counts=F.array(*(F.sum(F.getbit(traits, F.lit(n)) * copies) for n in _TRAIT_BITS)),
+        trait_counts=F.array(*(F.sum(trait * copies) for trait in traits)),
     )
 
 
@@ -124,7 +116,7 @@ def profile_of(column: str) -> Column:
     unique_ratio = rounded_share(tally.distinct_values, count)
     buckets = (F.when(avg_length <= longest, name) for name, longest in LENGTH_BUCKETS.items())
     hits = F.slice(tally.trait_counts, 1, len(PATTERN_NAMES))
-    found = (F.when(tally.trait_counts[bit] > 0, name) for bit, name in enumerate(PATTERN_NAMES))
+    found = (F.when(tally.trait_counts[n] > 0, name) for n, name in enumerate(PATTERN_NAMES))
     return record(
         sample_count=count,
         avg_length=avg_length,
@@ -132,8 +124,8 @@ def profile_of(column: str) -> Column:
         max_length=F.coalesce(tally.max_length, F.lit(0)),
         fixed_length=(count > 0) & (tally.min_length == tally.max_length),
         length_bucket=F.coalesce(*buckets, F.lit("len_very_long")),
-        numeric_ratio=rounded_share(tally.trait_counts[_NUMERIC_BIT], count),
-        contains_chinese_ratio=rounded_share(tally.trait_counts[_CHINESE_BIT], count),
+        numeric_ratio=rounded_share(tally.trait_counts[_NUMERIC], count),
+        contains_chinese_ratio=rounded_share(tally.trait_counts[_CHINESE], count),
         unique_ratio=unique_ratio,
         high_unique_ratio=is_mostly_unique(unique_ratio, count),
         pattern_names=present(*found),

@@ -14,6 +14,7 @@ from fieldsieve.operators.bayes import Model
 from fieldsieve.operators.classification import classify
 from fieldsieve.operators.grading import REVIEW_THRESHOLD, grade
 from fieldsieve.operators.profiling import profile_values
+from fieldsieve.operators.segmentation import with_comment_words
 from fieldsieve.sources.sheets import LabelCatalog, RuleBook
 
 # What is worth keeping of an analysis once the samples and the model's inputs are left out.
@@ -52,7 +53,8 @@ class Analyzer:
 
     def analyze(self, records: DataFrame) -> DataFrame:
         """Add description, classification and grade to records, from the samples they carry."""
-        return self._judge(rules.with_rule_hits(features.describe(records), self.book))
+        described = features.describe(records, self.model.dictionary)
+        return self._judge(rules.with_rule_hits(described, self.book))
 
     def analyze_values(self, records: DataFrame, counted: DataFrame) -> DataFrame:
         """Analyse the records that occur in `counted`, from all their counted values.
@@ -66,7 +68,8 @@ class Analyzer:
         any_hit = F.array(*(F.bit_or(F.col("hits")[word]) for word in range(word_count)))
         scans = profile_values(packed, any_hit.alias("value_hits"))
 
-        bare = records.withColumns({"sample_value": F.lit(""), "samples": no_texts()})
+        worded = with_comment_words(records, self.model.dictionary)
+        bare = worded.withColumns({"sample_value": F.lit(""), "samples": no_texts()})
         in_metadata = features.with_patterns(bare.join(scans.hint("merge"), "field_id"))
         found = F.concat("matched_patterns", "profile.pattern_names")
         profiled = in_metadata.withColumn(
@@ -92,7 +95,8 @@ def _as_bit_set(positions: Column, word_count: int) -> Column:
 
 
 def _with_bit(word: Column, position: Column) -> Column:
-    return word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position % _WORD_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % _WORD_BITS)
+    return word.bitwiseOR(bit)
 
 
 def _set_bits(words: Column, bit_count: int) -> Column:

@@ -15,7 +15,7 @@ from fieldsieve.functions.numbers import share
 from fieldsieve.functions.text import field_flag, pipe_list, trimmed
 from fieldsieve.operators import rules
 from fieldsieve.operators.features import metadata_text
-from fieldsieve.operators.scale import filter_computed, latest_per_key
+from fieldsieve.operators.scale import latest_per_key, pin
 from fieldsieve.sources.sheets import LabelCatalog, RuleBook
 
 
@@ -46,7 +46,7 @@ def with_latest_review(records: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def compare_levels(reviewed_analysis: DataFrame) -> DataFrame:
-    """Count spot-checked fields by suggested and computed level, with the reviews that were missed."""
+    """Count spot-checked fields by suggested and computed level, with the missed reviews."""
     suggested = valid_level(F.upper(trimmed("suggested_level")))
     was_missed = field_flag("need_manual_review") & ~F.col("requires_review")
     counts = reviewed_analysis.groupBy(suggested.alias("suggested"), "level").agg(
@@ -144,7 +144,7 @@ def _standing_alone(keyword: str) -> str | None:
 def enabling_impact(records: DataFrame, full_book: RuleBook) -> DataFrame:
     """The fields whose floor or review duty would change if the book's disabled rules applied."""
     enabled = full_book.column("enabled")
-    matched = rules.with_rule_hits(records, full_book).withColumn(
+    matched = pin(rules.with_rule_hits(records, full_book), "rule_hits").withColumn(
         "old_hits", F.filter("rule_hits", lambda rule: enabled[rule])
     )
     old, new = F.col("old_hits"), F.col("rule_hits")
@@ -161,4 +161,4 @@ def enabling_impact(records: DataFrame, full_book: RuleBook) -> DataFrame:
         full_book.pick(F.array_except(new, old), "rule_id").alias("added_rules"),
     )
     same_floor = compared.old_floor.eqNullSafe(compared.new_floor)
-    return filter_computed(compared, ~same_floor | (compared.old_review != compared.new_review))
+    return compared.filter(~same_floor | (compared.old_review != compared.new_review))

@@ -86,13 +86,17 @@ class Scorer:
 
 @dataclass(frozen=True)
 class Model:
-    """A trained classifier. Its `classes` are numbered in code-point order of their labels."""
+    """A trained classifier. Its `classes` are numbered in code-point order of their labels.
+
+    If its examples' comments were cut by a `dictionary`, the fields that it labels must be too.
+    """
 
     vocabulary: DataFrame
     vocabulary_size: int
     vocabulary_bytes: int
     classes: list[LabelClass]
     settings: Settings
+    dictionary: DataFrame | None = None
 
     @property
     def labels(self) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldsieve.functions.levels import is_below
 from fieldsieve.operators.scale import latest_per_key
 
-# The latest version wins. A catalogue row has no change_id, so it loses to a change of the same time.
+# The latest version wins. A catalogue row has no change_id, so at equal times it loses.
 VERSION_ORDER = ["version_at", "change_id"]
 VERSION_COLUMNS = ["field_id", "change_id", "version_at", "is_dropped"]
 
@@ -43,7 +43,9 @@ def grade_movements(regraded: DataFrame) -> DataFrame:
     """How each regraded field moved. Dropping a field that was not there is no movement."""
     old_level, new_level = F.col("old_level"), F.col("level")
     outcome = (
-        F.when(F.col("is_dropped"), "dropped").when(old_level.isNull(), "added").otherwise("updated")
+        F.when(F.col("is_dropped"), "dropped")
+        .when(old_level.isNull(), "added")
+        .otherwise("updated")
     )
     return regraded.filter(old_level.isNotNull() | new_level.isNotNull()).select(
         "field_id",

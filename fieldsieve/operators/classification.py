@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldsieve.functions.text import display_list
 from fieldsieve.operators.bayes import MILLION, Model
 from fieldsieve.operators.boosts import Booster, boost_texts
+from fieldsieve.operators.scale import pin
 from fieldsieve.sources.sheets import LabelCatalog
 
 _RANKING = (
@@ -45,7 +46,7 @@ def classify(
         "candidates": ranking.candidates,
         "plain_label": ranking.plain_label,
     }
-    return ranked.withColumns(verdict).drop("_ranking", "rare_entries")
+    return pin(ranked, "_ranking").withColumns(verdict).drop("_ranking", "rare_entries")
 
 
 def _ranking(model: Model, booster: Booster | None, top_k: int) -> Column:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from fieldsieve.functions import patterns, profiles, tokens
 from fieldsieve.functions.arrays import present
+from fieldsieve.operators.formats import with_pattern_mask
+from fieldsieve.operators.scale import pin
+from fieldsieve.operators.segmentation import with_comment_words
 from fieldsieve.sources.schemas import COMMENT_COLUMNS
 
 METADATA_COLUMNS = [
@@ -38,30 +41,33 @@ def record_name_pieces() -> Column:
 
 def with_patterns(records: DataFrame) -> DataFrame:
     """Add `matched_patterns`: the formats in a record's metadata and samples, read as one text."""
-    masked = _with_mask(records, metadata_text(), "samples")
-    return masked.withColumn("matched_patterns", patterns.pattern_names("_mask")).drop("_mask")
+    return _mask_as_names(_with_mask(records, metadata_text(), "samples"))
 
 
 def with_sample_profile(records: DataFrame) -> DataFrame:
     """Add the `profile` of the samples that each record carries itself."""
-    return _with_profile(_with_mask(records, "samples")).drop("_mask")
+    return _with_profile(_with_mask(records, "samples")).drop("pattern_mask")
 
 
-def describe(records: DataFrame) -> DataFrame:
-    """Add `matched_patterns`, `profile` and `feature_text` from each record's own samples."""
-    profiled = _with_profile(_with_mask(records, metadata_text(), "samples"))
-    matched = profiled.withColumn("matched_patterns", patterns.pattern_names("_mask"))
-    return with_feature_text(matched.drop("_mask"))
+def describe(records: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
+    """Add `matched_patterns`, `profile` and `feature_text` from each record's own samples.
+
+    With a `dictionary`, Chinese comments are cut into its words.
+    """
+    masked = _with_mask(with_comment_words(records, dictionary), metadata_text(), "samples")
+    return with_feature_text(_mask_as_names(_with_profile(masked)))
 
 
 def _with_mask(records: DataFrame, *searched: Column | str) -> DataFrame:
-    joined = records.withColumn("_searched", F.concat_ws(" ", *searched))
-    mask = patterns.column_mask("_searched", patterns.FIELD_PATTERNS)
-    return joined.withColumn("_mask", mask).drop("_searched")
+    return with_pattern_mask(records, F.concat_ws(" ", *searched), patterns.FIELD_PATTERNS)
+
+
+def _mask_as_names(masked: DataFrame) -> DataFrame:
+    return masked.withColumn("matched_patterns", patterns.pattern_names()).drop("pattern_mask")
 
 
 def _with_profile(masked: DataFrame) -> DataFrame:
-    tallied = masked.withColumn("_tally", profiles.tally_of_list("samples", "_mask"))
+    tallied = pin(masked.withColumn("_tally", profiles.tally_of_list("samples")), "_tally")
     return tallied.withColumn("profile", profiles.profile_of("_tally")).drop("_tally")
 
 

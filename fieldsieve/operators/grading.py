@@ -127,7 +127,7 @@ def _reason(book: RuleBook, requires_review: Column) -> Column:
 
 
 def grade_annotated(records: DataFrame, labels: LabelCatalog, book: RuleBook) -> DataFrame:
-    """Grade records by their own `label_id`, `label_confidence` and `pattern_hints`, with no model."""
+    """Grade records by their own `label_id`, `label_confidence` and `pattern_hints`."""
     confidence = F.nanvl(F.coalesce("label_confidence", F.lit(0.0)), F.lit(0.0))
     classified = with_patterns(records).withColumns(
         {

@@ -43,7 +43,7 @@ def _including(confusion: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def confusion_rows(confusion: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The confusion matrix: for each of `labels` as expected, its `counts` over all as predicted."""
+    """The confusion matrix: a row per expected label, with `counts` over the predicted ones."""
     count = F.col("example_count")
     seen = F.collect_list(F.when(count > 0, F.struct("predicted_label", count)))
     rows = _including(confusion, labels).groupBy("expected_label").agg(seen.alias("seen"))
@@ -58,7 +58,8 @@ def confusion_rows(confusion: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def confusion_cells(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The output of `confusion_rows` as a row per cell, zeros included."""
-    cells = rows.select("expected_label", F.posexplode_outer("counts").alias("place", "example_count"))
+    cell = F.posexplode_outer("counts").alias("place", "example_count")
+    cells = rows.select("expected_label", cell)
     predicted = constant(list(labels), "string")[F.col("place")]
     return cells.select("expected_label", predicted.alias("predicted_label"), "example_count")
 
@@ -110,17 +111,6 @@ def class_report(confusion: DataFrame, labels: Sequence[str]) -> DataFrame:
     return per_label.select(*columns).union(overall.select(F.inline_outer("rows"), "support"))
 
 
-def headline_measures(report: DataFrame) -> DataFrame:
-    """One row with the `accuracy`, `macro_f1` and `weighted_f1` of a class report, rounded."""
-    kinds = {"accuracy": "accuracy", "macro_f1": "macro_present", "weighted_f1": "weighted"}
-    return report.agg(
-        *(
-            F.bround(F.max(F.when(F.col("row_kind") == kind, F.col("f1"))), 4).alias(name)
-            for name, kind in kinds.items()
-        )
-    )
-
-
 def confusing_pairs(confusion: DataFrame) -> DataFrame:
     """The mistakes, ranked from the most frequent."""
     by_frequency = Window.orderBy(F.desc("confusion_count"), *PAIR)
@@ -144,7 +134,9 @@ def label_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def threshold_sweep(predictions: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
+def threshold_sweep(
+    predictions: DataFrame, percents: Sequence[int] = range(5, 100, 5)
+) -> DataFrame:
     """For each review threshold: how many predictions go to review, and how many errors pass."""
     basis_points = F.rint(F.col("confidence") * 10_000).alias("basis_points")
     histogram = predictions.groupBy(basis_points, is_correct().alias("is_right")).count()

@@ -1,7 +1,7 @@
 """Profiles of fields from all their scanned cells.
 
 Everything starts from `count_values`. Grouping by field *and* value spreads even the largest field
-over all partitions, folds repeats before the shuffle, and lets each distinct value be searched once.
+over all partitions, folds repeats before the shuffle, and has each distinct value searched once.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.profiles import column_traits, is_mostly_unique, profile_of, tally_of_rows
+from fieldsieve.functions.profiles import is_mostly_unique, profile_of, tally_of_rows
+from fieldsieve.functions.text import has_han, is_digits
+from fieldsieve.operators.formats import with_pattern_mask
 
 # A sketch of 2**13 hashes is exact up to that many values and about 1% off beyond.
 SKETCH_SIZE_LOG2 = 13
@@ -26,17 +28,21 @@ def count_values(cells: DataFrame) -> DataFrame:
     return by_value.agg(F.count("*").alias("copies"))
 
 
+def with_value_facts(rows: DataFrame, value: Column) -> DataFrame:
+    """Add what `tally_of_rows` needs to know about `value`. An empty one has no `length`."""
+    facts = {
+        "length": F.when(value != "", F.length(value)),
+        "is_numeric": is_digits(value),
+        "has_chinese": has_han(value),
+    }
+    return with_pattern_mask(rows, value).withColumns(facts)
+
+
 def profile_values(counted: DataFrame, *also: Column) -> DataFrame:
-    """The `profile` of each field's counted values, and the aggregates `also` from the same pass."""
-    value = F.col("value")
-    is_filled = value != ""
-    measured = counted.withColumns(
-        {
-            "length": F.when(is_filled, F.length(value)),
-            "traits": column_traits("value"),
-            "is_new": is_filled,
-            "copies": F.when(is_filled, F.col("copies")).otherwise(0),
-        }
+    """The `profile` of each field's counted values and, in the same pass, the aggregates `also`."""
+    is_filled = F.col("value") != ""
+    measured = with_value_facts(counted, F.col("value")).withColumns(
+        {"is_new": is_filled, "copies": F.when(is_filled, F.col("copies")).otherwise(0)}
     )
     tallied = measured.groupBy("field_id").agg(tally_of_rows().alias("tally"), *also)
     return tallied.withColumn("profile", profile_of("tally")).drop("tally")

@@ -17,9 +17,11 @@ from fieldsieve.functions.arrays import bind, constant, pick
 from fieldsieve.functions.json_text import record
 from fieldsieve.functions.keywords import KeywordSearch, whole_word, word_list
 from fieldsieve.functions.levels import valid_level
-from fieldsieve.functions.patterns import column_mask, pattern_names
+from fieldsieve.functions.patterns import pattern_names
 from fieldsieve.functions.text import or_empty
 from fieldsieve.operators.features import metadata_text, with_patterns
+from fieldsieve.operators.formats import with_pattern_mask
+from fieldsieve.operators.scale import pin
 from fieldsieve.sources.sheets import RuleBook
 
 # Risk tags that always call for a manual check.
@@ -96,7 +98,7 @@ def with_rule_outcome(matched: DataFrame, book: RuleBook) -> DataFrame:
 
     Both categories come from one rule: the first that names a level-1 category, else the last.
     """
-    return matched.withColumns(_outcome_columns(book))
+    return pin(matched, "rule_hits").withColumns(_outcome_columns(book))
 
 
 @lru_cache
@@ -131,11 +133,11 @@ def rules_demand_review() -> Column:
 def apply_rules_to_texts(texts: DataFrame, column: str, book: RuleBook) -> DataFrame:
     """Add `matched_patterns` and the rule outcome for a column of free text."""
     matched = (
-        texts.withColumn("_mask", column_mask(column))
-        .withColumn("matched_patterns", pattern_names("_mask"))
+        with_pattern_mask(texts, F.col(column))
+        .withColumn("matched_patterns", pattern_names())
         .withColumn("rule_hits", rule_hits(book, column, "matched_patterns"))
     )
-    return with_rule_outcome(matched.drop("_mask"), book)
+    return with_rule_outcome(matched.drop("pattern_mask"), book)
 
 
 def explain_matches(records: DataFrame, book: RuleBook) -> DataFrame:

@@ -18,6 +18,7 @@ from fieldsieve.session import materialize
 
 # Up to this many rows per group, Spark cuts a ranking window short before the shuffle.
 MAX_SAMPLE_SIZE = 1000
+SAMPLE_SEED = 42
 
 
 def uniform(seed: int, *identity: Column | str) -> Column:
@@ -36,7 +37,7 @@ def first_values(candidates: DataFrame, size: int) -> DataFrame:
     return drawn.groupBy("field_id").agg(in_order["value"].alias("sample_values"))
 
 
-def sample_values(cells: DataFrame, size: int = 3, seed: int = 42) -> DataFrame:
+def sample_values(cells: DataFrame, size: int = 3, seed: int = SAMPLE_SEED) -> DataFrame:
     """A uniform sample without replacement of up to `size` of each field's filled cells.
 
     Think of every cell as arriving after an exponential waiting time, the first ones forming the
@@ -63,7 +64,9 @@ def sample_values(cells: DataFrame, size: int = 3, seed: int = 42) -> DataFrame:
     )
 
 
-def estimate_pattern_ratios(cells: DataFrame, size: int = 1000, seed: int = 42) -> DataFrame:
+def estimate_pattern_ratios(
+    cells: DataFrame, size: int = 1000, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """Each field's share of every format, searching only about `size` of its values.
 
     Smaller fields are searched in full. In a larger one a value is drawn as often as its copies

@@ -31,14 +31,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
 
 
-def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute.
+def pin(rows: DataFrame, column: str) -> DataFrame:
+    """Make sure that a costly `column` is computed once, whatever is done with the rows later.
 
-    Catalyst moves a plain filter towards the scan by copying the expressions behind its columns,
-    which would repeat every search once per mention. A generator stays where it is put.
+    Catalyst moves filters and join keys towards the scan by copying the expressions behind their
+    columns, once per mention and so exponentially often. It does not look behind a generator.
     """
-    kept = F.explode(F.when(condition, F.array(F.lit(True))))
-    return rows.withColumn("_kept", kept).drop("_kept")
+    return rows.withColumn(column, F.explode(F.array(column)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -8,17 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.json_text import record
-from fieldsieve.functions.patterns import (
-    PATTERN_NAMES,
-    STRONG_PATTERNS,
-    column_mask,
-    pattern_bit,
-    pattern_names,
-)
+from fieldsieve.functions.patterns import PATTERN_NAMES, STRONG_PATTERNS, pattern_bit, pattern_names
 from fieldsieve.functions.profiles import DOMINANT_PATTERN
 from fieldsieve.functions.text import or_empty
+from fieldsieve.operators.formats import with_pattern_mask
 from fieldsieve.operators.profiling import filled_cells
-from fieldsieve.operators.scale import filter_computed, lookup
+from fieldsieve.operators.scale import lookup
 from fieldsieve.session import materialize
 
 
@@ -34,11 +29,11 @@ def count_pattern_hits(
     Each input row counts `copies` times.
     """
     counters = [
-        record(pattern_name=F.lit(name), hit_count=F.sum(pattern_bit("mask", name) * copies))
+        record(pattern_name=F.lit(name), hit_count=F.sum(pattern_bit(name) * copies))
         for name in names
     ]
     totals = (
-        rows.withColumn("mask", column_mask(text, tuple(names)))
+        with_pattern_mask(rows, F.col(text), names)
         .groupBy(*by)
         .agg(F.array(*counters).alias("counters"), F.sum(F.lit(copies)).alias("value_count"))
     )
@@ -54,12 +49,12 @@ def scan_cells(cells: DataFrame, names: Sequence[str] = PATTERN_NAMES) -> DataFr
 
 def locate_sensitive_cells(cells: DataFrame, records: DataFrame) -> DataFrame:
     """The source rows in which some scan saw a strong format, named but without their values."""
-    masked = cells.withColumn("mask", column_mask("cell_text", STRONG_PATTERNS))
+    masked = with_pattern_mask(cells, F.col("cell_text"), STRONG_PATTERNS)
     findings = (
-        filter_computed(masked, F.col("mask") != 0)
+        masked.filter(F.col("pattern_mask") != 0)
         .groupBy("field_id", "row_no")
         .agg(
-            F.bit_or("mask").alias("mask"),
+            F.bit_or("pattern_mask").alias("pattern_mask"),
             F.count("*").alias("hit_rows"),
             F.max("scanned_at").alias("last_hit_at"),
         )
@@ -70,7 +65,7 @@ def locate_sensitive_cells(cells: DataFrame, records: DataFrame) -> DataFrame:
         "row_no",
         or_empty("table_name").alias("table_name"),
         or_empty("column_name").alias("column_name"),
-        pattern_names("mask").alias("pattern_names"),
+        pattern_names().alias("pattern_names"),
         "hit_rows",
         "last_hit_at",
     )

@@ -3,7 +3,7 @@
 By default a whole run of Chinese characters is one token, so `客户手机号` and `备用手机号` have
 nothing in common. `with_comment_words` cuts runs by forward maximum matching, against a given
 dictionary or one that `learn_dictionary` finds in the comments themselves. Records that carry its
-output are tokenised with it everywhere; use the same dictionary for training and prediction.
+output are tokenised with it everywhere, and a model keeps the dictionary that it was trained with.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from fieldsieve.functions.text import HAN, has_han
 from fieldsieve.functions.tokens import ASCII_WORD, comment_words
 from fieldsieve.operators.scale import broadcast_limit, lookup, measure_bytes
 from fieldsieve.session import materialize
-from fieldsieve.sources.schemas import COMMENT_COLUMNS
+from fieldsieve.sources.schemas import COMMENT_COLUMNS, require_columns
 
 MAX_WORD_LENGTH = 4
 
@@ -64,28 +64,28 @@ def _phrases(candidates: DataFrame) -> DataFrame:
     return covered.filter(F.col("covered") >= F.length(word) - 1).select(word)
 
 
-def with_comment_words(
-    records: DataFrame, dictionary: DataFrame, max_length: int = MAX_WORD_LENGTH
-) -> DataFrame:
-    """Add `<comment>_words` for each comment column.
+def with_comment_words(records: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+    """Add `<comment>_words` for each comment column. Without a dictionary nothing changes.
 
     At each point the longest dictionary `word` is taken, else a single character. Every distinct
     comment is cut once, against just the words that it contains, so the dictionary may be any size.
     """
+    if dictionary is None:
+        return records
+    require_columns(dictionary, ["word"], "dictionary")
+    is_chinese = F.col("word").rlike(rf"\A[{HAN}]{{2,}}\z")
+    known = materialize(dictionary.select("word").filter(is_chinese).distinct())
+    max_length = known.agg(F.max(F.length("word"))).first()[0] or 2
+
     comments = materialize(_chinese_comments(records).withColumn("digest", F.sha2("comment", 256)))
     pieces = F.array_distinct(_substrings(F.col("comment"), f"[{HAN}]", 2, max_length))
-    contained = lookup(
-        comments.select("digest", F.explode(pieces).alias("word")),
-        materialize(dictionary.select("word").dropna().distinct()),
-        "word",
-    )
+    contained = lookup(comments.select("digest", F.explode(pieces).alias("word")), known, "word")
     longest_first = F.sort_array(F.collect_list(F.struct(F.length("word"), "word")), asc=False)
     own_words = contained.groupBy("digest").agg(longest_first.word.alias("own_words"))
     any_word = F.concat_ws("|", "own_words", F.lit(f"[{HAN}]"), F.lit(ASCII_WORD))
     words = F.transform(F.regexp_extract_all("comment", any_word, 0), F.lower)
-    cut = materialize(
-        comments.join(own_words.hint("merge"), "digest", "left").select("comment", words.alias("w"))
-    )
+    with_own_words = comments.join(own_words.hint("merge"), "digest", "left")
+    cut = materialize(with_own_words.select("comment", words.alias("words")))
 
     size = measure_bytes(cut)
     for comment in COMMENT_COLUMNS:
@@ -93,7 +93,8 @@ def with_comment_words(
             records = materialize(records)
         name = f"{comment}_words"
         found = lookup(records, cut.toDF(comment, name), comment, "left", size)
-        records = found.withColumn(name, F.coalesce(name, F.transform(comment_words(comment), F.lower)))
+        plain_words = F.transform(comment_words(comment), F.lower)
+        records = found.withColumn(name, F.coalesce(name, plain_words))
     return records
 
 
@@ -103,6 +104,6 @@ def _chinese_comments(records: DataFrame) -> DataFrame:
 
 
 def _substrings(text: Column, character: str, shortest: int, longest: int) -> Column:
-    """All stretches of `character` in `text` within the given lengths, overlapping ones included."""
+    """All stretches of `character` in `text` within the given lengths, even overlapping ones."""
     searches = (f"(?=({character}{{{length}}}))" for length in range(shortest, longest + 1))
     return F.concat(*(F.regexp_extract_all(text, F.lit(search)) for search in searches))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldsieve.functions.arrays import constant, no_texts
-from fieldsieve.operators.sampling import first_values
+from fieldsieve.operators.sampling import SAMPLE_SEED, first_values, uniform
 
 # The types whose values can hold one of the formats as they stand.
 TEXT_AND_INTEGERS = (T.StringType, T.IntegralType)
@@ -91,9 +91,10 @@ def harvest_fields(tables: Mapping[str, DataFrame], sample_size: int = 3) -> Dat
         F.sum(F.when(value.isNull(), copies).otherwise(0)).alias("null_count"),
         (F.max(F.when(value.isNotNull(), copies)) == 1).alias("is_unique"),
     )
-    # Blank values sort last instead of being filtered out, so both uses share one shuffle.
-    draw = F.when(value != "", F.hash(value).cast("long")).otherwise(2**32)
-    drawn = first_values(unpivoted.counted.withColumn("draw", draw + copies * 0), sample_size)
+    # Frequent values are likelier to be drawn. Blank ones are drawn last instead of being filtered
+    # out, so that the facts and the samples are read from the same shuffle.
+    draw = F.when(value != "", uniform(SAMPLE_SEED, value) / copies).otherwise(1.0)
+    drawn = first_values(unpivoted.counted.withColumn("draw", draw), sample_size)
     samples = F.coalesce(F.array_remove(F.array_compact("sample_values"), ""), no_texts())
     return (
         unpivoted.fields.join(facts, "field_id")

@@ -46,7 +46,7 @@ def store_catalog(spark: SparkSession, catalog: Source, catalog_dir: str) -> Non
 
 
 def apply_changes(spark: SparkSession, changes: Source, catalog_dir: str) -> None:
-    """Merge a batch of changes into a stored catalogue. Batches may repeat and come in any order."""
+    """Merge a batch of changes into a stored catalogue. Batches may repeat or come in any order."""
     _merge_records(versions.latest_changes(read_source(spark, changes)), catalog_dir)
 
 
@@ -64,7 +64,9 @@ def store_analysis(
     _field_table(spark, analysis_dir).merge(verdicts)
 
 
-def regrade(spark: SparkSession, changes: Source, analyzer: Analyzer, analysis_dir: str) -> DataFrame:
+def regrade(
+    spark: SparkSession, changes: Source, analyzer: Analyzer, analysis_dir: str
+) -> DataFrame:
     """Analyse only the fields for which `changes` hold news, store that, and say how they moved."""
     stored = _field_table(spark, analysis_dir)
     latest = versions.latest_changes(read_source(spark, changes))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from fieldsieve.functions.text import display_list
 from fieldsieve.operators import metrics
-from fieldsieve.operators.bayes import Model, count_labels, fit
-from fieldsieve.operators.classification import candidates_text, classify
+from fieldsieve.operators.bayes import Model, count_labels
+from fieldsieve.operators.classification import candidates_text, classify, predict_labels
 from fieldsieve.operators.features import describe, evidence_features
+from fieldsieve.operators.segmentation import learn_dictionary
 from fieldsieve.operators.splitting import SEED, TEST_SHARE, safe_split, stratified_split
-from fieldsieve.plans.training import ensure_model
+from fieldsieve.plans.training import ensure_model, fit_examples
 from fieldsieve.session import materialize
 from fieldsieve.sources.fields import clean_records, read_examples
 from fieldsieve.sources.inputs import Source
@@ -35,7 +36,7 @@ def predict_examples(examples: DataFrame, model: Model, labels: LabelCatalog | N
     With a catalogue, the categories of both labels are added as well.
     """
     records = clean_records(examples.withColumnRenamed("label", "expected_label"))
-    predictions = classify(describe(records), model, labels).withColumns(
+    predictions = classify(describe(records, model.dictionary), model, labels).withColumns(
         {
             "predicted_label": F.col("label_id"),
             "confidence": F.col("classification_confidence"),
@@ -57,6 +58,7 @@ def evaluate(
     label_column: str | None = None,
     test_size: float = TEST_SHARE,
     seed: int = SEED,
+    dictionary: Source | None = None,
 ) -> DataFrame:
     """Split, train on one side, predict the other, and return the one-row summary.
 
@@ -68,7 +70,7 @@ def evaluate(
     labelled = read_examples(spark, examples, label_column)
     labels = None if label_catalog is None else LabelCatalog.read(spark, label_catalog)
     split = (stratified_split if labels else safe_split)(labelled, test_size, seed)
-    model = fit(describe(clean_records(split.side("train"))))
+    model = fit_examples(split.side("train"), dictionary=dictionary)
     predictions = _prediction_table(predict_examples(split.side("test"), model, labels))
 
     with new_version(spark, output_dir) as version:
@@ -165,3 +167,22 @@ def backtest(
     usable = labelled.filter(F.col("label") != "")
     labels = LabelCatalog.read(spark, label_catalog)
     return Backtest(predict_examples(usable.filter(~is_older), model, labels), usable)
+
+
+def compare_segmentation(spark: SparkSession, examples: Source, cutoff: datetime) -> DataFrame:
+    """Back-test the bare model with whole Chinese runs and with learnt words, label by label.
+
+    The dictionary, like the models, knows only the annotations made before `cutoff`.
+    """
+    usable = read_examples(spark, examples).filter(F.col("label") != "")
+    is_older = F.col("labeled_at") < F.lit(cutoff)
+    older, newer = usable.filter(is_older), clean_records(usable.filter(~is_older))
+
+    def outcome(tokens: str, dictionary: DataFrame | None) -> DataFrame:
+        model = fit_examples(older, dictionary=dictionary)
+        by_label = metrics.label_accuracy(predict_labels(describe(newer, dictionary), model))
+        size = F.lit(model.vocabulary_size).cast("long")
+        return by_label.select(F.lit(tokens).alias("tokens"), "*", size.alias("vocabulary_size"))
+
+    learnt = materialize(learn_dictionary(clean_records(older)))
+    return outcome("whole_runs", None).union(outcome("dictionary_words", learnt))

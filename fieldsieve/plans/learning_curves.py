@@ -17,6 +17,7 @@ from fieldsieve.operators.classification import predict_labels
 from fieldsieve.operators.features import describe
 from fieldsieve.operators.scale import rows_at_ranks
 from fieldsieve.operators.synthetic import synthetic_fields
+from fieldsieve.plans.training import fit_examples
 from fieldsieve.session import materialize
 from fieldsieve.sources.fields import clean_records, read_examples
 from fieldsieve.sources.inputs import Source, read_source
@@ -79,7 +80,7 @@ def train_on_templates(
     templates = read_source(spark, templates)
     fields = synthetic_fields(templates, records_per_label, [seed], samples_per_record)
     with new_version(spark, model_dir) as version:
-        write_model(fit(describe(clean_records(fields))), version)
+        write_model(fit_examples(fields), version)
         if export_records:
             write_json(fields, f"{version.path}/records")
     return load_model(spark, model_dir)
@@ -138,7 +139,8 @@ def train_on_growing_history(
     )
     described = materialize(described)
     sizes = dict(described.groupBy("period").count().collect())
-    sets = {name: described.filter(F.col("period") == name) for name in ("pool", "validation", "test")}
+    periods = ["pool", "validation", "test"]
+    sets = {name: described.filter(F.col("period") == name) for name in periods}
     if empty := [name for name in sets if name not in sizes]:
         raise ValueError(f"No annotations fall into the period of the {' or '.join(empty)} set")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,29 +12,46 @@ from fieldsieve.operators.bayes import Model, Settings, fit
 from fieldsieve.operators.classification import classify
 from fieldsieve.operators.documents import prediction_report
 from fieldsieve.operators.features import describe
+from fieldsieve.operators.segmentation import learn_dictionary
 from fieldsieve.sources.fields import clean_records, read_examples, read_fields
-from fieldsieve.sources.inputs import Source
+from fieldsieve.sources.inputs import Source, read_source
 from fieldsieve.sources.models import load_model, write_model
 from fieldsieve.sources.reports import write_json
-from fieldsieve.sources.versions import latest_version, new_version
+from fieldsieve.sources.versions import latest_version, new_version, publish_table
 
 log = logging.getLogger(__name__)
 
 
+def build_dictionary(spark: SparkSession, fields: Source, dictionary_dir: str) -> DataFrame:
+    """Publish the Chinese words in a field list's comments, as a `dictionary` for training."""
+    words = learn_dictionary(clean_records(read_fields(spark, fields)))
+    return publish_table(words, dictionary_dir)
+
+
+def fit_examples(
+    examples: DataFrame, settings: Settings = Settings(), dictionary: Source | None = None
+) -> Model:
+    """Train on exported rows that all have a `label`, without saving anything."""
+    words = None if dictionary is None else read_source(examples.sparkSession, dictionary)
+    return replace(fit(describe(clean_records(examples), words), settings), dictionary=words)
+
+
 def train_model(
     spark: SparkSession,
     examples: Source,
     model_dir: str,
     label_column: str | None = None,
     settings: Settings = Settings(),
+    dictionary: Source | None = None,
 ) -> Model:
     """Train on labelled fields, make the result the model of `model_dir` and return it as saved.
 
-    Rows with an empty label are left out and kept in `quarantine` beside the model.
+    Rows with an empty label are left out and kept in `quarantine` beside the model. A `dictionary`
+    is a table with the column `word`, by which the model then always cuts Chinese comments.
     """
     labelled = read_examples(spark, examples, label_column)
     has_label = F.col("label") != ""
-    model = fit(describe(clean_records(labelled.filter(has_label))), settings)
+    model = fit_examples(labelled.filter(has_label), settings, dictionary)
     with new_version(spark, model_dir) as version:
         labelled.filter(~has_label).write.parquet(f"{version.path}/quarantine")
         write_model(model, version)
@@ -64,6 +82,7 @@ def predict_categories(
     A `top_k` of 0 lists as many candidates as the model was saved with.
     """
     records = clean_records(read_fields(spark, fields))
-    classified = classify(describe(records), load_model(spark, model_dir), top_k=top_k)
+    model = load_model(spark, model_dir)
+    classified = classify(describe(records, model.dictionary), model, top_k=top_k)
     with new_version(spark, output_dir) as version:
         return write_json(prediction_report(classified), version.path)

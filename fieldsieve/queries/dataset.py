@@ -15,7 +15,7 @@ from fieldsieve.plans.training import ensure_model
 from fieldsieve.session import scratch_folder, shared_folder
 from fieldsieve.sources.fields import clean_records, read_examples
 from fieldsieve.sources.files import Location
-from fieldsieve.sources.inputs import spread_if_small
+from fieldsieve.sources.inputs import spread
 from fieldsieve.sources.schemas import TABLE_SCHEMAS
 from fieldsieve.sources.sheets import LabelCatalog, RuleBook
 from fieldsieve.streaming.runtime import read_arrivals
@@ -42,33 +42,35 @@ class Dataset:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def table(self, name: str, *spread_by: str) -> DataFrame:
-        """A table as stored. Ahead of costly work per row, name columns to spread a small one by."""
+    def table(self, name: str) -> DataFrame:
+        """A table as stored."""
         reader = self.spark.read
         if name in TABLE_SCHEMAS:
             reader = reader.schema(TABLE_SCHEMAS[name])
-        rows = reader.parquet(self.path(name))
-        return spread_if_small(rows, self.path(name), spread_by) if spread_by else rows
+        return reader.parquet(self.path(name))
 
-    def stream(self, name: str, *spread_by: str) -> DataFrame:
+    def spread(self, name: str) -> DataFrame:
+        """A table on all cores, ready for costly work per row."""
+        return spread(self.table(name), self.path(name))
+
+    def stream(self, name: str) -> DataFrame:
         """A table as a stream of arriving files."""
-        rows = read_arrivals(self.spark, self.path(name), name)
-        return spread_if_small(rows, self.path(name), spread_by) if spread_by else rows
+        return spread(read_arrivals(self.spark, self.path(name), name), self.path(name))
 
     def catalog(self) -> DataFrame:
-        return self.table("field_catalog", "field_id")
+        return self.spread("field_catalog")
 
     def records(self) -> DataFrame:
         return clean_records(self.catalog())
 
     def annotations(self) -> DataFrame:
-        return self.table("labeled_fields", "example_id")
+        return self.spread("labeled_fields")
 
     def examples(self, label_column: str = "label_id") -> DataFrame:
         return read_examples(self.spark, self.annotations(), label_column)
 
     def cells(self) -> DataFrame:
-        return self.table("column_values", "field_id", "row_no")
+        return self.spread("column_values")
 
     def warehouse(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE_TABLES}

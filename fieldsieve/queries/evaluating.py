@@ -13,7 +13,7 @@ from fieldsieve.plans.learning_curves import train_on_growing_history
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.sources.fields import read_examples
 
-# Back-tests train on annotations before the first date. Those from the second on are the final test.
+# Back-tests train on annotations before the first date. The final test starts at the second.
 TRAINING_ENDS = datetime(2025, 3, 1, tzinfo=UTC)
 TEST_BEGINS = datetime(2025, 3, 16, tzinfo=UTC)
 
@@ -22,11 +22,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of each annotated field in a repeatable split that keeps the label proportions."""
     examples = read_examples(spark, Dataset(spark, data_dir).table("labeled_fields"))
     is_excluded = (F.col("side") == "excluded").alias("is_excluded")
-    return splitting.stratified_split(examples).rows.select("example_id", "label", is_excluded, "side")
+    sides = splitting.stratified_split(examples).rows
+    return sides.select("example_id", "label", is_excluded, "side")
 
 
 def safe_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A split by the fine and one by the coarse labels, each stratified only if that is possible."""
+    """A split by the fine and one by the coarse labels, each stratified if that is possible."""
     annotations = Dataset(spark, data_dir).table("labeled_fields")
 
     def split_by(label_column: str) -> DataFrame:
@@ -61,7 +62,8 @@ def grow_training_until_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation accuracy as more of the real annotations are used, up to the first good model."""
     data = Dataset(spark, data_dir)
     model_dir = data.output_dir("grown-model")
-    return train_on_growing_history(spark, data.annotations(), model_dir, TRAINING_ENDS, TEST_BEGINS)
+    periods = (TRAINING_ENDS, TEST_BEGINS)
+    return train_on_growing_history(spark, data.annotations(), model_dir, *periods)
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +111,12 @@ def boost_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.boost_effect(_backtest(Dataset(spark, data_dir)).predictions)
 
 
+def segmentation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each label, whether cutting Chinese comments into words makes the model more accurate."""
+    annotations = Dataset(spark, data_dir).annotations()
+    return evaluation.compare_segmentation(spark, annotations, TRAINING_ENDS)
+
+
 def _backtest(data: Dataset) -> evaluation.Backtest:
     labels, model_dir = data.table("label_catalog"), data.model_dir("backtest")
     return evaluation.backtest(data.spark, data.annotations(), labels, TRAINING_ENDS, model_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldsieve.functions import patterns, tokens
 from fieldsieve.operators import features, segmentation, tfidf
+from fieldsieve.plans.training import build_dictionary
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.session import materialize
 from fieldsieve.sources.fields import clean_records
@@ -39,6 +40,12 @@ def comment_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("field_id", *_token_lists(records, COMMENT_COLUMNS))
 
 
+def learn_comment_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A written list of the Chinese words that the catalogue's comments are made of."""
+    data = Dataset(spark, data_dir)
+    return build_dictionary(spark, data.catalog(), data.output_dir("dictionary"))
+
+
 def segment_chinese_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """`comment_tokens` with Chinese runs cut into words learnt from the catalogue itself."""
     records = Dataset(spark, data_dir).records()

@@ -11,7 +11,6 @@ from fieldsieve.functions.json_text import json_text
 from fieldsieve.functions.text import pipe_list
 from fieldsieve.operators import audits, documents, grading, summaries
 from fieldsieve.operators.analysis import VERDICT_COLUMNS
-from fieldsieve.operators.scale import filter_computed
 from fieldsieve.plans import analysis, catalog
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.sources.fields import clean_records
@@ -58,16 +57,17 @@ def _graded_annotations(data: Dataset) -> DataFrame:
 
 
 def analyze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify and grade the whole catalogue, write the reports, and return each field's verdict."""
+    """Classify and grade the catalogue, write the reports, and return each field's verdict."""
     data = Dataset(spark, data_dir)
-    report = analysis.analyze_catalog(spark, data.catalog(), data.setup(), data.output_dir("report"))
+    report_dir = data.output_dir("report")
+    report = analysis.analyze_catalog(spark, data.catalog(), data.setup(), report_dir)
     return report.select("field_id", *VERDICT_COLUMNS)
 
 
 def analyze_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every upload from raw text to reports, and count its fields by level."""
     data = Dataset(spark, data_dir)
-    files = data.table("catalog_files", "file_id")
+    files = data.spread("catalog_files")
     return analysis.analyze_uploads(spark, files, data.setup(), data.output_dir("upload-report"))
 
 
@@ -120,8 +120,7 @@ def level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that need a manual check, with the causes and without their samples."""
-    graded = Dataset(spark, data_dir).analysis()
-    return documents.display_view(filter_computed(graded, F.col("requires_review")))
+    return documents.display_view(Dataset(spark, data_dir).analysis().filter("requires_review"))
 
 
 def table_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def fold_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest level that the rules allow for each free-text document."""
     data = Dataset(spark, data_dir)
-    ruled = rules.apply_rules_to_texts(data.table("documents", "doc_id"), "text", data.rule_book())
+    ruled = rules.apply_rules_to_texts(data.spread("documents"), "text", data.rule_book())
     return ruled.select(
         "doc_id",
         "matched_patterns",

@@ -25,15 +25,14 @@ def scan_text_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many texts show each format: documents by source, chats by role, and web pages."""
     data = Dataset(spark, data_dir)
 
-    def corpus(name: str, key: str, group: Column | str, text: str) -> DataFrame:
-        return data.table(name, key).select(
-            F.lit(name).alias("corpus"), or_empty(group).alias("group_name"), F.col(text).alias("text")
-        )
+    def corpus(name: str, group: Column | str, text: str) -> DataFrame:
+        origin = [F.lit(name).alias("corpus"), or_empty(group).alias("group_name")]
+        return data.spread(name).select(*origin, F.col(text).alias("text"))
 
     corpora = [
-        corpus("documents", "doc_id", "source", "text"),
-        corpus("pages", "page_id", F.lit(""), "html"),
-        corpus("conversations", "conv_id", "role", "text"),
+        corpus("documents", "source", "text"),
+        corpus("pages", F.lit(""), "html"),
+        corpus("conversations", "role", "text"),
     ]
     texts = reduce(DataFrame.union, corpora)
     hits = scanning.count_pattern_hits(texts, "text", ["corpus", "group_name"])

@@ -11,7 +11,7 @@ from fieldsieve.streaming import grading, scanning
 def stream_analyze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of every field, reached as it was listed."""
     data = Dataset(spark, data_dir)
-    fields, output_dir = data.stream("field_catalog", "field_id"), data.output_dir("stream")
+    fields, output_dir = data.stream("field_catalog"), data.output_dir("stream")
     grading.start_analysis(fields, data.analyzer(), output_dir).awaitTermination()
     return grading.read_analysis(spark, output_dir).select(
         "field_id",
@@ -28,7 +28,7 @@ def stream_analyze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each change that puts a field under an L4 rule or a review duty."""
     data = Dataset(spark, data_dir)
-    changes, output_dir = data.stream("field_changes", "change_id"), data.output_dir("stream")
+    changes, output_dir = data.stream("field_changes"), data.output_dir("stream")
     grading.start_alerts(changes, data.rule_book(), output_dir).awaitTermination()
     return grading.read_alerts(spark, output_dir)
 
@@ -36,7 +36,7 @@ def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's latest advised level, held to the floor that the rules set."""
     data = Dataset(spark, data_dir)
-    replies, output_dir = data.stream("advisor_replies", "reply_id"), data.output_dir("stream")
+    replies, output_dir = data.stream("advisor_replies"), data.output_dir("stream")
     grading.start_advice(replies, data.catalog(), data.rule_book(), output_dir).awaitTermination()
     return grading.read_advised_grades(spark, output_dir).drop("received_at")
 
@@ -44,7 +44,7 @@ def stream_latest_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field's value profile, kept up to date as its cells were scanned."""
     data = Dataset(spark, data_dir)
-    cells, output_dir = data.stream("column_values", "field_id", "row_no"), data.output_dir("stream")
+    cells, output_dir = data.stream("column_values"), data.output_dir("stream")
     scanning.start_profiles(cells, output_dir).awaitTermination()
     return scanning.read_profiles(spark, output_dir)
 
@@ -52,6 +52,6 @@ def stream_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells and fields that showed each format on each scan day, late arrivals included."""
     data = Dataset(spark, data_dir)
-    cells, output_dir = data.stream("column_values", "field_id", "row_no"), data.output_dir("stream")
+    cells, output_dir = data.stream("column_values"), data.output_dir("stream")
     scanning.start_daily_counts(cells, output_dir).awaitTermination()
     return scanning.read_daily_counts(spark, output_dir)

@@ -29,7 +29,9 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session suited to these jobs. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("fieldsieve")
     if master:

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from fieldsieve.functions.samples import parse_samples
 from fieldsieve.functions.text import field_flag, or_empty, trimmed
 from fieldsieve.session import materialize
-from fieldsieve.sources.inputs import Source, file_format, read_source
+from fieldsieve.sources.inputs import Source, file_format, read_source, spread
 from fieldsieve.sources.schemas import (
     EXPORT_COLUMNS,
     FLAG_COLUMNS,
@@ -30,17 +30,19 @@ def read_fields(spark: SparkSession, source: Source, key: str = "field_id") -> D
     Table and column names repeat between databases, so they cannot identify a field. Numbers given
     here are fixed by a checkpoint, because a retried task might hand out other ones.
     """
-    if file_format(spark, source) == "json":
-        rows = read_json_documents(spark, os.fspath(source))
-    else:
-        rows = read_source(spark, source)
-    if key in rows.columns:
+    kind = file_format(spark, source)
+    read = read_json_documents if kind == "json" else read_source
+    rows = read(spark, source)
+    if key not in rows.columns:
+        rows = materialize(rows.select(F.monotonically_increasing_id().alias(key), "*"))
+    if kind is None:
         return rows
-    numbered = rows.select(F.monotonically_increasing_id().alias(key), "*")
-    return materialize(numbered).repartition(key)
+    return spread(rows, os.fspath(source), is_splittable=kind not in ("csv", "json"))
 
 
-def read_examples(spark: SparkSession, source: Source, label_column: str | None = None) -> DataFrame:
+def read_examples(
+    spark: SparkSession, source: Source, label_column: str | None = None
+) -> DataFrame:
     """Annotated fields with an `example_id` and a trimmed `label`, which may be empty.
 
     The label is in `label_column`, else in `label` if there is such a column, else in `label_id`.

@@ -22,7 +22,9 @@ class Location:
         return self._files.getFileStatus(self._path).getModificationTime()
 
     def total_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+        """The size of everything at or below the paths that this location matches as a glob."""
+        matches = self._files.globStatus(self._path) or []
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def last_match(self) -> str | None:
         """The last path, by name, that this location matches as a glob."""

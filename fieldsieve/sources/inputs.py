@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from fieldsieve.sources.versions import latest_version
 
 Source = DataFrame | str | os.PathLike
 
-SMALL_BYTES_PER_CORE = 16 << 20
+BYTES_PER_TASK = 16 << 20
 TABLE_PREFIX = "table:"
 FILE_FORMATS = {".csv": "csv", ".txt": "csv", ".json": "json", ".jsonl": "jsonl"}
 
@@ -62,12 +61,12 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     return spark.table(path.removeprefix(TABLE_PREFIX))
 
 
-def spread_if_small(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Deal the rows read from `path` out to all cores if its files are too small to occupy them.
+def spread(rows: DataFrame, path: str, is_splittable: bool = True) -> DataFrame:
+    """Deal out the rows read from `path`, if the scan itself would leave cores idle.
 
-    Searching a row costs far more than reading it, so the scan's own few splits would leave most
-    cores idle. A large input has splits enough and is not shuffled.
+    Searching a row costs far more than reading it. Small files have too few splits for that work,
+    and files whose records span lines have one each. Large splittable input is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = Location(rows.sparkSession, path).total_bytes() < cores * SMALL_BYTES_PER_CORE
-    return rows.repartition(cores, *keys) if is_small else rows
+    tasks = Location(rows.sparkSession, path).total_bytes() // BYTES_PER_TASK
+    return rows if is_splittable and tasks >= cores else rows.repartition(max(tasks, cores))

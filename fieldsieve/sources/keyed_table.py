@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldsieve.operators.scale import latest_per_key
 from fieldsieve.sources.versions import current_version, latest_version, new_version
@@ -24,9 +25,6 @@ class KeyedTable:
     order: list[str]
     max_parts: int = 32
 
-    def exists(self) -> bool:
-        return latest_version(self.spark, self.folder) is not None
-
     def read(self) -> DataFrame:
         """The current row of every key."""
         parts = current_version(self.spark, self.folder).details["parts"]
@@ -34,21 +32,32 @@ class KeyedTable:
         base = self.spark.read.parquet(first)
         if not later:
             return base
-        return self._overlay(base, self.spark.read.schema(base.schema).parquet(*later))
+        updates = self.spark.read.schema(base.schema).parquet(*later)
+        if len(later) > 1:
+            updates = latest_per_key(updates, self.keys, self.order)
+        return self._overlay(base, updates)
 
     def merge(self, rows: DataFrame) -> None:
-        """Add `rows`, which hold each key at most once."""
+        """Add `rows`, which hold each key at most once. They are computed just once."""
         with new_version(self.spark, self.folder) as version:
             previous = latest_version(self.spark, self.folder)
             parts = previous.details["parts"] if previous else []
-            if len(parts) >= self.max_parts:
-                rows, parts = self._overlay(self.read(), rows), []
             rows.write.parquet(version.path)
             version.details["parts"] = [*parts, version.name]
+        if len(parts) >= self.max_parts:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one part, which is then read without any join."""
+        with new_version(self.spark, self.folder) as version:
+            self.read().write.parquet(version.path)
+            version.details["parts"] = [version.name]
 
     def _overlay(self, base: DataFrame, updates: DataFrame) -> DataFrame:
-        """Compare versions only for the updated keys; the rest of `base` passes through."""
-        touched = updates.select(*self.keys).distinct()
-        contested = base.join(touched, self.keys, "left_semi").unionByName(updates)
-        untouched = base.join(touched, self.keys, "left_anti")
-        return untouched.unionByName(latest_per_key(contested, self.keys, self.order))
+        """`base` with the `updates` that beat it. Comparing reads only the keys and the order."""
+        order, stored_order = F.struct(*self.order), F.col("_stored_order")
+        stored = base.select(*self.keys, order.alias("_stored_order"))
+        compared = updates.join(stored.hint("merge"), self.keys, "left")
+        is_newer = stored_order.isNull() | (stored_order < order)
+        newer = compared.filter(is_newer).drop("_stored_order")
+        return base.join(newer, self.keys, "left_anti").unionByName(newer)

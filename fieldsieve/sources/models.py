@@ -1,4 +1,4 @@
-"""Saving and loading models: the vocabulary as Parquet, everything else in the manifest."""
+"""Saving and loading models: their tables as Parquet, everything else in the manifest."""
 
 from __future__ import annotations
 
@@ -13,7 +13,10 @@ from fieldsieve.sources.versions import Version, current_version, new_version
 def write_model(model: Model, version: Version) -> None:
     """Write `model` into an unpublished version, so that other files can be published with it."""
     model.vocabulary.write.parquet(f"{version.path}/vocabulary")
+    if model.dictionary is not None:
+        model.dictionary.select("word").write.parquet(f"{version.path}/dictionary")
     version.details.update(
+        has_dictionary=model.dictionary is not None,
         vocabulary_size=model.vocabulary_size,
         vocabulary_bytes=model.vocabulary_bytes,
         classes=[asdict(label) for label in model.classes],
@@ -30,10 +33,12 @@ def save_model(model: Model, folder: str) -> None:
 def load_model(spark: SparkSession, folder: str) -> Model:
     """The model last saved in `folder`. Settings that it lacks take their defaults."""
     version = current_version(spark, folder)
+    has_dictionary = version.details.get("has_dictionary")
     return Model(
         vocabulary=spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{version.path}/vocabulary"),
         vocabulary_size=version.details["vocabulary_size"],
         vocabulary_bytes=version.details["vocabulary_bytes"],
         classes=[LabelClass(**label) for label in version.details["classes"]],
         settings=Settings(**version.details.get("settings", {})),
+        dictionary=spark.read.parquet(f"{version.path}/dictionary") if has_dictionary else None,
     )

@@ -43,6 +43,7 @@ def write_matrix(rows: DataFrame, header: Sequence[str], path: str) -> None:
     name, values = rows.columns
     top = rows.sparkSession.range(1).select(F.lit(0), constant(list(header), "string"))
     body = rows.select(F.lit(1), F.array_prepend(F.col(values).cast("array<string>"), F.col(name)))
-    lines = top.union(body).toDF("part", "cells").repartition(1).sortWithinPartitions("part", "cells")
+    unordered = top.union(body).toDF("part", "cells")
+    lines = unordered.repartition(1).sortWithinPartitions("part", "cells")
     cells = lines.select(*(F.col("cells")[place] for place in range(len(header))))
     cells.write.options(**REPORT_CSV_OPTIONS).csv(path, header=False)

@@ -149,7 +149,7 @@ class LabelCatalog(_Sheet):
 
 
 class RuleBook(_Sheet):
-    """The risk rules in the order in which they apply. Elsewhere a rule is named by its position."""
+    """The risk rules in the order in which they apply. Elsewhere a rule goes by its position."""
 
     @classmethod
     def read(

@@ -40,7 +40,9 @@ class Version:
 def latest_version(spark: SparkSession, folder: str) -> Version | None:
     """The newest published version of `folder`, if there is one."""
     manifest = Location(spark, f"{folder}/_versions/*.json").last_match()
-    return Version(folder, **json.loads(Location(spark, manifest).read_text())) if manifest else None
+    if manifest is None:
+        return None
+    return Version(folder, **json.loads(Location(spark, manifest).read_text()))
 
 
 def current_version(spark: SparkSession, folder: str) -> Version:

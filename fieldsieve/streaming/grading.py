@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldsieve.operators import advice
 from fieldsieve.operators.analysis import VERDICT_COLUMNS, Analyzer
 from fieldsieve.operators.rules import apply_rules, rules_demand_review
-from fieldsieve.operators.scale import filter_computed, lookup
+from fieldsieve.operators.scale import lookup
 from fieldsieve.session import cached
 from fieldsieve.sources.fields import clean_records
 from fieldsieve.sources.keyed_table import KeyedTable
@@ -50,7 +50,7 @@ def start_alerts(
         rules_demand_review().alias("requires_review"),
         "matched_rules",
     )
-    alerts = filter_computed(outcomes, (F.col("rule_floor") == "L4") | F.col("requires_review"))
+    alerts = outcomes.filter((F.col("rule_floor") == "L4") | F.col("requires_review"))
     writer = checkpointed(alerts.dropDuplicates(["change_id"]), output_dir, interval)
     return writer.format("parquet").start(f"{output_dir}/alerts")
 

@@ -37,7 +37,8 @@ def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Pass the new or updated rows of each micro-batch to `handle`, which must be idempotent."""
-    return checkpointed(rows, output_dir, interval).outputMode("update").foreachBatch(handle).start()
+    writer = checkpointed(rows, output_dir, interval).outputMode("update")
+    return writer.foreachBatch(handle).start()
 
 
 def append_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:

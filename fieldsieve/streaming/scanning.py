@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldsieve.functions.json_text import record
-from fieldsieve.functions.patterns import PATTERN_NAMES, column_mask, pattern_bit
-from fieldsieve.functions.profiles import column_traits, profile_columns, profile_of, tally_of_rows
-from fieldsieve.operators.profiling import filled_cells
+from fieldsieve.functions.patterns import PATTERN_NAMES, pattern_bit, pattern_names
+from fieldsieve.functions.profiles import profile_columns, profile_of, tally_of_rows
+from fieldsieve.operators.formats import with_pattern_mask
+from fieldsieve.operators.profiling import filled_cells, with_value_facts
 from fieldsieve.sources.keyed_table import KeyedTable
-from fieldsieve.streaming.runtime import append_batch, start_batches
+from fieldsieve.streaming.runtime import start_batches
 
 SECONDS_PER_DAY = 86_400
 
 
-def start_profiles(cells: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start_profiles(
+    cells: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Update the stored profile of every field that a batch touches.
 
     Two kinds of state make a batch cost only its own size: a running tally per field, and a digest
@@ -24,12 +27,7 @@ def start_profiles(cells: DataFrame, output_dir: str, interval: str | None = Non
     """
     text = F.col("cell_text")
     is_filled = F.coalesce(text != "", F.lit(False))
-    sightings = cells.select(
-        "field_id",
-        F.when(is_filled, F.length(text)).alias("length"),
-        column_traits("cell_text").alias("traits"),
-        is_filled.cast("long").alias("copies"),
-    )
+    sightings = with_value_facts(cells, text).withColumn("copies", is_filled.cast("long"))
     first_sightings = (
         filled_cells(cells)
         .select("field_id", F.unhex(F.sha2(text, 256)).alias("digest"))
@@ -65,20 +63,35 @@ def start_daily_counts(
 ) -> StreamingQuery:
     """Count the cells and distinct fields with each format per UTC scan day, revising past days.
 
-    Each batch is searched once and appended to `ledger` as a row of counters per day and field. The
-    days that it touches are then summed up again from the ledger, so a replay cannot count twice.
+    As for the profiles, the state is a running total per day and a mark for each day, field and
+    format seen together, so a late cell costs no more than a punctual one.
     """
-    spark, ledger_dir = cells.sparkSession, f"{output_dir}/ledger"
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("scanned_at") / SECONDS_PER_DAY))
+    sightings = with_pattern_mask(filled_cells(cells), F.col("cell_text")).select(
+        utc_day.alias("scan_day"), "field_id", "pattern_mask"
+    )
+    new_format = F.explode(pattern_names()).alias("new_format")
+    first_sightings = sightings.select("scan_day", "field_id", new_format).distinct()
+    formats = (
+        record(
+            pattern_name=F.lit(name),
+            hit_count=F.sum(pattern_bit(name)),
+            field_count=F.count_if(F.col("new_format") == name),
+        )
+        for name in PATTERN_NAMES
+    )
+    days = (
+        sightings.unionByName(first_sightings, allowMissingColumns=True)
+        .groupBy("scan_day")
+        .agg(F.array(*formats).alias("formats"), F.count("pattern_mask").alias("value_count"))
+    )
+    table = _daily_table(cells.sparkSession, output_dir)
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        append_batch(_ledger_entries(batch), ledger_dir, batch_id)
-        ledger = spark.read.parquet(ledger_dir)
-        own_days = ledger.filter(F.col("batch_id") == batch_id).select("scan_day").distinct()
-        days = [row.scan_day for row in own_days.collect()]
-        totals = _daily_totals(ledger.filter(F.col("scan_day").isin(days)))
-        _daily_table(spark, output_dir).merge(totals.withColumn("batch_id", F.lit(batch_id)))
+    def store(revised: DataFrame, batch_id: int) -> None:
+        counts = revised.select("scan_day", F.inline_outer("formats"), "value_count")
+        table.merge(counts.filter(F.col("hit_count") > 0).withColumn("batch_id", F.lit(batch_id)))
 
-    return start_batches(filled_cells(cells), revise, output_dir, interval)
+    return start_batches(days, store, output_dir, interval)
 
 
 def read_daily_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -88,31 +101,3 @@ def read_daily_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _daily_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/daily", ["scan_day", "pattern_name"], ["batch_id"])
-
-
-def _ledger_entries(cells: DataFrame) -> DataFrame:
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("scanned_at") / SECONDS_PER_DAY))
-    hits = (F.sum(pattern_bit("mask", name)).alias(name) for name in PATTERN_NAMES)
-    return (
-        cells.withColumn("mask", column_mask("cell_text"))
-        .groupBy(utc_day.alias("scan_day"), "field_id")
-        .agg(F.count("*").alias("value_count"), *hits)
-    )
-
-
-def _daily_totals(ledger: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ["value_count", *PATTERN_NAMES])
-    formats = (
-        record(
-            pattern_name=F.lit(name), hit_count=F.sum(name), field_count=F.count_if(F.col(name) > 0)
-        )
-        for name in PATTERN_NAMES
-    )
-    return (
-        ledger.groupBy("scan_day", "field_id")
-        .agg(*sums)
-        .groupBy("scan_day")
-        .agg(F.array(*formats).alias("formats"), F.sum("value_count").alias("value_count"))
-        .select("scan_day", F.inline_outer("formats"), "value_count")
-        .filter(F.col("hit_count") > 0)
-    )

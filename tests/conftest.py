@@ -19,6 +19,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that anything that leans on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Shanghai",
+        "spark.sql.debug.maxToStringFields": "200",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
     }
     session = build_session("local[*]", settings)

@@ -96,7 +96,8 @@ def test_the_figures_follow_from_the_written_predictions(spark, data_dir, tmp_pa
 
     header, *lines = csv_lines(f"{folder}/predictions")
     expected, predicted = (
-        [line[header.index(name)] for line in lines] for name in ("expected_label", "predicted_label")
+        [line[header.index(name)] for line in lines]
+        for name in ("expected_label", "predicted_label")
     )
     pairs = Counter(zip(expected, predicted))
     f1 = {x: 2 * pairs[x, x] / (expected + predicted).count(x) for x in {*expected, *predicted}}
@@ -114,7 +115,9 @@ def test_the_figures_follow_from_the_written_predictions(spark, data_dir, tmp_pa
     left_out = spark.read.parquet(f"{folder}/quarantine").count()
     assert left_out + sum(document["label_counts"].values()) == data.annotations().count()
 
-    query = evaluating.evaluate_field_classifier if is_fine else evaluating.evaluate_broad_classifier
+    query = (
+        evaluating.evaluate_field_classifier if is_fine else evaluating.evaluate_broad_classifier
+    )
     assert rows_of(query(spark, data_dir))[0].items() <= summary.items()
 
 

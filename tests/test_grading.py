@@ -50,7 +50,8 @@ def test_categories_come_from_the_first_rule_that_names_one_or_else_the_last(spa
     )
     records = records_of(spark, {"table_name": "aa"}, {"table_name": "aabb"}, {})
     outcomes = rules.apply_rules(records, book).orderBy("field_id")
-    assert outcomes.select("rule_category_level1", "rule_category_level2", "rule_floor").collect() == [
+    shown = outcomes.select("rule_category_level1", "rule_category_level2", "rule_floor")
+    assert shown.collect() == [
         ("", "last", None),
         ("named", "", "L1"),
         ("", "", None),
@@ -85,7 +86,8 @@ def test_every_source_can_only_raise_the_level(spark, analyzer):
 
 
 def test_review_is_for_low_confidence_and_the_unknown_label_itself(spark, analyzer):
-    cases = [("email", 0.55), ("email", 0.5499), ("email", float("nan")), ("unknown", 1), ("new", 1)]
+    nan = float("nan")
+    cases = [("email", 0.55), ("email", 0.5499), ("email", nan), ("unknown", 1), ("new", 1)]
     rows = graded(spark, analyzer, *({"label_id": x, "label_confidence": c} for x, c in cases))
     assert [rows[n]["requires_review"] for n in sorted(rows)] == [False, True, True, True, False]
     assert [rows[n]["grading_confidence"] for n in sorted(rows)] == [0.55, 0.5, 0, 0.5, 1]
@@ -114,19 +116,20 @@ def test_one_value_among_many_triggers_a_rule_but_two_values_never_combine(spark
 
 def test_no_sample_reaches_the_model_a_payload_a_prompt_or_the_display(spark, analyzer):
     secret = "990000190001019876"
-    analysis = analyzer.analyze(records_of(spark, {"sample_value": secret, "sample_values": secret}))
+    records = records_of(spark, {"sample_value": secret, "sample_values": secret})
+    analysis = analyzer.analyze(records)
     prompts = documents.advisor_prompts(analysis)
     payloads = documents.advisor_payloads(analysis, with_label_id=True)
-    for shown in (analysis.select("feature_text"), payloads, prompts, documents.display_view(analysis)):
+    display = documents.display_view(analysis)
+    for shown in (analysis.select("feature_text"), payloads, prompts, display):
         assert secret not in str(rows_of(shown))
     assert prompts.first().masked_count == 2
 
 
 def test_summaries_rank_invalid_levels_lowest_and_keep_empty_ones(spark):
+    fields = [("t", "x"), ("t", "L1"), ("t", "L1"), ("u", "x"), ("u", "y")]
     analysis = spark.createDataFrame(
-        [(n, table, level, False, [], ["b", "a"]) for n, (table, level) in enumerate(
-            [("t", "x"), ("t", "L1"), ("t", "L1"), ("u", "x"), ("u", "y")]
-        )],
+        [(n, table, level, False, [], ["b", "a"]) for n, (table, level) in enumerate(fields)],
         "field_id long, table_name string, level string, requires_review boolean, "
         "risk_tags array<string>, controls array<string>",
     )
@@ -135,7 +138,8 @@ def test_summaries_rank_invalid_levels_lowest_and_keep_empty_ones(spark):
         ("u", "y", 2, 0, 0, 4, [], ["a", "b"]),
     ]
     assert by_key(summaries.level_summary(analysis), "level").keys() == {*"L1 L2 L3 L4 x y".split()}
-    assert {tuple(row[2:]) for row in summaries.level_summary(analysis.limit(0)).collect()} == {(0,) * 5}
+    without_fields = summaries.level_summary(analysis.limit(0))
+    assert {tuple(row[2:]) for row in without_fields.collect()} == {(0,) * 5}
 
 
 def parsed(spark, *replies: dict):

@@ -96,7 +96,8 @@ def test_an_absent_rule_column_has_a_default_but_a_blank_cell_does_not(spark):
     (rule,) = RuleBook.read(spark, sheet_of(spark, {"rule_id": "a"})).rows
     assert (rule["minimum_level"], rule["priority"], rule["review_required"]) == ("L2", 0, False)
     blanks = sheet_of(spark, {"rule_id": "a", "minimum_level": ""}, {"enabled": "y"})
-    assert [(r["line_no"], r["minimum_level"]) for r in RuleBook.read(spark, blanks).rows] == [(2, "")]
+    (rule,) = RuleBook.read(spark, blanks).rows
+    assert (rule["line_no"], rule["minimum_level"]) == (2, "")
 
 
 def test_a_priority_that_is_no_integer_is_refused(spark):

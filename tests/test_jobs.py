@@ -154,7 +154,8 @@ def test_prompts_hold_the_masked_field_and_its_classification(spark, data_dir, s
 
 def test_each_upload_is_summed_up_from_its_own_records(spark, data_dir):
     data = Dataset(spark, data_dir)
-    records = loading.read_csv_uploads(spark, data_dir).union(loading.read_json_uploads(spark, data_dir))
+    from_csv = loading.read_csv_uploads(spark, data_dir)
+    records = from_csv.union(loading.read_json_uploads(spark, data_dir))
     counts = Counter()
     for row in rows_of(data.analyzer().analyze(records)):
         flags = {"high": row["level"] >= "L3", "review": row["requires_review"]}
@@ -171,6 +172,7 @@ def test_each_upload_is_summed_up_from_its_own_records(spark, data_dir):
 GRADING = "--model {model} --labels {examples}/labels.csv --output {tmp}/out"
 COMMANDS = {
     "train {examples}/labelled_fields.csv --model {tmp}/m": "open_listing",
+    "learn-dictionary {examples}/labelled_fields.csv --output {tmp}/words": "|word",
     "train-synthetic {examples}/templates.jsonl --model {tmp}/m --records 5": "credentials",
     "train-until-target {examples}/templates.jsonl --model {tmp}/m --validation-seeds 1 2": "true",
     "predict {examples}/fields.json --model {model} --output {tmp}/out": "mobile_phone",

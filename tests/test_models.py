@@ -14,7 +14,7 @@ from fieldsieve.operators.classification import classify
 from fieldsieve.plans import training
 from fieldsieve.sources.models import load_model, save_model
 from fieldsieve.sources.versions import current_version
-from tests.support import EXAMPLES, by_key, random_texts, rows_of, sheet_of
+from tests.support import EXAMPLES, random_texts, rows_of, sheet_of
 
 
 def texts_of(spark, texts, labels=None):

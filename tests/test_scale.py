@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldsieve.operators import profiling, rules, sampling, scanning
-from fieldsieve.operators.scale import filter_computed, latest_per_key, lookup, rows_at_ranks
+from fieldsieve.operators.scale import latest_per_key, lookup, pin, rows_at_ranks
 from fieldsieve.queries import classifying, features, streams
 from fieldsieve.queries import scanning as scan_queries
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.session import shared_folder
 from fieldsieve.sources.fields import clean_records
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, sheet_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -24,7 +24,8 @@ def test_a_lookup_equals_a_plain_join_whatever_is_broadcast(spark, limit_broadca
     rows = spark.range(3000).withColumn("key", key)
     table = spark.range(0, 3000, 2).select(F.col("id").alias("key"), F.hex("id").alias("name"))
     limit_broadcasts(limit)
-    assert_same_rows(rows_of(lookup(rows, table, "key", how)), rows_of(rows.join(table, "key", how)))
+    expected = rows_of(rows.join(table, "key", how))
+    assert_same_rows(rows_of(lookup(rows, table, "key", how)), expected)
 
 
 @pytest.mark.parametrize(
@@ -46,7 +47,7 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, data_root, limit
 
 def test_rows_are_found_by_rank_across_partitions(spark):
     count = 600_000
-    rows = spark.range(count).select((F.col("id") * 7919 % count).alias("n"), F.xxhash64("id").alias("x"))
+    rows = spark.range(count).selectExpr(f"id * 7919 % {count} AS n", "xxhash64(id) AS x")
     ranks = [1, 2, *range(999, count, 9973), count]
     assert {rank: row.n + 1 for rank, row in rows_at_ranks(rows, ranks).items()} == {
         rank: rank for rank in ranks
@@ -59,16 +60,26 @@ def test_null_orders_before_every_value_among_versions(spark):
     assert latest_per_key(rows, ["key"], ["time", "id"]).collect() == [(1, 5, -9)]
 
 
-def test_a_computed_filter_does_not_repeat_the_search(spark):
-    rows = spark.range(20).withColumn("found", F.regexp_count(F.col("id").cast("string"), F.lit("1")))
-    kept = filter_computed(rows, (rows.found > 0) & (rows.found < 2))
+def test_a_filter_on_a_pinned_column_does_not_repeat_the_search(spark):
+    found = F.regexp_count(F.col("id").cast("string"), F.lit("1"))
+    pinned = pin(spark.range(20).withColumn("found", found), "found")
+    kept = pinned.filter("found > 0 AND found < 2")
     assert kept.count() == 10
     assert physical_plan(kept).count("regexp_extract_all") == 1
 
 
+def test_filtering_and_joining_an_analysis_repeats_none_of_its_work(spark, data_dir, analyzer):
+    analysis = analyzer.analyze(clean_records(Dataset(spark, data_dir).table("field_catalog")))
+    wanted = analysis.filter("requires_review AND profile.fixed_length AND field_id > 7")
+    plan = physical_plan(wanted.join(sheet_of(spark, {"level": "L4"}), "level"))
+    assert plan.count("ArrowEvalPython") == plan.count("mask(") == 1
+    assert "GreaterThan(field_id,7)" in plan
+
+
 def test_rules_need_neither_a_join_nor_a_shuffle(spark, data_dir):
     data = Dataset(spark, data_dir)
-    plan = physical_plan(rules.apply_rules(clean_records(data.table("field_catalog")), data.rule_book()))
+    records = clean_records(data.table("field_catalog"))
+    plan = physical_plan(rules.apply_rules(records, data.rule_book()))
     assert "Exchange" not in plan and "Join" not in plan
 
 

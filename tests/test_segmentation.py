@@ -8,10 +8,12 @@ import re
 from fieldsieve.functions.text import HAN
 from fieldsieve.operators.features import describe
 from fieldsieve.operators.segmentation import learn_dictionary, with_comment_words
-from fieldsieve.queries import features
+from fieldsieve.plans import training
+from fieldsieve.plans.evaluation import compare_segmentation
+from fieldsieve.queries import evaluating, features
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.sources.schemas import COMMENT_COLUMNS
-from tests.support import by_key, records_of, rows_of, sheet_of
+from tests.support import at, by_key, records_of, rows_of, sheet_of, table_of
 
 
 def longest_matches(comment: str, dictionary: set[str]):
@@ -32,7 +34,8 @@ def test_the_words_that_comments_were_built_from_are_found_again(spark):
 
 
 def test_a_given_dictionary_changes_what_the_model_reads(spark):
-    dictionary = sheet_of(spark, *({"word": w} for w in ["手机", "手机号", "手机号", None, "(", ""]))
+    words = ["手机", "手机号", "手机号", None, "(", ""]
+    dictionary = sheet_of(spark, *({"word": word} for word in words))
     records = records_of(spark, {"table_comment": "旧手机号，Tel_2"}, {"table_comment": "A b"}, {})
     rows = by_key(describe(with_comment_words(records, dictionary)))
     assert [rows[n]["table_comment_words"] for n in (1, 2, 3)] == [
@@ -45,7 +48,7 @@ def test_a_given_dictionary_changes_what_the_model_reads(spark):
 
 def test_the_catalogue_is_cut_by_longest_match_into_far_fewer_tokens(spark, data_dir):
     records = Dataset(spark, data_dir).records()
-    dictionary = {row.word for row in learn_dictionary(records).collect()}
+    dictionary = {row.word for row in features.learn_comment_dictionary(spark, data_dir).collect()}
     cut = by_key(features.segment_chinese_comments(spark, data_dir))
     assert len(cut) == records.count()
     for record, comment in itertools.product(rows_of(records), COMMENT_COLUMNS):
@@ -53,7 +56,49 @@ def test_the_catalogue_is_cut_by_longest_match_into_far_fewer_tokens(spark, data
         assert cut[record["field_id"]][f"{comment}_tokens"] == expected
 
     def chinese_tokens(rows) -> set[str]:
-        return {token for row in rows for token in row["column_comment_tokens"] if not token.isascii()}
+        tokens = (token for row in rows for token in row["column_comment_tokens"])
+        return {token for token in tokens if not token.isascii()}
 
     whole_runs = chinese_tokens(rows_of(features.comment_tokens(spark, data_dir)))
     assert len(chinese_tokens(cut.values())) < len(whole_runs) / 2
+
+
+def test_a_saved_model_cuts_new_comments_by_its_own_dictionary(spark, tmp_path):
+    comments = [("读者常用移动电话号", "phone"), ("书名", "title"), ("副标题", "title")]
+    rows = [{"column_comment": text, "label_id": label} for text, label in comments]
+    examples = table_of(spark, "labeled_fields", rows)
+    reworded = table_of(spark, "field_catalog", [{"column_comment": "旧的常用移动电话号"}])
+
+    def predicted(dictionary) -> dict:
+        training.train_model(spark, examples, f"{tmp_path}/model", dictionary=dictionary)
+        folders = (f"{tmp_path}/model", f"{tmp_path}/out")
+        return training.predict_categories(spark, reworded, *folders).first()
+
+    assert predicted(None).predicted_category == "title"
+    with_words = predicted(sheet_of(spark, {"word": "移动电话号"}))
+    assert with_words.predicted_category == "phone"
+    assert "column_comment_移动电话号" in with_words.feature_text.split()
+
+
+def test_words_carry_over_to_comments_that_were_never_seen_whole(spark):
+    subjects = {"手机号": "phone", "邮箱": "email", "开户银行": "bank"}
+    phrases = itertools.product(["客户", "员工", "供应商"], ["备用", "常用", "历史"], subjects)
+    rows = [
+        {"column_comment": comment, "label_id": subjects[subject], "labeled_at": at(day)}
+        for owner, kind, subject in phrases
+        for comment, day in [(owner + kind + subject, 1), (kind + owner + subject, 20)]
+    ]
+    outcome = compare_segmentation(spark, table_of(spark, "labeled_fields", rows), at(10))
+    overall = dict(outcome.select("tokens", "overall_accuracy").collect())
+    assert overall == {"whole_runs": 0.3333, "dictionary_words": 1.0}
+
+
+def test_both_ways_of_cutting_are_measured_on_the_same_held_out_fields(spark, data_dir):
+    rows = rows_of(evaluating.segmentation_effect(spark, data_dir))
+    bare = by_key(evaluating.boost_effect(spark, data_dir), "expected_label")
+    assert len(rows) == 2 * len(bare)
+    for row in rows:
+        assert row["total"] == bare[row["label"]]["support"]
+        assert row["overall_accuracy"] >= 0.7
+        if row["tokens"] == "whole_runs":
+            assert row["correct"] == bare[row["label"]]["plain_correct"]

@@ -65,7 +65,8 @@ FINAL_NAMES = {1: "proof_no", 2: "title", 4: "mobile", 5: "proof_no", 8: "kiosk_
 def test_the_catalogue_does_not_depend_on_how_changes_arrive(spark, tmp_path, order):
     catalog.store_catalog(spark, table_of(spark, "field_catalog", LISTED), str(tmp_path))
     for batch in order:
-        catalog.apply_changes(spark, table_of(spark, "field_changes", BATCHES[batch]), str(tmp_path))
+        changes = table_of(spark, "field_changes", BATCHES[batch])
+        catalog.apply_changes(spark, changes, str(tmp_path))
     fields = by_key(catalog.live_fields(spark, str(tmp_path)))
     assert {key: row["column_name"] for key, row in fields.items()} == FINAL_NAMES
     assert (fields[1]["table_name"], fields[2]["table_name"]) == ("t", "")
@@ -90,4 +91,5 @@ def test_regrading_leaves_what_a_full_analysis_would(spark, tmp_path, analyzer):
     catalog.apply_changes(spark, changes, fields_dir)
     afresh = analyzer.analyze(catalog.live_fields(spark, fields_dir))
     stored = catalog.live_fields(spark, analysis_dir)
-    assert_same_rows(*(rows_of(rows.select("field_id", *VERDICT_COLUMNS)) for rows in (stored, afresh)))
+    columns = ["field_id", *VERDICT_COLUMNS]
+    assert_same_rows(rows_of(stored.select(columns)), rows_of(afresh.select(columns)))

@@ -84,7 +84,8 @@ def test_settings_that_make_no_sense_are_refused(templates):
 def test_the_model_is_that_of_the_exported_records(spark, data_dir, templates, tmp_path):
     learning_curves.train_on_templates(spark, templates, str(tmp_path), export_records=True)
     exported = read_examples(spark, f"{current_version(spark, str(tmp_path)).path}/records")
-    terms = set(count_terms(describe(clean_records(exported)), ["label"]).drop("term_count").collect())
+    counts = count_terms(describe(clean_records(exported)), ["label"])
+    terms = set(counts.drop("term_count").collect())
     summary = rows_of(bootstrapping.train_on_synthetic(spark, data_dir))
     assert len(summary) == templates.count()
     for row in summary:

@@ -14,14 +14,16 @@ from fieldsieve.functions.json_text import is_strict_json
 from fieldsieve.functions.keywords import KeywordSearch, whole_word, word_list
 from fieldsieve.functions.levels import level_name, raised_level
 from fieldsieve.functions.numbers import rounded_share
-from fieldsieve.functions.patterns import PATTERNS, pattern_mask
+from fieldsieve.functions.patterns import PATTERN_NAMES, PATTERNS
 from fieldsieve.functions.terms import counted_terms
 from fieldsieve.functions.text import field_flag, pipe_list, sheet_flag, trimmed
-from tests.support import computed, random_texts
+from fieldsieve.operators.formats import with_pattern_mask
+from tests.support import computed, random_texts, sheet_of
 
 FORMAT_PIECES = """
     15400000000 154****0000 990000190001010012 99000019000101001X 990000********001 0000****0000
-    a.b@example.com @ 192.0.2.7 1.2 http://x HTTPS://é WWW.x 2025-1-2 2025年12月3日 2025/01/02 T3:04 :05
+    a.b@example.com @ 192.0.2.7 1.2 http://x HTTPS://é WWW.x
+    2025-1-2 2025年12月3日 2025/01/02 T3:04 :05
     -12.5 ABCDEFGHI 123456789 02:00:5e:00:53:af 02-00-5e-00-53-** SK- toKen_ apikey ſecret İ apıkey
     AKİA ſk- toKen_ gpſ EyJ PassWd seſſion 纬度 定位 轨迹 longıtude LNG 𝟏𝟐𝟑𝟒-𝟏-𝟐 10.20.300.4
     LaT 经度 ０１２３４５６７８９ ² _ - . * 0 7 x é 日 𠀾 𝟗 👍
@@ -32,9 +34,14 @@ def check(spark, expression, cases: dict) -> None:
     assert dict(zip(cases, computed(spark, expression, list(cases)))) == cases
 
 
+def masks_of(spark, texts: list, names=PATTERN_NAMES) -> list[int]:
+    rows = sheet_of(spark, *({"text": text} for text in texts))
+    return with_pattern_mask(rows, rows.text, names).toArrow()["pattern_mask"].to_pylist()
+
+
 def test_formats_are_found_exactly_where_their_plain_patterns_match(spark):
     texts = random_texts(FORMAT_PIECES, 30_000, 5)
-    masks = computed(spark, pattern_mask, texts)
+    masks = masks_of(spark, texts)
     for bit, pattern in enumerate(PATTERNS):
         expected = {text for text in texts if re.search(pattern.regex, text)}
         assert expected, pattern.name
@@ -43,7 +50,7 @@ def test_formats_are_found_exactly_where_their_plain_patterns_match(spark):
 
 def test_a_format_at_the_end_of_a_huge_text_is_found(spark):
     texts = ["a" * 2_000_000 + " b@example.com", "1" * 2_000_000 + "@", None]
-    assert computed(spark, lambda text: pattern_mask(text, ["email"]), texts) == [2, 0, 0]
+    assert masks_of(spark, texts, ["email"]) == [2, 0, 0]
 
 
 @pytest.mark.parametrize("longest", [6, 600])

@@ -101,7 +101,8 @@ def upload_dir(request, spark, data_dir, tmp_path_factory) -> str:
     texts = [headers[n % 3] + body for n, body in enumerate(bodies)]
     texts.append(headers[0] + '"' + 'long ""cell"", ' * 8000 + '",c')
     files = [{"file_name": "a.txt", "file_text": text} for text in texts]
-    files += [{"file_name": "b.Json", "file_text": t and t.replace("NAMES", NAMES)} for t in ODD_JSON]
+    json_texts = (text and text.replace("NAMES", NAMES) for text in ODD_JSON)
+    files += [{"file_name": "b.Json", "file_text": text} for text in json_texts]
     folder = tmp_path_factory.mktemp("uploads")
     table_of(spark, "catalog_files", files).write.parquet(f"{folder}/catalog_files.parquet")
     return str(folder)
@@ -140,7 +141,7 @@ def test_loose_records_are_taken_literally(spark, upload_dir, files):
         members = {
             "table_name": text.get("table_name") or "",
             "column_name": text.get("column_name") or "",
-            "samples": list(map(as_text, samples)) or list(filter(None, [text.get("sample_value")])),
+            "samples": [*map(as_text, samples)] or [*filter(None, [text.get("sample_value")])],
             "nullable_text": text.get("nullable"),
             "primary_key_text": text.get("is_primary_key"),
             "unique_text": text.get("is_unique"),
@@ -152,7 +153,11 @@ def test_loose_records_are_taken_literally(spark, upload_dir, files):
 
 def test_a_folder_of_files_is_checked_and_the_refused_ones_are_kept(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    texts = {"清单 1+.csv": "column_name,table_name\nc,t", "cut.json": "[{", "few.txt": "table_name"}
+    texts = {
+        "清单 1+.csv": "column_name,table_name\nc,t",
+        "cut.json": "[{",
+        "few.txt": "table_name",
+    }
     for name, text in texts.items():
         (tmp_path / "in" / name).write_text(text, encoding="utf-8-sig")
     parsed = by_key(check_uploads(spark, tmp_path / "in", f"{tmp_path}/refused"), "file_name")

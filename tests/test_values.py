@@ -33,12 +33,15 @@ def test_a_list_and_rows_of_the_same_values_have_the_same_profile(spark):
     from_rows = by_key(profile_values(count_values(cells)))
     assert from_rows == by_key(with_sample_profile(lists).drop("samples"))
     profile = from_rows[1]["profile"]
-    assert (profile["numeric_ratio"], profile["min_length"], profile["unique_ratio"]) == (0.2, 2, 0.8)
-    assert (profile["pattern_names"], profile["pattern_ratios"]) == (["email", "amount"], [0.2, 0.6])
+    assert (profile["numeric_ratio"], profile["unique_ratio"]) == (0.2, 0.8)
+    assert profile["min_length"] == 2
+    assert profile["pattern_names"] == ["email", "amount"]
+    assert profile["pattern_ratios"] == [0.2, 0.6]
 
 
 def test_a_share_that_rounds_to_zero_is_listed_but_gives_no_token(spark):
-    profiled = profile_values(count_values(cells_of(spark, {1: ["x"] * 30_000 + ["a@example.com"]})))
+    cells = cells_of(spark, {1: ["x"] * 30_000 + ["a@example.com"]})
+    profiled = profile_values(count_values(cells))
     profile = F.col("profile")
     names, tokens, mean = profiled.select(
         profile.pattern_names, profile_tokens(profile), average_length_text(profile)
@@ -89,14 +92,16 @@ def test_estimated_format_shares_are_exact_for_small_fields(spark, data_dir, giv
     for row in estimates:
         ratio = exact.get((row["field_id"], row["pattern_name"]), 0)
         assert row["value_count"] == given_values[row["field_id"]].total()
-        assert abs(row["ratio_estimate"] - ratio) <= (0.05 if ratio and row["value_count"] > 1000 else 0)
+        tolerance = 0.05 if ratio and row["value_count"] > 1000 else 0
+        assert abs(row["ratio_estimate"] - ratio) <= tolerance
 
 
 def test_a_huge_group_of_copies_does_not_distort_the_estimate(spark):
     cells = cells_of(spark, {1: ["a@example.com"] * 20_000 + [f"n{n}" for n in range(40_000)]})
     estimates = by_key(sampling.estimate_pattern_ratios(cells), "pattern_name")
     assert estimates["email"]["ratio_estimate"] == pytest.approx(1 / 3, abs=0.03)
-    assert estimates == by_key(sampling.estimate_pattern_ratios(cells.repartition(3)), "pattern_name")
+    reordered = sampling.estimate_pattern_ratios(cells.repartition(3))
+    assert estimates == by_key(reordered, "pattern_name")
 
 
 def test_the_harvest_describes_every_warehouse_column(spark, data_dir):
