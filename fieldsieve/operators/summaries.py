@@ -6,7 +6,7 @@ share of the fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.arrays import constant
@@ -39,20 +39,18 @@ def level_summary(analysis: DataFrame) -> DataFrame:
         constant(LEVELS, "string")[F.col("id")].alias("level")
     )
     counts = analysis.groupBy("level").agg(_field_count(), _review_count())
-    high_count = F.when(F.col("level").isin(HIGH_LEVELS), F.col("field_count"))
-    all_levels = Window.partitionBy()
+    level, fields, reviews = map(F.col, counts.columns)
+    line = F.struct(level, level_name(level).alias("level_name"), fields, reviews)
+    totals = {
+        "total_fields": F.sum(fields),
+        "total_high": F.sum(F.when(level.isin(HIGH_LEVELS), fields)),
+        "total_review": F.sum(reviews),
+    }
     return (
         counts.join(levels, "level", "full")
         .fillna(0)
-        .select(
-            "level",
-            level_name(F.col("level")).alias("level_name"),
-            "field_count",
-            "review_count",
-            F.sum("field_count").over(all_levels).alias("total_fields"),
-            F.sum(high_count).over(all_levels).alias("total_high"),
-            F.sum("review_count").over(all_levels).alias("total_review"),
-        )
+        .agg(F.collect_list(line).alias("lines"), record(**totals).alias("totals"))
+        .select(F.inline("lines"), "totals.*")
     )
 
 

@@ -89,7 +89,9 @@ def analyze_uploads(
     advisor = _advisor_for(grader, advisor)
     files = uploads.read_uploads(spark, files)
     parsed = uploads.parse_uploads(files)
-    rows = uploads.upload_rows(parsed).drop("label")
+    # One upload may hold any share of the records, so they are dealt out anew for the costly part.
+    tasks = max(parsed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    rows = uploads.upload_rows(parsed).drop("label").repartition(tasks)
     records = clean_records(rows.withColumn("field_id", F.concat_ws(":", "file_id", "record_no")))
     analyzer = setup.load(spark)
     with new_version(spark, report_dir) as version:
@@ -135,15 +137,21 @@ def _advisor_for(grader: str, advisor: Advisor | None) -> Advisor | None:
     return advisor if grader == "llm" else None
 
 
-def _with_advice(analysis: DataFrame, advisor: Advisor, version: Version) -> DataFrame:
+def _analyze_with_advice(
+    records: DataFrame, analyzer: Analyzer, advisor: Advisor, version: Version
+) -> DataFrame:
+    def with_advice(fields: DataFrame, replies: DataFrame) -> DataFrame:
+        parsed = materialize(advice.parse_replies(replies))
+        advice.rejected_replies(parsed).write.parquet(f"{version.path}/rejected_replies")
+        return advice.with_latest_advice(fields, parsed)
+
     if isinstance(advisor, LiveAdvisor):
-        analysis = materialize(analysis)
-        replies = advisor.consult(documents.advisor_prompts(analysis))
+        analysis = materialize(analyzer.analyze(records))
+        advised = with_advice(analysis, advisor.consult(documents.advisor_prompts(analysis)))
     else:
-        replies = read_source(analysis.sparkSession, advisor)
-    parsed = materialize(advice.parse_replies(replies))
-    advice.rejected_replies(parsed).write.parquet(f"{version.path}/rejected_replies")
-    return advice.merge_advice(analysis, parsed)
+        # Stored replies are joined first, while a field takes a fraction of its later size.
+        advised = analyzer.analyze(with_advice(records, read_source(records.sparkSession, advisor)))
+    return advice.merge_advice(advised)
 
 
 def _write_reports(
@@ -153,10 +161,11 @@ def _write_reports(
     advisor: Advisor | None,
     version: Version,
 ) -> DataFrame:
-    analysis = analyzer.analyze(records).drop("rule_hits")
-    if advisor is not None:
-        analysis = _with_advice(analysis, advisor, version)
-    written = write_table(analysis, f"{version.path}/analysis")
+    if advisor is None:
+        analysis = analyzer.analyze(records)
+    else:
+        analysis = _analyze_with_advice(records, analyzer, advisor, version)
+    written = write_table(analysis.drop("rule_hits"), f"{version.path}/analysis")
     write_csv(documents.flat_report(written, keys), f"{version.path}/flat")
     write_json(documents.nested_report(written, keys), f"{version.path}/nested")
     return written

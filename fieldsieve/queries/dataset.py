@@ -16,7 +16,6 @@ from fieldsieve.session import scratch_folder, shared_folder
 from fieldsieve.sources.fields import clean_records, read_examples
 from fieldsieve.sources.files import Location
 from fieldsieve.sources.inputs import spread
-from fieldsieve.sources.schemas import TABLE_SCHEMAS
 from fieldsieve.sources.sheets import LabelCatalog, RuleBook
 from fieldsieve.streaming.runtime import read_arrivals
 
@@ -44,10 +43,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A table as stored."""
-        reader = self.spark.read
-        if name in TABLE_SCHEMAS:
-            reader = reader.schema(TABLE_SCHEMAS[name])
-        return reader.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
 
     def spread(self, name: str) -> DataFrame:
         """A table on all cores, ready for costly work per row."""
@@ -96,17 +92,18 @@ class Dataset:
         return f"{shared_folder(self.spark)}/{kind}-model-{digest}"
 
     def fine_model(self) -> Model:
-        return ensure_model(self.spark, self.model_dir("fine"), self.annotations())
+        return ensure_model(self.spark, self.model_dir("fine"), self.path("labeled_fields"))
 
     def broad_model(self) -> Model:
-        return ensure_model(self.spark, self.model_dir("broad"), self.annotations(), "broad_label")
+        examples = self.path("labeled_fields")
+        return ensure_model(self.spark, self.model_dir("broad"), examples, "broad_label")
 
     def setup(self) -> GradingSetup:
         return GradingSetup(
             model_dir=self.model_dir("fine"),
             label_catalog=self.table("label_catalog"),
             risk_rules=self.table("risk_rules"),
-            examples=self.annotations(),
+            examples=self.path("labeled_fields"),
         )
 
     def analyzer(self) -> Analyzer:

@@ -22,10 +22,6 @@ SESSION_SETTINGS = {
     # A training run compiles more classes than the default cache holds, and each one that is
     # compiled anew starts out slow again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams remember every distinct value or alert, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -27,7 +27,7 @@ RECORD_COLUMNS = [*TEXT_COLUMNS, "samples", *FLAG_COLUMNS]
 
 _EXPORT = ", ".join(f"{name} string" for name in EXPORT_COLUMNS)
 
-# The tables that grow. A stream cannot infer its schema, and a batch job saves the footer scan.
+# The tables that grow, for streams, which cannot infer a schema.
 TABLE_SCHEMAS = {
     "field_catalog": f"field_id bigint, {_EXPORT}, listed_at timestamp",
     "field_changes": (

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.arrays import constant, pick
@@ -75,11 +75,16 @@ def _read_sheet(sheet: DataFrame, readers: dict, what: str) -> DataFrame:
     # One task reads a sheet from top to bottom, which numbers its lines and needs no shuffle.
     sheet = sheet.coalesce(1)
     if "line_no" not in sheet.columns:
-        sheet = sheet.withColumn("line_no", F.monotonically_increasing_id() + 1)
+        sheet = sheet.withColumn("line_no", _row_number())
     cells = (_cell(read, name) for name, read in readers.items())
     return sheet.select(F.col("line_no").cast("long"), *cells)
 
 
+def _row_number() -> Column:
+    """A row's place, from 1, in a sheet that is one partition."""
+    return F.monotonically_increasing_id() + 1
+
+
 @cache
 def _cell(read: Callable[[Column], Column], name: str) -> Column:
     return read(F.col(name).cast("string")).alias(name)
@@ -103,8 +108,9 @@ def load_rules(sheet: DataFrame, include_disabled: bool = False) -> DataFrame:
     rules = _read_sheet(sheet, _RULE_READERS, "rule sheet")
     if not include_disabled:
         rules = rules.filter("enabled").drop("enabled")
-    rank = F.row_number().over(Window.orderBy(F.desc("priority"), "line_no"))
-    return rules.select("line_no", rank.alias("rule_rank"), *rules.columns[1:])
+    in_order = rules.sortWithinPartitions(F.desc("priority"), "line_no")
+    rank = _row_number().cast("int").alias("rule_rank")
+    return in_order.select("line_no", rank, *rules.columns[1:])
 
 
 def load_taxonomy(sheet: DataFrame) -> DataFrame:

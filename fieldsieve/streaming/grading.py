@@ -14,7 +14,7 @@ from fieldsieve.session import cached
 from fieldsieve.sources.fields import clean_records
 from fieldsieve.sources.keyed_table import KeyedTable
 from fieldsieve.sources.sheets import RuleBook
-from fieldsieve.streaming.runtime import append_batch, checkpointed, start_batches
+from fieldsieve.streaming.runtime import append_batch, start_appending, start_batches
 
 
 def start_analysis(
@@ -51,8 +51,8 @@ def start_alerts(
         "matched_rules",
     )
     alerts = outcomes.filter((F.col("rule_floor") == "L4") | F.col("requires_review"))
-    writer = checkpointed(alerts.dropDuplicates(["change_id"]), output_dir, interval)
-    return writer.format("parquet").start(f"{output_dir}/alerts")
+    first_alerts = alerts.dropDuplicates(["change_id"])
+    return start_appending(first_alerts, f"{output_dir}/alerts", output_dir, interval)
 
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,6 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fieldsieve.sources.files import Location
 from fieldsieve.sources.schemas import TABLE_SCHEMAS
 
+# These streams remember every distinct value or alert, so their state belongs on disk. Counting its
+# rows for the progress report would take an extra read for every write.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -26,19 +35,39 @@ def read_arrivals(
     return reader.parquet(f"{folder or '.'}/{{{name}}}")
 
 
-def checkpointed(rows: DataFrame, output_dir: str, interval: str | None) -> DataStreamWriter:
-    """A writer that polls every `interval`, or without one stops when it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint")
-    return writer.trigger(**trigger)
+def start_appending(
+    rows: DataFrame, table_dir: str, output_dir: str, interval: str | None
+) -> StreamingQuery:
+    """Append `rows` to a Parquet table exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", table_dir)
+    return _start(rows.sparkSession, writer, output_dir, interval)
 
 
 def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Pass the new or updated rows of each micro-batch to `handle`, which must be idempotent."""
-    writer = checkpointed(rows, output_dir, interval).outputMode("update")
-    return writer.foreachBatch(handle).start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return _start(rows.sparkSession, writer, output_dir, interval)
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None
+) -> StreamingQuery:
+    """Poll every `interval`, or without one stop on having caught up.
+
+    A query copies the session's settings as it starts. `STATE_SETTINGS` fill in the unset ones.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        return writer.start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def append_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:

@@ -22,7 +22,8 @@ def spark():
         "spark.sql.debug.maxToStringFields": "200",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
     }
-    session = build_session("local[*]", settings)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

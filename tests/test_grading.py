@@ -192,7 +192,8 @@ def test_the_latest_usable_advice_can_tighten_a_grade_but_not_loosen_it(spark, a
         reply(2, 1, level="L4"),
     )
     mailbox = {"column_name": "mailbox", "sample_value": "a@example.com"}
-    rows = by_key(advice.merge_advice(analyzer.analyze(records_of(spark, *[mailbox] * 3)), replies))
+    advised = advice.with_latest_advice(records_of(spark, *[mailbox] * 3), replies)
+    rows = by_key(advice.merge_advice(analyzer.analyze(advised)))
     shown = ["reply_id", "level", "downgraded", "requires_review", "grading_source"]
     assert [[rows[n][name] for name in shown] for n in sorted(rows)] == [
         [1, "L3", True, True, "rule+llm"],

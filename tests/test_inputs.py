@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fieldsieve.queries.loading import load_field_catalog
 from fieldsieve.sources import sheets
 from fieldsieve.sources.fields import clean_records, read_examples, read_fields
 from fieldsieve.sources.sheets import LabelCatalog, RuleBook
@@ -68,6 +69,12 @@ def test_missing_columns_are_named_in_order(spark, tmp_path):
         read_fields(spark, tmp_path / "other.json")
 
 
+def test_a_standard_table_without_a_required_column_is_refused(spark, tmp_path):
+    sheet_of(spark, {"table_name": "t"}).write.parquet(f"{tmp_path}/field_catalog.parquet")
+    with pytest.raises(ValueError, match="field list: column_name"):
+        load_field_catalog(spark, str(tmp_path))
+
+
 def test_the_label_column_is_chosen_by_presence_and_not_by_value(spark):
     row = {"table_name": "t", "column_name": "c", "label_id": " email "}
     assert read_examples(spark, sheet_of(spark, row)).first().label == "email"

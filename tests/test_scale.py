@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fieldsieve.operators import profiling, rules, sampling, scanning
 from fieldsieve.operators.scale import latest_per_key, lookup, pin, rows_at_ranks
-from fieldsieve.queries import classifying, features, streams
+from fieldsieve.plans.analysis import analyze_catalog
+from fieldsieve.queries import classifying, features, grading, streams
 from fieldsieve.queries import scanning as scan_queries
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.session import shared_folder
@@ -45,6 +48,26 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, data_root, limit
     assert_same_rows(rows_of(query(spark, folder)), with_broadcast)
 
 
+def test_tasks_that_die_after_their_work_lose_and_double_nothing(
+    spark, data_root, tmp_path, limit_broadcasts
+):
+    def die_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 3 == 0:
+            raise RuntimeError("a made-up failure")
+
+    def fragile(rows):
+        return rows.mapInArrow(die_once, rows.schema)
+
+    data = Dataset(spark, str(data_root / "sf0.001"))
+    expected = rows_of(grading.analyze_fields(spark, data.folder))
+    limit_broadcasts(30_000)
+    setup = replace(data.setup(), model_dir=f"{tmp_path}/m", examples=fragile(data.annotations()))
+    analysis = analyze_catalog(spark, fragile(data.catalog()), setup, f"{tmp_path}/report")
+    assert_same_rows(rows_of(analysis.select(*expected[0])), expected)
+
+
 def test_rows_are_found_by_rank_across_partitions(spark):
     count = 600_000
     rows = spark.range(count).selectExpr(f"id * 7919 % {count} AS n", "xxhash64(id) AS x")

@@ -11,7 +11,7 @@ import pytest
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.queries.sql import statement
 from fieldsieve.streaming import grading, scanning
-from fieldsieve.streaming.runtime import read_arrivals
+from fieldsieve.streaming.runtime import STATE_SETTINGS, read_arrivals
 from tests.support import assert_same_rows, duckdb_over, rows_of, sql_rows
 
 
@@ -80,6 +80,8 @@ def test_the_latest_advice_wins_in_any_order_of_arrival(spark, data, tmp_path):
 def test_profiles_count_a_returning_value_as_distinct_once(spark, data, tmp_path):
     output = feed(data, "column_values", tmp_path, scanning.start_profiles)
     assert_as_stated(data, "stream_column_profiles", scanning.read_profiles(spark, output))
+    assert "RocksDBStateStoreProvider" in Path(output, "checkpoint/offsets/3").read_text()
+    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
 def test_late_cells_revise_their_own_day(spark, data, tmp_path):
