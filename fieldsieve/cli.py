@@ -102,7 +102,9 @@ def harvest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _setup(args: Namespace) -> analysis.GradingSetup:
-    return analysis.GradingSetup(args.model, args.labels, args.rules, args.examples, args.retrain)
+    return analysis.GradingSetup(
+        args.model, args.labels, args.rules, args.examples, args.retrain, dictionary=args.dictionary
+    )
 
 
 def _advisor(args: Namespace) -> analysis.Advisor | None:
@@ -147,6 +149,7 @@ def _add_analysis(commands, command: Command, tables: bool = False) -> ArgumentP
     parser.add_argument("--rules", help="the risk rule sheet; without it labels alone decide")
     parser.add_argument("--examples", help="labelled fields to train on if no model is saved")
     parser.add_argument("--retrain", action="store_true", help="train even if a model is saved")
+    parser.add_argument("--dictionary", help="a table of words for a model that is trained now")
     return parser
 
 

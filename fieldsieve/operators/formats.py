@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from fieldsieve.functions.patterns import PATTERN_NAMES, PATTERNS, Pattern, java_regex
 from fieldsieve.operators.scale import pin
 
-# Every match of a format holds one of its clues. Testing for a literal is some twenty times faster
-# than a search, and spares most texts all of them. These are sought in a text's *shape*, in which
-# every digit and capital is a 0.
+# Every match of a format holds one of its clues. Testing for a literal is much faster than a
+# search, and spares most texts most of them. These are sought in a text's *shape*, in which every
+# digit and capital is a 0.
 _SHAPE_CLUES = {
     "mobile_phone": ["0" * 11, "****0000"],
     "id_number": ["0" * 17, "********000"],
@@ -25,13 +25,15 @@ _SHAPE_CLUES = {
     "amount": ["0"],
     "social_credit_code": ["0" * 18],
 }
-# These are sought in the lower-cased text. A search that ignores case also takes a long s for an s,
-# and a dotless or dotted capital i for an i.
+# A search that ignores case also takes these letters for an s or an i.
+_RARE_LETTERS = ["ſ", "ı", "İ".lower()]
+_SECRET_CLUES = ["sk-", "token_", "eyj", "akia", "key", "secret", "session", "passw"]
+# These are sought in the lower-cased text.
 _TEXT_CLUES = {
     "email": ["@"],
     "url": ["://", "www."],
     "mac_address": [":", "-"],
-    "secret_token": "sk- token_ eyj akia key secret session passw ſ ı İ".lower().split(),
+    "secret_token": _SECRET_CLUES + _RARE_LETTERS,
     "location": ["lat", "lng", "gps", "gpſ", "tude", "经度", "纬度", "定位", "轨迹"],
 }
 # Where the clues are weak, a simpler search comes before the real one.

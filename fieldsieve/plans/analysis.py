@@ -34,8 +34,8 @@ Advisor = Source | LiveAdvisor
 class GradingSetup:
     """Where the knowledge for an analysis is kept.
 
-    Without `risk_rules`, labels alone decide the level. `examples` are needed only if `model_dir`
-    holds no model yet or `retrain` is set.
+    Without `risk_rules`, labels alone decide the level. `examples` and the optional `dictionary`
+    are used only if `model_dir` holds no model yet or `retrain` is set.
     """
 
     model_dir: str
@@ -44,11 +44,14 @@ class GradingSetup:
     examples: Source | None = None
     retrain: bool = False
     review_threshold: float = REVIEW_THRESHOLD
+    dictionary: Source | None = None
 
     def load(self, spark: SparkSession) -> Analyzer:
         labels = LabelCatalog.read(spark, self.label_catalog)
         book = RuleBook.read(spark, self.risk_rules)
-        model = ensure_model(spark, self.model_dir, self.examples, retrain=self.retrain)
+        model = ensure_model(
+            spark, self.model_dir, self.examples, retrain=self.retrain, dictionary=self.dictionary
+        )
         return Analyzer(model, labels, book, self.review_threshold)
 
 

@@ -65,13 +65,14 @@ def ensure_model(
     examples: Source | None = None,
     label_column: str | None = None,
     retrain: bool = False,
+    dictionary: Source | None = None,
 ) -> Model:
     """The model saved in `model_dir`, trained first if there is none or `retrain` is set."""
     if not retrain and latest_version(spark, model_dir):
         return load_model(spark, model_dir)
     if examples is None:
         raise ValueError(f"A model must be trained for {model_dir}, but no examples were given")
-    return train_model(spark, examples, model_dir, label_column)
+    return train_model(spark, examples, model_dir, label_column, dictionary=dictionary)
 
 
 def predict_categories(

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import itertools
 import re
+from dataclasses import replace
 
 from fieldsieve.functions.text import HAN
 from fieldsieve.operators.features import describe
+from fieldsieve.operators.profiling import count_values
 from fieldsieve.operators.segmentation import learn_dictionary, with_comment_words
 from fieldsieve.plans import training
 from fieldsieve.plans.evaluation import compare_segmentation
 from fieldsieve.queries import evaluating, features
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.sources.schemas import COMMENT_COLUMNS
-from tests.support import at, by_key, records_of, rows_of, sheet_of, table_of
+from tests.support import at, by_key, cells_of, records_of, rows_of, sheet_of, table_of
 
 
 def longest_matches(comment: str, dictionary: set[str]):
@@ -80,6 +82,15 @@ def test_a_saved_model_cuts_new_comments_by_its_own_dictionary(spark, tmp_path):
     assert "column_comment_移动电话号" in with_words.feature_text.split()
 
 
+def test_an_analysis_uses_the_dictionary_that_it_trained_with(spark, tmp_path, example_setup):
+    dictionary = sheet_of(spark, {"word": "提醒号码"})
+    analyzer = replace(example_setup, model_dir=str(tmp_path), dictionary=dictionary).load(spark)
+    records = records_of(spark, {"column_comment": "旧提醒号码"})
+    scanned = analyzer.analyze_values(records, count_values(cells_of(spark, {1: ["7"]})))
+    for analysis in (analyzer.analyze(records), scanned):
+        assert "column_comment_提醒号码" in analysis.first().feature_text.split()
+
+
 def test_words_carry_over_to_comments_that_were_never_seen_whole(spark):
     subjects = {"手机号": "phone", "邮箱": "email", "开户银行": "bank"}
     phrases = itertools.product(["客户", "员工", "供应商"], ["备用", "常用", "历史"], subjects)
