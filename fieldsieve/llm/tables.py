@@ -97,8 +97,9 @@ class Staged:
             .agg(F.collect_list("note").alias("notes"))
         )
         # A join would insist on dealing both sides by all of its keys; a grouping accepts `part`.
+        # The union keeps the partitioning only if the table, with its qualified names, comes last.
         merged = (
-            self.table.unionByName(lists, allowMissingColumns=True)
+            lists.unionByName(self.table, allowMissingColumns=True)
             .groupBy("part", "row")
             .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("record", "notes")))
         )
