@@ -144,7 +144,7 @@ def _shared_substrings(classes: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _segment_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
-    """The lines `left` of which a segment is probed for by a line `right`."""
+    """The pairs of lines in which one probes for a segment of the other."""
     surplus = F.col("b.length") - F.col("a.length")
     is_candidate = [
         F.col("a.key") == F.col("b.key"),
@@ -191,7 +191,8 @@ def _histogram_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
 
 def _pairs(entries: DataFrame, conditions: list[Column]) -> DataFrame:
     joined = entries.alias("a").join(entries.alias("b"), conditions)
-    return joined.select(F.col("a.line").alias("left"), F.col("b.line").alias("right"))
+    ends = "a.line", "b.line"
+    return joined.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
 
 
 def _texts(staged: Staged, classes: DataFrame) -> DataFrame:
