@@ -133,40 +133,61 @@ def fit_importance_model(
     return ImportanceModel(docs.sparkSession.sparkContext.broadcast(log_ratios), settings)
 
 
-def gumbel_top_k(docs: DataFrame, model: ImportanceModel, share: float) -> Resample:
-    """Draw `share` of `docs`, rounded to whole rows. The cut-off is exact, from a range sort."""
-    if not 0 <= share <= 1:
-        raise ValueError("The share to keep must be between 0 and 1")
-    weight, noise = model.log_weight("text"), model.gumbel_noise()
-    weighed = store(docs.select("doc_id", weight.alias("log_weight"), noise.alias("noise")), "weights")
-    keyed = weighed.withColumn("sampling_key", F.col("log_weight") + F.col("noise")).drop("noise")
+def weigh_documents(docs: DataFrame, model: ImportanceModel) -> DataFrame:
+    """The stored `doc_id`, `log_weight` and `sampling_key` of every row."""
+    weighed = docs.select(
+        "doc_id", model.log_weight("text").alias("log_weight"), model.gumbel_noise().alias("noise")
+    )
+    keyed = store(weighed, "weights").withColumn("sampling_key", F.expr("log_weight + noise"))
+    return keyed.drop("noise")
 
+
+def gumbel_top_k(docs: DataFrame, model: ImportanceModel, weighed: DataFrame, k: int) -> Resample:
+    """Draw `k` of the `weighed` documents. The cut-off is exact, from a range sort of the keys."""
     cutoff = float("inf")
-    if k := round(share * weighed.count()):
-        descending = keyed.select((-F.col("sampling_key")).alias("negated"))
+    if k:
+        descending = weighed.select((-F.col("sampling_key")).alias("negated"))
         cutoff = -rows_at_ranks(descending, [k])[k].negated
     return Resample(
-        scores=keyed.withColumn("selected", F.col("sampling_key") >= cutoff),
-        kept=docs.filter(weight + noise >= cutoff),
+        scores=weighed.withColumn("selected", F.col("sampling_key") >= cutoff),
+        kept=docs.filter(model.log_weight("text") + model.gumbel_noise() >= cutoff),
     )
 
 
+def estimate_good_documents(weighed: DataFrame, judged: DataFrame) -> int:
+    """How many rows lie above the lowest weight that best parts the good labels from the bad.
+
+    Labels are counted by whole log weights, whose range the example length bounds.
+    """
+    step = F.ceil("log_weight")
+    gain = F.sum(F.when(F.col("is_good"), -1).otherwise(1))
+    by_step = sorted(weighed.join(judged, "doc_id").groupBy(step).agg(gain).collect())
+    dropped_steps = int(np.argmax(np.cumsum([0, *(gain for _, gain in by_step)])))
+    if dropped_steps in (0, len(by_step)):
+        return weighed.count()
+    return weighed.filter(step > by_step[dropped_steps - 1][0]).count()
+
+
 def resample_by_quality(
     docs: DataFrame,
     labels: DataFrame,
     share: float | None = None,
     settings: ResamplingSettings = ResamplingSettings(),
 ) -> Resample:
-    """Select the documents that resemble those to which `labels` gives a `quality` of 1.
+    """Draw `share` of the documents by their likeness to those with a `quality` of 1 in `labels`.
 
-    `share` defaults to the share of good labels, which estimates how much of the corpus is good.
+    By default as many are drawn as `estimate_good_documents` finds, which is all of them unless
+    there are good and bad labels that the weights tell apart.
 
     A null or empty text has log weight 0, and a long one is read whole. A label with a null in it
-    is ignored, and a document without an id counts as unlabelled. With no labels everything is
-    kept. Rows that tie at the cut-off, as repeated rows do, are all kept. No input gives no rows.
-    Extra columns, whatever their names, reach `kept` untouched and are left out of `scores`.
+    is ignored, and a document without an id counts as unlabelled. Rows that tie at the cut-off, as
+    repeated rows do, are all kept. No input gives no rows. Extra columns, whatever their names,
+    reach `kept` untouched and are left out of `scores`.
     """
-    judged = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna()
-    if share is None:
-        share = judged.agg(F.coalesce(F.avg(F.col("is_good").cast("int")), F.lit(1.0))).first()[0]
-    return gumbel_top_k(docs, fit_importance_model(docs, judged.filter("is_good"), settings), share)
+    if share is not None and not 0 <= share <= 1:
+        raise ValueError("The share to keep must be between 0 and 1")
+    judged = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna().distinct()
+    model = fit_importance_model(docs, judged.filter("is_good"), settings)
+    weighed = weigh_documents(docs, model)
+    k = estimate_good_documents(weighed, judged) if share is None else round(share * weighed.count())
+    return gumbel_top_k(docs, model, weighed, k)
