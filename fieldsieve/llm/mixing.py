@@ -9,6 +9,7 @@ of slots, every source is then less than one block away from its share.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -29,10 +30,14 @@ MAX_PERIOD = 1_000_000
 
 @dataclass(frozen=True)
 class Mixture:
-    """Whole-number target `weights` by source. All other sources, and null, share `others`."""
+    """Whole-number target `weights` by source. All other sources, and null, share `others`.
+
+    A `budget` ends the mixture once its blocks hold that much, in the unit of the rows' sizes.
+    """
 
     weights: Mapping[str, int]
     others: int = 0
+    budget: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.lanes) < 0 or not 0 < sum(self.lanes) <= MAX_PERIOD:
@@ -57,15 +62,17 @@ class Tempered:
     keep_share: float = 0.8
     resolution: int = 10_000
 
-    def mixture(self, census: DataFrame) -> Mixture:
+    def mixture(self, census: DataFrame, block_size: int) -> Mixture:
+        """The weights for rows of `source` and `size`."""
         total = census.agg(F.sum("size")).first()[0]
         if not total:
             return Mixture({}, others=1)
         by_source = census.dropna(subset="source").groupBy("source").agg(F.sum("size").alias("size"))
         named = dict(sorted(by_source.filter(F.col("size") >= total / self.resolution).collect()))
-        quotas = self._quotas([total - sum(named.values()), *named.values()])
+        sizes = [total - sum(named.values()), *named.values()]
+        quotas = self._quotas([math.ceil(size / block_size) * block_size for size in sizes])
         others, *weights = (int(quota / sum(quotas) * self.resolution) for quota in quotas)
-        return Mixture(dict(zip(named, weights)), others)
+        return Mixture(dict(zip(named, weights)), others, budget=round(sum(quotas)))
 
     def _quotas(self, sizes: Sequence[int]) -> list[float]:
         """Smallest first, each source takes its part of what is left, or all it has."""
@@ -120,7 +127,7 @@ def mix_sources(
     block_size: int = BLOCK_SIZE,
     seed: int = 42,
 ) -> Mix:
-    """Interleave the `source`s of `docs` by `target`, until one of them has no block left.
+    """Interleave the `source`s of `docs` by `target`, until one runs dry or the budget is used.
 
     `size` measures a row, in the unit of `block_size`: by default the text's UTF-8 bytes and one
     separator. A document may span blocks, and is selected if its first block is scheduled. No
@@ -138,7 +145,7 @@ def mix_sources(
     draws = draw_rows(
         docs, seed, source=F.col("source").cast("string"), size=F.greatest(size.cast("long"), F.lit(1))
     )
-    mixture = target if isinstance(target, Mixture) else target.mixture(draws.census)
+    mixture = target if isinstance(target, Mixture) else target.mixture(draws.census, block_size)
     records, census = (_with_lanes(rows, mixture) for rows in (draws.records, draws.census))
 
     sizes, counts = [0] * len(mixture.lanes), [0] * len(mixture.lanes)
@@ -146,7 +153,9 @@ def mix_sources(
         sizes[lane], counts[lane] = total, rows
     weights = [weight if total else 0 for weight, total in zip(mixture.lanes, sizes)]
     period, slots = max(sum(weights), 1), earliest_deadline_first(weights)
-    end = _first_empty_slot(slots, [-(-total // block_size) for total in sizes])
+    end = _first_empty_slot(slots, [math.ceil(total / block_size) for total in sizes])
+    if mixture.budget is not None:
+        end = min(end, math.ceil(mixture.budget / block_size))
 
     block, weight = F.col("block"), F.nullif("weight", F.lit(0))
     turns = [(lane, *turn) for lane, own in enumerate(slots) for turn in enumerate(own)]
