@@ -56,6 +56,11 @@ class KeywordSearch:
                     numbers.update(own_numbers)
         return pa.array([sorted(numbers) for numbers in found], pa.list_(pa.int32()))
 
+    def describe_batch(self, descriptions: pa.Array, *texts: pa.Array) -> pa.ListArray:
+        """`in_batch`, with each number replaced by the description at that position."""
+        found = self.in_batch(*texts)
+        return pa.ListArray.from_arrays(found.offsets, descriptions.take(found.values))
+
 
 def _automaton(keywords: Iterable[tuple[str, int]]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.arrays import constant, no_texts
@@ -39,8 +39,6 @@ VERDICT_COLUMNS = [
     "grading_source",
 ]
 
-_WORD_BITS = 64
-
 
 @dataclass(frozen=True)
 class Analyzer:
@@ -59,14 +57,10 @@ class Analyzer:
     def analyze_values(self, records: DataFrame, counted: DataFrame) -> DataFrame:
         """Analyse the records that occur in `counted`, from all their counted values.
 
-        Each value is searched by itself. What it triggers is folded into fixed-size counters and
-        bit sets, so one value among billions is noticed and no field's values meet in one task.
+        Each value is searched by itself. What it triggers is folded into counters and a set of
+        rules, so one value among billions is noticed and no field's values meet in one task.
         """
-        searched = counted.withColumn("hits", rules.rule_hits(self.book, "value"))
-        word_count = len(self.book.rows) // _WORD_BITS + 1
-        packed = searched.withColumn("hits", _as_bit_set(F.col("hits"), word_count))
-        any_hit = F.array(*(F.bit_or(F.col("hits")[word]) for word in range(word_count)))
-        scans = profile_values(packed, any_hit.alias("value_hits"))
+        scans = profile_values(counted, hits=rules.rule_hits(self.book, "value"))
 
         worded = with_comment_words(records, self.model.dictionary)
         bare = worded.withColumns({"sample_value": F.lit(""), "samples": no_texts()})
@@ -75,32 +69,11 @@ class Analyzer:
         profiled = in_metadata.withColumn(
             "matched_patterns", F.array_intersect(constant(FIELD_PATTERNS, "string"), found)
         )
-        value_hits = _set_bits(F.col("value_hits"), len(self.book.rows))
         own_hits = rules.rule_hits(self.book, features.metadata_text(), "matched_patterns")
-        hits = F.sort_array(F.array_union(own_hits, value_hits))
+        hits = F.sort_array(F.array_union(own_hits, "value_hits"))
         matched = features.with_feature_text(profiled).withColumn("rule_hits", hits)
         return self._judge(matched.drop("value_hits"))
 
     def _judge(self, matched: DataFrame) -> DataFrame:
         classified = classify(matched, self.model, self.labels)
         return grade(classified, self.labels, self.book, self.review_threshold)
-
-
-def _as_bit_set(positions: Column, word_count: int) -> Column:
-    def word(index: int) -> Column:
-        own = F.filter(positions, lambda position: F.floor(position / _WORD_BITS) == index)
-        return F.aggregate(own, F.lit(0).cast("long"), _with_bit)
-
-    return F.array(*map(word, range(word_count)))
-
-
-def _with_bit(word: Column, position: Column) -> Column:
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % _WORD_BITS)
-    return word.bitwiseOR(bit)
-
-
-def _set_bits(words: Column, bit_count: int) -> Column:
-    def is_set(position: Column) -> Column:
-        return F.getbit(words[F.floor(position / _WORD_BITS)], position % _WORD_BITS) == 1
-
-    return F.filter(constant(list(range(bit_count)), "int"), is_set)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import constant
 from fieldsieve.functions.json_text import record
 from fieldsieve.functions.keywords import KeywordSearch
 from fieldsieve.functions.levels import is_below, valid_level
@@ -15,7 +15,7 @@ from fieldsieve.functions.numbers import share
 from fieldsieve.functions.text import field_flag, pipe_list, trimmed
 from fieldsieve.operators import rules
 from fieldsieve.operators.features import metadata_text
-from fieldsieve.operators.scale import latest_per_key, pin
+from fieldsieve.operators.scale import latest_per_key
 from fieldsieve.sources.sheets import LabelCatalog, RuleBook
 
 
@@ -30,13 +30,15 @@ def check_labels(examples: DataFrame, labels: LabelCatalog) -> DataFrame:
     # After the first grouping a window holds one row per label, however often a record recurs.
     rivals = F.count_if(is_usable).over(Window.partitionBy(*identity)) - is_usable.cast("int")
     annotations = examples.groupBy(*identity, label).count().withColumn("rivals", rivals)
-    return annotations.groupBy(label).agg(
+    counts = annotations.groupBy(label).agg(
         F.sum(count).alias("example_count"),
         is_usable.alias("is_usable"),
         (is_usable & (F.sum(count) >= 2)).alias("can_stratify"),
-        F.array_contains(labels.column("label_id"), label).alias("in_catalog"),
         F.sum(F.when(F.col("rivals") > 0, count).otherwise(0)).alias("conflict_count"),
     )
+    return labels.with_definition(counts, "label", "definition").select(
+        *counts.columns[:-1], F.isnotnull("definition").alias("in_catalog"), "conflict_count"
+    )
 
 
 def with_latest_review(records: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -89,21 +91,21 @@ def compare_rules(reviewed: DataFrame, book: RuleBook) -> DataFrame:
 
 def rule_coverage(records: DataFrame, book: RuleBook) -> DataFrame:
     """How often each rule matches, comes first, stands alone, and alone sets a field's floor."""
-    hits = F.col("rule_hits")
-    matched = rules.with_rule_hits(records, book).withColumn("floor", rules.rule_floor(hits, book))
-    levels = book.column("minimum_level")
-    at_floor = F.filter(hits, lambda rule: levels[rule] == F.col("floor"))
+    own = F.col("rules")
+    matched = book.with_rules(rules.with_rule_hits(records, book).select("table_name", "rule_hits"))
+    floor = rules.rule_floor(own)
+    is_floor_set_once = F.size(F.filter(own["floor"], lambda level: level == floor)) == 1
 
     def match(rule: Column, before: Column) -> Column:
         return record(
-            line_no=book.column("line_no")[rule],
+            line_no=rule.line_no,
             is_first=before == 0,
-            is_only=F.size(hits) == 1,
-            decides=at_floor == F.array(rule),
+            is_only=F.size(own) == 1,
+            decides=(rule["floor"] == floor) & is_floor_set_once,
         )
 
     counts = (
-        matched.select("table_name", F.inline(F.transform(hits, match)))
+        matched.select("table_name", F.inline(F.transform(own, match)))
         .groupBy("line_no")
         .agg(
             F.count("*").alias("field_count"),
@@ -120,12 +122,19 @@ def keyword_overmatch(records: DataFrame, book: RuleBook) -> DataFrame:
     """How often each rule keyword hits, hits only inside longer words, and hits only in samples."""
     keywords = sorted({keyword.lower() for rule in book.rows for keyword in rule["keywords"]})
     search = KeywordSearch([(keyword, number) for number, keyword in enumerate(keywords)])
-    texts = records.select(rules.haystack().alias("haystack"), metadata_text().alias("metadata"))
-    hits = texts.withColumn("number", F.explode(search.in_columns("haystack")))
+    described = pa.array(
+        [(keyword, _standing_alone(keyword)) for keyword in keywords],
+        pa.struct({"keyword": pa.string(), "alone": pa.string()}),
+    )
 
-    keyword = constant(keywords, "string")[hits.number]
-    alone = constant([_standing_alone(keyword) for keyword in keywords], "string")[hits.number]
-    counts = hits.groupBy(keyword.alias("keyword")).agg(
+    @F.arrow_udf("array<struct<keyword:string,alone:string>>")
+    def found_keywords(texts: pa.Array) -> pa.Array:
+        return search.describe_batch(described, texts)
+
+    texts = records.select(rules.haystack().alias("haystack"), metadata_text().alias("metadata"))
+    hits = texts.select("*", F.inline(found_keywords("haystack")))
+    keyword, alone = F.col("keyword"), F.col("alone")
+    counts = hits.groupBy(keyword).agg(
         F.count("*").alias("hit_count"),
         F.count_if(~F.rlike(F.lower("haystack"), alone)).alias("embedded_count"),
         F.count_if(~F.lower("metadata").contains(keyword)).alias("sample_only_count"),
@@ -143,22 +152,21 @@ def _standing_alone(keyword: str) -> str | None:
 
 def enabling_impact(records: DataFrame, full_book: RuleBook) -> DataFrame:
     """The fields whose floor or review duty would change if the book's disabled rules applied."""
-    enabled = full_book.column("enabled")
-    matched = pin(rules.with_rule_hits(records, full_book), "rule_hits").withColumn(
-        "old_hits", F.filter("rule_hits", lambda rule: enabled[rule])
-    )
-    old, new = F.col("old_hits"), F.col("rule_hits")
+    hits = rules.with_rule_hits(records, full_book).select("field_id", "rule_hits")
+    enabled = F.filter("rules", lambda rule: rule.enabled)
+    old, new = F.col("enabled_rules"), F.col("rules")
 
-    def needs_review(hits: Column) -> Column:
-        return rules.tag_review(hits, full_book) | rules.rule_review(hits, full_book)
+    def needs_review(own: Column) -> Column:
+        return rules.tag_review(own) | rules.rule_review(own)
 
+    matched = full_book.with_rules(hits).withColumn("enabled_rules", enabled)
     compared = matched.select(
         "field_id",
-        rules.rule_floor(old, full_book).alias("old_floor"),
-        rules.rule_floor(new, full_book).alias("new_floor"),
+        rules.rule_floor(old).alias("old_floor"),
+        rules.rule_floor(new).alias("new_floor"),
         needs_review(old).alias("old_review"),
         needs_review(new).alias("new_review"),
-        full_book.pick(F.array_except(new, old), "rule_id").alias("added_rules"),
+        F.filter(new, lambda rule: ~rule.enabled).rule_id.alias("added_rules"),
     )
     same_floor = compared.old_floor.eqNullSafe(compared.new_floor)
     return compared.filter(~same_floor | (compared.old_review != compared.new_review))

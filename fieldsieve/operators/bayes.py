@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from fieldsieve.functions.arrays import constant
 from fieldsieve.functions.terms import TermMatrix
-from fieldsieve.operators.scale import collect_small, row_bytes
+from fieldsieve.operators.scale import row_bytes
 from fieldsieve.operators.tfidf import Vocabulary, entries_for, learn_vocabulary
 from fieldsieve.session import materialize
 
-MAX_LABELS = 2000
+SCORES_AT_ONCE = 1 << 12
 # Probabilities are kept as whole millionths, so that later sums and ties are exact.
 MILLION = 1_000_000
 
@@ -61,27 +61,43 @@ class Scorer:
     classes: list[LabelClass]
     smoothing: float
 
-    def millionths(self, texts: pa.Array, rare_entries: pa.Array) -> np.ndarray:
-        """The probabilities for a batch of texts: a row per text and a column per label."""
-        scores = self._log_scores(TermMatrix.of(texts), rare_entries)
-        # Measuring from the best score keeps exp() from underflowing on long texts.
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return np.rint(odds / odds.sum(axis=1, keepdims=True) * MILLION).astype(np.int64)
-
-    def _log_scores(self, matrix: TermMatrix, rare_entries: pa.Array) -> np.ndarray:
+    def millionths(
+        self, texts: pa.Array, rare_entries: pa.Array
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """The probabilities for a batch of texts: a row per text and a column per label.
+
+        They come in slices of rows, so that the matrix stays small however many labels there are.
+        """
+        for rows, scores in self._log_scores(TermMatrix.of(texts), rare_entries):
+            # Measuring from the best score keeps exp() from underflowing on long texts.
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            yield rows, np.rint(odds / odds.sum(axis=1, keepdims=True) * MILLION).astype(np.int64)
+
+    def _log_scores(
+        self, matrix: TermMatrix, rare_entries: pa.Array
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Score every term as unseen, and then lift only the pairs of term and label that were."""
         entries = entries_for(matrix, self.common_terms.value, rare_entries)
         weights = matrix.weights(entries["idf"])
-        term_nos = pc.list_parent_indices(entries["label_nos"]).to_numpy()
+        weight_totals = matrix.sum_by_text(weights)
         label_nos = pc.list_flatten(entries["label_nos"]).to_numpy()
         lifts = np.log1p(pc.list_flatten(entries["weight_sums"]).to_numpy() / self.smoothing)
-
-        def log_score(label_no: int, label: LabelClass) -> np.ndarray:
-            log_likelihoods = np.full(len(matrix.terms), label.unseen_log_likelihood)
-            seen = label_nos == label_no
-            log_likelihoods[term_nos[seen]] += lifts[seen]
-            return label.log_prior + matrix.sum_by_text(weights * log_likelihoods[matrix.term_no])
-
-        return np.column_stack([log_score(*numbered) for numbered in enumerate(self.classes)])
+        pair_counts = pc.list_value_length(entries["label_nos"]).fill_null(0).to_numpy()
+        pair_ends = np.cumsum(pair_counts)
+        priors, unseen = np.array([(c.log_prior, c.unseen_log_likelihood) for c in self.classes]).T
+
+        step = max(SCORES_AT_ONCE // len(self.classes), 1)
+        for start in range(0, matrix.text_count, step):
+            rows = slice(start, start + step)
+            cells = slice(*np.searchsorted(matrix.text_no, [rows.start, rows.stop]))
+            terms = matrix.term_no[cells]
+            counts = pair_counts[terms]
+            pairs = np.arange(counts.sum()) + np.repeat(pair_ends[terms] - counts.cumsum(), counts)
+            places = np.repeat((matrix.text_no[cells] - start) * len(priors), counts)
+            gains = np.repeat(weights[cells], counts) * lifts[pairs]
+            scores = priors + np.outer(weight_totals[rows], unseen)
+            lifted = np.bincount(places + label_nos[pairs], gains, scores.size)
+            yield rows, scores + lifted.reshape(scores.shape)
 
 
 @dataclass(frozen=True)
@@ -144,10 +160,9 @@ def fit(examples: DataFrame, settings: Settings = Settings()) -> Model:
     return Model(vocabulary, size, size_in_bytes, classes, settings)
 
 
-def count_labels(examples: DataFrame, at_least: int = 1) -> dict[str, int]:
-    """The number of rows of each `label` that has `at_least` so many."""
-    counts = examples.groupBy("label").count().filter(F.col("count") >= at_least)
-    return {row["label"]: row["count"] for row in collect_small(counts, MAX_LABELS, "labels")}
+def count_labels(examples: DataFrame) -> dict[str, int]:
+    """The number of rows of each `label`. A model needs that much of every label in each task."""
+    return dict(examples.groupBy("label").count().collect())
 
 
 def _sum_weights(examples: DataFrame, terms: Vocabulary, labels: list[str]) -> DataFrame:
@@ -215,16 +230,18 @@ def _label_class(model: Model) -> Column:
 
 def label_probabilities(texts: DataFrame, model: Model, carried: Sequence[str]) -> DataFrame:
     """One row per text and label, with the label's `probability` given the `feature_text`."""
-    scorer, label_count = model.scorer(), len(model.classes)
+    scorer = model.scorer()
 
-    @F.arrow_udf("array<bigint>")
-    def score(batch: pa.Array, rare_entries: pa.Array) -> pa.Array:
-        millionths = scorer.millionths(batch, rare_entries)
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * label_count, millionths.ravel())
-
-    per_label = F.posexplode(score("feature_text", "rare_entries")).alias("label_no", "millionths")
-    scored = model.terms.with_rare_entries(texts.select(*carried, "feature_text"))
-    return scored.select(*carried, per_label).select(
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, millionths in scorer.millionths(batch["feature_text"], batch["rare_entries"]):
+                yield batch.select(carried)[rows].append_column("scores", pa.array(list(millionths)))
+
+    schema = f"{texts.select(*carried).schema.toNullable().toDDL()}, scores array<bigint>"
+    completed = model.terms.with_rare_entries(texts.select(*carried, "feature_text"))
+    per_label = F.posexplode("scores").alias("label_no", "millionths")
+    scored = completed.mapInArrow(score, schema).select(*carried, per_label)
+    return scored.select(
         *carried,
         _label_class(model).label.alias("label"),
         (F.col("millionths") / MILLION).alias("probability"),

@@ -91,10 +91,11 @@ class Booster:
     """Adds up boosts inside a task, for the labels that a model knows."""
 
     def __init__(self, labels: LabelCatalog, model_labels: list[str]) -> None:
-        boosts = [boost for boost in _boosts(labels) if boost.label_id in model_labels]
+        numbers = {label: number for number, label in enumerate(model_labels)}
+        boosts = [boost for boost in _boosts(labels) if boost.label_id in numbers]
         self._search = _search(boosts)
         self._label_count = len(model_labels)
-        self._label_nos = np.array([model_labels.index(boost.label_id) for boost in boosts], int)
+        self._label_nos = np.array([numbers[boost.label_id] for boost in boosts], int)
         self._tenths = np.array([boost.tenths for boost in boosts], int)
 
     def tenths(self, *texts: pa.Array) -> np.ndarray:

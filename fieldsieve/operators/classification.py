@@ -40,13 +40,17 @@ def classify(
     winner = ranking.candidates[0]
     verdict = {
         "label_id": winner.label_id,
-        "category": labels.category(winner.label_id) if labels else winner.label_id,
+        "category": winner.label_id,
         "classification_confidence": winner.probability,
         "need_review": ranking.best_share < model.settings.review_threshold,
         "candidates": ranking.candidates,
         "plain_label": ranking.plain_label,
     }
-    return pin(ranked, "_ranking").withColumns(verdict).drop("_ranking", "rare_entries")
+    classified = pin(ranked, "_ranking").withColumns(verdict).drop("_ranking", "rare_entries")
+    if labels is None:
+        return classified
+    defined = labels.with_definition(classified, "label_id", "_label")
+    return defined.withColumn("category", F.coalesce("_label.category", "label_id")).drop("_label")
 
 
 def _ranking(model: Model, booster: Booster | None, top_k: int) -> Column:
@@ -55,7 +59,13 @@ def _ranking(model: Model, booster: Booster | None, top_k: int) -> Column:
 
     @F.arrow_udf(_RANKING)
     def rank_labels(texts: pa.Array, rare_entries: pa.Array, *searched: pa.Array) -> pa.Array:
-        plain = scorer.millionths(texts, rare_entries)
+        ranked = [
+            rank(plain, [column[rows] for column in searched])
+            for rows, plain in scorer.millionths(texts, rare_entries)
+        ]
+        return pa.concat_arrays(ranked)
+
+    def rank(plain: np.ndarray, searched: list[pa.Array]) -> pa.Array:
         scores, totals = plain, MILLION
         if booster:
             scores = plain + booster.tenths(*searched) * (MILLION // 10)

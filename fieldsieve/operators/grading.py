@@ -7,7 +7,7 @@ from functools import cache, lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import constant, ordered_union, pick, present
+from fieldsieve.functions.arrays import constant, ordered_union, present
 from fieldsieve.functions.levels import DEFAULT_LEVEL, level_name, raised_level
 from fieldsieve.functions.text import pipe_list, trimmed
 from fieldsieve.operators.features import with_patterns
@@ -22,14 +22,13 @@ CONFIDENCE_CAP = 0.5
 # Patterns that force L4. No search finds them; only a caller who has seen the data supplies them.
 SEVERE_HINTS = ["looks_like_secret", "looks_like_id_number"]
 
-# The sentences of an explanation, in the order in which they appear.
+# The sentences of an explanation, in order. Those that cite the rules come before `review_tag`.
 SENTENCES = {
     "category": "字段被识别为“%s”。",
     "sensitive_personal_info": "该类别通常属于敏感个人信息，泄露后可能造成较高个人权益风险。",
     "personal_info": "该类别通常属于个人信息，需要采取访问控制和脱敏等保护措施。",
     "important_data": "该类别可能涉及企业经营敏感信息或重要数据线索，建议结合业务范围复核。",
     "severe_hint": "字段命中了高敏感模式特征。",
-    "rule": "命中规则 %s：%s",
     "review_tag": "命中重要数据或核心数据候选标记，需要人工复核。",
     "review": "模型置信度偏低或类别不明确，需要人工复核。",
 }
@@ -40,15 +39,9 @@ def with_base_level(rows: DataFrame, labels: LabelCatalog) -> DataFrame:
 
     `hint_floor` says that `matched_patterns` hold one of the severe hints.
     """
-    return rows.withColumns(_lookup_columns(labels)).withColumn("base_level", _base_level())
-
-
-@lru_cache
-def _lookup_columns(labels: LabelCatalog) -> dict[str, Column]:
-    return {
-        "entry": labels.entry(F.col("label_id")),
-        "hint_floor": F.arrays_overlap("matched_patterns", constant(SEVERE_HINTS, "string")),
-    }
+    hint_floor = F.arrays_overlap("matched_patterns", constant(SEVERE_HINTS, "string"))
+    defined = labels.with_entry(rows, "label_id", "entry").withColumn("hint_floor", hint_floor)
+    return defined.withColumn("base_level", _base_level())
 
 
 @cache
@@ -75,7 +68,7 @@ def grade(
     """
     rows = with_base_level(with_rule_outcome(classified, book), labels)
     decided = rows.withColumns(_decision_columns(review_threshold))
-    return decided.withColumns(_consequence_columns(book)).drop("entry")
+    return decided.withColumns(_consequence_columns()).drop("entry", "rule_sentences")
 
 
 @lru_cache
@@ -91,8 +84,8 @@ def _decision_columns(review_threshold: float) -> dict[str, Column]:
     }
 
 
-@lru_cache
-def _consequence_columns(book: RuleBook) -> dict[str, Column]:
+@cache
+def _consequence_columns() -> dict[str, Column]:
     requires_review = F.size("review_causes") > 0
     capped = F.least("classification_confidence", F.when(requires_review, CONFIDENCE_CAP))
     label_controls = F.col("entry.controls")
@@ -102,16 +95,13 @@ def _consequence_columns(book: RuleBook) -> dict[str, Column]:
         "requires_review": requires_review,
         "grading_confidence": F.bround(capped, 4),
         "controls": F.when(F.size("rule_hits") > 0, all_controls).otherwise(label_controls),
-        "reason": _reason(book, requires_review),
+        "reason": _reason(requires_review),
         "grading_source": F.lit("rule"),
     }
 
 
-def _reason(book: RuleBook, requires_review: Column) -> Column:
+def _reason(requires_review: Column) -> Column:
     entry = F.col("entry")
-    rule_sentences = constant(
-        [SENTENCES["rule"] % (rule["rule_id"], rule["explanation"]) for rule in book.rows], "string"
-    )
     return F.concat_ws(
         "",
         F.replace(F.lit(SENTENCES["category"]), F.lit("%s"), entry.category),
@@ -120,7 +110,7 @@ def _reason(book: RuleBook, requires_review: Column) -> Column:
         ),
         F.when(entry.important_data_hint, SENTENCES["important_data"]),
         F.when(F.col("hint_floor"), SENTENCES["severe_hint"]),
-        pick(rule_sentences, "rule_hits"),
+        "rule_sentences",
         F.when(F.col("tag_review"), SENTENCES["review_tag"]),
         F.when(requires_review, SENTENCES["review"]),
     )

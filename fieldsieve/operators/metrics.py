@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.arrays import bind, constant
 from fieldsieve.functions.json_text import record
 from fieldsieve.functions.numbers import rounded_share, share
+from fieldsieve.operators.scale import with_ranks
 from fieldsieve.session import materialize
 
 PAIR = ["expected_label", "predicted_label"]
@@ -113,24 +114,22 @@ def class_report(confusion: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def confusing_pairs(confusion: DataFrame) -> DataFrame:
     """The mistakes, ranked from the most frequent."""
-    by_frequency = Window.orderBy(F.desc("confusion_count"), *PAIR)
-    return (
-        confusion.filter(~is_correct())
-        .withColumnRenamed("example_count", "confusion_count")
-        .withColumn("pair_rank", F.row_number().over(by_frequency))
-        .withColumn("in_summary", F.col("pair_rank") <= SUMMARY_PAIRS)
-    )
+    mistakes = confusion.filter(~is_correct()).withColumnRenamed("example_count", "confusion_count")
+    ranked = with_ranks(mistakes, [F.desc("confusion_count"), *PAIR], "pair_rank")
+    rank = F.col("pair_rank")
+    return ranked.withColumns({"pair_rank": rank.cast("int"), "in_summary": rank <= SUMMARY_PAIRS})
 
 
 def label_accuracy(predictions: DataFrame) -> DataFrame:
     """Each expected label's `total`, `correct` and `accuracy`, beside the `overall_accuracy`."""
-    tallies = predictions.groupBy(F.col("expected_label").alias("label")).agg(
-        F.count("*").alias("total"), F.count_if(is_correct()).alias("correct")
+    by_label = predictions.groupBy(F.col("expected_label").alias("label"))
+    tallies = materialize(
+        by_label.agg(F.count("*").alias("total"), F.count_if(is_correct()).alias("correct"))
     )
-    correct, total, everything = F.col("correct"), F.col("total"), Window.partitionBy()
-    overall = rounded_share(F.sum(correct).over(everything), F.sum(total).over(everything))
+    correct, total = F.col("correct"), F.col("total")
+    overall = tallies.agg(rounded_share(F.sum(correct), F.sum(total))).first()[0]
     return tallies.withColumns(
-        {"accuracy": rounded_share(correct, total), "overall_accuracy": overall}
+        {"accuracy": rounded_share(correct, total), "overall_accuracy": F.lit(overall)}
     )
 
 

@@ -38,13 +38,20 @@ def with_value_facts(rows: DataFrame, value: Column) -> DataFrame:
     return with_pattern_mask(rows, value).withColumns(facts)
 
 
-def profile_values(counted: DataFrame, *also: Column) -> DataFrame:
-    """The `profile` of each field's counted values and, in the same pass, the aggregates `also`."""
-    is_filled = F.col("value") != ""
-    measured = with_value_facts(counted, F.col("value")).withColumns(
-        {"is_new": is_filled, "copies": F.when(is_filled, F.col("copies")).otherwise(0)}
-    )
-    tallied = measured.groupBy("field_id").agg(tally_of_rows().alias("tally"), *also)
+def profile_values(counted: DataFrame, hits: Column | None = None) -> DataFrame:
+    """The `profile` of each field's counted values.
+
+    Given a list of `hits` for each value, the same pass also gives their union as `value_hits`.
+    """
+    measured = with_value_facts(counted, F.col("value"))
+    is_counted, unions = F.col("value") != "", []
+    if hits is not None:
+        measured = measured.select("*", F.posexplode_outer(hits).alias("nth", "hit"))
+        is_counted &= F.coalesce("nth", F.lit(0)) == 0
+        unions = [F.collect_set("hit").alias("value_hits")]
+    weights = {"is_new": is_counted, "copies": F.when(is_counted, F.col("copies")).otherwise(0)}
+    by_field = measured.withColumns(weights).groupBy("field_id")
+    tallied = by_field.agg(tally_of_rows().alias("tally"), *unions)
     return tallied.withColumn("profile", profile_of("tally")).drop("tally")
 
 

@@ -7,26 +7,21 @@ is also the order in which they apply. Matching looks at one row at a time and w
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cache
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import bind, constant, pick
 from fieldsieve.functions.json_text import record
 from fieldsieve.functions.keywords import KeywordSearch, whole_word, word_list
-from fieldsieve.functions.levels import valid_level
 from fieldsieve.functions.patterns import pattern_names
 from fieldsieve.functions.text import or_empty
 from fieldsieve.operators.features import metadata_text, with_patterns
 from fieldsieve.operators.formats import with_pattern_mask
-from fieldsieve.operators.scale import pin
 from fieldsieve.sources.sheets import RuleBook
 
-# Risk tags that always call for a manual check.
-REVIEW_TAGS = ["important_data_candidate", "core_data_candidate"]
-
 # The kinds of condition, and the column of the rule sheet that lists each.
 CONDITION_COLUMNS = {"keyword": "keywords", "regex": "regex_features"}
 
@@ -74,23 +69,19 @@ def with_rule_hits(records: DataFrame, book: RuleBook) -> DataFrame:
     return records.withColumn("rule_hits", rule_hits(book, haystack(), "matched_patterns"))
 
 
-def rule_floor(hits: Column, book: RuleBook) -> Column:
-    """The highest valid minimum level among the rules `hits`; null if there is none."""
-    return F.array_max(F.transform(book.pick(hits, "minimum_level"), valid_level))
-
+def rule_floor(rules: Column) -> Column:
+    """The highest valid minimum level among a list of `rules`; null if there is none."""
+    return F.array_max(rules["floor"])
 
-def _merged(hits: Column, book: RuleBook, column: str) -> Column:
-    return F.array_distinct(F.flatten(book.pick(hits, column)))
 
+def tag_review(rules: Column) -> Column:
+    """Whether one of the `rules` sets a tag that calls for a manual check."""
+    return F.array_contains(rules.has_review_tag, True)
 
-def tag_review(hits: Column, book: RuleBook) -> Column:
-    """Whether one of the rules `hits` sets a tag that calls for a manual check."""
-    return F.arrays_overlap(_merged(hits, book, "risk_tags"), constant(REVIEW_TAGS, "string"))
 
-
-def rule_review(hits: Column, book: RuleBook) -> Column:
-    """Whether one of the rules `hits` demands a manual check itself."""
-    return F.array_contains(book.pick(hits, "review_required"), True)
+def rule_review(rules: Column) -> Column:
+    """Whether one of the `rules` demands a manual check itself."""
+    return F.array_contains(rules.review_required, True)
 
 
 def with_rule_outcome(matched: DataFrame, book: RuleBook) -> DataFrame:
@@ -98,25 +89,30 @@ def with_rule_outcome(matched: DataFrame, book: RuleBook) -> DataFrame:
 
     Both categories come from one rule: the first that names a level-1 category, else the last.
     """
-    return pin(matched, "rule_hits").withColumns(_outcome_columns(book))
+    return book.with_rules(matched).withColumns(_outcome_columns()).drop("rules")
+
 
+@cache
+def _outcome_columns() -> dict[str, Column]:
+    rules = F.col("rules")
+    level1, level2 = rules.output_category_level1, rules.output_category_level2
+    first_named = F.get(F.array_remove(level1, ""), 0)
+    category_rule = F.coalesce(F.array_position(level1, first_named), F.size(rules)) - 1
+
+    def merged(name: str) -> Column:
+        return F.array_distinct(F.flatten(rules[name]))
 
-@lru_cache
-def _outcome_columns(book: RuleBook) -> dict[str, Column]:
-    hits = F.col("rule_hits")
-    level1, level2 = book.column("output_category_level1"), book.column("output_category_level2")
-    naming = F.filter(hits, lambda rule: level1[rule] != "")
-    category_rule = F.coalesce(F.array_min(naming), F.array_max(hits))
     return {
-        "rule_floor": rule_floor(hits, book),
-        "matched_rules": book.pick(hits, "rule_id"),
-        "risk_tags": _merged(hits, book, "risk_tags"),
-        "legal_basis": _merged(hits, book, "legal_basis"),
-        "rule_controls": _merged(hits, book, "controls"),
-        "rule_category_level1": or_empty(level1[category_rule]),
-        "rule_category_level2": or_empty(level2[category_rule]),
-        "tag_review": tag_review(hits, book),
-        "rule_review": rule_review(hits, book),
+        "rule_floor": rule_floor(rules),
+        "matched_rules": rules.rule_id,
+        "risk_tags": merged("risk_tags"),
+        "legal_basis": merged("legal_basis"),
+        "rule_controls": merged("controls"),
+        "rule_category_level1": or_empty(first_named),
+        "rule_category_level2": or_empty(F.get(level2, category_rule.cast("int"))),
+        "tag_review": tag_review(rules),
+        "rule_review": rule_review(rules),
+        "rule_sentences": rules.sentence,
     }
 
 
@@ -143,21 +139,27 @@ def apply_rules_to_texts(texts: DataFrame, column: str, book: RuleBook) -> DataF
 def explain_matches(records: DataFrame, book: RuleBook) -> DataFrame:
     """One row per field and rule that matches it, with the conditions that triggered the match."""
     conditions = _conditions(book)
-    rule_of = constant([condition.rule for condition in conditions], "int")
-    wording = constant([f"{kind}:{text}" for _, kind, text in conditions], "string")
-
-    def matches(met: Column) -> Column:
-        def match(rule: Column, before: Column) -> Column:
-            own = F.filter(met, lambda condition: rule_of[condition] == rule)
-            return record(
-                line_no=book.column("line_no")[rule],
-                rule_id=book.column("rule_id")[rule],
-                match_rank=before + 1,
-                minimum_level=book.column("minimum_level")[rule],
-                matched_by=pick(wording, own),
-            )
-
-        return F.transform(F.array_distinct(pick(rule_of, met)), match)
-
-    found = _search(enumerate(conditions)).in_columns(haystack(), word_list("matched_patterns"))
-    return with_patterns(records).select("field_id", F.inline(bind(found, matches)))
+    search = _search(enumerate(conditions))
+    described = pa.array(
+        [(rule, f"{kind}:{text}") for rule, kind, text in conditions],
+        pa.struct({"rule": pa.int32(), "wording": pa.string()}),
+    )
+
+    @F.arrow_udf("array<struct<rule:int,wording:string>>")
+    def met_conditions(*texts: pa.Array) -> pa.Array:
+        return search.describe_batch(described, *texts)
+
+    def match(rule: Column, before: Column) -> Column:
+        own = F.filter("met", lambda condition: condition.rule == F.col("rule_hits")[before])
+        return record(
+            line_no=rule.line_no,
+            rule_id=rule.rule_id,
+            match_rank=before + 1,
+            minimum_level=rule.minimum_level,
+            matched_by=own.wording,
+        )
+
+    met = met_conditions(haystack(), word_list("matched_patterns")).alias("met")
+    searched = with_patterns(records).select("field_id", met)
+    matched = book.with_rules(searched.withColumn("rule_hits", F.array_distinct("met.rule")))
+    return matched.select("field_id", F.inline(F.transform("rules", match)))

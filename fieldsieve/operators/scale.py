@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterable, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
+from fieldsieve.functions.arrays import constant
 from fieldsieve.session import materialize
 
 BROADCAST_SETTING = "spark.fieldsieve.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
+ROWS_AT_ONCE = 256
 
 
-def collect_small(frame: DataFrame, max_rows: int, what: str) -> list[dict]:
-    """All rows of a table that is small by nature; refused, never cut short, if it is not."""
-    rows = frame.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"There are more than {max_rows:,} {what}")
-    return [row.asDict(recursive=True) for row in rows]
+def map_rows(
+    rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Stream each partition through `transform` as dicts, holding only a few of them at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = transform(
+            row
+            for batch in batches
+            for start in range(0, len(batch), ROWS_AT_ONCE)
+            for row in batch.slice(start, ROWS_AT_ONCE).to_pylist()
+        )
+        while chunk := list(islice(results, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -64,6 +78,8 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
         content = F.aggregate(
             value, F.lit(0), lambda total, item: total + _value_bytes(item, data_type.elementType)
         )
+    elif isinstance(data_type, StructType):
+        content = sum(_value_bytes(value[member.name], member.dataType) for member in data_type)
     else:
         return F.lit(8)
     return F.coalesce(content, F.lit(0)) + 16
@@ -113,25 +129,24 @@ def _hot_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return entries.filter(uses >= broadcast_threshold(entries, "_uses")).select(key)
 
 
-def rows_at_ranks(rows: DataFrame, ranks: Iterable[int]) -> dict[int, Row]:
-    """The rows at the given ranks, from 1, in the order of all columns.
+def with_ranks(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column `name`, which numbers all rows from 1 by `order`.
 
     A window would sort everything in one task. Here the rows are sorted into ranges, and the sizes
-    of the ranges, one number per partition, say where each wanted row lies.
+    of the ranges, one number per partition, say where each of them starts.
     """
-    ranged = materialize(
-        rows.orderBy(*rows.columns).withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
-    ranges = sorted(ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
-    first_ranks = list(accumulate((size for _, _, size in ranges), initial=1))
-
-    def place(rank: int) -> int:
-        index = bisect_right(first_ranks, rank) - 1
-        _, first_place, _ = ranges[index]
-        return first_place + rank - first_ranks[index]
-
-    rank_at = {place(rank): rank for rank in ranks}
-    wanted = ranged.filter(F.col("_place").isin(list(rank_at)))
-    return {rank_at[row["_place"]]: row for row in wanted.collect()}
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranged = materialize(rows.orderBy(*order).withColumns(places))
+    ranges = ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()
+    shifts, next_rank = {}, 1
+    for number, first_place, size in sorted(ranges):
+        shifts[number] = next_rank - first_place
+        next_rank += size
+    shift = constant([shifts.get(number) for number in range(max(shifts, default=0) + 1)], "long")
+    return ranged.withColumn(name, F.col("_place") + shift[F.col("_range")]).drop(*places)
+
+
+def rows_at_ranks(rows: DataFrame, ranks: Iterable[int]) -> dict[int, Row]:
+    """The rows at the given ranks, from 1, in the order of all columns."""
+    wanted = with_ranks(rows, rows.columns, "_rank").filter(F.col("_rank").isin(list(ranks)))
+    return {row["_rank"]: row for row in wanted.collect()}

@@ -2,7 +2,8 @@
 
 Rows are ordered by a seeded hash of their key, and the first ones of each label are tested. Only
 the last tested row of each label has to be found. Every row then learns its side by comparing
-itself with that one, so the examples are never shuffled and a huge label costs nothing extra.
+itself with that one, so a huge label costs nothing extra. Sizes, quotas and last rows are tables,
+and there may be any number of labels.
 """
 
 from __future__ import annotations
@@ -10,15 +11,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.arrays import constant
-from fieldsieve.functions.json_text import record
-from fieldsieve.operators.bayes import count_labels
-from fieldsieve.operators.scale import rows_at_ranks
+from fieldsieve.operators.scale import lookup, with_ranks
+from fieldsieve.session import materialize
 
 TEST_SHARE = 0.4
 SEED = 42
@@ -43,14 +41,14 @@ def stratified_split(
 
     Rows whose label is empty or used once cannot be on both sides and are `excluded`.
     """
-    counts = count_labels(examples.filter(F.col("label") != ""), at_least=2)
-    test_count = _test_count(test_size, sum(counts.values()))
-    if test_count > sum(counts.values()):
+    is_usable = (F.col("stratum") != "") & (F.col("size") >= 2)
+    sizes = materialize(_sizes(examples, F.col("label")).filter(is_usable))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    test_count = _test_count(test_size, total)
+    if test_count > total:
         raise ValueError("The test size exceeds the number of usable examples")
-    side = _side(examples, F.col("label"), counts, test_count, seed, key)
-    is_usable = F.array_contains(constant(list(counts), "string"), F.col("label"))
-    rows = examples.withColumn("side", F.when(is_usable, side).otherwise("excluded"))
-    return Split(rows, True, test_count)
+    quotas = _apportion(sizes, total, test_count)
+    return Split(_with_sides(examples, F.col("label"), quotas, seed, key), True, test_count)
 
 
 def safe_split(
@@ -61,21 +59,17 @@ def safe_split(
     If some label is used once, labels are ignored. Either way both sides get rows.
     """
     has_label = F.col("label") != ""
-    usable = examples.filter(has_label)
-    sizes = usable.groupBy("label").count()
-    total, label_count, rarest = sizes.agg(F.sum("count"), F.count("*"), F.min("count")).first()
+    sizes = _sizes(examples.filter(has_label), F.col("label"))
+    total, label_count, rarest = sizes.agg(F.sum("size"), F.count("*"), F.min("size")).first()
     if (total or 0) < 2:
         raise ValueError("A split needs at least two labelled examples")
 
     stratified = rarest >= 2
     margin = label_count if stratified else 1
     test_count = min(max(_test_count(test_size, total), margin), total - margin)
-    if stratified:
-        side = _side(usable, F.col("label"), count_labels(usable), test_count, seed, key)
-    else:
-        side = _side(usable, F.lit("all"), {"all": total}, test_count, seed, key)
-    rows = examples.withColumn("side", F.when(has_label, side).otherwise("excluded"))
-    return Split(rows, stratified, test_count)
+    stratum = F.col("label") if stratified else F.when(has_label, "all")
+    quotas = _apportion(_sizes(examples.filter(has_label), stratum), total, test_count)
+    return Split(_with_sides(examples, stratum, quotas, seed, key), stratified, test_count)
 
 
 def _test_count(test_size: float, total: int) -> int:
@@ -87,31 +81,41 @@ def _test_count(test_size: float, total: int) -> int:
     raise ValueError("The test size must be a share between 0 and 1 or a whole number of rows")
 
 
-def apportion(counts: dict[str, int], places: int) -> dict[str, int]:
-    """Divide `places` in proportion to `counts`; those left over go to the largest remainders."""
-    total = sum(counts.values())
-    quotas = {name: count * places // total for name, count in counts.items()}
-    by_remainder = sorted(counts, key=lambda name: (-(counts[name] * places % total), name))
-    for name in by_remainder[: places - sum(quotas.values())]:
-        quotas[name] += 1
-    return quotas
-
-
-def _side(
-    rows: DataFrame, stratum: Column, counts: dict[str, int], test_count: int, seed: int, key: str
-) -> Column:
-    strata = sorted(counts)
-    quotas = apportion(counts, test_count)
-    starts = accumulate((counts[name] for name in strata), initial=0)
-    last_ranks = {name: start + quotas[name] for name, start in zip(strata, starts) if quotas[name]}
-
-    ticket = record(draw=F.xxhash64(F.lit(seed), key), key=F.col(key))
-    tickets = rows.select(stratum.alias("stratum"), ticket.alias("ticket"))
-    ordered = tickets.filter(F.col("stratum").isin(strata)).select("stratum", "ticket.*")
-    found = rows_at_ranks(ordered, last_ranks.values())
-    last_tickets = constant(
-        [found[rank].asDict() for rank in last_ranks.values()],
-        tickets.schema["ticket"].dataType.simpleString(),
+def _sizes(examples: DataFrame, stratum: Column) -> DataFrame:
+    return examples.groupBy(stratum.alias("stratum")).agg(F.count("*").alias("size"))
+
+
+def _apportion(sizes: DataFrame, total: int, places: int) -> DataFrame:
+    """Each stratum's `quota` of `places`, by size; those left over go to the largest remainders."""
+    due, whole = F.col("size").cast("decimal(19)") * places, F.lit(max(total, 1))
+    shares = {"quota": F.call_function("div", due, whole), "remainder": due % whole}
+    ranked = with_ranks(sizes.withColumns(shares), [F.desc("remainder"), "stratum"], "turn")
+    left_over = places - (ranked.agg(F.sum("quota")).first()[0] or 0)
+    is_raised = (F.col("turn") <= left_over).cast("long")
+    return ranked.select("stratum", (F.col("quota") + is_raised).alias("quota"))
+
+
+def _with_sides(
+    examples: DataFrame, stratum: Column, quotas: DataFrame, seed: int, key: str
+) -> DataFrame:
+    """Add `side`. Rows of a stratum that has no quota, not even 0, are excluded."""
+    ticket = F.struct(F.xxhash64(F.lit(seed), key).alias("draw"), F.col(key).alias("key"))
+    tickets = examples.select(stratum.alias("stratum"), ticket.alias("ticket"))
+    ranked = with_ranks(tickets, tickets.columns, "rank")
+    starts = ranked.groupBy("stratum").agg(F.min("rank").alias("start"))
+    last_rank = F.col("start") + F.greatest(F.col("quota") - 1, F.lit(0))
+    last_tested = (
+        quotas.join(starts, "stratum")
+        .select("quota", last_rank.alias("rank"))
+        .join(ranked, "rank")
+        .select(F.col("stratum").alias("_stratum"), F.struct("quota", "ticket").alias("_last"))
     )
-    last_tested = F.map_from_arrays(constant(list(last_ranks), "string"), last_tickets)[stratum]
-    return F.when(ticket <= last_tested, "test").otherwise("train")
+    keyed = examples.withColumn("_stratum", F.coalesce(stratum, F.lit("")))
+    last = F.col("_last")
+    side = (
+        F.when(last.isNull(), "excluded")
+        .when((last.quota > 0) & (ticket <= last.ticket), "test")
+        .otherwise("train")
+    )
+    joined = lookup(keyed, materialize(last_tested), "_stratum", "left")
+    return joined.withColumn("side", side).drop("_stratum", "_last")

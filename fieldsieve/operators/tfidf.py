@@ -7,6 +7,7 @@ here the vocabulary grows with the catalogue and stays a table.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,8 +27,9 @@ from fieldsieve.session import materialize
 class Vocabulary:
     """A table with a row per `term`, in two parts that reach the texts in different ways.
 
-    The `common` terms, as many as the broadcast limit allows, are sent to every task. They make up
-    most occurrences and all the hot keys. The `rare` ones, if there are any, are found by a join.
+    The `common` terms, as many as the broadcast limit allows, are sent to every task, sorted by a
+    `checksum`. They make up most occurrences and all the hot keys. The `rare` ones, if there are
+    any, are found by a join.
     """
 
     common: Broadcast[pa.Table]
@@ -40,7 +42,8 @@ class Vocabulary:
         fits = table_bytes is not None and table_bytes <= broadcast_limit(spark)
         threshold = 0 if fits else broadcast_threshold(table, "example_count")
         is_common = F.col("example_count") >= threshold
-        common = spark.sparkContext.broadcast(table.filter(is_common).toArrow().combine_chunks())
+        indexed = table.filter(is_common).withColumn("checksum", F.crc32("term")).toArrow()
+        common = spark.sparkContext.broadcast(indexed.sort_by("checksum").combine_chunks())
         return cls(common, table.filter(~is_common) if threshold else None)
 
     def with_rare_entries(self, texts: DataFrame) -> DataFrame:
@@ -73,7 +76,14 @@ def entries_for(matrix: TermMatrix, common: pa.Table, rare_entries: pa.Array) ->
 
 
 def _occurring(entries: pa.Table, matrix: TermMatrix) -> pa.Table:
-    return entries.filter(pc.is_in(entries["term"], matrix.terms))
+    """The entries that share a checksum with a term of the batch, found by binary search."""
+    terms = matrix.terms.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    wanted = np.fromiter(map(zlib.crc32, terms), np.int64, len(terms))
+    index = entries["checksum"].to_numpy()
+    ends = np.searchsorted(index, wanted, side="right")
+    counts = ends - np.searchsorted(index, wanted)
+    rows = np.arange(counts.sum()) + np.repeat(ends - counts.cumsum(), counts)
+    return entries.drop_columns("checksum").take(rows)
 
 
 def count_terms(texts: DataFrame, carried: Sequence[str]) -> DataFrame:

@@ -44,10 +44,11 @@ def predict_examples(examples: DataFrame, model: Model, labels: LabelCatalog | N
             "top_candidates": candidates_text(),
         }
     )
-    roles = ["expected", "predicted"] if labels else []
-    return predictions.withColumns(
-        {f"{role}_category": labels.entry(F.col(f"{role}_label")).category for role in roles}
-    )
+    for role in ["expected", "predicted"] if labels else []:
+        name = f"{role}_category"
+        defined = labels.with_entry(predictions, f"{role}_label", name)
+        predictions = defined.withColumn(name, F.col(name).category)
+    return predictions
 
 
 def evaluate(
@@ -96,6 +97,7 @@ def _prediction_table(predictions: DataFrame) -> DataFrame:
     return predictions.select(
         "example_id",
         *TEXT_COLUMNS,
+        F.to_json("samples").alias("sample_values"),
         *FLAG_COLUMNS,
         *(name for name in outcome if name in predictions.columns),
         "confidence",

@@ -109,6 +109,7 @@ def train_on_growing_synthetic_sets(
         test=examples(schedule.test_records, [schedule.test_seed]),
         rule=rule,
         model_dir=model_dir,
+        validation_sets=len(schedule.validation_seeds),
     )
     per_template = size(F.col("round_index").cast("long")).alias("records_per_category")
     return history.select("round_index", per_template, *history.columns[1:])
@@ -163,6 +164,7 @@ def _train_until_good(
     test: DataFrame,
     rule: StoppingRule,
     model_dir: str,
+    validation_sets: int = 1,
 ) -> DataFrame:
     """Publish the best of the models with `history.json`, and return the history.
 
@@ -183,6 +185,7 @@ def _train_until_good(
         index: {
             "round_index": index,
             "train_records": models[index].example_count,
+            "validation_sets": validation_sets,
             "validation_accuracy": score,
             "reached_target": score >= rule.target,
             "is_best": index == best,

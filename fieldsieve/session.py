@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -35,11 +36,18 @@ def build_session(
     return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Into how many parts to deal rows whose work is costly: enough for every core at least."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below `spark.checkpoint.dir`, visible to every executor.
 
     Only a local session may fall back to a temporary folder: on a cluster it would be a different
-    folder on every machine and vanish with it.
+    folder on every machine and vanish with it. For the same reason a `file:` path draws a warning
+    there; it is not refused, as it may be a mount that all machines share.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -47,7 +55,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fieldsieve-"))
-    return context.getCheckpointDir()
+    folder = context.getCheckpointDir()
+    if folder.startswith("file:") and not context.master.startswith("local"):
+        warnings.warn(f"{folder} must be the same folder on every machine of the cluster")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,29 +1,40 @@
 """The hand-kept sheets: label definitions, risk rules and the category tree.
 
-People edit these, so they are small and untidy. The `load_*` functions clean them up as
-DataFrames. `LabelCatalog` and `RuleBook` hold a cleaned sheet of checked size and put it into
-query plans as literals, so that matching billions of fields against it needs no join.
+People edit these, so they are untidy and do not grow with the data. The `load_*` functions clean
+them up as DataFrames. `LabelCatalog` and `RuleBook` hold a cleaned sheet and bring its rows to the
+fields: as a literal in the plan if it is small enough in bytes, and otherwise by a join.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from fieldsieve.functions.arrays import constant, pick
-from fieldsieve.functions.levels import DEFAULT_LEVEL
+from fieldsieve.functions.levels import DEFAULT_LEVEL, valid_level
 from fieldsieve.functions.text import pipe_list, sheet_flag, trimmed
-from fieldsieve.operators.scale import collect_small, latest_per_key
+from fieldsieve.operators.scale import broadcast_limit, latest_per_key, lookup, pin, with_ranks
+from fieldsieve.session import materialize
 from fieldsieve.sources.inputs import Source, read_source
 from fieldsieve.sources.schemas import require_columns
 
-MAX_SHEET_ROWS = 10_000
+# Every task of every stage is sent the literals of its plan.
+MAX_LITERAL_BYTES = 1 << 20
 FALLBACK_LABEL = "unknown"
 
+# Risk tags that always call for a manual check.
+REVIEW_TAGS = ["important_data_candidate", "core_data_candidate"]
+# How an explanation cites a rule, by its id and its own explanation.
+RULE_SENTENCE = "命中规则 %s：%s"
+
 
 def _priority(text: Column) -> Column:
     written = trimmed(text)
@@ -72,19 +83,13 @@ _ABSENT_RULE_COLUMNS = {"enabled": "true", "minimum_level": DEFAULT_LEVEL}
 
 def _read_sheet(sheet: DataFrame, readers: dict, what: str) -> DataFrame:
     require_columns(sheet, readers, what)
-    # One task reads a sheet from top to bottom, which numbers its lines and needs no shuffle.
-    sheet = sheet.coalesce(1)
     if "line_no" not in sheet.columns:
-        sheet = sheet.withColumn("line_no", _row_number())
+        as_read = sheet.withColumn("_as_read", F.monotonically_increasing_id())
+        sheet = with_ranks(as_read, ["_as_read"], "line_no")
     cells = (_cell(read, name) for name, read in readers.items())
     return sheet.select(F.col("line_no").cast("long"), *cells)
 
 
-def _row_number() -> Column:
-    """A row's place, from 1, in a sheet that is one partition."""
-    return F.monotonically_increasing_id() + 1
-
-
 @cache
 def _cell(read: Callable[[Column], Column], name: str) -> Column:
     return read(F.col(name).cast("string")).alias(name)
@@ -102,15 +107,17 @@ def load_rules(sheet: DataFrame, include_disabled: bool = False) -> DataFrame:
 
     Disabled rules are left out, unless they are asked for; `enabled` then tells them apart.
     """
+    rules = _typed_rules(sheet, include_disabled)
+    ranked = with_ranks(rules, [F.desc("priority"), "line_no"], "rule_rank")
+    return ranked.select("line_no", F.col("rule_rank").cast("int"), *rules.columns[1:])
+
+
+def _typed_rules(sheet: DataFrame, include_disabled: bool) -> DataFrame:
     require_columns(sheet, ["rule_id"], "rule sheet")
     absent = [name for name in _RULE_READERS if name not in sheet.columns]
     sheet = sheet.withColumns({name: F.lit(_ABSENT_RULE_COLUMNS.get(name, "")) for name in absent})
     rules = _read_sheet(sheet, _RULE_READERS, "rule sheet")
-    if not include_disabled:
-        rules = rules.filter("enabled").drop("enabled")
-    in_order = rules.sortWithinPartitions(F.desc("priority"), "line_no")
-    rank = _row_number().cast("int").alias("rule_rank")
-    return in_order.select("line_no", rank, *rules.columns[1:])
+    return rules if include_disabled else rules.filter("enabled").drop("enabled")
 
 
 def load_taxonomy(sheet: DataFrame) -> DataFrame:
@@ -121,15 +128,33 @@ def load_taxonomy(sheet: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Sheet:
-    """Sheets with equal rows are equal, so expressions built for one are reused for the other."""
+    """A sheet as a `table`, and its `rows`, from which the keyword searches are built."""
 
     table: DataFrame = field(compare=False)
     rows: list[dict] = field(hash=False)
 
-    def column(self, name: str) -> Column:
-        """One column of the sheet as a literal list."""
-        values = [row[name] for row in self.rows]
-        return constant(values, self.table.schema[name].dataType.simpleString())
+    @cached_property
+    def _entry_type(self) -> StructType:
+        """What fields get to know of a row: everything but the conditions."""
+        return self.table.drop("keywords", "regex_features").schema.toNullable()
+
+    @cached_property
+    def _entries(self) -> list[dict]:
+        return [{name: row[name] for name in self._entry_type.names} for row in self.rows]
+
+    def _literal(self, entries: list[dict]) -> Column:
+        return constant(entries, self._entry_type.simpleString())
+
+    def _fits_plan_of(self, rows: DataFrame) -> bool:
+        """A stream gets the literal whatever its size, since the joins have to measure their rows."""
+        size = len(json.dumps(self._entries, ensure_ascii=False).encode())
+        return rows.isStreaming or size <= min(MAX_LITERAL_BYTES, broadcast_limit(rows.sparkSession))
+
+    @cached_property
+    def _stored_entries(self) -> DataFrame:
+        entries = pa.array(self._entries, to_arrow_type(self._entry_type))
+        numbered = pa.table({"position": pa.array(range(len(entries)), pa.int32()), "entry": entries})
+        return materialize(self.table.sparkSession.createDataFrame(numbered))
 
 
 class LabelCatalog(_Sheet):
@@ -138,24 +163,31 @@ class LabelCatalog(_Sheet):
     @classmethod
     def read(cls, spark: SparkSession, source: Source) -> LabelCatalog:
         table = load_labels(read_source(spark, source))
-        rows = collect_small(table, MAX_SHEET_ROWS, "label definitions")
-        return cls(table, sorted(rows, key=lambda label: label["label_id"]))
-
-    def category(self, label: Column) -> Column:
-        """The display name of `label`, or the label itself if it is not defined."""
-        categories = F.map_from_arrays(self.column("label_id"), self.column("category"))
-        return F.coalesce(categories[label], label)
-
-    def entry(self, label: Column) -> Column:
-        """The definition of `label`, else the fallback label's. A row with neither fails."""
-        definitions = constant(self.rows, self.table.drop("keywords").schema.simpleString())
-        by_label = F.map_from_arrays(self.column("label_id"), definitions)
+        return cls(table, sorted(table.toArrow().to_pylist(), key=lambda label: label["label_id"]))
+
+    def with_definition(self, rows: DataFrame, label: str, name: str) -> DataFrame:
+        """Add as `name` the definition of the label in the column `label`; null if there is none."""
+        if self._fits_plan_of(rows):
+            ids = constant([row["label_id"] for row in self.rows], "string")
+            by_label = F.map_from_arrays(ids, self._literal(self._entries))
+            return rows.withColumn(name, by_label[F.col(label)])
+        definitions = self._stored_entries.select("entry.label_id", "entry").toDF(label, name)
+        return lookup(materialize(rows), definitions, label, "left").select(*rows.columns, name)
+
+    def with_entry(self, rows: DataFrame, label: str, name: str) -> DataFrame:
+        """`with_definition`, or else with the fallback label's. A row with neither fails."""
+        fallback = [entry for entry in self._entries if entry["label_id"] == FALLBACK_LABEL]
         message = F.concat(F.lit(f"The label sheet defines neither {FALLBACK_LABEL} nor "), label)
-        return F.coalesce(by_label[label], by_label[FALLBACK_LABEL], F.raise_error(message))
+        entry = F.coalesce(name, F.get(self._literal(fallback), 0), F.raise_error(message))
+        return self.with_definition(rows, label, name).withColumn(name, entry)
 
 
 class RuleBook(_Sheet):
-    """The risk rules in the order in which they apply. Elsewhere a rule goes by its position."""
+    """The risk rules in the order in which they apply. Elsewhere a rule goes by its position.
+
+    What follows from a rule alone is worked out once: its valid level as `floor`, whether it
+    `has_review_tag`, and the `sentence` that cites it.
+    """
 
     @classmethod
     def read(
@@ -163,11 +195,28 @@ class RuleBook(_Sheet):
     ) -> RuleBook:
         """Read a rule sheet. Without one the book is empty and labels alone decide."""
         if source is None:
-            return cls(load_rules(spark.range(0).select(F.lit("").alias("rule_id"))), [])
-        table = load_rules(read_source(spark, source), include_disabled)
-        rows = collect_small(table, MAX_SHEET_ROWS, "risk rules")
-        return cls(table, sorted(rows, key=lambda rule: rule["rule_rank"]))
-
-    def pick(self, positions: Column, name: str) -> Column:
-        """The column `name` of the rules at `positions`."""
-        return pick(self.column(name), positions)
+            source = spark.range(0).select(F.col("id").alias("line_no"), F.lit("").alias("rule_id"))
+        table = _typed_rules(read_source(spark, source), include_disabled).withColumns(
+            {
+                "floor": valid_level(F.col("minimum_level")),
+                "has_review_tag": F.arrays_overlap("risk_tags", constant(REVIEW_TAGS, "string")),
+                "sentence": F.format_string(RULE_SENTENCE, "rule_id", "explanation"),
+            }
+        )
+        rules = table.toArrow().to_pylist()
+        return cls(table, sorted(rules, key=lambda rule: (-rule["priority"], rule["line_no"])))
+
+    def with_rules(self, rows: DataFrame) -> DataFrame:
+        """Add `rules`: the rules at the ascending positions `rule_hits`."""
+        if self._fits_plan_of(rows):
+            picked = pick(self._literal(self._entries), "rule_hits")
+            return pin(pin(rows, "rule_hits").withColumn("rules", picked), "rules")
+
+        # Many fields match the same rules, so each distinct list of them is looked up once.
+        keyed = materialize(rows.withColumn("_hits", F.col("rule_hits").cast("string")))
+        lists = keyed.select("_hits", "rule_hits").distinct()
+        positions = materialize(lists.select("_hits", F.explode("rule_hits").alias("position")))
+        in_order = F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"]
+        found = lookup(positions, self._stored_entries, "position").groupBy("_hits")
+        joined = lookup(keyed, materialize(found.agg(in_order.alias("rules"))), "_hits", "left")
+        return joined.withColumn("rules", F.coalesce("rules", F.array())).drop("_hits")
