@@ -8,6 +8,9 @@ output are tokenised with it everywhere, and a model keeps the dictionary that i
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +20,11 @@ from fieldsieve.operators.scale import broadcast_limit, lookup, measure_bytes
 from fieldsieve.session import materialize
 from fieldsieve.sources.schemas import COMMENT_COLUMNS, require_columns
 
-MAX_WORD_LENGTH = 4
+# Lengths are tried so many at a time, until a pass finds no candidate.
+LENGTHS_PER_PASS = 6
 
 
-def learn_dictionary(
-    records: DataFrame, max_length: int = MAX_WORD_LENGTH, min_freedom: float = 0.3
-) -> DataFrame:
+def learn_dictionary(records: DataFrame, min_freedom: float = 0.3) -> DataFrame:
     """The `word`s of the records' Chinese comments, found without any word list.
 
     Inside a word the next character is predictable, and at its edges it is not. So a string is a
@@ -31,17 +33,29 @@ def learn_dictionary(
     lets phrases share their parts. Each distinct run counts once, however often it was copied.
     """
     run = F.explode(F.regexp_extract_all("comment", F.lit(f"[{HAN}]{{2,}}"), 0))
-    runs = _chinese_comments(records).select(run.alias("run")).distinct()
+    runs = materialize(_chinese_comments(records).select(run.alias("run")).distinct())
+    passes = []
+    for shortest in count(2, LENGTHS_PER_PASS):
+        longest = shortest + LENGTHS_PER_PASS - 1
+        passes.append(materialize(_free_strings(runs, shortest, longest, min_freedom)))
+        if passes[-1].isEmpty():
+            break
+    candidates = reduce(DataFrame.union, passes)
+    return candidates.join(_phrases(candidates), "word", "left_anti")
+
+
+def _free_strings(runs: DataFrame, shortest: int, longest: int, min_freedom: float) -> DataFrame:
     # A context is a string with its two neighbours; a space stands for the edge of the run.
     padded = F.concat(F.lit(" "), "run", F.lit(" "))
-    contexts = runs.select(F.explode(_substrings(padded, ".", 4, max_length + 2)).alias("context"))
+    stretches = _substrings(padded, ".", shortest + 2, longest + 2)
+    contexts = runs.select(F.explode(stretches).alias("context"))
     context = F.col("context")
     neighbours = contexts.select(
         F.substring(context, 2, F.length(context) - 2).alias("word"),
         F.posexplode(F.array(context.substr(1, 1), context.substr(-1, 1))).alias("side", "next"),
     )
     commonest = F.max(F.when(F.col("next") != " ", F.col("count")).otherwise(1))
-    candidates = materialize(
+    return (
         neighbours.groupBy("word", "side", "next")
         .count()
         .groupBy("word", "side")
@@ -51,7 +65,6 @@ def learn_dictionary(
         .filter(F.col("freedom") >= min_freedom)
         .select("word")
     )
-    return candidates.join(_phrases(candidates), "word", "left_anti")
 
 
 def _phrases(candidates: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ are therefore made in parallel, in any number, and come out the same on any clus
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from functools import cache
@@ -17,7 +18,7 @@ from fieldsieve.functions.arrays import constant, constant_map
 from fieldsieve.functions.text import or_empty
 
 SYNTHETIC_KEYS = ["seed", "label", "record_no"]
-RECORDS_PER_BLOCK = 10_000
+BLOCKS_PER_TASK = 4
 
 # Each text column of a record, and the template's pool that it is drawn from.
 POOLS = {
@@ -97,17 +98,16 @@ def _drawn_columns(samples_per_record: int) -> list[Column]:
 
 def _numbered(templates: DataFrame, count: int, seeds: Sequence[int]) -> DataFrame:
     """Each template once per seed and record number. Blocks of numbers are dealt out to tasks."""
-    last = F.lit(count).cast("long")
-    blocks = (
+    tasks = templates.sparkSession.sparkContext.defaultParallelism
+    last, block = F.lit(count).cast("long"), math.ceil(count / (tasks * BLOCKS_PER_TASK))
+    numbers = F.sequence("first", F.least(F.col("first") + block - 1, last))
+    return (
         templates.withColumnRenamed("broad_label", "label")
         .withColumn("seed", F.explode(constant(list(seeds), "bigint")))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(RECORDS_PER_BLOCK))))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(block))))
+        .repartition(tasks, "seed", "label", "first")
+        .withColumn("record_no", F.explode(numbers))
     )
-    if count > RECORDS_PER_BLOCK:
-        tasks = templates.sparkSession.sparkContext.defaultParallelism
-        blocks = blocks.repartition(tasks, "seed", "label", "first")
-    numbers = F.sequence("first", F.least(F.col("first") + RECORDS_PER_BLOCK - 1, last))
-    return blocks.withColumn("record_no", F.explode(numbers))
 
 
 def invented_value(family: Column, draw: Column) -> Column:
