@@ -37,6 +37,12 @@ def is_json_array(value: Column) -> Column:
     return value.try_cast("array<variant>").isNotNull()
 
 
+def is_truthy(value: Column, text: Column) -> Column:
+    """Whether a variant, spelt `text`, is anything but missing, null, false, zero or empty."""
+    is_plainly_set = text.isNotNull() & ~text.isin("false", "0", "0.0", "-0.0", "[]", "{}")
+    return F.when(is_json_string(value), text != "").otherwise(is_plainly_set)
+
+
 def record(**members: Column) -> Column:
     """A struct with the given member names."""
     return F.struct(*(value.alias(name) for name, value in members.items()))

@@ -13,6 +13,7 @@ from fieldsieve.functions.samples import parse_samples
 from fieldsieve.functions.text import field_flag, or_empty, trimmed
 from fieldsieve.session import materialize
 from fieldsieve.sources.inputs import Source, file_format, read_source, spread
+from fieldsieve.sources.record_files import read_record_files
 from fieldsieve.sources.schemas import (
     EXPORT_COLUMNS,
     FLAG_COLUMNS,
@@ -21,23 +22,35 @@ from fieldsieve.sources.schemas import (
     TEXT_COLUMNS,
     require_columns,
 )
-from fieldsieve.sources.uploads import read_json_documents
 
 
 def read_fields(spark: SparkSession, source: Source, key: str = "field_id") -> DataFrame:
-    """The rows of a field list, numbered if they have no `key` column.
+    """The rows of a field list with all their columns, numbered if they have no `key` column.
 
     Table and column names repeat between databases, so they cannot identify a field. Numbers given
     here are fixed by a checkpoint, because a retried task might hand out other ones.
     """
     kind = file_format(spark, source)
-    read = read_json_documents if kind == "json" else read_source
-    rows = read(spark, source)
+    is_document = kind in ("csv", "json")
+    if is_document:
+        rows = read_record_files(spark, os.fspath(source), kind, REQUIRED_COLUMNS)
+    else:
+        rows = read_source(spark, source)
     if key not in rows.columns:
         rows = materialize(rows.select(F.monotonically_increasing_id().alias(key), "*"))
-    if kind is None:
-        return rows
-    return spread(rows, os.fspath(source), is_splittable=kind not in ("csv", "json"))
+    elif is_document or kind == "jsonl":
+        rows = _with_typed_key(rows, key)
+    return rows if kind is None else spread(rows, os.fspath(source), is_splittable=not is_document)
+
+
+def _with_typed_key(rows: DataFrame, key: str) -> DataFrame:
+    """Keys read as text are numbers if all of them are, as they would be in a table."""
+    number = F.col(key).try_cast("long")
+    is_number = number.cast("string").eqNullSafe(F.col(key))
+    missing, all_numbers = rows.agg(F.count_if(F.isnull(key)), F.bool_and(is_number)).first()
+    if missing:
+        raise ValueError(f"{missing:,} records of the field list lack their {key}")
+    return rows.withColumn(key, number) if all_numbers else rows
 
 
 def read_examples(

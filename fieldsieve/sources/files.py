@@ -30,11 +30,34 @@ class Location:
         matches = self._files.globStatus(self._path) or []
         return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
 
+    def matches(self) -> list[str]:
+        """The paths that this location matches as a glob."""
+        return [match.getPath().toString() for match in self._files.globStatus(self._path) or []]
+
     def last_match(self) -> str | None:
         """The last path, by name, that this location matches as a glob."""
         matches = self._files.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def files(self) -> dict[str, int]:
+        """The size of every file that this location matches, or that lies in or below a match."""
+        sizes, pending = {}, list(self._files.globStatus(self._path) or [])
+        while pending:
+            if (entry := pending.pop()).isDirectory():
+                pending += self._files.listStatus(entry.getPath())
+            else:
+                sizes[entry.getPath().toString()] = entry.getLen()
+        return sizes
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file to a path that must be free."""
+        source, copy = self._files.open(self._path), target._files.create(target._path, False)
+        try:
+            source.transferTo(copy)
+        finally:
+            source.close()
+            copy.close()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

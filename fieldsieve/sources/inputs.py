@@ -3,55 +3,65 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldsieve.sources.files import Location
+from fieldsieve.sources.record_files import read_record_files
 from fieldsieve.sources.versions import latest_version
 
 Source = DataFrame | str | os.PathLike
 
 BYTES_PER_TASK = 16 << 20
 TABLE_PREFIX = "table:"
-FILE_FORMATS = {".csv": "csv", ".txt": "csv", ".json": "json", ".jsonl": "jsonl"}
-
-# Standard CSV: quotes are doubled, cells may span lines, and padding belongs to the cell.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
+UPLOADS_PREFIX = "uploads:"
+
+# The formats of files by their names, in lower case; the first match counts.
+FILE_FORMATS = {
+    "*.parquet": "parquet",
+    "*.csv": "csv",
+    "*.txt": "csv",
+    "*.jsonl": "jsonl",
+    "part-*.json": "jsonl",
+    "*.json": "json",
 }
 
 
+def file_formats(spark: SparkSession, path: str) -> set[str]:
+    """The known formats of the file at `path`, or of the files in that folder."""
+    location, paths = Location(spark, path), [path]
+    if location.exists() and location.is_folder():
+        either_case = (re.sub("[a-z]", lambda c: f"[{c[0]}{c[0].upper()}]", p) for p in FILE_FORMATS)
+        globs = (re.sub(r"^\*", "[^_.]*", pattern) for pattern in either_case)
+        paths = [Location(spark, f"{path}/{glob}").last_match() for glob in globs]
+    names = (PurePosixPath(path.lower()) for path in paths if path)
+    kinds = (next((k for p, k in FILE_FORMATS.items() if name.match(p)), None) for name in names)
+    return set(kinds) - {None}
+
+
 def file_format(spark: SparkSession, source: Source) -> str | None:
-    """`csv`, `json`, `jsonl` or `parquet` by file name; None if `source` is not a path."""
+    """`csv`, `json`, `jsonl` or else `parquet`; None if `source` is not a path."""
     if isinstance(source, DataFrame) or os.fspath(source).startswith(TABLE_PREFIX):
         return None
-    path = os.fspath(source)
-    location = Location(spark, path)
-    if location.exists() and location.is_folder():
-        path = Location(spark, f"{path}/[^_.]*").last_match() or path
-    file = PurePosixPath(path.lower())
-    if file.match("part-*.json"):
-        return "jsonl"
-    return FILE_FORMATS.get(file.suffix, "parquet")
+    kind, *others = sorted(file_formats(spark, os.fspath(source))) or ["parquet"]
+    if others:
+        raise ValueError(f"{source} mixes {kind} with {' and '.join(others)} files")
+    return kind
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of `source`; for a table that a job has published, those of its latest version.
 
-    Text formats are read as text, so `007` and `NA` stay as written.
+    Text formats are read as text, so `007` and `NA` stay as written. Malformed files are refused.
     """
     if isinstance(source, DataFrame):
         return source
     path = os.fspath(source)
     match file_format(spark, path):
         case "csv":
-            return spark.read.options(**CSV_OPTIONS, enforceSchema=False).csv(path)
+            return read_record_files(spark, path, "csv")
         case "json" | "jsonl" as kind:
             reader = spark.read.options(primitivesAsString=True, mode="FAILFAST")
             return reader.json(path, multiLine=kind == "json")

@@ -11,15 +11,29 @@ from pyspark.sql import functions as F
 from fieldsieve.functions.arrays import constant
 from fieldsieve.functions.json_text import KEEP_NULLS
 from fieldsieve.sources.files import Location
-from fieldsieve.sources.inputs import CSV_OPTIONS
+from fieldsieve.sources.record_files import BYTE_ORDER_MARK
 
-# With the line end stated, the parser leaves line breaks inside cells alone.
-REPORT_CSV_OPTIONS = CSV_OPTIONS | {"lineSep": "\n"}
+# Standard CSV: quotes are doubled, cells may span lines, and padding belongs to the cell. With the
+# line end stated, the parser leaves line breaks inside cells alone.
+REPORT_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+}
 
 
-def write_csv(report: DataFrame, path: str) -> DataFrame:
-    """Write UTF-8 CSV with a header to a new `path`, and return the rows as they read back."""
-    report.write.options(**REPORT_CSV_OPTIONS).csv(path)
+def write_csv(report: DataFrame, path: str, byte_order_mark: bool = False) -> DataFrame:
+    """Write UTF-8 CSV with a header to a new `path`, and return the rows as they read back.
+
+    Spreadsheets commonly need the `byte_order_mark` to take the files as UTF-8.
+    """
+    first, *others = report.columns
+    headed = report.toDF(BYTE_ORDER_MARK + first, *others) if byte_order_mark else report
+    headed.write.options(**REPORT_CSV_OPTIONS).csv(path)
     reader = report.sparkSession.read.schema(report.schema).options(**REPORT_CSV_OPTIONS)
     return reader.csv(path, mode="FAILFAST").fillna("")
 
@@ -36,14 +50,15 @@ def write_json_document(spark: SparkSession, document: dict, path: str) -> None:
 
 
 def write_matrix(rows: DataFrame, header: Sequence[str], path: str) -> None:
-    """Write a small matrix, given as rows of a name and a list, as one CSV file sorted by name.
+    """Write a matrix, given as rows of a name and a list, as CSV sorted by name.
 
-    The header is written as a row, because Spark refuses column names that differ only in case.
+    A large one continues over several files. The header is written as the first row, because Spark
+    refuses column names that differ only in case.
     """
     name, values = rows.columns
     top = rows.sparkSession.range(1).select(F.lit(0), constant(list(header), "string"))
     body = rows.select(F.lit(1), F.array_prepend(F.col(values).cast("array<string>"), F.col(name)))
     unordered = top.union(body).toDF("part", "cells")
-    lines = unordered.repartition(1).sortWithinPartitions("part", "cells")
+    lines = unordered.orderBy("part", F.col("cells")[0])
     cells = lines.select(*(F.col("cells")[place] for place in range(len(header))))
     cells.write.options(**REPORT_CSV_OPTIONS).csv(path, header=False)

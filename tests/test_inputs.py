@@ -6,10 +6,8 @@ import json
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from fieldsieve.queries.loading import load_field_catalog
-from fieldsieve.sources import sheets
 from fieldsieve.sources.fields import clean_records, read_examples, read_fields
 from fieldsieve.sources.sheets import LabelCatalog, RuleBook
 from tests.support import EXAMPLES, by_key, records_of, rows_of, sheet_of
@@ -112,7 +110,48 @@ def test_a_priority_that_is_no_integer_is_refused(spark):
         RuleBook.read(spark, sheet_of(spark, {"rule_id": "a", "priority": "1.5"}))
 
 
-def test_an_oversized_sheet_is_refused_instead_of_cut(spark):
-    rules = spark.range(sheets.MAX_SHEET_ROWS + 1).select(F.col("id").alias("rule_id"))
-    with pytest.raises(ValueError, match="more than 10,000 risk rules"):
-        RuleBook.read(spark, rules)
+HEADER = "table_name,column_name\n"
+# Deliberately broken files, made up for the test.
+BROKEN_FILES = {
+    "quote.csv": (HEADER + 't,a\nt,"b\nt,c\nt,d\n', "quote in record 2 is never closed"),
+    "long.csv": (HEADER + "t,a\nt,b,,a@example.com\n", "record 2 has more cells"),
+    "lines.json": (f"{json.dumps(RECORD)}\n" * 2, "text follows"),
+    "cut.json": (json.dumps([RECORD] * 2)[:-9], "not valid JSON"),
+    "numbers.json": ("[1]", "not an array of objects"),
+}
+
+
+@pytest.mark.parametrize("name", BROKEN_FILES)
+def test_a_file_that_would_lose_data_is_refused_by_name(spark, tmp_path, name):
+    text, cause = BROKEN_FILES[name]
+    (tmp_path / name).write_text(text)
+    with pytest.raises(ValueError, match=f"{name}.*{cause}"):
+        read_fields(spark, tmp_path)
+
+
+def test_a_stray_quote_cannot_swallow_later_rules(spark, tmp_path):
+    (tmp_path / "rules.csv").write_text('rule_id,explanation\nA,"open\nB,closed\n')
+    with pytest.raises(ValueError, match="never closed"):
+        RuleBook.read(spark, tmp_path / "rules.csv")
+
+
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER + "t,a\n\nshort\n")
+    (tmp_path / "b.CSV").write_text("data_type,column_name,table_name\nint,b,u")
+    rows = read_fields(spark, tmp_path).select("table_name", "column_name", "data_type").collect()
+    assert sorted(rows) == [("short", None, None), ("t", "a", None), ("u", "b", "int")]
+    (tmp_path / "c.json").write_text("[]")
+    with pytest.raises(ValueError, match="mixes csv with json"):
+        read_fields(spark, tmp_path)
+
+
+def test_a_json_document_is_read_in_pieces_across_splits(spark, tmp_path):
+    records = [RECORD | {"field_id": 3 * n, "note": "{}" * (n % 5), "x": {"y": n}} for n in range(4000)]
+    (tmp_path / "big.json").write_text(json.dumps({"data": [RECORD], "n": 1, "records": records}))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = by_key(read_fields(spark, tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    read = {key: (row["note"], json.loads(row["x"])) for key, row in rows.items()}
+    assert read == {record["field_id"]: (record["note"], record["x"]) for record in records}

@@ -7,6 +7,7 @@ import io
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldsieve.plans.analysis import check_uploads
 from fieldsieve.queries import loading
@@ -157,13 +158,27 @@ def test_a_folder_of_files_is_checked_and_the_refused_ones_are_kept(spark, tmp_p
         "清单 1+.csv": "column_name,table_name\nc,t",
         "cut.json": "[{",
         "few.txt": "table_name",
+        "empty.csv": "",
+        "_hidden.csv": "column_name,table_name\nc,t",
+        "z.tsv": "column_name\ttable_name\nc\tt",
     }
     for name, text in texts.items():
         (tmp_path / "in" / name).write_text(text, encoding="utf-8-sig")
     parsed = by_key(check_uploads(spark, tmp_path / "in", f"{tmp_path}/refused"), "file_name")
-    assert [parsed[name]["status"] for name in texts] == ["ok", "malformed", "missing_columns"]
+    statuses = ["ok", "malformed", "missing_columns", "malformed", "ok", "missing_columns"]
+    assert {name: row["status"] for name, row in parsed.items()} == dict(zip(texts, statuses))
     refused = by_key(read_source(spark, tmp_path / "refused"), "file_name")
     assert {name: row["cause"] for name, row in refused.items()} == {
         "cut.json": "the file is not valid JSON",
         "few.txt": "columns are missing: column_name",
+        "empty.csv": "the file is empty",
+        "z.tsv": "columns are missing: column_name, table_name",
     }
+
+
+def test_the_records_of_one_large_upload_are_spread_over_tasks(spark, tmp_path):
+    upload = {"file_name": "a.csv", "file_text": "table_name,column_name\n" + "t,c\n" * 50_000}
+    table_of(spark, "catalog_files", [upload]).write.parquet(f"{tmp_path}/catalog_files.parquet")
+    records = loading.read_csv_uploads(spark, str(tmp_path))
+    sizes = [row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 50_000 and max(sizes) < 10_000
