@@ -1,23 +1,27 @@
 """Repeatable random samples of each field's values.
 
-Randomness comes from hashing the seed with the data, so a retried task or another row order draws
-the same sample. Copies of a value hash alike and would be drawn all or none, so both samplers work
-on counted values and give every copy its own chance.
+Randomness comes from hashing the seed with a whole row, so a retried task or another row order
+draws the same sample. Only these hashes are counted across tasks; the rows of a large field are then
+thinned where they are read. Wholly identical rows hash alike and would be drawn all or none, so the
+counts also give each of them its own chance.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.arrays import no_texts
-from fieldsieve.operators.profiling import count_values, filled_cells
+from fieldsieve.operators.formats import with_pattern_mask
+from fieldsieve.operators.profiling import filled_cells
 from fieldsieve.operators.scale import lookup
-from fieldsieve.operators.scanning import count_pattern_hits
-from fieldsieve.session import materialize
+from fieldsieve.operators.scanning import count_mask_hits
+from fieldsieve.session import materialize, task_count
 
 # Up to this many rows per group, Spark cuts a ranking window short before the shuffle.
-MAX_SAMPLE_SIZE = 1000
+SHORT_RANKING = 1000
 SAMPLE_SEED = 42
 
 
@@ -29,35 +33,50 @@ def uniform(seed: int, *identity: Column | str) -> Column:
 
 def first_values(candidates: DataFrame, size: int) -> DataFrame:
     """For each `field_id` the `size` values with the lowest `draw`, as the list `sample_values`."""
-    if not 1 <= size <= MAX_SAMPLE_SIZE:
-        raise ValueError(f"The sample size must lie between 1 and {MAX_SAMPLE_SIZE}")
-    place = F.row_number().over(Window.partitionBy("field_id").orderBy("draw", "value"))
-    drawn = candidates.withColumn("place", place).filter(F.col("place") <= size)
+    if size < 1:
+        raise ValueError("The sample size must be positive")
+
+    def lowest(rows: DataFrame, *within: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy("draw", "value"))
+        return rows.withColumn("place", place).filter(F.col("place") <= size)
+
+    if size > SHORT_RANKING:
+        salt = F.pmod(F.xxhash64("draw", "value"), F.lit(task_count(candidates.sparkSession)))
+        candidates = lowest(candidates, "field_id", salt)
     in_order = F.sort_array(F.collect_list(F.struct("place", "value")))
-    return drawn.groupBy("field_id").agg(in_order["value"].alias("sample_values"))
+    drawn = lowest(candidates, "field_id").groupBy("field_id")
+    return drawn.agg(in_order["value"].alias("sample_values"))
 
 
 def sample_values(cells: DataFrame, size: int = 3, seed: int = SAMPLE_SEED) -> DataFrame:
     """A uniform sample without replacement of up to `size` of each field's filled cells.
 
     Think of every cell as arriving after an exponential waiting time, the first ones forming the
-    sample. The earliest of `c` copies arrives `c` times as fast, the next `c - 1` times, and so on,
-    so only the first `size` arrivals of each value need to be drawn.
+    sample. The earliest of `c` identical rows arrives `c` times as fast, the next `c - 1` times, and
+    so on. Rows whose earliest arrival is after the time by which `enough` are due are left where
+    they are; the chance that fewer than `size` come by then is below 1e-15.
     """
-    counted = count_values(filled_cells(cells))
-
-    def add_wait(elapsed: Column, nth: Column) -> Column:
-        return elapsed - F.log(uniform(seed, "field_id", "value", nth)) / (counted.copies - nth + 1)
-
-    arrivals = counted.withColumn("nth", F.explode(_one_to(F.least("copies", F.lit(size)))))
-    timed = arrivals.withColumn("draw", F.aggregate(_one_to(F.col("nth")), F.lit(0.0), add_wait))
+    enough = size + 9 * math.sqrt(max(size, 0)) + 30
+    copies = F.col("copies")
+
+    def wait(nth: Column) -> Column:
+        return -F.log(uniform(seed, "row_hash", nth.cast("long"))) / (copies - nth + 1)
+
+    deadline = -F.log1p(-enough / F.col("total"))
+    tally = _tally(cells)
+    kept = _thinned(cells, tally, enough, keep=wait(F.lit(1)) <= deadline)
+    groups = kept.groupBy("field_id", "row_hash", F.col("cell_text").alias("value"))
+    arrivals = groups.agg(F.count("*").alias("copies")).withColumn(
+        "nth", F.explode(_one_to(F.least(copies, F.lit(size))))
+    )
+    arrival = F.aggregate(_one_to(F.col("nth")), F.lit(0.0), lambda time, nth: time + wait(nth))
     samples = F.coalesce("sample_values", no_texts())
     return (
-        _value_counts(cells)
-        .join(first_values(timed, size), "field_id", "left")
+        _totals(tally)
+        .join(first_values(arrivals.withColumn("draw", arrival), size), "field_id", "left")
         .select(
             "field_id",
-            "value_count",
+            F.col("total").alias("value_count"),
             F.size(samples).alias("sample_count"),
             samples.alias("sample_values"),
         )
@@ -67,27 +86,54 @@ def sample_values(cells: DataFrame, size: int = 3, seed: int = SAMPLE_SEED) -> D
 def estimate_pattern_ratios(
     cells: DataFrame, size: int = 1000, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Each field's share of every format, searching only about `size` of its values.
+    """Each field's share of every format, searching only about `size` of its distinct rows.
 
-    Smaller fields are searched in full. In a larger one a value is drawn as often as its copies
-    deserve, the fraction being rounded up or down at random.
+    Smaller fields are searched in full. In a larger one a row is drawn as often as its copies
+    deserve, the fraction being rounded up or down at random. No text is shuffled.
     """
-    large = materialize(_value_counts(cells).filter(F.col("value_count") > size))
-    counted = count_values(filled_cells(cells))
-    rated = lookup(counted, large.withColumnRenamed("value_count", "total"), "field_id", "left")
-    deserved = F.col("copies") * size / F.col("total")
-    drawn = F.coalesce(F.floor(deserved + uniform(seed, "field_id", "value")), "copies")
-    sample = rated.withColumn("drawn", drawn).filter(F.col("drawn") > 0)
-    return count_pattern_hits(sample, "value", ["field_id", "total"], copies=F.col("drawn")).select(
+    drawn = F.floor(F.col("copies") * size / F.col("total") + uniform(seed, "row_hash"))
+    # Identical rows share their draws. As decimals, the shares add up alike in any order.
+    weight = F.coalesce(drawn / F.col("copies"), F.lit(1)).cast("decimal(18,16)")
+    sample = _thinned(cells, _tally(cells), size, keep=drawn > 0)
+    searched = with_pattern_mask(sample, F.col("cell_text"))
+    masks = searched.groupBy("field_id", "total", "pattern_mask").agg(F.sum(weight).alias("weight"))
+    return count_mask_hits(masks, ["field_id", "total"], copies=F.col("weight")).select(
         "field_id",
         "pattern_name",
-        F.coalesce("total", "value_count").alias("value_count"),
+        F.coalesce("total", F.col("value_count").cast("long")).alias("value_count"),
         F.col("hit_ratio").alias("ratio_estimate"),
     )
 
 
-def _value_counts(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("field_id").agg(F.count_if(F.col("cell_text") != "").alias("value_count"))
+def _row_hash() -> Column:
+    return F.xxhash64(F.struct("*")).alias("row_hash")
+
+
+def _tally(cells: DataFrame) -> DataFrame:
+    """The `copies` of each repeated filled row, and with no `row_hash` a field's other filled rows."""
+    is_filled = F.col("cell_text") != ""
+    rows = cells.select("field_id", _row_hash(), is_filled.alias("is_filled"))
+    counts = rows.groupBy("field_id", "row_hash").agg(F.count_if("is_filled").alias("copies"))
+    if_repeated = F.when(F.col("copies") > 1, F.col("row_hash")).alias("row_hash")
+    return materialize(counts.groupBy("field_id", if_repeated).agg(F.sum("copies").alias("copies")))
+
+
+def _totals(tally: DataFrame) -> DataFrame:
+    return tally.groupBy("field_id").agg(F.sum("copies").alias("total"))
+
+
+def _thinned(cells: DataFrame, tally: DataFrame, largest_whole: float, keep: Column) -> DataFrame:
+    """All filled rows of fields up to `largest_whole`, and of larger ones those to `keep`.
+
+    `keep` may use a row's `row_hash` and `copies` and its field's `total`, which is null in the
+    result for fields that are kept whole. It must not drop a row for having more copies.
+    """
+    large = materialize(_totals(tally).filter(F.col("total") > largest_whole))
+    repeated = tally.dropna(subset="row_hash").join(large, "field_id").filter(keep)
+    rows = filled_cells(cells).select("field_id", "cell_text", _row_hash())
+    rows = lookup(rows, large, "field_id", "left")
+    rows = lookup(rows, materialize(repeated.select("row_hash", "copies")), "row_hash", "left")
+    return rows.fillna({"copies": 1}).filter(F.col("total").isNull() | keep)
 
 
 def _one_to(last: Column) -> Column:

@@ -18,27 +18,28 @@ from fieldsieve.session import materialize
 
 
 def count_pattern_hits(
-    rows: DataFrame,
-    text: str,
+    rows: DataFrame, text: str, by: Sequence[str], names: Sequence[str] = PATTERN_NAMES
+) -> DataFrame:
+    """One row per group and format, also without hits: `hit_count`, `value_count`, `hit_ratio`."""
+    return count_mask_hits(with_pattern_mask(rows, F.col(text), names), by, names)
+
+
+def count_mask_hits(
+    masked: DataFrame,
     by: Sequence[str],
     names: Sequence[str] = PATTERN_NAMES,
     copies: Column | int = 1,
 ) -> DataFrame:
-    """One row per group and format, also without hits: `hit_count`, `value_count`, `hit_ratio`.
-
-    Each input row counts `copies` times.
-    """
+    """`count_pattern_hits` of rows that have their `pattern_mask` and count `copies` times."""
     counters = [
         record(pattern_name=F.lit(name), hit_count=F.sum(pattern_bit(name) * copies))
         for name in names
     ]
-    totals = (
-        with_pattern_mask(rows, F.col(text), names)
-        .groupBy(*by)
-        .agg(F.array(*counters).alias("counters"), F.sum(F.lit(copies)).alias("value_count"))
+    totals = masked.groupBy(*by).agg(
+        F.array(*counters).alias("counters"), F.sum(F.lit(copies)).alias("value_count")
     )
     hits = totals.select(*by, F.inline_outer("counters"), "value_count")
-    return hits.withColumn("hit_ratio", F.col("hit_count") / F.col("value_count"))
+    return hits.withColumn("hit_ratio", F.col("hit_count").cast("double") / F.col("value_count"))
 
 
 def scan_cells(cells: DataFrame, names: Sequence[str] = PATTERN_NAMES) -> DataFrame:

@@ -69,6 +69,15 @@ def test_every_copy_of_a_row_has_its_own_chance_to_be_sampled(spark):
     assert samples.count(list("aaa")) / 4000 == pytest.approx(1 / 6, abs=0.02)
 
 
+def test_a_large_sample_of_a_large_field_keeps_the_share_of_identical_rows(spark):
+    cells = cells_of(spark, {1: ["same"] * 20_000 + [f"n{n}" for n in range(40_000)], 2: ["few"]})
+    drawn = by_key(sampling.sample_values(cells, size=3000))
+    counts = Counter(drawn[1]["sample_values"])
+    assert (counts.total(), drawn[2]["sample_values"]) == (3000, ["few"])
+    assert counts.pop("same") == pytest.approx(1000, abs=90)
+    assert set(counts.values()) == {1}
+
+
 def test_uniqueness_estimates_are_close(spark, data_dir, given_values):
     estimates = by_key(scanning.approx_column_uniqueness(spark, data_dir))
     assert estimates.keys() == {key for key, values in given_values.items() if values}
