@@ -67,10 +67,15 @@ def store_analysis(
 def regrade(
     spark: SparkSession, changes: Source, analyzer: Analyzer, analysis_dir: str
 ) -> DataFrame:
-    """Analyse only the fields for which `changes` hold news, store that, and say how they moved."""
+    """Analyse only the fields for which `changes` hold news, store that, and say how they moved.
+
+    The movements are published together with the grades, so `grade_history` has them even if this
+    call never returns.
+    """
     stored = _field_table(spark, analysis_dir)
-    latest = versions.latest_changes(read_source(spark, changes))
-    news = materialize(versions.superseding(latest, stored.read()))
+    latest = materialize(versions.latest_changes(read_source(spark, changes)))
+    before = stored.current_rows(latest, ["label_id", "level"])
+    news = materialize(versions.superseding(latest, before))
     is_dropped, known = F.col("is_dropped"), [*VERSION_COLUMNS, "old_label_id", "old_level"]
     verdicts = analyzer.analyze(clean_records(news.filter(~is_dropped)))
     regraded = materialize(
@@ -78,5 +83,11 @@ def regrade(
             news.filter(is_dropped).select(*known), allowMissingColumns=True
         )
     )
-    stored.merge(regraded.select(*VERSION_COLUMNS, *VERDICT_COLUMNS))
-    return versions.grade_movements(regraded)
+    movements = versions.grade_movements(regraded)
+    stored.merge(regraded.select(*VERSION_COLUMNS, *VERDICT_COLUMNS), journal=movements)
+    return movements
+
+
+def grade_history(spark: SparkSession, analysis_dir: str) -> DataFrame:
+    """The movements of every `regrade` of a stored analysis, with the `version` that made them."""
+    return _field_table(spark, analysis_dir).read_journal()

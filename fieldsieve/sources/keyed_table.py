@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsieve.operators.scale import latest_per_key
-from fieldsieve.sources.versions import current_version, latest_version, new_version
+from fieldsieve.operators.scale import broadcast_limit, latest_per_key, measure_bytes, row_bytes
+from fieldsieve.session import materialize, task_count
+from fieldsieve.sources.files import Location
+from fieldsieve.sources.versions import Version, current_version, latest_version, new_version
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Of all rows ever merged for a key, the greatest by `order` is the current one.
 
-    That makes merging idempotent and independent of the order of batches. A merge writes only its
-    own rows; the table is rewritten as a whole once `max_parts` writes have piled up.
+    That makes merging idempotent and independent of the order of batches. Keys are hashed to
+    `buckets`, whose number the first merge fixes, by default as the session deals a large table. The
+    manifest lists each bucket's parts, oldest first. A merge reads and writes only the buckets of
+    its own keys, and a bucket is rewritten once it has more than `max_parts`.
     """
 
     spark: SparkSession
@@ -24,40 +29,111 @@ class KeyedTable:
     keys: list[str]
     order: list[str]
     max_parts: int = 32
+    buckets: int | None = None
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = current_version(self.spark, self.folder).details["parts"]
-        first, *later = (f"{self.folder}/{part}" for part in parts)
-        base = self.spark.read.parquet(first)
-        if not later:
-            return base
-        updates = self.spark.read.schema(base.schema).parquet(*later)
-        if len(later) > 1:
-            updates = latest_per_key(updates, self.keys, self.order)
-        return self._overlay(base, updates)
+        layout = current_version(self.spark, self.folder).details
+        return self._read_buckets(layout, list(layout["parts"]))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Add `rows`, which hold each key at most once. They are computed just once."""
-        with new_version(self.spark, self.folder) as version:
-            previous = latest_version(self.spark, self.folder)
-            parts = previous.details["parts"] if previous else []
-            rows.write.parquet(version.path)
-            version.details["parts"] = [*parts, version.name]
-        if len(parts) >= self.max_parts:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one part, which is then read without any join."""
+    def current_rows(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current rows of the keys in `wanted`, which is read twice, from just their buckets.
+
+        Given `columns`, only those are read besides the keys and the order.
+        """
+        layout = current_version(self.spark, self.folder).details
+        keys = wanted.select(*self.keys).distinct()
+        sizes = dict(keys.groupBy(self._bucket(layout)).agg(F.sum(row_bytes(keys))).collect())
+        is_small = sum(sizes.values()) <= broadcast_limit(self.spark)
+        rows = self._read_parts(layout, sizes, slice(None))
+        rows = rows if columns is None else rows.select(*self.keys, *self.order, *columns)
+        found = rows.join(keys.hint("broadcast" if is_small else "merge"), self.keys, "left_semi")
+        return latest_per_key(found, self.keys, self.order)
+
+    def merge(self, rows: DataFrame, journal: DataFrame | None = None) -> None:
+        """Add `rows`, which hold each key at most once. They are computed just once.
+
+        The rows of a `journal` are published with them, or not at all.
+        """
         with new_version(self.spark, self.folder) as version:
-            self.read().write.parquet(version.path)
-            version.details["parts"] = [version.name]
+            if previous := latest_version(self.spark, self.folder):
+                version.details, rows = previous.details, self._news(materialize(rows))
+            else:
+                version.details = {
+                    "schema": rows.schema.toNullable().toDDL(),
+                    "buckets": self.buckets or task_count(self.spark),
+                    "parts": {},
+                    "journals": [],
+                }
+            for bucket in self._write(rows, version):
+                version.details["parts"].setdefault(bucket, []).append(version.name)
+            if journal is not None:
+                numbered = journal.withColumn("version", F.lit(version.number))
+                numbered.write.parquet(f"{version.path}/journal")
+                version.details["journals"].append(version.name)
+        self.compact(self.max_parts)
+
+    def compact(self, max_parts: int = 1) -> None:
+        """Rewrite each bucket that has more than `max_parts` parts as one."""
+        layout = current_version(self.spark, self.folder).details
+        if crowded := [bucket for bucket, parts in layout["parts"].items() if parts[max_parts:]]:
+            with new_version(self.spark, self.folder) as version:
+                version.details = current_version(self.spark, self.folder).details
+                for bucket in self._write(self._read_buckets(version.details, crowded), version):
+                    version.details["parts"][bucket] = [version.name]
 
-    def _overlay(self, base: DataFrame, updates: DataFrame) -> DataFrame:
-        """`base` with the `updates` that beat it. Comparing reads only the keys and the order."""
+    def read_journal(self) -> DataFrame:
+        """The journals of all merges, each row with the number of its `version`."""
+        names = current_version(self.spark, self.folder).details["journals"]
+        if not names:
+            raise FileNotFoundError(f"No journal has been published in {self.folder}")
+        return self.spark.read.parquet(*(f"{self.folder}/{name}/journal" for name in names))
+
+    def superseded_paths(self) -> list[str]:
+        """The parts that compaction has replaced. They can go once no older reader is running."""
+        parts = current_version(self.spark, self.folder).details["parts"]
+
+        def is_superseded(path: str) -> bool:
+            version, _, bucket = path.split("/")[-3:]
+            return version < parts.get(bucket.partition("=")[2], [""])[0]
+
+        written = Location(self.spark, f"{self.folder}/v*/rows/_bucket=*").matches()
+        return list(filter(is_superseded, written))
+
+    def _bucket(self, layout: dict) -> Column:
+        """Keys are hashed as text, so that a batch finds its buckets whatever types it has."""
+        texts = (F.col(key).cast("string") for key in self.keys)
+        return F.pmod(F.xxhash64(*texts), F.lit(layout["buckets"])).cast("string")
+
+    def _news(self, rows: DataFrame) -> DataFrame:
+        """The `rows` that beat the stored ones. So a later part always beats an earlier one."""
         order, stored_order = F.struct(*self.order), F.col("_stored_order")
-        stored = base.select(*self.keys, order.alias("_stored_order"))
-        compared = updates.join(stored.hint("merge"), self.keys, "left")
-        is_newer = stored_order.isNull() | (stored_order < order)
-        newer = compared.filter(is_newer).drop("_stored_order")
-        return base.join(newer, self.keys, "left_anti").unionByName(newer)
+        stored = self.current_rows(rows, []).select(*self.keys, order.alias("_stored_order"))
+        compared = rows.join(stored, self.keys, "left")
+        return compared.filter(stored_order.isNull() | (stored_order < order)).drop("_stored_order")
+
+    def _write(self, rows: DataFrame, version: Version) -> list[str]:
+        """Write a part for each bucket that `rows` fall into, and name those buckets."""
+        dealt = rows.withColumn("_bucket", self._bucket(version.details)).hint("rebalance", "_bucket")
+        dealt.write.partitionBy("_bucket").parquet(f"{version.path}/rows")
+        written = Location(self.spark, f"{version.path}/rows/_bucket=*").matches()
+        return [path.rpartition("=")[2] for path in written]
+
+    def _read_parts(self, layout: dict, buckets: Iterable[str], which: slice) -> DataFrame:
+        paths = (
+            f"{self.folder}/{name}/rows/_bucket={bucket}"
+            for bucket in buckets
+            for name in layout["parts"].get(bucket, [])[which]
+        )
+        return self.spark.read.schema(layout["schema"]).parquet(*paths)
+
+    def _read_buckets(self, layout: dict, buckets: list[str]) -> DataFrame:
+        """The first parts are scanned once, and shuffled only if the later ones are large."""
+        base = self._read_parts(layout, buckets, slice(1))
+        if not any(layout["parts"][bucket][1:] for bucket in buckets):
+            return base
+        updates = self._read_parts(layout, buckets, slice(1, None))
+        keys = updates.select(*self.keys)
+        is_small = measure_bytes(keys) <= broadcast_limit(self.spark)
+        unchanged = base.join(keys.hint("broadcast" if is_small else "merge"), self.keys, "left_anti")
+        return unchanged.unionByName(latest_per_key(updates, self.keys, self.order))

@@ -10,7 +10,7 @@ from fieldsieve.operators import advice
 from fieldsieve.operators.analysis import VERDICT_COLUMNS, Analyzer
 from fieldsieve.operators.rules import apply_rules, rules_demand_review
 from fieldsieve.operators.scale import lookup
-from fieldsieve.session import cached
+from fieldsieve.session import cached, scratch_folder
 from fieldsieve.sources.fields import clean_records
 from fieldsieve.sources.keyed_table import KeyedTable
 from fieldsieve.sources.sheets import RuleBook
@@ -69,23 +69,30 @@ def start_advice(
 ) -> StreamingQuery:
     """Keep each listed field at its latest advised level, but never below what the rules demand.
 
-    Replies that cannot be parsed or name an unlisted field are appended to `quarantine`.
+    Replies that cannot be parsed or name an unlisted field are appended to `quarantine`. The
+    catalogue is read once, at the start; a batch then reads only the floors that it needs.
     """
-    grades = _grades_table(replies.sparkSession, output_dir)
+    spark = replies.sparkSession
+    grades = _grades_table(spark, output_dir)
     grade_columns = ["advised_level", "rule_floor", "level", "downgraded", "requires_review"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        mentioned = catalog.join(batch.select("field_id").distinct(), "field_id", "left_semi")
-        ruled = apply_rules(clean_records(mentioned), book).select(
+    all_floors = KeyedTable(spark, scratch_folder(spark, "floors"), ["field_id"], ["is_listed"])
+    all_floors.merge(
+        apply_rules(clean_records(catalog), book).select(
             "field_id", "rule_floor", "tag_review", "rule_review", F.lit(True).alias("is_listed")
         )
-        with cached(advice.parse_replies(batch)) as parsed, cached(ruled) as floors:
+    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with (
+            cached(advice.parse_deliveries(batch)) as parsed,
+            cached(all_floors.current_rows(parsed)) as floors,
+        ):
             checked = lookup(parsed, floors.select("field_id", "is_listed"), "field_id", "left")
             cause = F.when(F.col("status") != "ok", F.col("status")).when(
                 F.col("is_listed").isNull(), "unlisted_field"
             )
             refused = checked.select(*batch.columns, cause.alias("cause")).dropna(subset="cause")
-            append_batch(refused, f"{output_dir}/quarantine", batch_id)
+            append_batch(refused.dropDuplicates(["reply_id"]), f"{output_dir}/quarantine", batch_id)
 
             advised = advice.latest_advice(parsed).join(floors.hint("merge"), "field_id")
             graded = advice.hold_to_rule_floor(advised)

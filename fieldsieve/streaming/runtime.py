@@ -12,12 +12,14 @@ from fieldsieve.sources.files import Location
 from fieldsieve.sources.schemas import TABLE_SCHEMAS
 
 # These streams remember every distinct value or alert, so their state belongs on disk. Counting its
-# rows for the progress report would take an extra read for every write.
+# rows for the progress report would take an extra read for every write. With a changelog, a batch
+# uploads only what it changed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -39,7 +40,24 @@ def test_compaction_keeps_the_current_row_of_every_key(spark, tmp_path):
         table.merge(spark.createDataFrame(list(batch.items()), "key int, time int"))
         expected |= {key: max(time, expected.get(key, 0)) for key, time in batch.items()}
         assert sorted(table.read().collect()) == sorted(expected.items())
-        assert len(current_version(spark, str(tmp_path)).details["parts"]) <= 2
+        parts = current_version(spark, str(tmp_path)).details["parts"]
+        assert max(map(len, parts.values())) <= 2
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    def buckets(paths) -> set[str]:
+        return {re.search(r"_bucket=\d+", str(path))[0] for path in paths}
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["time"], max_parts=1, buckets=16)
+    table.merge(spark.range(1000).withColumn("time", F.lit(1)))
+    before, batch = set(tmp_path.rglob("*.parquet")), spark.range(7, 8).withColumn("time", F.lit(2))
+    (own,) = buckets(table.current_rows(batch).inputFiles())
+    table.merge(batch)
+    assert len(buckets(before)) == 16
+    assert buckets(set(tmp_path.rglob("*.parquet")) - before) == {own}
+    assert dict(table.read().collect()) == dict.fromkeys(range(1000), 1) | {7: 2}
+    superseded = table.superseded_paths()
+    assert len(superseded) == 2 and buckets(superseded) == {own}
 
 
 def change(change_id: int, field_id: int, day: int, column_name: str | None = None) -> dict:
@@ -86,6 +104,7 @@ def test_regrading_leaves_what_a_full_analysis_would(spark, tmp_path, analyzer):
         8: ("added", False),
     }
     assert catalog.regrade(spark, changes, analyzer, analysis_dir).isEmpty()
+    assert by_key(catalog.grade_history(spark, analysis_dir).drop("version")) == moves
 
     catalog.store_catalog(spark, listed, fields_dir)
     catalog.apply_changes(spark, changes, fields_dir)
