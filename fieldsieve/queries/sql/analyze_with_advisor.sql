@@ -13,5 +13,8 @@ SELECT field_id, reply_id, level, ${level_name} AS level_name, downgraded, gradi
         AS controls,
     if(reply_id IS NULL, by_rule, concat('规则结论：', by_rule, 'LLM建议：', advised,
         if(downgraded, 'LLM建议低于规则库保底等级，最终按规则库保底。', ''))) AS reason,
-    matched_rules, risk_tags, if(reply_id IS NULL, 'rule', 'rule+llm') AS grading_source
+    if(reply_id IS NULL, matched_rules,
+        list_filter(matched_rules, lambda x, i: x <> '' AND list_position(matched_rules, x) = i))
+        AS matched_rules,
+    risk_tags, if(reply_id IS NULL, 'rule', 'rule+llm') AS grading_source
 FROM merged

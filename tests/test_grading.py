@@ -158,6 +158,8 @@ def test_replies_are_repaired_or_rejected(spark):
         '{"requires_review": "0"}': {"requires_review": True},
         '{"requires_review": 0.00}': {"requires_review": False},
         '{"requires_review": [ ]}': {"requires_review": False},
+        '{"requires_review": {"a": 1, "a": 2}}': {"requires_review": True},
+        '{"confidence": {"a": 1, "a": 2}}': "bad_value",
         '{"confidence": "90%"}': "bad_value",
         '{"confidence": "NaN"}': "bad_value",
         '{"confidence": true}': "bad_value",

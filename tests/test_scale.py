@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from fieldsieve.operators import profiling, rules, sampling, scanning
+from fieldsieve.operators import advice, profiling, rules, sampling, scanning
+from fieldsieve.operators.bayes import fit
+from fieldsieve.operators.classification import predict_labels
 from fieldsieve.operators.scale import latest_per_key, lookup, pin, rows_at_ranks
+from fieldsieve.operators.splitting import stratified_split
 from fieldsieve.plans.analysis import analyze_catalog
 from fieldsieve.queries import classifying, features, grading, streams
 from fieldsieve.queries import scanning as scan_queries
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.session import shared_folder
 from fieldsieve.sources.fields import clean_records
-from tests.support import assert_same_rows, physical_plan, rows_of, sheet_of
+from fieldsieve.sources.sheets import RuleBook
+from tests.support import assert_same_rows, physical_plan, records_of, rows_of, sheet_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -36,6 +41,7 @@ def test_a_lookup_equals_a_plain_join_whatever_is_broadcast(spark, limit_broadca
     [
         classifying.train_field_classifier,
         classifying.classify_fields,
+        grading.grade_reasons,
         features.segment_chinese_comments,
         scan_queries.locate_sensitive_cells,
         streams.stream_latest_advice,
@@ -48,6 +54,38 @@ def test_results_are_the_same_beyond_the_broadcast_limit(spark, data_root, limit
     assert_same_rows(rows_of(query(spark, folder)), with_broadcast)
 
 
+def test_twelve_thousand_rules_are_joined_and_give_the_brute_force_result(spark):
+    sheet = [
+        {
+            "rule_id": f"R{n}",
+            "priority": str(n % 7),
+            "keywords": f"<{n % 5000}>",
+            "minimum_level": f"L{n % 5}",
+            "controls": f"control {n % 3}",
+        }
+        for n in range(12_000)
+    ]
+    comments = ["<0>", "<4999> and <17>", "nothing", "<0>"]
+    records = records_of(spark, *({"column_comment": comment} for comment in comments))
+    ruled = rules.apply_rules(records, RuleBook.read(spark, sheet_of(spark, *sheet)))
+    assert "Join" in physical_plan(ruled)
+    for field_id, row in by_key(ruled).items():
+        own = [rule for rule in sheet if rule["keywords"] in comments[field_id - 1]]
+        own.sort(key=lambda rule: -int(rule["priority"]))
+        levels = {rule["minimum_level"] for rule in own} - {"L0"}
+        assert row["matched_rules"] == [rule["rule_id"] for rule in own]
+        assert row["rule_floor"] == max(levels, default=None)
+        assert row["rule_controls"] == list(dict.fromkeys(rule["controls"] for rule in own))
+
+
+def test_three_thousand_labels_are_split_trained_and_scored(spark):
+    label = F.concat(F.lit("label"), (F.col("id") % 3000).cast("string"))
+    columns = {"example_id": F.col("id"), "label": label, "feature_text": label}
+    split = stratified_split(spark.range(9000).withColumns(columns), test_size=3000)
+    predictions = predict_labels(split.side("test"), fit(split.side("train"))).collect()
+    assert sorted(predictions) == sorted((f"label{n}",) * 2 for n in range(3000))
+
+
 def test_tasks_that_die_after_their_work_lose_and_double_nothing(
     spark, data_root, tmp_path, limit_broadcasts
 ):
@@ -122,6 +160,24 @@ def test_cell_jobs_read_two_columns_and_reduce_before_they_shuffle(spark, data_d
     assert ", 3, Partial" in physical_plan(sampling.sample_values(cells))
 
 
+def test_estimating_format_shares_shuffles_no_text(spark, data_dir):
+    estimates = sampling.estimate_pattern_ratios(Dataset(spark, data_dir).table("column_values"))
+    steps = physical_plan(estimates).splitlines()
+    shuffled = [below for step, below in pairwise(steps) if "Exchange hashpartitioning" in step]
+    assert shuffled and all("partial_sum" in step and "cell_text" not in step for step in shuffled)
+
+
+def test_stored_replies_are_shuffled_once(spark, data_dir):
+    replies = advice.parse_deliveries(Dataset(spark, data_dir).table("advisor_replies"))
+    assert physical_plan(advice.latest_advice(replies)).count("Exchange") == 1
+
+
+def test_a_local_path_on_a_cluster_draws_a_warning():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "file:/scratch")
+    with pytest.warns(UserWarning, match="every machine"):
+        shared_folder(SimpleNamespace(sparkContext=context))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
