@@ -7,14 +7,17 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fieldsieve import defaults
 from fieldsieve.operators.bayes import label_summary
 from fieldsieve.operators.splitting import SEED, TEST_SHARE
 from fieldsieve.operators.summaries import level_summary
 from fieldsieve.plans import analysis, catalog, evaluation, learning_curves, training
-from fieldsieve.plans.advising import LiveAdvisor
+from fieldsieve.plans.advising import LiveAdvisor, ServiceDown
 from fieldsieve.plans.learning_curves import StoppingRule, SyntheticSchedule
 from fieldsieve.session import build_session
 from fieldsieve.sources.chat import PROTOCOLS, ChatService
@@ -71,27 +74,29 @@ def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
 def analyze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Classify and grade a field list and write the reports."""
     graded = analysis.analyze_catalog(
-        spark, args.input, _setup(args), args.output, args.grader, _advisor(args)
+        spark, args.input, _setup(spark, args), args.output, args.grader, _advisor(args), args.bom
     )
     return level_summary(graded).orderBy("level")
 
 
 def analyze_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
     """Analyse a folder or table of uploaded field lists, setting aside the unusable ones."""
-    return analysis.analyze_uploads(
-        spark, args.input, _setup(args), args.output, args.grader, _advisor(args)
+    summary = analysis.analyze_uploads(
+        spark, args.input, _setup(spark, args), args.output, args.grader, _advisor(args), args.bom
     )
+    fields = F.sum("field_count").alias("field_count")
+    return summary.groupBy("status").agg(F.count("*").alias("upload_count"), fields)
 
 
 def analyze_scans(spark: SparkSession, args: Namespace) -> DataFrame:
     """Analyse listed fields from all their scanned cells."""
-    graded = analysis.analyze_scans(spark, args.input, args.cells, _setup(args), args.output)
+    graded = analysis.analyze_scans(spark, args.input, args.cells, _setup(spark, args), args.output)
     return level_summary(graded).orderBy("level")
 
 
 def analyze_tables(spark: SparkSession, args: Namespace) -> DataFrame:
     """Analyse the columns of real tables from all their rows."""
-    graded = analysis.analyze_tables(spark, dict(args.tables), _setup(args), args.output)
+    graded = analysis.analyze_tables(spark, dict(args.tables), _setup(spark, args), args.output)
     return level_summary(graded).orderBy("level")
 
 
@@ -101,10 +106,18 @@ def harvest(spark: SparkSession, args: Namespace) -> DataFrame:
     return fields.groupBy("table_name").count()
 
 
-def _setup(args: Namespace) -> analysis.GradingSetup:
-    return analysis.GradingSetup(
-        args.model, args.labels, args.rules, args.examples, args.retrain, dictionary=args.dictionary
-    )
+def export_defaults(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the packaged label sheet, rule sheet and examples into a folder, for editing."""
+    return spark.createDataFrame(zip(defaults.export(spark, args.input)), "written string")
+
+
+def _setup(spark: SparkSession, args: Namespace) -> analysis.GradingSetup:
+    sources = (args.model or f"{args.output}/model", args.labels, args.rules, args.examples)
+    if args.labels:
+        setup = analysis.GradingSetup(*sources)
+    else:
+        setup = analysis.GradingSetup.with_defaults(spark, *sources)
+    return replace(setup, retrain=args.retrain, dictionary=args.dictionary)
 
 
 def _advisor(args: Namespace) -> analysis.Advisor | None:
@@ -144,16 +157,18 @@ def _add_training(commands, command: Command, folder: str) -> ArgumentParser:
 
 
 def _add_analysis(commands, command: Command, tables: bool = False) -> ArgumentParser:
-    parser = _add_command(commands, command, "model", "output", tables=tables)
-    parser.add_argument("--labels", required=True, help="the label sheet")
-    parser.add_argument("--rules", help="the risk rule sheet; without it labels alone decide")
+    parser = _add_command(commands, command, "output", tables=tables)
+    parser.add_argument("--model", help="the model folder; by default inside the output folder")
+    parser.add_argument("--labels", help="the label sheet; without it the packaged defaults apply")
+    parser.add_argument("--rules", help="the risk rule sheet; with --labels alone, no rule applies")
     parser.add_argument("--examples", help="labelled fields to train on if no model is saved")
     parser.add_argument("--retrain", action="store_true", help="train even if a model is saved")
     parser.add_argument("--dictionary", help="a table of words for a model that is trained now")
     return parser
 
 
-def _add_advisor(parser: ArgumentParser) -> None:
+def _add_report_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--bom", action="store_true", help="mark CSV as UTF-8 for spreadsheets")
     parser.add_argument("--grader", choices=analysis.GRADERS, default="rule")
     parser.add_argument("--replies", help="the table of advisor replies, for the grader llm")
     parser.add_argument("--chat-url", help="ask this service for the replies that are missing")
@@ -189,19 +204,20 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--test-size", type=float, default=TEST_SHARE, help="a share or a count")
     parser.add_argument("--seed", type=int, default=SEED)
 
-    _add_advisor(_add_analysis(commands, analyze))
-    _add_advisor(_add_analysis(commands, analyze_uploads))
+    _add_report_options(_add_analysis(commands, analyze))
+    _add_report_options(_add_analysis(commands, analyze_uploads))
     _add_analysis(commands, analyze_scans).add_argument("--cells", required=True)
     _add_analysis(commands, analyze_tables, tables=True)
     _add_command(commands, harvest, "output", tables=True)
+    _add_command(commands, export_defaults)
     return root
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print a summary of its outcome."""
+    """Run one command and print the start of a summary. All results are in its output folder."""
     args = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         args.command(spark, args).show(SHOWN_ROWS, truncate=False)
-    except (ValueError, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError, FileExistsError, ServiceDown) as refusal:
         raise SystemExit(f"fieldsieve: {refusal}") from refusal

@@ -58,6 +58,18 @@ def describe(records: DataFrame, dictionary: DataFrame | None = None) -> DataFra
     return with_feature_text(_mask_as_names(_with_profile(masked)))
 
 
+def describe_loose(records: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
+    """`describe` for records taken literally, whose flags are text and whose samples may be empty.
+
+    A flag's token spells out its text. Afterwards the flags are those of `set_flags`.
+    """
+    spelt = records.withColumns({flag: F.lower(flag) for flag in FLAG_TOKENS})
+    masked = _with_mask(with_comment_words(spelt, dictionary), metadata_text(), "samples")
+    profiled = _with_profile(masked.withColumn("samples", F.array_remove("samples", "")))
+    described = with_feature_text(_mask_as_names(profiled))
+    return described.withColumns({flag: F.col("set_flags")[flag] for flag in FLAG_TOKENS})
+
+
 def _with_mask(records: DataFrame, *searched: Column | str) -> DataFrame:
     return with_pattern_mask(records, F.concat_ws(" ", *searched), patterns.FIELD_PATTERNS)
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsieve import defaults
 from fieldsieve.operators import advice, documents
 from fieldsieve.operators.analysis import Analyzer
 from fieldsieve.operators.grading import REVIEW_THRESHOLD
@@ -46,6 +47,20 @@ class GradingSetup:
     review_threshold: float = REVIEW_THRESHOLD
     dictionary: Source | None = None
 
+    @classmethod
+    def with_defaults(
+        cls,
+        spark: SparkSession,
+        model_dir: str,
+        label_catalog: Source | None = None,
+        risk_rules: Source | None = None,
+        examples: Source | None = None,
+    ) -> GradingSetup:
+        """A set-up in which the packaged sheets and examples stand in for those not given."""
+        given = zip(defaults.FILES, (label_catalog, risk_rules, examples))
+        sources = (defaults.packaged(spark, name) if own is None else own for name, own in given)
+        return cls(model_dir, *sources)
+
     def load(self, spark: SparkSession) -> Analyzer:
         labels = LabelCatalog.read(spark, self.label_catalog)
         book = RuleBook.read(spark, self.risk_rules)
@@ -62,18 +77,36 @@ def analyze_catalog(
     report_dir: str,
     grader: str = "rule",
     advisor: Advisor | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Analyse a field list and return the analysis.
 
     The new version of `report_dir` holds it as `analysis` (Parquet), `flat` (CSV) and `nested`
     (JSON). The grader `llm` merges in the opinions of `advisor`, a table of replies or a live
-    service, and keeps the unusable ones in `rejected_replies`.
+    service. It keeps the unusable ones in `rejected_replies`, and the number of
+    `fields_without_advice` in the version's manifest. `byte_order_mark` applies to the CSV files.
     """
     advisor = _advisor_for(grader, advisor)
     records = clean_records(read_fields(spark, fields))
     analyzer = setup.load(spark)
     with new_version(spark, report_dir) as version:
-        return _write_reports(records, ["field_id"], analyzer, advisor, version)
+        return _write_reports(records, ["field_id"], analyzer, advisor, version, byte_order_mark)
+
+
+def analyze_out_of_the_box(
+    spark: SparkSession,
+    fields: Source,
+    report_dir: str,
+    model_dir: str | None = None,
+    byte_order_mark: bool = False,
+    **own: Source,
+) -> DataFrame:
+    """`analyze_catalog` with the packaged defaults, but for your `own` sheets or `examples`.
+
+    The model is trained on the first run, and kept in `model_dir` or else beside the reports.
+    """
+    setup = GradingSetup.with_defaults(spark, model_dir or f"{report_dir}/model", **own)
+    return analyze_catalog(spark, fields, setup, report_dir, byte_order_mark=byte_order_mark)
 
 
 def analyze_uploads(
@@ -83,24 +116,25 @@ def analyze_uploads(
     report_dir: str,
     grader: str = "rule",
     advisor: Advisor | None = None,
+    byte_order_mark: bool = False,
 ) -> DataFrame:
     """Analyse every usable upload and return a summary of each upload.
 
     Reports are as for `analyze_catalog`. Their rows carry `file_id` and `record_no`, and the two
-    joined by a colon as `field_id`. Refused files are kept in `quarantine` with the cause.
+    joined by a colon as `field_id`. Beside them are the `summary`, and the refused files with their
+    cause in `quarantine`.
     """
     advisor = _advisor_for(grader, advisor)
     files = uploads.read_uploads(spark, files)
     parsed = uploads.parse_uploads(files)
-    # One upload may hold any share of the records, so they are dealt out anew for the costly part.
-    tasks = max(parsed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    rows = uploads.upload_rows(parsed).drop("label").repartition(tasks)
+    rows = uploads.upload_rows(parsed).drop("label")
     records = clean_records(rows.withColumn("field_id", F.concat_ws(":", "file_id", "record_no")))
     analyzer = setup.load(spark)
     with new_version(spark, report_dir) as version:
         uploads.refused_uploads(parsed, files).write.parquet(f"{version.path}/quarantine")
         keys = ["field_id", "file_id", "record_no"]
-        return upload_summary(_write_reports(records, keys, analyzer, advisor, version), parsed)
+        analysis = _write_reports(records, keys, analyzer, advisor, version, byte_order_mark)
+        return write_table(upload_summary(analysis, parsed), f"{version.path}/summary")
 
 
 def check_uploads(spark: SparkSession, files: Source, quarantine_dir: str) -> DataFrame:
@@ -144,7 +178,9 @@ def _analyze_with_advice(
     records: DataFrame, analyzer: Analyzer, advisor: Advisor, version: Version
 ) -> DataFrame:
     def with_advice(fields: DataFrame, replies: DataFrame) -> DataFrame:
-        parsed = materialize(advice.parse_replies(replies))
+        is_rejected = F.col("status") != "ok"
+        parsed = advice.parse_deliveries(replies)
+        parsed = materialize(parsed.withColumn("reply_text", F.when(is_rejected, parsed.reply_text)))
         advice.rejected_replies(parsed).write.parquet(f"{version.path}/rejected_replies")
         return advice.with_latest_advice(fields, parsed)
 
@@ -163,12 +199,15 @@ def _write_reports(
     analyzer: Analyzer,
     advisor: Advisor | None,
     version: Version,
+    byte_order_mark: bool,
 ) -> DataFrame:
     if advisor is None:
         analysis = analyzer.analyze(records)
     else:
         analysis = _analyze_with_advice(records, analyzer, advisor, version)
     written = write_table(analysis.drop("rule_hits"), f"{version.path}/analysis")
-    write_csv(documents.flat_report(written, keys), f"{version.path}/flat")
+    write_csv(documents.flat_report(written, keys), f"{version.path}/flat", byte_order_mark)
     write_json(documents.nested_report(written, keys), f"{version.path}/nested")
+    if advisor is not None:
+        version.details["fields_without_advice"] = written.filter("reply_id IS NULL").count()
     return written

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldsieve.operators import audits, bayes, boosts
 from fieldsieve.operators.classification import candidate_columns, classify
 from fieldsieve.operators.features import describe, with_patterns
-from fieldsieve.plans import training
+from fieldsieve.plans import loose, training
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.sources.fields import clean_records
 
@@ -86,3 +86,25 @@ def predict_broad_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         "need_review",
         "matched_patterns",
     )
+
+
+def classify_loose_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the labelled records of the JSON uploads, taken literally, and predict them all."""
+    data = Dataset(spark, data_dir)
+    files, model_dir = data.spread("catalog_files"), data.output_dir("loose-model")
+    loose.train_on_loose_records(spark, files, model_dir)
+    predictions = loose.predict_loose_records(spark, files, model_dir, data.output_dir("predictions"))
+    return predictions.select(
+        "file_id",
+        "record_no",
+        "column_name",
+        "label",
+        "feature_text",
+        "predicted_category",
+        "confidence",
+        F.col("top_candidates.category").alias("candidate_labels"),
+        F.col("top_candidates.probability").alias("candidate_probabilities"),
+        "need_review",
+        "matched_patterns",
+        "evidence_features",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from fieldsieve.operators import metrics, splitting
 from fieldsieve.plans import evaluation
 from fieldsieve.plans.learning_curves import train_on_growing_history
+from fieldsieve.plans.retraining import preview_retraining
 from fieldsieve.queries.dataset import Dataset
 from fieldsieve.sources.fields import read_examples
 
@@ -117,6 +119,15 @@ def segmentation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_segmentation(spark, annotations, TRAINING_ENDS)
 
 
+def retrain_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields graded otherwise by a model of all annotations than by one of the older ones."""
+    data = Dataset(spark, data_dir)
+    older = data.annotations().filter(F.col("labeled_at") < F.lit(TRAINING_ENDS))
+    in_use = replace(data.setup(), model_dir=data.model_dir("backtest"), examples=older)
+    new_model_dir = data.output_dir("retrained-model")
+    return preview_retraining(spark, data.catalog(), in_use, data.annotations(), new_model_dir)
+
+
 def _backtest(data: Dataset) -> evaluation.Backtest:
     labels, model_dir = data.table("label_catalog"), data.model_dir("backtest")
     return evaluation.backtest(data.spark, data.annotations(), labels, TRAINING_ENDS, model_dir)

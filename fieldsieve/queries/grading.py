@@ -64,6 +64,23 @@ def analyze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("field_id", *VERDICT_COLUMNS)
 
 
+def analyze_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify and grade the catalogue with nothing but the packaged sheets and examples."""
+    data = Dataset(spark, data_dir)
+    return analysis.analyze_out_of_the_box(spark, data.catalog(), data.output_dir("report")).select(
+        "field_id",
+        "table_name",
+        "column_name",
+        "matched_patterns",
+        "label_id",
+        "classification_confidence",
+        "level",
+        "requires_review",
+        "matched_rules",
+        "controls",
+    )
+
+
 def analyze_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every upload from raw text to reports, and count its fields by level."""
     data = Dataset(spark, data_dir)
