@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +11,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
 # Pieces of this size keep NumPy's temporary arrays in the processor's cache.
 PIECE_BYTES = 1 << 19
-ROWS_AT_ONCE = 256
 SUM_SLICE_VALUES = 1 << 15
 SUM_FAN_IN = 1024
 PARTIAL_SUMS = "slice long, team long, values binary"
@@ -64,25 +60,6 @@ def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(ByValue())
 
 
-def map_rows(
-    rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str
-) -> DataFrame:
-    """Stream each partition through `transform` as dicts, holding only a few of them at a time."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Batches) -> Batches:
-        results = transform(
-            row
-            for batch in batches
-            for start in range(0, len(batch), ROWS_AT_ONCE)
-            for row in batch.slice(start, ROWS_AT_ONCE).to_pylist()
-        )
-        while chunk := list(islice(results, ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    return rows.mapInArrow(run, schema)
-
-
 def sum_over_rows(
     rows: DataFrame,
     add_batch: Callable[[np.ndarray, pa.RecordBatch], None],

@@ -17,9 +17,9 @@ from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
-from fieldsieve.llm.batches import map_rows
 from fieldsieve.llm.tables import shuffle_partitions, store
 from fieldsieve.llm.warc_format import compress, decompress, new_file, open_file
+from fieldsieve.operators.scale import map_rows
 
 BLOCK_LINES = 256
 # Directories keep this much of a line. A longer prefix is settled within the blocks.
