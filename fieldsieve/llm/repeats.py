@@ -49,7 +49,7 @@ class Manifest:
 
     min_length: int
     buckets: int
-    next_part: int = 0
+    last_row: int = -1
     arrivals: list[str] = field(default_factory=list)
     levels: dict[str, int] = field(default_factory=dict)
 
@@ -92,7 +92,7 @@ class RepeatIndex:
         slabs = texts.mapInArrow(suffixes.pack_slabs, suffixes.SLABS)
         with new_version(self.spark, self.folder) as version:
             path = f"{version.path}/slabs"
-            staged = Staged.write(slabs, path, manifest.buckets, manifest.next_part).table
+            staged = Staged.write(slabs, path, manifest.buckets, manifest.last_row).table
             sampled = staged.mapInArrow(manifest.windows.sample, suffixes.SAMPLED_SUFFIXES)
             sampled = store(sampled, "suffixes")
 
@@ -104,7 +104,8 @@ class RepeatIndex:
             write_compressed(union_all(matches).distinct(), f"{version.path}/matches")
 
             manifest.arrivals.append(version.name)
-            manifest.next_part = staged.agg(F.max("part") + 1).first()[0] or manifest.next_part
+            last_row = F.greatest(F.max("row"), F.lit(manifest.last_row))
+            manifest.last_row = staged.agg(last_row).first()[0]
             version.details = asdict(manifest)
 
     def _add_batch(self, manifest: Manifest, sampled: DataFrame, name: str) -> list[DataFrame]:

@@ -1,6 +1,6 @@
 """Sampled suffixes of slabs of text: the work that suffix-array deduplication does inside tasks.
 
-A *slab* is a few megabytes of whole documents end to end. A *window* is a string of `min_length`
+A *slab* is some whole documents end to end, stored as one row. A *window* is a string of `min_length`
 bytes within one document. Its *anchor* is the position, among those that leave `depth` bytes of the
 window, whose first bytes have the smallest hash (a minimizer). Equal windows therefore have equal
 suffixes at their anchors, and only anchored suffixes need sorting (Grabowski and Raniszewski, 2015).
@@ -19,7 +19,8 @@ import xxhash
 from fieldsieve.llm.batches import Batches, concatenated, eight_bytes_at, pieces, places_within
 from fieldsieve.llm.words import LOW_BYTES, mix
 
-SLAB_BYTES = 2 << 20
+# Larger rows would be allocated outside the young generation of the JVM, and make its heap grow.
+SLAB_BYTES = 1 << 18
 WINDOWS_AT_ONCE = 1 << 15
 LOW_HALF = np.uint64(0xFFFFFFFF)
 

@@ -6,11 +6,12 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsieve.functions.arrays import constant
 from fieldsieve.session import scratch_folder
 
 # `monotonically_increasing_id` counts rows in this many low bits, and partitions above them.
@@ -70,19 +71,19 @@ class Staged:
     """Wide records that stay where they were written, while findings about them travel.
 
     `table` has each input row as `record`, and a unique `row` number that tells even identical
-    rows apart. It is bucketed by `part`, the task that wrote the row, so that neither staging nor
-    `attach` shuffles a record.
+    rows apart. It is bucketed by `part`, which follows from the task that wrote the row, so that
+    neither staging nor `attach` shuffles a record.
     """
 
     table: DataFrame
     buckets: int
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str, buckets: int, first_part: int = 0) -> Staged:
-        """Stage `rows` at `path`. Tables with different parts have different row numbers."""
-        number = F.monotonically_increasing_id() + (first_part << ROW_BITS)
+    def write(cls, rows: DataFrame, path: str, buckets: int, after_row: int = -1) -> Staged:
+        """Stage `rows` at `path`, with numbers above `after_row`."""
+        number = F.monotonically_increasing_id() + (((after_row >> ROW_BITS) + 1) << ROW_BITS)
         numbered = rows.select(number.alias("row"), F.struct("*").alias("record"))
-        table = numbered.withColumn("part", F.shiftright("row", ROW_BITS))
+        table = numbered.withColumn("part", _part_of_row(rows.sparkSession, buckets))
         write_bucketed(table, path, "part", buckets)
         schema = table.schema.toNullable().toDDL()
         return cls(read_bucketed(rows.sparkSession, path, schema, "part", buckets), buckets)
@@ -90,9 +91,10 @@ class Staged:
     def attach(self, notes: DataFrame) -> DataFrame:
         """Every `row` and `record`, with the other columns of its `notes` as an unordered list."""
         note = F.struct(*(name for name in notes.columns if name != "row"))
-        routed = notes.select(F.shiftright("row", ROW_BITS).alias("part"), "row", note.alias("note"))
         lists = (
-            routed.repartition(self.buckets, "part")
+            notes.select("row", note.alias("note"))
+            .withColumn("part", _part_of_row(notes.sparkSession, self.buckets))
+            .repartition(self.buckets, "part")
             .groupBy("part", "row")
             .agg(F.collect_list("note").alias("notes"))
         )
@@ -106,6 +108,15 @@ class Staged:
         return merged.select("row", "record", F.coalesce("notes", F.array()).alias("notes"))
 
 
+@cache
+def _part_of_row(spark: SparkSession, buckets: int) -> Column:
+    """A number that Spark's hash puts in bucket n for the rows of task n, which evens them out."""
+    bucket = F.pmod(F.hash("id"), F.lit(buckets))
+    firsts = spark.range(buckets * 32).groupBy(bucket).agg(F.min("id")).collect()
+    parts = constant([first for _, first in sorted(firsts)], "long")
+    return parts[F.shiftright("row", ROW_BITS) % len(firsts)]
+
+
 def stage(rows: DataFrame, purpose: str) -> Staged:
     """Stage `rows` in the shared folder."""
     spark = rows.sparkSession
