@@ -100,6 +100,15 @@ def test_half_an_item_is_a_leak_only_with_its_answer(spark):
     assert tuples(flags.filter("contaminated").select("doc_id", "answer_found")) == [(1, True)]
 
 
+def test_a_short_item_is_found_amid_a_stutter_and_in_a_flood_of_near_copies(spark):
+    short, flooded = prose(-3.5, 14), prose(-4.5, 20)
+    rows = [(n, "buy " * (40 + n) + short + " now" * 40) for n in range(16)]
+    rows += [(100 + n, f"{prose(0, 16)} {flooded} {prose(n, 10)}") for n in range(200)]
+    docs = table(spark, rows + [(1000 + n, prose(n + 0.5, 200)) for n in range(400)])
+    flags = flag_contamination(docs, table(spark, [(1, short, ""), (2, flooded, "")], ITEMS))
+    assert {row.doc_id for row in flags.filter("contaminated").collect()} == dict(rows).keys()
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     first, second = prose(-1.5, 40), prose(-2.5, 25)
     items = [(1, first, None), (1, first, None), (None, second, ""), (3, None, None), (4, "ka lo", "")]
