@@ -20,6 +20,37 @@ from fieldsieve.queries.dataset import Dataset
 SHARDS = 8
 BASE_KINDS = ("email", "ip", "card", "phone")
 
+# Second statements of two queries, in DuckDB's SQL, which the tests compare them with.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha1(coalesce(html, '')) AS payload_digest
+    FROM pages
+), targets AS (
+    SELECT *, max(page_id) FILTER (payload_bytes >= 1000) OVER (PARTITION BY payload_digest) AS target
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+    if(target <> page_id, 'revisit', 'response') AS record_type, nullif(target, page_id) AS refers_to
+FROM targets
+"""
+REPEATED_PASSAGES_SQL = """
+WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes FROM documents),
+windows AS (SELECT *, unnest(range(1, octet_length(bytes) - 398)) AS start FROM texts),
+hashed AS (SELECT doc_id, start, hash(bytes[start:start + 399]) AS digest FROM windows),
+repeated AS (SELECT doc_id, start FROM hashed QUALIFY count(*) OVER (PARTITION BY digest) > 1),
+stops AS (FROM repeated UNION ALL SELECT doc_id, octet_length(bytes) + 1 FROM texts),
+gaps AS (
+    SELECT doc_id, lag(start + 400, 1, 1) OVER (PARTITION BY doc_id ORDER BY start) AS low, start
+    FROM stops QUALIFY low < start OR low = 1
+)
+SELECT doc_id, any_value(octet_length(bytes)) AS n_bytes,
+    (n_bytes - sum(start - low))::BIGINT AS n_removed,
+    count(*) FILTER (start <= octet_length(bytes)) AS n_spans,
+    sha256(unhex(string_agg(hex(bytes[low:start - 1]), '' ORDER BY low))) AS kept_sha256
+FROM gaps JOIN texts USING (doc_id) GROUP BY doc_id
+"""
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight, and whether resampling towards good text selects it."""
@@ -55,7 +86,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha1("payload").alias("payload_digest"),
         "record_type",
         "refers_to",
-        "url",
     )
 
 

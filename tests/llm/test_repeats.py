@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 from collections import Counter
 
 import pytest
 
-from fieldsieve.llm.queries import repeated_passages
+from fieldsieve.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from fieldsieve.llm.repeats import RepeatIndex, remove_repeats
 from tests.llm.support import plan_of, prose, table, tuples, unordered, with_clashing_columns
+from tests.support import assert_same_rows, duckdb_over, rows_of, sql_rows
 
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -89,11 +89,7 @@ def test_no_documents_give_no_rows(spark):
     assert remove_repeats(table(spark, []), min_length=5, batches=1).count() == 0
 
 
-def test_the_query_digests_what_remains(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    rows = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
-    expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(rows, 400)
-    ]
-    assert tuples(repeated_passages(spark, folder)) == unordered(expected)
+def test_the_query_agrees_with_its_statement(spark, data_dir):
+    expected = sql_rows(duckdb_over(data_dir), REPEATED_PASSAGES_SQL)
+    assert {min(row["n_spans"], 2) for row in expected} == {0, 1, 2}
+    assert_same_rows(rows_of(repeated_passages(spark, data_dir)), expected)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import gzip
-import hashlib
 import re
 from datetime import UTC, datetime
 
 import pytest
 
-from fieldsieve.llm.queries import archived_pages
+from fieldsieve.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from fieldsieve.llm.warc import WebArchive, write_archive
 from fieldsieve.llm.warc_format import compress, parse_record, url_key
 from tests.llm.support import prose, table, tuples, unordered, with_clashing_columns
+from tests.support import assert_same_rows, duckdb_over, rows_of, sql_rows
 
 PAGES = "page_id long, url string, html string"
 LARGE, SMALL = "é" * 500, "x" * 999
@@ -98,8 +98,6 @@ def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert archive.read_urls(table(spark, [("http://example.org/",)], "url string")).count() == 0
 
 
-def test_the_query_digests_what_was_read(spark, data_dir):
-    pages = spark.read.parquet(f"{data_dir}/pages.parquet").collect()
-    payloads = [(page.page_id, (page.html or "").encode()) for page in pages]
-    read = archived_pages(spark, data_dir).select("page_id", "payload_bytes", "payload_digest")
-    assert tuples(read) == unordered((n, len(p), hashlib.sha1(p).hexdigest()) for n, p in payloads)
+def test_the_query_agrees_with_its_statement(spark, data_dir):
+    expected = sql_rows(duckdb_over(data_dir), ARCHIVED_PAGES_SQL)
+    assert_same_rows(rows_of(archived_pages(spark, data_dir)), expected)
