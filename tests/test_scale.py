@@ -22,7 +22,7 @@ from fieldsieve.queries.dataset import Dataset
 from fieldsieve.session import shared_folder
 from fieldsieve.sources.fields import clean_records
 from fieldsieve.sources.sheets import RuleBook
-from tests.support import assert_same_rows, physical_plan, records_of, rows_of, sheet_of
+from tests.support import assert_same_rows, by_key, physical_plan, records_of, rows_of, sheet_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
