@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -69,13 +70,17 @@ def test_retrieval_finds_nine_tenths_of_what_checking_every_pair_finds(spark):
     corpus = texts + [prose(1000 + n, 500) for n in range(300)]
     space = fit_latent_space(table(spark, list(enumerate(corpus))))
     words, benchmark = lower_case_words(pa.array(texts)), table(spark, items, ITEMS).toArrow()
+    search = ItemSearch(benchmark, space, LeakSettings())
 
-    def found(settings: LeakSettings) -> set:
-        return {leak[:2] for leak in ItemSearch(benchmark, space, settings).leaks(words, space)}
+    def overlap(text: int, item: int) -> float:
+        own, weights = search.words.of_text(item), search.weights.of_text(item)
+        return common_subsequence_weight(own, weights, words.of_text(text)) / weights.sum()
 
-    by_brute_force = found(LeakSettings(min_cosine=-10))
+    by_brute_force = {pair for pair in product(range(240), range(20)) if overlap(*pair) >= 0.6}
     assert by_brute_force == {(n, n % 20) for n in range(240)}
-    assert len(found(LeakSettings())) >= 0.9 * len(by_brute_force)
+    found = {leak[:2] for leak in search.leaks(words, space)}
+    assert found <= by_brute_force
+    assert len(found) >= 0.9 * len(by_brute_force)
 
 
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, data_dir):
