@@ -23,6 +23,7 @@ from fieldsieve.llm.words import Tokens, bucket_of, mix, tokenize
 from fieldsieve.operators.scale import rows_at_ranks
 
 TEXT_START, ECHO = mix(np.array([1, 2], np.uint64))
+HELD_OUT_ONE_IN = 4
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ class ImportanceModel:
             for piece in pieces(texts):
                 tokens = tokenize(texts[piece], keep_marks=True)
                 counts = tokens.counts
-                per_token = log_ratios.value[ngram_buckets(tokens, settings.bucket_bits)].sum(axis=0)
+                buckets = ngram_buckets(tokens, settings.bucket_bits)
+                per_token = log_ratios.value[buckets].sum(axis=0)
                 owners = np.repeat(np.arange(len(counts)), counts)
                 totals = np.bincount(owners, per_token, len(counts))
                 weights[piece] = totals / np.maximum(counts / settings.example_tokens, 1)
@@ -157,11 +159,11 @@ def gumbel_top_k(docs: DataFrame, model: ImportanceModel, weighed: DataFrame, k:
 def estimate_good_documents(weighed: DataFrame, judged: DataFrame) -> int:
     """How many rows lie above the lowest weight that best parts the good labels from the bad.
 
-    Labels are counted by whole log weights, whose range the example length bounds.
+    `judged` gives each label the `gain` from dropping its document. These are added up by whole log
+    weights, whose range the example length bounds.
     """
     step = F.ceil("log_weight")
-    gain = F.sum(F.when(F.col("is_good"), -1).otherwise(1))
-    by_step = sorted(weighed.join(judged, "doc_id").groupBy(step).agg(gain).collect())
+    by_step = sorted(weighed.join(judged, "doc_id").groupBy(step).agg(F.sum("gain")).collect())
     dropped_steps = int(np.argmax(np.cumsum([0, *(gain for _, gain in by_step)])))
     if dropped_steps in (0, len(by_step)):
         return weighed.count()
@@ -187,7 +189,16 @@ def resample_by_quality(
     if share is not None and not 0 <= share <= 1:
         raise ValueError("The share to keep must be between 0 and 1")
     judged = labels.select("doc_id", (F.col("quality") == 1).alias("is_good")).dropna().distinct()
-    model = fit_importance_model(docs, judged.filter("is_good"), settings)
+    # The target's own documents weigh more than others as good. A cut is therefore judged on good
+    # ones that are held out, each standing for several.
+    is_good = F.col("is_good")
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.lit(HELD_OUT_ONE_IN))
+    is_held_out = (draw == 0) & F.lit(share is None)
+    model = fit_importance_model(docs, judged.filter(is_good & ~is_held_out), settings)
     weighed = weigh_documents(docs, model)
-    k = estimate_good_documents(weighed, judged) if share is None else round(share * weighed.count())
+    if share is None:
+        gain = F.when(~is_good, 1).when(is_held_out, -HELD_OUT_ONE_IN).otherwise(-1)
+        k = estimate_good_documents(weighed, judged.withColumn("gain", gain))
+    else:
+        k = round(share * weighed.count())
     return gumbel_top_k(docs, model, weighed, k)
