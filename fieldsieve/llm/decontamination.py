@@ -38,7 +38,7 @@ class LeakSettings:
         subsequence with the text must reach.
     min_overlap_with_answer: the share that suffices if the item's answer is there too.
     min_item_words: shorter items are not sought, as they occur by chance.
-    block_bytes: items are broadcast in blocks of about this size, each for one pass over the corpus.
+    block_bytes: items are broadcast in blocks of about this size, for one corpus pass each.
     """
 
     min_cosine: float = 0.55
@@ -67,40 +67,40 @@ class ItemSearch:
         self.ids = items["item_id"].to_pylist()
         self.words = lower_case_words(items["text"].combine_chunks())
         self.answers = lower_case_words(items["answer"].combine_chunks())
-        self.weights = Tokens(space.weights(self.words.hashes), self.words.bounds)
-        self.queries = space.embed(self.words)
+        self.weights = space.weights(self.words.hashes)
+        self.queries = list(space.embed(self.words))
 
-        lengths = self.words.counts[self.queries.owners]
+        lengths = self.words.counts
         filled = np.minimum(lengths / space.settings.passage_words, 1)
+        lowered = settings.min_cosine * np.sqrt(filled)
         is_sought = lengths >= settings.min_item_words
-        self.min_cosines = np.where(is_sought, settings.min_cosine * np.sqrt(filled), np.inf)
+        self.min_cosines = np.where(is_sought, lowered, np.inf).astype(np.float32)
 
     def leaks(self, texts: Tokens, space: LatentSpace) -> Iterator[tuple]:
-        """The text's index, item id, cosine, overlap and answer check of each confirmed candidate."""
+        """The text's index, item id, cosine, overlap and answer check of each confirmed leak."""
         for text, item, start, cosine in self._candidates(texts, space):
-            words, weights = self.words.of_text(item), self.weights.of_text(item)
+            words, weights = self.words.of_text(item), self.weights[self.words.span(item)]
             slack = space.settings.passage_words + len(words) // 4
             nearby = texts.of_text(text)[max(start - slack, 0) : start + len(words) + slack]
-            overlap = min(common_subsequence_weight(words, weights, nearby) / weights.sum(), 1.0)
+            overlap = round(common_subsequence_weight(words, weights / weights.sum(), nearby), 4)
             if overlap >= self.settings.min_overlap_with_answer:
                 answer_found = self._answer(item).tobytes() in nearby.tobytes()
                 if answer_found or overlap >= self.settings.min_overlap:
-                    yield text, self.ids[item], round(cosine, 4), round(float(overlap), 4), answer_found
+                    yield text, self.ids[item], round(cosine, 4), overlap, answer_found
 
     def _candidates(self, texts: Tokens, space: LatentSpace) -> Iterator[tuple]:
         """Text, item, the word of the text at which the item would start, and the cosine."""
-        passages, queries = space.embed(texts), self.queries
-        for first in range(0, len(queries.owners), QUERIES_AT_ONCE):
-            block = slice(first, first + QUERIES_AT_ONCE)
-            cosines = passages.vectors @ queries.vectors[block].T
-            close = np.flatnonzero(cosines >= self.min_cosines[block].astype(np.float32))
-            passage, query = np.divmod(close, cosines.shape[1])
-            yield from zip(
-                passages.owners[passage].tolist(),
-                queries.owners[block][query].tolist(),
-                (passages.starts[passage] - queries.starts[block][query]).tolist(),
-                cosines[passage, query].tolist(),
-            )
+        for passages in space.embed(texts):
+            for queries in self.queries:
+                cosines = passages.vectors @ queries.vectors.T
+                close = np.flatnonzero(cosines >= self.min_cosines[queries.owners])
+                passage, query = np.divmod(close, cosines.shape[1])
+                yield from zip(
+                    passages.owners[passage].tolist(),
+                    queries.owners[query].tolist(),
+                    (passages.starts[passage] - queries.starts[query]).tolist(),
+                    cosines[passage, query].tolist(),
+                )
 
     def _answer(self, item: int) -> np.ndarray:
         """Without a stated answer an item is taken as a completion task, answered by its end."""
@@ -113,7 +113,7 @@ def find_leaks(
 ) -> DataFrame:
     """One row of `LEAKS` for each distinct text, known by its hash, and each item that it leaks.
 
-    `benchmark` has `item_id`, `text` and perhaps `answer`. Letter case and punctuation do not count.
+    `benchmark` has `item_id`, `text` and perhaps `answer`. Case and punctuation do not count.
     """
     texts = docs.select(_text_hash().alias("text_hash"), _readable("text"))
     space = fit_latent_space(texts, settings.latent)

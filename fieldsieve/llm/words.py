@@ -35,8 +35,11 @@ class Tokens:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def span(self, index: int) -> slice:
+        return slice(self.bounds[index], self.bounds[index + 1])
+
     def of_text(self, index: int) -> np.ndarray:
-        return self.hashes[self.bounds[index] : self.bounds[index + 1]]
+        return self.hashes[self.span(index)]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -66,7 +69,8 @@ def tokenize(texts: pa.Array, keep_marks: bool) -> Tokens:
     run_kinds = kinds[cuts[:-1]]
     runs = np.flatnonzero(run_kinds != SPACE if keep_marks else run_kinds == LETTER)
     starts = cuts[runs]
-    return Tokens(_hash_runs(data, starts, cuts[runs + 1] - starts), np.searchsorted(starts, bounds))
+    hashes = _hash_runs(data, starts, cuts[runs + 1] - starts)
+    return Tokens(hashes, np.searchsorted(starts, bounds))
 
 
 def _classify_wide_characters(data: np.ndarray, kinds: np.ndarray, is_cut: np.ndarray) -> None:

@@ -55,7 +55,7 @@ def test_texts_on_one_topic_are_close_without_sharing_a_word(spark):
     docs = table(spark, [(n, " ".join(draw.sample(topics[n % 4], 16))) for n in range(400)])
     space = fit_latent_space(docs, LatentSettings(bucket_bits=14, rank=4))
     probes = [" ".join(words) for words in (topics[0][:8], topics[0][8:16], topics[1][:8])]
-    first, same_topic, other_topic = space.embed(lower_case_words(pa.array(probes))).vectors
+    first, same_topic, other_topic = next(space.embed(lower_case_words(pa.array(probes)))).vectors
     assert first @ same_topic > 0.95
     assert abs(first @ other_topic) < 0.2
 
@@ -73,7 +73,7 @@ def test_retrieval_finds_nine_tenths_of_what_checking_every_pair_finds(spark):
     search = ItemSearch(benchmark, space, LeakSettings())
 
     def overlap(text: int, item: int) -> float:
-        own, weights = search.words.of_text(item), search.weights.of_text(item)
+        own, weights = search.words.of_text(item), search.weights[search.words.span(item)]
         return common_subsequence_weight(own, weights, words.of_text(text)) / weights.sum()
 
     by_brute_force = {pair for pair in product(range(240), range(20)) if overlap(*pair) >= 0.6}
