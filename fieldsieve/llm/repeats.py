@@ -3,7 +3,7 @@
 Each new batch of text gets its own sorted array of sampled suffixes. It is merge-scanned against
 the arrays already there, the *levels*, and levels of about equal size are then merged. So there are
 logarithmically many levels, and no suffix is rewritten more than logarithmically often (Bentley and
-Saxe, 1980). All levels are dealt into the same buckets, so neither scans nor merges shuffle.
+Saxe, 1980). All levels are dealt into the same buckets, so a scan shuffles none of them.
 Suffixes that agree as far as they are sorted are *matches*; checking the windows around them makes
 the result exact. `suffixes` explains the terms.
 """
@@ -60,7 +60,7 @@ class Manifest:
 
 @dataclass(frozen=True)
 class RepeatIndex:
-    """A growing corpus and its suffix arrays in `folder`. An addition that fails leaves no trace."""
+    """A growing corpus and its suffix arrays in `folder`. A failed addition changes nothing."""
 
     spark: SparkSession
     folder: str
@@ -110,28 +110,32 @@ class RepeatIndex:
 
     def _add_batch(self, manifest: Manifest, sampled: DataFrame, name: str) -> list[DataFrame]:
         """Sort a batch into a new level, and return the runs that it makes matches."""
-        dealt = sampled.select("suffix", *RUN_COLUMNS).repartition(manifest.buckets, "suffix")
-        write_bucketed(dealt, f"{self.folder}/{name}", "suffix", manifest.buckets)
+        self._write_level(manifest, sampled.select("suffix", *RUN_COLUMNS), name)
         newest = self._level(manifest, name)
         if not (size := newest.count()):
             return []
 
-        levels = {older: self._level(manifest, older) for older in manifest.levels}
         matches = [_merge_scan(newest, newest.groupBy("suffix").count().filter("count > 1"))]
-        for level in levels.values():
+        for level in (self._level(manifest, older) for older in manifest.levels):
             matches += [_merge_scan(newest, level), _merge_scan(level, newest)]
 
-        merging = [newest]
+        merging = [name]
         while manifest.levels and min(manifest.levels.values()) <= EQUAL_SIZE_RATIO * size:
             older, older_size = manifest.levels.popitem()
-            merging.append(levels[older])
+            merging.append(older)
             size += older_size
         if len(merging) > 1:
             name += "-merged"
-            write_bucketed(union_all(merging), f"{self.folder}/{name}", "suffix", manifest.buckets)
+            paths = (f"{self.folder}/{level}" for level in merging)
+            self._write_level(manifest, self.spark.read.schema(LEVEL_SCHEMA).parquet(*paths), name)
         manifest.levels[name] = size
         return matches
 
+    def _write_level(self, manifest: Manifest, rows: DataFrame, name: str) -> None:
+        """Write one sorted array for each bucket."""
+        dealt = rows.repartition(manifest.buckets, "suffix")
+        write_bucketed(dealt, f"{self.folder}/{name}", "suffix", manifest.buckets)
+
     def _level(self, manifest: Manifest, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
         return read_bucketed(self.spark, path, LEVEL_SCHEMA, "suffix", manifest.buckets)

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from fieldsieve.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
@@ -78,6 +79,10 @@ def test_an_index_grows_batch_by_batch_and_keeps_few_levels(spark, tmp_path):
         reopened.add(table(spark, batch))
         level_counts.append(len(reopened.manifest().levels))
     assert level_counts == [1, 1, 2, 1]
+    (level,) = reopened.manifest().levels
+    arrays = [pq.read_table(file)["suffix"].to_pylist() for file in tmp_path.glob(f"{level}/part*")]
+    assert len(arrays) == reopened.manifest().buckets
+    assert all(array == sorted(array) for array in arrays)
     trimmed = reopened.deduplicated()
     assert "Bucketed: true" in plan_of(trimmed)
     assert plain(trimmed) == brute_force(rows, 40)
