@@ -34,7 +34,8 @@ class LineDedup:
 
     documents: for every row `doc_id`, the remaining `text`, `n_lines`, `n_removed`, `n_links` and
         `matches`. That lists each line with a copy or a link: its `line_no`, from 0, its class as
-        `class_doc_id` and `class_line_no`, the class's `n_copies` and `n_links`, and `is_removed`.
+        `class_doc_id` and `class_line_no`, the class's `n_copies` and `n_links`, the first line
+        within the threshold as `earliest_doc_id` and `earliest_line_no`, and `is_removed`.
     links: every pair of classes within the threshold: `doc_id` and `line_no` of the earlier,
         `later_doc_id`, `later_line_no` and their `distance`.
     """
@@ -176,7 +177,7 @@ def _histogram_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
 
     histogram = F.aggregate(F.split("text", ""), F.lit(0).cast("long"), add)
     entries = (
-        texts.repartition(shuffle_partitions(texts.sparkSession), "line")
+        texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64("line"))
         .select("line", histogram.alias("histogram"))
         .select("*", F.inline(constant(deletions, "struct<weight: long, taken: long>")))
         .withColumn("key", (F.col("histogram") - F.col("weight")).bitwiseAND(HISTOGRAM_MASK))
@@ -218,27 +219,28 @@ def _verified(pairs: DataFrame, texts: DataFrame, distance: Column, max_edits: i
 
 def _matches(occurrences: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
     """A note on every line that has a copy or a link."""
-    ends = links.select(F.explode(F.array("earlier.line", "later.line")).alias("line"), "later")
+    ends = links.select(F.explode(F.array("earlier.line", "later.line")).alias("line"), "earlier")
     linked = ends.groupBy("line").agg(
-        F.count("*").alias("n_links"),
-        F.max(F.col("line") == F.col("later.line")).alias("has_earlier"),
+        F.count("*").alias("n_links"), F.min("earlier.place").alias("earliest")
     )
     matched = (
         classes.join(linked, "line", "left")
-        .fillna({"n_links": 0, "has_earlier": False})
+        .fillna({"n_links": 0})
         .filter("n_copies > 1 OR n_links > 0")
-        .withColumnRenamed("place", "first")
+        .withColumn("earliest", F.coalesce("earliest", "place"))
     )
-    is_copy = (F.col("row") != F.col("first.row")) | (F.col("line_no") != F.col("first.line_no"))
+    earliest = F.col("earliest")
     lines = occurrences.select("hash", "check", "place.row", "place.line_no")
     return lines.join(matched, ["hash", "check"]).select(
         "row",
         "line_no",
-        F.col("first.doc_id").alias("class_doc_id"),
-        F.col("first.line_no").alias("class_line_no"),
+        F.col("place.doc_id").alias("class_doc_id"),
+        F.col("place.line_no").alias("class_line_no"),
         "n_copies",
         "n_links",
-        (is_copy | F.col("has_earlier")).alias("is_removed"),
+        earliest.doc_id.alias("earliest_doc_id"),
+        earliest.line_no.alias("earliest_line_no"),
+        ((lines.row != earliest.row) | (lines.line_no != earliest.line_no)).alias("is_removed"),
     )
 
 
