@@ -6,46 +6,59 @@ similarity of the two phrase sets stands in for that, and is estimated from thei
 
 from __future__ import annotations
 
+from functools import lru_cache, partial
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.arrays import bind
 from fieldsieve.llm.columns import bytes_of, text_of
+from fieldsieve.llm.words import bucket_of, mix
 
 SIGNATURE_SIZE = 128
 SEPARATOR = "-"
+PRIME = 2**63 - 25
+RECENT_TEXTS = 8
+
 
+def dictionary_phrases(text: bytes) -> set[int]:
+    """The LZ78 dictionary: each phrase is the shortest piece that is not yet in it.
 
-def dictionary_phrases(text: bytes) -> set[bytes]:
-    """The LZ78 dictionary: each phrase is the shortest piece that is not yet in it."""
-    phrases: set[bytes] = set()
-    start = 0
-    for end in range(1, len(text) + 1):
-        if (phrase := text[start:end]) not in phrases:
+    A phrase is held as the number whose digits in base 256 are a 1 and then its bytes.
+    """
+    phrases: set[int] = set()
+    phrase = 1
+    for byte in text:
+        phrase = phrase * 256 + byte
+        if phrase not in phrases:
             phrases.add(phrase)
-            start = end
+            phrase = 1
     return phrases
 
 
 def signature(text: bytes, size: int = SIGNATURE_SIZE) -> str:
     """The `size` smallest 32-bit hashes of the phrases, ascending, in hex."""
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, dictionary_phrases(text)), np.int64)
-    hashes.sort()
+    residues = np.array([phrase % PRIME for phrase in dictionary_phrases(text)], np.int64)
+    hashes = np.sort(bucket_of(mix(residues.view(np.uint64)), 32))
     smallest = hashes[np.diff(hashes, prepend=-1) > 0][:size]
     return smallest.astype(">u4").tobytes().hex(SEPARATOR, 4)
 
 
-def phrase_fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
-    """The `signature` of a whole text. Null counts as empty, and has the empty fingerprint."""
+def phrase_fingerprints(*texts: Column | str, size: int = SIGNATURE_SIZE) -> Column:
+    """The list of the `signature`s of some whole texts. Null and empty texts have the empty one.
+
+    A text that was met a few rows before, in any of the columns, is not parsed again.
+    """
 
-    @F.arrow_udf("string")
-    def signatures(texts: pa.Array) -> pa.Array:
-        return pa.array([signature(text.as_py(), size) for text in texts], pa.string())
+    @F.arrow_udf("array<string>")
+    def signatures(*columns: pa.Array) -> pa.Array:
+        signature_of = lru_cache(RECENT_TEXTS)(partial(signature, size=size))
+        rows = ([signature_of(text.as_py()) for text in row] for row in zip(*columns))
+        return pa.array(rows, pa.list_(pa.string()))
 
-    return signatures(bytes_of(text))
+    return signatures(*map(bytes_of, texts))
 
 
 def likeness(left: Column | str, right: Column | str, size: int = SIGNATURE_SIZE) -> Column:
@@ -74,4 +87,4 @@ def fingerprint_documents(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFr
     Rows are independent of each other: equal texts get equal fingerprints, null ids and repeated
     rows pass through, and no input gives no rows.
     """
-    return docs.withColumn("fingerprint", phrase_fingerprint("text", size))
+    return docs.withColumn("fingerprint", phrase_fingerprints("text", size=size)[0])

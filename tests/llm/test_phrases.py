@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from fieldsieve.llm.phrases import dictionary_phrases, fingerprint_documents, likeness, phrase_fingerprint
+from fieldsieve.llm.phrases import (
+    dictionary_phrases,
+    fingerprint_documents,
+    likeness,
+    phrase_fingerprints,
+)
 from tests.llm.support import prose, table, with_clashing_columns
 
 
@@ -14,12 +19,14 @@ def jaccard(left: str, right: str) -> float:
 
 
 def estimates(spark, pairs: list[tuple]) -> list[float]:
-    compared = likeness(phrase_fingerprint("a"), phrase_fingerprint("b"))
+    both = phrase_fingerprints("a", "b")
+    compared = likeness(both[0], both[1])
     return [row[0] for row in table(spark, pairs, "a string, b string").select(compared).collect()]
 
 
 def test_each_phrase_is_the_shortest_new_one():
-    assert dictionary_phrases(b"abababaab") == {b"a", b"b", b"ab", b"aba"}
+    phrases = {int.from_bytes(b"\1" + phrase) for phrase in (b"a", b"b", b"ab", b"aba")}
+    assert dictionary_phrases(b"abababaab") == phrases
 
 
 def test_likeness_is_exact_for_small_dictionaries(spark):
@@ -30,7 +37,9 @@ def test_likeness_is_exact_for_small_dictionaries(spark):
 
 def test_likeness_estimates_that_of_large_dictionaries(spark):
     text = prose(1, 2000)
-    pairs = [(text, text[: len(text) * kept // 4] + prose(2, 2000 - 500 * kept)) for kept in range(5)]
+    pairs = [
+        (text, text[: len(text) * kept // 4] + prose(2, 2000 - 500 * kept)) for kept in range(5)
+    ]
     estimated = estimates(spark, pairs)
     assert estimated == pytest.approx([jaccard(*pair) for pair in pairs], abs=0.12)
     assert estimated[0] < estimated[2] < estimated[4] == 1.0
