@@ -58,7 +58,7 @@ class CaptureIndex:
     def search(self, prefixes: DataFrame) -> DataFrame:
         """For each distinct `prefix`, every `line` that starts with it.
 
-        The blocks to read are dealt out anew, so a prefix with very many lines is read by many tasks.
+        The blocks to read are dealt out anew, so many tasks share a prefix with very many lines.
         """
         wanted = _range_sorted(store(prefixes.select("prefix").distinct(), "prefixes"), "prefix")
         schema = "prefix string, shard string, offset long, length long"
@@ -84,7 +84,8 @@ class CaptureIndex:
         return [key for key, _, _ in entries], [(int(at), int(size)) for _, at, size in entries]
 
     def _find_lines(self, rows: Iterator[dict]) -> Iterator[dict]:
-        for (shard, offset, length), group in groupby(rows, itemgetter("shard", "offset", "length")):
+        by_block = groupby(rows, itemgetter("shard", "offset", "length"))
+        for (shard, offset, length), group in by_block:
             with open_file(f"{self.folder}/{shard}.cdx.gz") as file:
                 lines = decompress(file.read_at(length, offset)).decode().splitlines()
             for prefix in map(itemgetter("prefix"), group):

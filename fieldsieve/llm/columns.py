@@ -18,6 +18,11 @@ def bytes_of(column: Column | str) -> Column:
     return text_of(column).cast("binary")
 
 
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """Whole division, which unlike `/` is exact for all long numbers."""
+    return F.call_function("div", dividend, divisor)
+
+
 def seniority(doc_id: Column, text: Column) -> Column:
     """Sorts documents by id, those without one last, and those that share one by their text."""
     return F.struct(

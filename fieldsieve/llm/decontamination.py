@@ -23,7 +23,6 @@ from fieldsieve.llm.tables import store, union_all
 from fieldsieve.llm.words import Tokens
 from fieldsieve.operators.scale import lookup, measure_bytes
 
-QUERIES_AT_ONCE = 1024
 LEAKS = "text_hash long, item_id long, cosine double, overlap double, answer_found boolean"
 LEAK_COLUMNS = [column.split()[0] for column in LEAKS.split(",")]
 

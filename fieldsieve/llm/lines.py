@@ -22,7 +22,7 @@ from fieldsieve.operators.scale import pin
 
 MAX_EDITS = 2
 CROWD_SIZE = 32
-# Long segments come in multiples of this, so that lines of similar length mostly share their layout.
+# Long segments come in multiples of this, so that lines of similar length mostly share a layout.
 WIDTH_STEP = 8
 CHARACTER_CLASSES = 13
 HISTOGRAM_MASK = 2**61 - 1
@@ -86,7 +86,9 @@ def _occurrences(staged: Staged) -> DataFrame:
     """Every line that is not blank: its `text`, two hashes, and its `place`, which sorts lines."""
     text = F.col("record.text")
     ranked = staged.table.select("row", text, seniority(F.col("record.doc_id"), text).alias("rank"))
-    lines = ranked.select("rank", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    lines = ranked.select(
+        "rank", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+    )
     return lines.filter(F.ltrim("text", F.lit(" \t\r")) != "").select(
         F.struct("rank.*", "row", "line_no").alias("place"),
         F.xxhash64("text").alias("hash"),
@@ -139,7 +141,9 @@ def substring_keys(text: Column, length: Column, max_edits: int) -> Column:
 def _shared_substrings(classes: DataFrame, max_edits: int) -> DataFrame:
     """The keys that occur more than once, with their lines and the `size` of their bucket."""
     keys = classes.select("line", "length", F.posexplode("keys").alias("index", "key"))
-    entries = keys.select("key", "line", "length", (F.col("index") <= max_edits).alias("is_segment"))
+    entries = keys.select(
+        "key", "line", "length", (F.col("index") <= max_edits).alias("is_segment")
+    )
     sizes = entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     return entries.join(sizes, "key")
 
@@ -166,7 +170,7 @@ def _histogram_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
     draw = random.Random(0)
     weights = [draw.getrandbits(56) for _ in range(CHARACTER_CLASSES)]
     deletions = [
-        {"weight": sum(weights[kind] for kind in taken), "taken": sum({1 << kind for kind in taken})}
+        {"weight": sum(weights[n] for n in taken), "taken": sum({1 << n for n in taken})}
         for count in range(max_edits + 1)
         for taken in combinations_with_replacement(range(CHARACTER_CLASSES), count)
     ]
@@ -212,7 +216,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, distance: Column, max_edits: i
     ends = [F.struct(f"{side}.place", f"{side}.line") for side in "ab"]
     with_left = pairs.join(texts.alias("a"), F.col("left") == F.col("a.line"))
     compared = with_left.join(texts.alias("b"), F.col("right") == F.col("b.line")).select(
-        F.least(*ends).alias("earlier"), F.greatest(*ends).alias("later"), distance.alias("distance")
+        F.least(*ends).alias("earlier"),
+        F.greatest(*ends).alias("later"),
+        distance.alias("distance"),
     )
     return pin(compared, "distance").filter(F.col("distance") <= max_edits)
 
@@ -248,16 +254,18 @@ def _rebuilt(noted: DataFrame) -> DataFrame:
     """Documents with their matches as notes, without the removed lines."""
     text, lines, removed = F.col("record.text"), F.col("lines"), F.col("removed")
     split = noted.withColumns({"lines": F.split(text, "\n"), "matches": F.sort_array("notes")})
-    marked = split.withColumn("removed", F.filter("matches", lambda match: match.is_removed).line_no)
+    marked = split.withColumn(
+        "removed", F.filter("matches", lambda match: match.is_removed).line_no
+    )
     stretches = F.zip_with(
         F.concat(F.array(F.lit(-1)), removed),
         F.concat(removed, F.array(F.size(lines))),
         lambda after, before: F.slice(lines, after + 2, before - after - 1),
     )
-    remaining = F.when(F.size(removed) > 0, F.array_join(F.flatten(stretches), "\n")).otherwise(text)
+    shortened = F.when(F.size(removed) > 0, F.array_join(F.flatten(stretches), "\n"))
     return pin(marked, "removed").select(
         "record.doc_id",
-        remaining.alias("text"),
+        shortened.otherwise(text).alias("text"),
         F.when(text != "", F.size(lines)).otherwise(0).alias("n_lines"),
         F.size(removed).alias("n_removed"),
         F.aggregate("matches.n_links", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_links"),

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldsieve.llm.columns import text_of
+from fieldsieve.llm.columns import quotient, text_of
 from fieldsieve.llm.scatter import bucket_starts, draw_rows, unpack
 
 BLOCK_SIZE = 4096
@@ -67,7 +67,7 @@ class Tempered:
         total = census.agg(F.sum("size")).first()[0]
         if not total:
             return Mixture({}, others=1)
-        by_source = census.dropna(subset="source").groupBy("source").agg(F.sum("size").alias("size"))
+        by_source = census.groupBy("source").agg(F.sum("size").alias("size")).dropna()
         named = dict(sorted(by_source.filter(F.col("size") >= total / self.resolution).collect()))
         sizes = [total - sum(named.values()), *named.values()]
         quotas = self._quotas([math.ceil(size / block_size) * block_size for size in sizes])
@@ -113,11 +113,13 @@ class Mix:
         stream in which it starts, its `block_offset` there, that block's `release`, `deadline` and
         `slot`, and whether it is `selected`. These replace input columns of the same names. A row
         that is not selected has no slot.
-    kept: the selected input rows, unchanged.
+    kept: the selected input rows, unchanged and in no order.
+    interleaved: the same in the order of the schedule, which costs one more shuffle.
     """
 
     schedule: DataFrame
     kept: DataFrame
+    interleaved: DataFrame
 
 
 def mix_sources(
@@ -142,9 +144,8 @@ def mix_sources(
         raise ValueError("The block size must be positive")
     spark = docs.sparkSession
     size = F.octet_length(text_of("text")) + 1 if size is None else size
-    draws = draw_rows(
-        docs, seed, source=F.col("source").cast("string"), size=F.greatest(size.cast("long"), F.lit(1))
-    )
+    size = F.greatest(size.cast("long"), F.lit(1))
+    draws = draw_rows(docs, seed, source=F.col("source").cast("string"), size=size)
     mixture = target if isinstance(target, Mixture) else target.mixture(draws.census, block_size)
     records, census = (_with_lanes(rows, mixture) for rows in (draws.records, draws.census))
 
@@ -162,27 +163,24 @@ def mix_sources(
     scheduled = (
         _with_stream_offsets(records, census, sizes, counts)
         .join(_constants(spark, ["lane", "weight"], list(enumerate(weights))), "lane")
-        .withColumn("block", _div(F.col("offset"), F.lit(block_size)))
+        .withColumn("block", quotient(F.col("offset"), F.lit(block_size)))
         .withColumn("turn", block % weight)
         .join(_constants(spark, ["lane", "turn", "slot"], turns), ["lane", "turn"], "left")
     )
-    slot = _div(block, weight) * period + F.col("slot")
+    slot = quotient(block, weight) * period + F.col("slot")
     is_selected = F.coalesce(slot < end, F.lit(False))
     schedule = unpack(
         scheduled,
         target_weight=F.col("weight") / period,
         block=block,
         block_offset=F.col("offset") % block_size,
-        release=_div(block * period, weight),
-        deadline=_div((block + 1) * period + weight - 1, weight),
+        release=quotient(block * period, weight),
+        deadline=quotient((block + 1) * period + weight - 1, weight),
         slot=F.when(is_selected, slot),
         selected=is_selected,
     )
-    return Mix(schedule, unpack(scheduled.filter(is_selected)))
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    kept = scheduled.filter(is_selected)
+    return Mix(schedule, unpack(kept), unpack(kept.orderBy(slot, "offset")))
 
 
 def _constants(spark: SparkSession, names: list[str], rows: list[tuple[int, ...]]) -> DataFrame:
@@ -200,7 +198,8 @@ def _with_lanes(rows: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _first_empty_slot(slots: list[list[int]], blocks: list[int]) -> int:
     period = sum(map(len, slots))
-    ends = (count // len(own) * period + own[count % len(own)] for own, count in zip(slots, blocks) if own)
+    lanes = ((own, count) for own, count in zip(slots, blocks) if own)
+    ends = (count // len(own) * period + own[count % len(own)] for own, count in lanes)
     return min(ends, default=0)
 
 
@@ -208,8 +207,12 @@ def _with_stream_offsets(
     records: DataFrame, census: DataFrame, sizes: list[int], counts: list[int]
 ) -> DataFrame:
     """Add `offset`: the size of all that comes before a record in its stream."""
-    buckets = [max(size // BUCKET_SIZE, rows // BUCKET_ROWS) + 1 for size, rows in zip(sizes, counts)]
-    lanes = zip(range(len(sizes)), buckets, accumulate(buckets, initial=0), accumulate(sizes, initial=0))
+    buckets = [
+        max(size // BUCKET_SIZE, rows // BUCKET_ROWS) + 1 for size, rows in zip(sizes, counts)
+    ]
+    lanes = zip(
+        range(len(sizes)), buckets, accumulate(buckets, initial=0), accumulate(sizes, initial=0)
+    )
     layout = _constants(
         records.sparkSession, ["lane", "buckets", "first_bucket", "lane_start"], list(lanes)
     )

@@ -17,7 +17,9 @@ from fieldsieve.llm.columns import text_of
 Proposer = Callable[[str], Iterator[tuple[int, int]]]
 Span = tuple[str, int, int, float]
 
-SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
+SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()}
+)
 SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 MIN_SCORE = 0.5
@@ -119,7 +121,9 @@ def is_social_security_number(value: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
-PHONE_WORDS = frozenset("call cell fax mobile phone tel telefon telephone teléfono téléphone".split())
+PHONE_WORDS = frozenset(
+    "call cell fax mobile phone tel telefon telephone teléfono téléphone".split()
+)
 
 # The first four kinds stay above MIN_SCORE whatever surrounds them. The last two have no checksum
 # and are too common a shape to count without a word in their support.

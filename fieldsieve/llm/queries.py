@@ -27,11 +27,13 @@ WITH payloads AS (
         sha1(coalesce(html, '')) AS payload_digest
     FROM pages
 ), targets AS (
-    SELECT *, max(page_id) FILTER (payload_bytes >= 1000) OVER (PARTITION BY payload_digest) AS target
+    SELECT *,
+        max(page_id) FILTER (payload_bytes >= 1000) OVER (PARTITION BY payload_digest) AS target
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,
-    if(target <> page_id, 'revisit', 'response') AS record_type, nullif(target, page_id) AS refers_to
+    if(target <> page_id, 'revisit', 'response') AS record_type,
+    nullif(target, page_id) AS refers_to
 FROM targets
 """
 REPEATED_PASSAGES_SQL = """
@@ -59,7 +61,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is cut from each document as part of a repeated 400-byte string, and a digest of the rest."""
+    """How much of each document lies under repeated 400-byte strings, and a digest of the rest."""
     trimmed = remove_repeats(Dataset(spark, data_dir).spread("documents"))
     total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return trimmed.select(
@@ -108,13 +110,14 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and positions of the personal data in each document, with a digest of the base kinds."""
+    """Counts and positions of each document's personal data, and a digest of the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     return find_personal_data(Dataset(spark, data_dir).spread("documents")).select(
         "doc_id",

@@ -166,9 +166,10 @@ def _merge_scan(level: DataFrame, other: DataFrame) -> DataFrame:
 def _repeated_windows(staged: Staged, runs: DataFrame, windows: Windows) -> DataFrame:
     """Weighted runs, whose weights add up to more than 0 for exactly the windows that repeat.
 
-    All windows of a cell repeat if another cell has its hull, and none does if no other cell has its
-    core. Between the two, one cell of each hull is cut finer; the last cells are single windows.
-    Each pass counts its runs as +1 and its unique cells as -1, so copies are counted, never listed.
+    All windows of a cell repeat if another cell has its hull, and none does if no other cell has
+    its core. Between the two, one cell of each hull is cut finer; the last cells are single
+    windows. Each pass counts its runs as +1 and its unique cells as -1, so copies are counted,
+    never listed.
     """
 
     def weighted(cells: DataFrame, weight: int) -> DataFrame:
@@ -193,8 +194,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int =
     """Remove every byte under a string of `min_length` bytes that also starts anywhere else.
 
     Returns for each row `doc_id`, `n_bytes`, the maximal `removed` spans, and the `kept` bytes. All
-    occurrences go, in the same document too and overlapping or not, but no string crosses documents.
-    Spans count UTF-8 bytes and may cut a character. Strings are compared by 128 bits of hashes.
+    occurrences go, in the same document too and overlapping or not, but no string crosses
+    documents. Spans count UTF-8 bytes and may cut a character. Strings are compared by 128 bits of
+    hashes.
 
     A null text counts as empty; a long one is read whole. Null and repeated ids do not matter, and
     repeated rows repeat each other. No input gives no rows, and extra columns are ignored.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.arrays import bind
-from fieldsieve.llm.columns import largest, text_of
+from fieldsieve.llm.columns import largest, quotient, text_of
 from fieldsieve.llm.scatter import bucket_starts, draw_rows, unpack
 from fieldsieve.llm.tables import shuffle_partitions
 
@@ -41,7 +41,7 @@ def fisher_yates(seed: int, bucket: Column, size: Column) -> Column:
         return swap_partner(seed, bucket, step) * size + step
 
     def place_of(swap: Column) -> Column:
-        return F.call_function("div", swap, size)
+        return quotient(swap, size)
 
     def state(swap: Column, is_final: bool) -> Column:
         return F.struct(swap.alias("swap"), F.lit(is_final).alias("is_final"))
@@ -98,10 +98,10 @@ def shuffle_into_shards(
         draws.records.withColumn("bucket", bucket)
         .withColumn("arrival", arrival)
         .join(permutations.hint("shuffle_hash"), "bucket")
-        .select("record", (F.col("start") + F.col("places")[F.col("arrival") - 1]).alias("position"))
+        .select("record", F.expr("start + places[arrival - 1]").alias("position"))
     )
-    shard = F.call_function("div", F.col("position") * shards, F.lit(max(rows, 1)))
-    shard_start = F.call_function("div", shard * rows + (shards - 1), F.lit(shards))
+    shard = quotient(F.col("position") * shards, F.lit(max(rows, 1)))
+    shard_start = quotient(shard * rows + (shards - 1), F.lit(shards))
     return unpack(placed, shard=shard.cast("int"), slot=F.col("position") - shard_start)
 
 
@@ -113,4 +113,5 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 42) -> Dat
     sharded = shuffle_into_shards(docs, shards, seed)
     ordered = sharded.sortWithinPartitions("shard", "slot")
     ordered.write.parquet(path, partitionBy="shard", compression="zstd")
-    return docs.sparkSession.read.schema(sharded.schema).parquet(path).to(sharded.schema.toNullable())
+    schema = sharded.schema.toNullable()
+    return docs.sparkSession.read.schema(schema).parquet(path).to(schema)

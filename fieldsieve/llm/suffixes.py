@@ -1,10 +1,11 @@
 """Sampled suffixes of slabs of text: the work that suffix-array deduplication does inside tasks.
 
-A *slab* is some whole documents end to end, stored as one row. A *window* is a string of `min_length`
-bytes within one document. Its *anchor* is the position, among those that leave `depth` bytes of the
-window, whose first bytes have the smallest hash (a minimizer). Equal windows therefore have equal
-suffixes at their anchors, and only anchored suffixes need sorting (Grabowski and Raniszewski, 2015).
-A *run* is the consecutive windows, starting from `first` to `last`, that share an anchor.
+A *slab* is some whole documents end to end, stored as one row. A *window* is a string of
+`min_length` bytes within one document. Its *anchor* is the position, among those that leave `depth`
+bytes of the window, whose first bytes have the smallest hash (a minimizer). Equal windows therefore
+have equal suffixes at their anchors, and only anchored suffixes need sorting (Grabowski and
+Raniszewski, 2015). A *run* is the consecutive windows, starting from `first` to `last`, that share
+an anchor.
 """
 
 from __future__ import annotations
@@ -120,7 +121,8 @@ class Windows:
             for _, text, ends, slab in _slabs(batch):
                 starts = np.append(0, ends[:-1]).tolist()
                 removed: list[list[tuple[int, int]]] = [[] for _ in starts]
-                for doc, start, end in self._covered(ends, *_notes(slab, "first", "last", "weight")):
+                runs = _notes(slab, "first", "last", "weight")
+                for doc, start, end in self._covered(ends, *runs):
                     removed[doc].append((start - starts[doc], end - starts[doc]))
                 texts = (text[start:end] for start, end in zip(starts, ends))
                 yield pa.record_batch(

@@ -34,7 +34,9 @@ FILE_BYTES = 1 << 30
 STRETCH_BYTES = 1 << 18
 
 INDEX_FIELDS = ["key", "timestamp", "record_id", "record_type", "file", "offset", "length"]
-RECORDS = "page_id long, url string, record_type string, prefix string, original string, payload binary"
+RECORDS = (
+    "page_id long, url string, record_type string, prefix string, original string, payload binary"
+)
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,8 @@ class WebArchive:
         for name, group in groupby(captures, itemgetter("file")):
             with open_file(f"{self.folder}/{name}") as file:
                 for capture in group:
-                    fields, payload = parse_record(file.read_at(capture["length"], capture["offset"]))
+                    member = file.read_at(capture["length"], capture["offset"])
+                    fields, payload = parse_record(member)
                     yield {
                         "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
                         "url": fields["WARC-Target-URI"],
@@ -116,8 +119,8 @@ def write_archive(
 ) -> WebArchive:
     """Write a record for each row of `page_id`, `url` and `html`, and publish them in `folder`.
 
-    Of equal payloads of at least `min_revisit_bytes`, that with the largest id is a response and the
-    others revisit it. A new file starts after `file_bytes`. `captured_at` defaults to now.
+    Of equal payloads of at least `min_revisit_bytes`, that with the largest id is a response and
+    the others revisit it. A new file starts after `file_bytes`. `captured_at` defaults to now.
 
     Null html is an empty payload, and a long one is kept whole. A null or empty URL is written as
     `about:blank`, and others are percent-encoded to ASCII. A null id is smaller than any other; the
@@ -148,15 +151,15 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .groupBy("digest")
         .agg(F.max(page).alias("original"), F.count("*").alias("copies"))
         .filter("copies > 1")
-        .select("digest", F.col("original.page_id").alias("to_id"), F.col("original.url").alias("to_url"), "copies")
+        .drop("copies")
     )
-    original = F.struct(F.col("to_id").alias("page_id"), F.col("to_url").alias("url"))
-    is_revisit = F.col("copies").isNotNull() & (original != page)
     marked = lookup(digested, store(repeated, "repeated-payloads"), "digest", "left")
-    return marked.select(*digested.columns, F.when(is_revisit, original).alias("original"))
+    return marked.withColumn("original", F.when(F.col("original") != page, F.col("original")))
 
 
-def _write_records(folder: str, date: str, file_bytes: int, pages: Iterator[dict]) -> Iterator[dict]:
+def _write_records(
+    folder: str, date: str, file_bytes: int, pages: Iterator[dict]
+) -> Iterator[dict]:
     """Write the pages of one task, and yield their lines of `INDEX_FIELDS`."""
     for first in pages:
         name = f"{uuid.uuid4().hex}.warc.gz"

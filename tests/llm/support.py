@@ -26,7 +26,9 @@ def prose(seed: int, words: int) -> str:
     return " ".join(random.Random(seed).choices(VOCABULARY, cum_weights=ZIPF, k=words))
 
 
-def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
+def table(
+    spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string"
+) -> DataFrame:
     """`rows` as a DataFrame."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row)) for row in rows]

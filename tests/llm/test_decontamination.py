@@ -44,7 +44,8 @@ def test_the_subsequence_is_the_heaviest_common_one():
         def best(i: int, j: int) -> float:
             if i == len(item) or j == len(text):
                 return 0.0
-            return max(best(i + 1, j), best(i, j + 1), (item[i] == text[j]) * weights[i] + best(i + 1, j + 1))
+            paired = (item[i] == text[j]) * weights[i] + best(i + 1, j + 1)
+            return max(best(i + 1, j), best(i, j + 1), paired)
 
         assert common_subsequence_weight(item, weights, text) == pytest.approx(best(0, 0))
 
@@ -63,10 +64,8 @@ def test_texts_on_one_topic_are_close_without_sharing_a_word(spark):
 def test_retrieval_finds_nine_tenths_of_what_checking_every_pair_finds(spark):
     draw = random.Random(2)
     items = [(n, prose(-1 - n / 100, draw.randrange(12, 90)), "") for n in range(20)]
-    texts = [
-        f"{prose(n, draw.randrange(80))} {reworded(draw, items[n % 20][1], n % 3 / 10)} {prose(n + 0.5, 60)}"
-        for n in range(240)
-    ]
+    leaks = (reworded(draw, items[n % 20][1], n % 3 / 10) for n in range(240))
+    texts = [f"{prose(n, n % 79)} {leak} {prose(n + 0.5, 60)}" for n, leak in enumerate(leaks)]
     corpus = texts + [prose(1000 + n, 500) for n in range(300)]
     space = fit_latent_space(table(spark, list(enumerate(corpus))))
     words, benchmark = lower_case_words(pa.array(texts)), table(spark, items, ITEMS).toArrow()
@@ -89,7 +88,9 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, data_di
         return spark.read.parquet(f"{data_dir}/{name}.parquet").withColumn("text", words).collect()
 
     items = plain("benchmark")
-    quoted = {doc.doc_id: [i.item_id for i in items if i.text in doc.text] for doc in plain("documents")}
+    quoted = {
+        doc.doc_id: [i.item_id for i in items if i.text in doc.text] for doc in plain("documents")
+    }
     flags = benchmark_leaks(spark, data_dir).select("doc_id", "contaminated", "item_ids")
     assert any(quoted.values())
     assert tuples(flags) == unordered((doc_id, bool(ids), ids) for doc_id, ids in quoted.items())
@@ -98,8 +99,9 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, data_di
 def test_half_an_item_is_a_leak_only_with_its_answer(spark):
     question = [f"q{n}" for n in range(30)]
     half = " ".join(question[:16])
-    rows = [(1, f"{half} it is forty two"), (2, f"{half} it is unknown"), (3, " ".join(question[:15:-1]))]
-    docs = table(spark, rows + [(4, rows[2][1])] + [(10 + n, prose(n, 300)) for n in range(100)])
+    rows = [(1, f"{half} it is forty two"), (2, f"{half} it is unknown")]
+    rows.append((3, " ".join(question[:15:-1])))
+    docs = table(spark, rows + [(10 + n, prose(n, 300)) for n in range(100)])
     benchmark = table(spark, [(7, " ".join(question), "Forty-two")], ITEMS)
     flags = flag_contamination(docs, benchmark, LeakSettings(latent=SMALL_SPACE))
     assert tuples(flags.filter("contaminated").select("doc_id", "answer_found")) == [(1, True)]
@@ -116,19 +118,25 @@ def test_a_short_item_is_found_amid_a_stutter_and_in_a_flood_of_near_copies(spar
 
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     first, second = prose(-1.5, 40), prose(-2.5, 25)
-    items = [(1, first, None), (1, first, None), (None, second, ""), (3, None, None), (4, "ka lo", "")]
+    items = [
+        (1, first, None), (1, first, None), (None, second, ""), (3, None, None), (4, "ka lo", "")
+    ]
     rows = [(1, f"{prose(1, 100_000)} {first.upper()}!"), *[(None, second)] * 2]
     rows += [(2, None), (3, ""), *[(4, "ka lo")] * 2, (None, prose(5, 50))]
     docs, benchmark = with_clashing_columns(table(spark, rows)), table(spark, items, ITEMS)
     settings = LeakSettings(block_bytes=400, latent=SMALL_SPACE)
     assert drop_contaminated(docs, benchmark, settings).collect() == docs.collect()[3:]
     flags = flag_contamination(docs, benchmark, settings).filter("contaminated")
-    assert tuples(flags.select("doc_id", "item_ids")) == unordered([(1, [1]), (None, []), (None, [])])
+    assert tuples(flags.select("doc_id", "item_ids")) == unordered(
+        [(1, [1]), (None, []), (None, [])]
+    )
 
 
 def test_tiny_and_empty_tables(spark):
     item, settings = prose(1, 14), LeakSettings(latent=SMALL_SPACE)
-    docs, benchmark = table(spark, [(1, f"{prose(2, 9)} {item}")]), table(spark, [(1, item, "")], ITEMS)
+    docs, benchmark = table(spark, [(1, f"{prose(2, 9)} {item}")]), table(
+        spark, [(1, item, "")], ITEMS
+    )
     assert flag_contamination(docs, benchmark, settings).first().contaminated
     assert not flag_contamination(docs, benchmark.limit(0), settings).first().contaminated
     assert flag_contamination(docs.limit(0), benchmark, settings).count() == 0

@@ -41,11 +41,15 @@ def test_pieces_cover_all_texts_and_isolate_long_ones():
 def test_notes_reach_staged_records_that_are_never_shuffled(spark):
     staged = stage(table(spark, [(1, "a"), (1, "a"), (None, None)]), "test")
     one_copy = staged.table.filter("record.doc_id = 1").agg(F.min("row").alias("row")).first().row
-    attached = staged.attach(table(spark, [(one_copy, "x"), (one_copy, "y")], "row long, say string"))
+    attached = staged.attach(
+        table(spark, [(one_copy, "x"), (one_copy, "y")], "row long, say string")
+    )
     found = attached.select("record.*", F.sort_array("notes.say"))
     assert plan_of(found).count("Exchange") == 1
     assert tuples(found) == unordered([(1, "a", ["x", "y"]), (1, "a", []), (None, None, [])])
-    assert not [known for known in spark.catalog.listTables() if known.name.startswith("fieldsieve")]
+    assert not [
+        known for known in spark.catalog.listTables() if known.name.startswith("fieldsieve")
+    ]
 
 
 def test_components_of_a_long_path_and_a_hub(spark):
@@ -57,7 +61,9 @@ def test_components_of_a_long_path_and_a_hub(spark):
 
 def test_running_totals_cross_ranges_of_buckets(spark):
     buckets = list(range(0, 20_000, 1_500))
-    census = table(spark, [(bucket, bucket % 7) for bucket in buckets] * 2, "bucket long, size long")
+    census = table(
+        spark, [(bucket, bucket % 7) for bucket in buckets] * 2, "bucket long, size long"
+    )
     totals = [2 * (bucket % 7) for bucket in buckets]
     expected = zip(buckets, totals, accumulate(totals, initial=0))
     assert tuples(bucket_starts(census, F.col("size"))) == unordered(expected)

@@ -32,7 +32,9 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
 @pytest.mark.parametrize("max_edits", [0, 2, 5])
 def test_the_banded_distance_is_that_of_levenshtein(spark, max_edits):
     draw = random.Random(max_edits)
-    lefts = ["".join(draw.choices("ab 😀\r", k=draw.choice([0, 1, 3, 31, 33, 100]))) for _ in range(3000)]
+    lefts = [
+        "".join(draw.choices("ab 😀\r", k=draw.choice([0, 1, 3, 31, 33, 100]))) for _ in range(3000)
+    ]
     pairs = [(left, edited(draw, left, draw.randrange(max_edits + 4))) for left in lefts]
     measured = table(spark, pairs, "a string, b string").select(
         banded_edit_distance(F.col("a"), F.col("b"), max_edits),
@@ -45,7 +47,9 @@ def test_the_banded_distance_is_that_of_levenshtein(spark, max_edits):
 def test_every_link_is_found_and_later_lines_go(spark, max_edits, crowd_size):
     draw = random.Random(crowd_size)
     bases = [prose(n, 40)[:n] for n in (1, 3, 6, 11, 24, 47, 48, 49, 64, 72, 73, 150)]
-    texts = [[edited(draw, draw.choice(bases), draw.randrange(4)) for _ in range(8)] for _ in range(30)]
+    texts = [
+        [edited(draw, draw.choice(bases), draw.randrange(4)) for _ in range(8)] for _ in range(30)
+    ]
     docs = table(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(texts)])
     result = deduplicate_lines(docs, max_edits, crowd_size)
 
@@ -56,7 +60,9 @@ def test_every_link_is_found_and_later_lines_go(spark, max_edits, crowd_size):
                 firsts.setdefault(line, (doc_id, line_no))
     measured = ((a, b, distance(a, b, max_edits + 1)) for a, b in combinations(firsts, 2))
     links = [(a, b, edits) for a, b, edits in measured if edits <= max_edits]
-    assert tuples(result.links) == unordered((*firsts[a], *firsts[b], edits) for a, b, edits in links)
+    assert tuples(result.links) == unordered(
+        (*firsts[a], *firsts[b], edits) for a, b, edits in links
+    )
 
     staying = set(firsts.values()) - {firsts[later] for _, later, _ in links}
     for row in result.documents.collect():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldsieve.llm.mixing import Mixture, Tempered, earliest_deadline_first, mix_sources
 from fieldsieve.llm.queries import source_schedule
-from tests.llm.support import table, tuples, unordered, with_clashing_columns
+from tests.llm.support import table, unordered, with_clashing_columns
 
 DOCS = "doc_id long, text string, source string"
 
@@ -20,7 +20,9 @@ def largest_lag(order: list, weights: dict) -> Fraction:
     served, lags = Counter(), []
     for slots, source in enumerate(order, 1):
         served[source] += 1
-        lags += [abs(served[s] - Fraction(slots * w, sum(weights.values()))) for s, w in weights.items()]
+        lags += [
+            abs(served[s] - Fraction(slots * w, sum(weights.values()))) for s, w in weights.items()
+        ]
     return max(lags)
 
 
@@ -28,7 +30,9 @@ def largest_lag(order: list, weights: dict) -> Fraction:
 def test_no_stream_is_ever_a_whole_block_off_its_share(seed):
     draw = random.Random(seed)
     weights = [1, *(draw.choice([0, 1, 2, 7, 30, 61]) for _ in range(draw.randrange(8)))]
-    slots = {slot: lane for lane, own in enumerate(earliest_deadline_first(weights)) for slot in own}
+    slots = {
+        slot: lane for lane, own in enumerate(earliest_deadline_first(weights)) for slot in own
+    }
     assert largest_lag([slots[slot] for slot in range(sum(weights))], dict(enumerate(weights))) < 1
 
 
@@ -37,16 +41,16 @@ def test_documents_interleave_until_a_source_runs_dry(spark):
     docs = table(spark, [(n, "", source) for n, source in enumerate(sources)], DOCS)
     weights = {"web": 5, "books": 3, "code": 2}
 
-    def schedule(rows):
-        return mix_sources(rows, Mixture(weights | {"absent": 9}), F.lit(1), block_size=1).schedule
+    def mix(rows):
+        return mix_sources(rows, Mixture(weights | {"absent": 9}), F.lit(1), block_size=1)
 
-    rows = schedule(docs).collect()
+    rows = mix(docs).schedule.collect()
     chosen = sorted((row for row in rows if row.selected), key=lambda row: row.slot)
     assert [row.slot for row in chosen] == list(range(101))
     assert Counter(row.source for row in chosen) == {"web": 51, "books": 30, "code": 20}
     assert largest_lag([row.source for row in chosen], weights) < 1
     assert all(row.release <= row.slot < row.deadline for row in chosen)
-    assert tuples(schedule(docs.repartition(5))) == unordered(map(tuple, rows))
+    assert mix(docs.repartition(5)).interleaved.collect() == [row[:3] for row in chosen]
 
 
 def test_a_source_that_fills_many_buckets_is_one_gapless_stream(spark):

@@ -32,7 +32,9 @@ def holds(kind: str, value: str) -> bool:
 
 
 def plain_spans(text: str) -> list[tuple]:
-    matches = ((kind, m) for kind, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text))
+    matches = (
+        (kind, m) for kind, pattern in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text)
+    )
     return [(kind, *match.span()) for kind, match in matches if holds(kind, match[0])]
 
 
@@ -42,7 +44,9 @@ def found(text: str) -> list[tuple]:
 
 def test_the_linear_searches_agree_with_the_plain_patterns():
     draw = random.Random(1)
-    parts = [*"@@...+- (_é😀", "a", "b.c", "1", "0255", "256", "1.2.", "4111 1111", "11111111", " order "]
+    parts = [
+        *"@@...+- (_é😀", "a", "b.c", "1", "0255", "256", "1.2.", "4111 1111", "11111111", " order "
+    ]
     kinds = set()
     for _ in range(20_000):
         text = "".join(draw.choices(parts, k=14))
@@ -95,7 +99,9 @@ def test_odd_rows(spark):
     rows = [(None, None), (1, ""), *[(2, "é a@example.org")] * 2, (3, f"{long}192.0.2.1")]
     docs = with_clashing_columns(table(spark, rows))
     result = find_personal_data(docs).select("doc_id", "spans.start", "redacted")
-    expected = [(None, [], ""), (1, [], ""), *[(2, [2], "é <EMAIL>")] * 2, (3, [len(long)], f"{long}<IP>")]
+    expected = [
+        (None, [], ""), (1, [], ""), *[(2, [2], "é <EMAIL>")] * 2, (3, [len(long)], f"{long}<IP>")
+    ]
     assert tuples(result) == unordered(expected)
     assert find_personal_data(docs.limit(0)).count() == 0
 

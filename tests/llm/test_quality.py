@@ -23,7 +23,9 @@ LABELS = "doc_id long, quality int"
 
 def ngrams(text: str) -> list:
     words = text.split()
-    read = ["<echo>" if word in words[max(at - 2, 0) : at] else word for at, word in enumerate(words)]
+    read = [
+        "<echo>" if word in words[max(at - 2, 0) : at] else word for at, word in enumerate(words)
+    ]
     return [*read, *zip(["<start>", *read], read)]
 
 
@@ -56,7 +58,9 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
 
 
 def test_held_out_labels_are_reproduced(spark, data_dir):
-    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels")
+    )
     is_held_out = F.col("doc_id") % 3 == 0
     scores = resample_by_quality(docs, labels.filter(~is_held_out)).scores
     held_out = scores.join(labels.filter(is_held_out), "doc_id").groupBy("quality")

@@ -11,7 +11,7 @@ import pytest
 
 from fieldsieve.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from fieldsieve.llm.repeats import RepeatIndex, remove_repeats
-from tests.llm.support import plan_of, prose, table, tuples, unordered, with_clashing_columns
+from tests.llm.support import plan_of, prose, table, unordered, with_clashing_columns
 from tests.support import assert_same_rows, duckdb_over, rows_of, sql_rows
 
 
@@ -35,7 +35,9 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
 
 def plain(frame) -> list[tuple]:
     rows = frame.collect()
-    return unordered((r.doc_id, r.n_bytes, list(map(tuple, r.removed)), bytes(r.kept)) for r in rows)
+    return unordered(
+        (r.doc_id, r.n_bytes, list(map(tuple, r.removed)), bytes(r.kept)) for r in rows
+    )
 
 
 def patchwork(seed: int, count: int, longest: int) -> list[tuple]:
@@ -50,7 +52,9 @@ def patchwork(seed: int, count: int, longest: int) -> list[tuple]:
 
 
 def test_exactly_the_bytes_under_repeated_windows_go(spark):
-    just_enough, one_short = (prose(n, 200).encode("ascii", "ignore").decode()[:n] for n in (400, 399))
+    just_enough, one_short = (
+        prose(n, 200).encode("ascii", "ignore").decode()[:n] for n in (400, 399)
+    )
     rows = patchwork(1, 25, 900) + [
         (1, f"<{just_enough}>{one_short}!"),
         (2, f"[{just_enough}]{one_short}?"),

@@ -24,7 +24,9 @@ def assert_even_and_gapless(rows: list, shards: int) -> None:
 def test_places_are_those_that_the_swaps_lead_to(spark):
     buckets = table(spark, list(enumerate([1, 2, 3, 17, 64, 3000])), "bucket long, size long")
     bucket, size = F.col("bucket"), F.col("size")
-    partners = F.transform(F.sequence(F.lit(0), size - 1), lambda step: swap_partner(7, bucket, step))
+    partners = F.transform(
+        F.sequence(F.lit(0), size - 1), lambda step: swap_partner(7, bucket, step)
+    )
     for swaps, places in buckets.select(partners, fisher_yates(7, bucket, size)).collect():
         items = list(range(len(swaps)))
         for step, partner in enumerate(swaps):

@@ -9,7 +9,12 @@ import pytest
 import xxhash
 
 from fieldsieve.llm.queries import simhash_groups
-from fieldsieve.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups, simhash
+from fieldsieve.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint_links,
+    near_duplicate_groups,
+    simhash,
+)
 from tests.llm.support import prose, table, tuples, unordered, with_clashing_columns
 
 
@@ -46,7 +51,9 @@ def test_all_links_are_found_also_in_crowds(spark, max_distance, crowd_size):
     flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randrange(4))) for _ in range(400))
     values = [(draw.choice(centres) ^ flip) - 2**63 for flip in flips]
     fingerprints = table(spark, [(value,) for value in values], "fingerprint long")
-    expected = (pair for pair in combinations(sorted(set(values)), 2) if bits_apart(*pair) <= max_distance)
+    expected = (
+        pair for pair in combinations(sorted(set(values)), 2) if bits_apart(*pair) <= max_distance
+    )
     assert tuples(fingerprint_links(fingerprints, max_distance, crowd_size)) == unordered(expected)
 
 
@@ -64,14 +71,18 @@ def test_the_query_names_each_group_by_its_smallest_id(spark, data_dir):
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     long = prose(1, 5000)
-    rows = [(7, long), (3, f"{long} more"), (None, long.upper().replace("É", "é").replace("Ñ", "ñ"))]
+    rows = [
+        (7, long), (3, f"{long} more"), (None, long.upper().replace("É", "é").replace("Ñ", "ñ"))
+    ]
     rows += [(5, None), (4, ""), (8, "twice over"), (8, "twice over"), (None, "on its own")]
     docs = with_clashing_columns(table(spark, rows))
     groups = near_duplicate_groups(docs).drop("fingerprint")
     named = [(7, 3), (3, 3), (None, 3), (5, 4), (4, 4), (8, 8), (8, 8), (None, None)]
     assert tuples(groups) == unordered(named)
     originals = docs.collect()
-    assert unordered(drop_near_duplicates(docs).collect()) == unordered(originals[n] for n in (1, 4, 5, 7))
+    assert unordered(drop_near_duplicates(docs).collect()) == unordered(
+        originals[n] for n in (1, 4, 5, 7)
+    )
 
 
 def test_no_documents_give_no_rows(spark):

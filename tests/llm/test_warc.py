@@ -35,7 +35,9 @@ ROWS = [
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archive") / "with space"
     pages = with_clashing_columns(table(spark, ROWS, PAGES))
-    write_archive(pages, str(folder), datetime(2025, 1, 2, tzinfo=UTC), file_bytes=3000, block_lines=4)
+    write_archive(
+        pages, str(folder), datetime(2025, 1, 2, tzinfo=UTC), file_bytes=3000, block_lines=4
+    )
     return folder
 
 
@@ -55,7 +57,9 @@ def test_url_keys(url, key):
 
 def test_every_page_reads_back_and_revisits_get_their_payload(spark, folder):
     pages = WebArchive.open(spark, str(folder)).read_urls(table(spark, ROWS, PAGES)).collect()
-    read = [(page.page_id, page.payload.decode(), page.record_type, page.refers_to) for page in pages]
+    read = [
+        (page.page_id, page.payload.decode(), page.record_type, page.refers_to) for page in pages
+    ]
     assert unordered(read) == unordered(
         (page_id, html or "", *(("revisit", 9) if page_id in (1, None) else ("response", None)))
         for page_id, _, html in ROWS
@@ -68,10 +72,14 @@ def test_searches_find_what_a_scan_of_the_index_finds(spark, folder):
     shards = [gzip.decompress(shard.read_bytes()).decode() for shard in folder.glob("*/index/*.gz")]
     lines = "".join(sorted(shards)).splitlines()
     assert len(lines) == len(ROWS) and lines == sorted(lines)
-    prefixes = ["", "!", "~", "org,example", "org,example)", "example,hot)/ ", f"{url_key(LONG_URL)} "]
+    prefixes = [
+        "", "!", "~", "org,example", "org,example)", "example,hot)/ ", f"{url_key(LONG_URL)} "
+    ]
     wanted = table(spark, [(prefix,) for prefix in prefixes], "prefix string")
     found = WebArchive.open(spark, str(folder)).index.search(wanted)
-    assert tuples(found) == unordered((p, line) for p in prefixes for line in lines if line.startswith(p))
+    assert tuples(found) == unordered(
+        (p, line) for p in prefixes for line in lines if line.startswith(p)
+    )
 
 
 def test_the_files_are_plain_gzipped_warc(folder):
