@@ -235,7 +235,8 @@ def label_probabilities(texts: DataFrame, model: Model, carried: Sequence[str])
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, millionths in scorer.millionths(batch["feature_text"], batch["rare_entries"]):
-                yield batch.select(carried)[rows].append_column("scores", pa.array(list(millionths)))
+                scores = pa.array(list(millionths))
+                yield batch.select(carried)[rows].append_column("scores", scores)
 
     schema = f"{texts.select(*carried).schema.toNullable().toDDL()}, scores array<bigint>"
     completed = model.terms.with_rare_entries(texts.select(*carried, "feature_text"))

@@ -1,9 +1,9 @@
 """Repeatable random samples of each field's values.
 
 Randomness comes from hashing the seed with a whole row, so a retried task or another row order
-draws the same sample. Only these hashes are counted across tasks; the rows of a large field are then
-thinned where they are read. Wholly identical rows hash alike and would be drawn all or none, so the
-counts also give each of them its own chance.
+draws the same sample. Only these hashes are counted across tasks; the rows of a large field are
+then thinned where they are read. Wholly identical rows hash alike and would be drawn all or none,
+so the counts also give each of them its own chance.
 """
 
 from __future__ import annotations
@@ -52,9 +52,9 @@ def sample_values(cells: DataFrame, size: int = 3, seed: int = SAMPLE_SEED) -> D
     """A uniform sample without replacement of up to `size` of each field's filled cells.
 
     Think of every cell as arriving after an exponential waiting time, the first ones forming the
-    sample. The earliest of `c` identical rows arrives `c` times as fast, the next `c - 1` times, and
-    so on. Rows whose earliest arrival is after the time by which `enough` are due are left where
-    they are; the chance that fewer than `size` come by then is below 1e-15.
+    sample. The earliest of `c` identical rows arrives `c` times as fast, the next `c - 1` times,
+    and so on. Rows whose earliest arrival is after the time by which `enough` are due are left
+    where they are; the chance that fewer than `size` come by then is below 1e-15.
     """
     enough = size + 9 * math.sqrt(max(size, 0)) + 30
     copies = F.col("copies")
@@ -110,7 +110,7 @@ def _row_hash() -> Column:
 
 
 def _tally(cells: DataFrame) -> DataFrame:
-    """The `copies` of each repeated filled row, and with no `row_hash` a field's other filled rows."""
+    """The `copies` of each repeated filled row. A field's other rows share a null `row_hash`."""
     is_filled = F.col("cell_text") != ""
     rows = cells.select("field_id", _row_hash(), is_filled.alias("is_filled"))
     counts = rows.groupBy("field_id", "row_hash").agg(F.count_if("is_filled").alias("copies"))

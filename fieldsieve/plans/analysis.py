@@ -178,9 +178,8 @@ def _analyze_with_advice(
     records: DataFrame, analyzer: Analyzer, advisor: Advisor, version: Version
 ) -> DataFrame:
     def with_advice(fields: DataFrame, replies: DataFrame) -> DataFrame:
-        is_rejected = F.col("status") != "ok"
-        parsed = advice.parse_deliveries(replies)
-        parsed = materialize(parsed.withColumn("reply_text", F.when(is_rejected, parsed.reply_text)))
+        if_rejected = F.when(F.col("status") != "ok", F.col("reply_text"))
+        parsed = materialize(advice.parse_deliveries(replies).withColumn("reply_text", if_rejected))
         advice.rejected_replies(parsed).write.parquet(f"{version.path}/rejected_replies")
         return advice.with_latest_advice(fields, parsed)
 

@@ -30,8 +30,9 @@ def preview_retraining(
 ) -> DataFrame:
     """Train on `examples` into `new_model_dir`, and list the fields that it would grade otherwise.
 
-    The model of `setup` stays as it is, and lends the new one its settings and dictionary. A field is
-    listed if its label, level or review duty changes, and `is_weakened` if either protection falls.
+    The model of `setup` stays as it is, and lends the new one its settings and dictionary. A field
+    is listed if its label, level or review duty changes, and `is_weakened` if either protection
+    falls.
     """
     if Location(spark, new_model_dir).uri() == Location(spark, setup.model_dir).uri():
         raise ValueError("The new model needs a folder of its own")

@@ -93,7 +93,9 @@ def classify_loose_records(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     files, model_dir = data.spread("catalog_files"), data.output_dir("loose-model")
     loose.train_on_loose_records(spark, files, model_dir)
-    predictions = loose.predict_loose_records(spark, files, model_dir, data.output_dir("predictions"))
+    predictions = loose.predict_loose_records(
+        spark, files, model_dir, data.output_dir("predictions")
+    )
     return predictions.select(
         "file_id",
         "record_no",

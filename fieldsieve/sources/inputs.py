@@ -33,7 +33,9 @@ def file_formats(spark: SparkSession, path: str) -> set[str]:
     """The known formats of the file at `path`, or of the files in that folder."""
     location, paths = Location(spark, path), [path]
     if location.exists() and location.is_folder():
-        either_case = (re.sub("[a-z]", lambda c: f"[{c[0]}{c[0].upper()}]", p) for p in FILE_FORMATS)
+        either_case = (
+            re.sub("[a-z]", lambda c: f"[{c[0]}{c[0].upper()}]", p) for p in FILE_FORMATS
+        )
         globs = (re.sub(r"^\*", "[^_.]*", pattern) for pattern in either_case)
         paths = [Location(spark, f"{path}/{glob}").last_match() for glob in globs]
     names = (PurePosixPath(path.lower()) for path in paths if path)

@@ -19,9 +19,9 @@ class KeyedTable:
     """Of all rows ever merged for a key, the greatest by `order` is the current one.
 
     That makes merging idempotent and independent of the order of batches. Keys are hashed to
-    `buckets`, whose number the first merge fixes, by default as the session deals a large table. The
-    manifest lists each bucket's parts, oldest first. A merge reads and writes only the buckets of
-    its own keys, and a bucket is rewritten once it has more than `max_parts`.
+    `buckets`, whose number the first merge fixes, by default as the session deals a large table.
+    The manifest lists each bucket's parts, oldest first. A merge reads and writes only the buckets
+    of its own keys, and a bucket is rewritten once it has more than `max_parts`.
     """
 
     spark: SparkSession
@@ -44,10 +44,9 @@ class KeyedTable:
         layout = current_version(self.spark, self.folder).details
         keys = wanted.select(*self.keys).distinct()
         sizes = dict(keys.groupBy(self._bucket(layout)).agg(F.sum(row_bytes(keys))).collect())
-        is_small = sum(sizes.values()) <= broadcast_limit(self.spark)
         rows = self._read_parts(layout, sizes, slice(None))
         rows = rows if columns is None else rows.select(*self.keys, *self.order, *columns)
-        found = rows.join(keys.hint("broadcast" if is_small else "merge"), self.keys, "left_semi")
+        found = rows.join(_hinted(keys, sum(sizes.values())), self.keys, "left_semi")
         return latest_per_key(found, self.keys, self.order)
 
     def merge(self, rows: DataFrame, journal: DataFrame | None = None) -> None:
@@ -114,9 +113,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: Version) -> list[str]:
         """Write a part for each bucket that `rows` fall into, and name those buckets."""
-        dealt = rows.withColumn("_bucket", self._bucket(version.details)).hint("rebalance", "_bucket")
-        dealt.write.partitionBy("_bucket").parquet(f"{version.path}/rows")
-        written = Location(self.spark, f"{version.path}/rows/_bucket=*").matches()
+        folder = f"{version.path}/rows"
+        bucketed = rows.withColumn("_bucket", self._bucket(version.details))
+        bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
+        written = Location(self.spark, f"{folder}/_bucket=*").matches()
         return [path.rpartition("=")[2] for path in written]
 
     def _read_parts(self, layout: dict, buckets: Iterable[str], which: slice) -> DataFrame:
@@ -134,6 +134,10 @@ class KeyedTable:
             return base
         updates = self._read_parts(layout, buckets, slice(1, None))
         keys = updates.select(*self.keys)
-        is_small = measure_bytes(keys) <= broadcast_limit(self.spark)
-        unchanged = base.join(keys.hint("broadcast" if is_small else "merge"), self.keys, "left_anti")
+        unchanged = base.join(_hinted(keys, measure_bytes(keys)), self.keys, "left_anti")
         return unchanged.unionByName(latest_per_key(updates, self.keys, self.order))
+
+
+def _hinted(keys: DataFrame, size_in_bytes: int) -> DataFrame:
+    is_small = size_in_bytes <= broadcast_limit(keys.sparkSession)
+    return keys.hint("broadcast" if is_small else "merge")

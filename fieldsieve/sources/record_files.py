@@ -30,7 +30,7 @@ CUTS = {"csv": "\n", "json": "{"}
 # A row is one record, or else the verdict on a file, which follows its records.
 _PARSED = "array string, cells map<string,string>, names array<string>, fault string, arrays int"
 
-# The name of the array that a record is in, and the record. Names without values only declare columns.
+# The name of a record's array, and the record. A list of names only declares columns.
 Item = tuple[str, dict[str, str | None] | list[str]]
 
 
@@ -91,7 +91,7 @@ def _parse_files(kind: str, required: Sequence[str], rows: Iterator[dict]) -> It
 
 
 def _csv_items(lines: Iterator[str]) -> Iterator[Item]:
-    """Empty lines are skipped, empty cells are null, and of equally named columns the first counts."""
+    """Empty lines are skipped and empty cells are null. Of two equal names the first counts."""
     csv.field_size_limit(2**31 - 1)
     is_exhausted = False
 

@@ -146,14 +146,17 @@ class _Sheet:
         return constant(entries, self._entry_type.simpleString())
 
     def _fits_plan_of(self, rows: DataFrame) -> bool:
-        """A stream gets the literal whatever its size, since the joins have to measure their rows."""
+        """A stream gets the literal whatever its size, as the joins measure their rows."""
         size = len(json.dumps(self._entries, ensure_ascii=False).encode())
-        return rows.isStreaming or size <= min(MAX_LITERAL_BYTES, broadcast_limit(rows.sparkSession))
+        limit = min(MAX_LITERAL_BYTES, broadcast_limit(rows.sparkSession))
+        return rows.isStreaming or size <= limit
 
     @cached_property
     def _stored_entries(self) -> DataFrame:
         entries = pa.array(self._entries, to_arrow_type(self._entry_type))
-        numbered = pa.table({"position": pa.array(range(len(entries)), pa.int32()), "entry": entries})
+        numbered = pa.table(
+            {"position": pa.array(range(len(entries)), pa.int32()), "entry": entries}
+        )
         return materialize(self.table.sparkSession.createDataFrame(numbered))
 
 
@@ -166,7 +169,7 @@ class LabelCatalog(_Sheet):
         return cls(table, sorted(table.toArrow().to_pylist(), key=lambda label: label["label_id"]))
 
     def with_definition(self, rows: DataFrame, label: str, name: str) -> DataFrame:
-        """Add as `name` the definition of the label in the column `label`; null if there is none."""
+        """Add as `name` the definition of the label in the column `label`, or else null."""
         if self._fits_plan_of(rows):
             ids = constant([row["label_id"] for row in self.rows], "string")
             by_label = F.map_from_arrays(ids, self._literal(self._entries))

@@ -20,8 +20,8 @@ RULES = [
     {"rule_id": "A", "keywords": "peer", "minimum_level": "L3", "priority": "5"},
     {"rule_id": "B", "keywords": "备注", "minimum_level": "", "priority": "9"},
     {"rule_id": "C", "keywords": "never", "minimum_level": "L4"},
-    {"rule_id": "OFF", "keywords": "trip", "minimum_level": "L4", "enabled": "no"},
-    {"rule_id": "ASK", "keywords": "trip|备注", "review_required": "y", "enabled": "", "priority": "1"},
+    {"rule_id": "OFF", "keywords": "trip", "minimum_level": "L4", "enabled": "n", "priority": "-1"},
+    {"rule_id": "ASK", "keywords": "trip|备注", "review_required": "y", "enabled": ""},
     {"rule_id": "LOW", "keywords": "peer", "minimum_level": "L1", "enabled": "no"},
 ]
 FIELDS = [
@@ -45,7 +45,9 @@ def review(field_id: int, day: int, **members) -> dict:
 
 @pytest.fixture(scope="module")
 def sheet(spark):
-    return sheet_of(spark, *({"line_no": str(n), "enabled": "y"} | r for n, r in enumerate(RULES, 1)))
+    return sheet_of(
+        spark, *({"line_no": str(n), "enabled": "y"} | r for n, r in enumerate(RULES, 1))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -170,9 +172,13 @@ def test_each_advisor_is_judged_by_its_latest_usable_reply(spark, records, book)
 
 
 def test_a_blank_label_contradicts_nothing_but_is_contradicted(spark, analyzer):
-    given = [("a", " email"), ("a", "email"), ("a", "Email"), ("b", "email"), ("b", None), ("c", "")]
+    given = [
+        ("a", " email"), ("a", "email"), ("a", "Email"), ("b", "email"), ("b", None), ("c", "")
+    ]
     rows = table_of(spark, "labeled_fields", [{"column_name": c, "label_id": x} for c, x in given])
-    assert found(audits.check_labels(clean_records(read_examples(spark, rows)), analyzer.labels)) == {
+    assert found(
+        audits.check_labels(clean_records(read_examples(spark, rows)), analyzer.labels)
+    ) == {
         ("email", 3, True, True, True, 2),
         ("Email", 1, True, False, False, 1),
         ("", 2, False, False, False, 1),
@@ -189,8 +195,12 @@ def test_top_terms_tie_in_code_point_order(spark):
 
 
 def test_formats_boost_labels_even_if_the_sheet_lacks_them(spark, analyzer):
-    fields = [{"column_name": "mail_mailbox", "sample_value": "a@example.com"}, {"data_type": "sk-"}, {}]
-    assert found(boosts.label_boosts(with_patterns(records_of(spark, *fields)), analyzer.labels)) == {
+    fields = [
+        {"column_name": "mail_mailbox", "sample_value": "a@example.com"}, {"data_type": "sk-"}, {}
+    ]
+    assert found(
+        boosts.label_boosts(with_patterns(records_of(spark, *fields)), analyzer.labels)
+    ) == {
         (1, "email", 2.0, 1.4, 3.4),
         (2, "auth_token", 0.0, 1.4, 1.4),
         (2, "password", 0.0, 0.6, 0.6),

@@ -53,6 +53,8 @@ def test_the_exported_defaults_grade_alike_and_formats_set_floors(spark, data_ro
     rows = by_key(packaged)
     assert rows == by_key(exported.select(packaged.columns))
     for level, formats in FLOORS.items():
-        assert min(r["level"] for r in rows.values() if formats & set(r["matched_patterns"])) == level
+        assert min(
+            r["level"] for r in rows.values() if formats & set(r["matched_patterns"])
+        ) == level
     with pytest.raises(FileExistsError, match="labels.csv"):
         defaults.export(spark, str(tmp_path))

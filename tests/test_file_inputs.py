@@ -42,7 +42,9 @@ def test_advice_cells_and_labels_reach_the_fields_of_a_json_list(spark, tmp_path
     fields = written(tmp_path, "wrapped.json")
     reply = {"field_id": 1, "received_at": at(1), "reply_text": '{"level": "L4"}'}
     replies = table_of(spark, "advisor_replies", [reply])
-    advised = analysis.analyze_catalog(spark, fields, example_setup, f"{tmp_path}/a", "llm", replies)
+    advised = analysis.analyze_catalog(
+        spark, fields, example_setup, f"{tmp_path}/a", "llm", replies
+    )
     sources = dict(advised.select("column_name", "grading_source").collect())
     assert sources == {"aaa": "rule", "bbb": "rule+llm"}
     assert current_version(spark, f"{tmp_path}/a").details == {"fields_without_advice": 1}

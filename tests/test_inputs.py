@@ -146,7 +146,9 @@ def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path):
 
 
 def test_a_json_document_is_read_in_pieces_across_splits(spark, tmp_path):
-    records = [RECORD | {"field_id": 3 * n, "note": "{}" * (n % 5), "x": {"y": n}} for n in range(4000)]
+    records = [
+        RECORD | {"field_id": 3 * n, "note": "{}" * (n % 5), "x": {"y": n}} for n in range(4000)
+    ]
     (tmp_path / "big.json").write_text(json.dumps({"data": [RECORD], "n": 1, "records": records}))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
     try:

@@ -55,4 +55,6 @@ def test_the_preview_lists_where_two_separate_analyses_differ(spark, data_root):
 
 def test_the_model_in_use_is_never_replaced(spark, example_setup):
     with pytest.raises(ValueError, match="folder of its own"):
-        preview_retraining(spark, "fields", example_setup, "examples", example_setup.model_dir + "/")
+        preview_retraining(
+            spark, "fields", example_setup, "examples", example_setup.model_dir + "/"
+        )

@@ -29,7 +29,9 @@ def longest_matches(comment: str, dictionary: set[str]):
 
 def test_the_words_that_comments_were_built_from_are_found_again(spark):
     owners, kinds = ["客户", "员工", "供应商"], ["备用", "常用", "历史"]
-    phrases = list(itertools.product(owners, kinds, ["移动电话号", "邮箱", "开户银行", "统一社会信任代码"]))
+    phrases = list(
+        itertools.product(owners, kinds, ["移动电话号", "邮箱", "开户银行", "统一社会信任代码"])
+    )
     records = records_of(spark, *({"column_comment": "".join(words)} for words in phrases))
     cut = by_key(with_comment_words(records, learn_dictionary(records)))
     assert [tuple(cut[n]["column_comment_words"]) for n in sorted(cut)] == phrases

@@ -64,10 +64,19 @@ def test_a_redelivered_change_raises_no_second_alert(spark, data, tmp_path):
 
 
 def test_the_latest_advice_wins_in_any_order_of_arrival(spark, data, tmp_path):
+    catalog, rows_read = data.catalog(), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
     def start(replies, output_dir):
-        return grading.start_advice(replies, data.catalog(), data.rule_book(), output_dir)
+        watched = catalog.mapInArrow(count_rows, catalog.schema)
+        return grading.start_advice(replies, watched, data.rule_book(), output_dir)
 
     output = feed(data, "advisor_replies", tmp_path, start, redeliver=True)
+    assert rows_read.value == 2 * catalog.count(), "once for each of the two starts"
     assert_as_stated(data, "stream_latest_advice", grading.read_advised_grades(spark, output))
     refused = duckdb_over(data.folder).sql(
         f"SELECT reply_id FROM ({statement('parse_advisor_replies')}) "

@@ -128,7 +128,9 @@ def test_only_validated_models_enter_the_history(spark, templates, tmp_path):
 
 
 def test_records_are_made_in_several_tasks_however_few_per_template(spark, data_dir):
-    fields = synthetic_fields(Dataset(spark, data_dir).table("field_templates"), 50, seeds=(1, 2, 3))
+    fields = synthetic_fields(
+        Dataset(spark, data_dir).table("field_templates"), 50, seeds=(1, 2, 3)
+    )
     sizes = [row["count"] for row in fields.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == spark.sparkContext.defaultParallelism
     assert sum(sizes) == fields.select("seed", "label", "record_no").distinct().count()
