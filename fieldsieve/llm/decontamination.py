@@ -2,13 +2,14 @@
 
 Passages of documents and items are embedded in one latent space. Those close in cosine are
 candidates. A candidate is a leak if the text around it holds enough of the item's words in order,
-or somewhat fewer together with the item's answer.
+somewhat fewer together with the item's answer, or a long quotation from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,12 @@ LEAK_COLUMNS = [column.split()[0] for column in LEAKS.split(",")]
 class LeakSettings:
     """What counts as a leak.
 
-    min_cosine: from which a passage is a candidate. It is lowered for items shorter than a passage,
-        which fill only a part of one.
+    min_cosine: from which a passage would be a candidate if a leak filled it. It is lowered to
+        suit the part of a passage that the item, or the shortest quotation from it, fills.
     min_overlap: the share of an item, with words weighted by IDF, that its longest common
         subsequence with the text must reach.
     min_overlap_with_answer: the share that suffices if the item's answer is there too.
+    min_quote_words: so many consecutive words of an item are a leak, however long the item is.
     min_item_words: shorter items are not sought, as they occur by chance.
     block_bytes: items are broadcast in blocks of about this size, for one corpus pass each.
     """
@@ -43,6 +45,7 @@ class LeakSettings:
     min_cosine: float = 0.55
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
+    min_quote_words: int = 16
     min_item_words: int = 8
     block_bytes: int = 8 << 20
     latent: LatentSettings = field(default_factory=LatentSettings)
@@ -70,22 +73,40 @@ class ItemSearch:
         self.queries = list(space.embed(self.words))
 
         lengths = self.words.counts
-        filled = np.minimum(lengths / space.settings.passage_words, 1)
-        lowered = settings.min_cosine * np.sqrt(filled)
+        filled = np.minimum(lengths, settings.min_quote_words) / space.settings.passage_words
+        lowered = settings.min_cosine * np.sqrt(np.minimum(filled, 1))
         is_sought = lengths >= settings.min_item_words
         self.min_cosines = np.where(is_sought, lowered, np.inf).astype(np.float32)
 
     def leaks(self, texts: Tokens, space: LatentSpace) -> Iterator[tuple]:
-        """The text's index, item id, cosine, overlap and answer check of each confirmed leak."""
-        for text, item, start, cosine in self._candidates(texts, space):
-            words, weights = self.words.of_text(item), self.weights[self.words.span(item)]
-            slack = space.settings.passage_words + len(words) // 4
-            nearby = texts.of_text(text)[max(start - slack, 0) : start + len(words) + slack]
-            overlap = round(common_subsequence_weight(words, weights / weights.sum(), nearby), 4)
-            if overlap >= self.settings.min_overlap_with_answer:
-                answer_found = self._answer(item).tobytes() in nearby.tobytes()
-                if answer_found or overlap >= self.settings.min_overlap:
-                    yield text, self.ids[item], round(cosine, 4), overlap, answer_found
+        """The text's index, item id, cosine, overlap and answer check of each confirmed leak.
+
+        The closest candidates are tried first, and one that is confirmed settles its text and item.
+        """
+        settled = set()
+        closest_first = sorted(self._candidates(texts, space), key=itemgetter(3), reverse=True)
+        for text, item, start, cosine in closest_first:
+            if (text, item) in settled:
+                continue
+            length = len(self.words.of_text(item))
+            slack = space.settings.passage_words + length // 4
+            nearby = texts.of_text(text)[max(start - slack, 0) : start + length + slack]
+            if evidence := self._confirm(item, nearby):
+                settled.add((text, item))
+                yield text, self.ids[item], round(cosine, 4), *evidence
+
+    def _confirm(self, item: int, text: np.ndarray) -> tuple[float, bool] | None:
+        """The overlap and the answer check, if they or a quotation show a leak."""
+        words, weights = self.words.of_text(item), self.weights[self.words.span(item)]
+        settings, held = self.settings, text.tobytes()
+        overlap = round(common_subsequence_weight(words, weights / weights.sum(), text), 4)
+        answer_found = self._answer(item).tobytes() in held
+        needed = settings.min_overlap_with_answer if answer_found else settings.min_overlap
+        length = settings.min_quote_words
+        quotes = (words[at : at + length].tobytes() for at in range(len(words) - length + 1))
+        if overlap >= needed or any(quote in held for quote in quotes):
+            return overlap, answer_found
+        return None
 
     def _candidates(self, texts: Tokens, space: LatentSpace) -> Iterator[tuple]:
         """Text, item, the word of the text at which the item would start, and the cosine."""

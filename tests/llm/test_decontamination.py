@@ -98,7 +98,7 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, data_di
 
 def test_half_an_item_is_a_leak_only_with_its_answer(spark):
     question = [f"q{n}" for n in range(30)]
-    half = " ".join(question[:16])
+    half = " ".join(question[:15])
     rows = [(1, f"{half} it is forty two"), (2, f"{half} it is unknown")]
     rows.append((3, " ".join(question[:15:-1])))
     docs = table(spark, rows + [(10 + n, prose(n, 300)) for n in range(100)])
@@ -107,6 +107,15 @@ def test_half_an_item_is_a_leak_only_with_its_answer(spark):
     assert tuples(flags.filter("contaminated").select("doc_id", "answer_found")) == [(1, True)]
 
 
+def test_a_quotation_from_a_long_item_is_a_leak_but_a_few_words_are_not(spark):
+    item = prose(-5.5, 600).split()
+    quoted = {n: " ".join(item[5 * n :][: 18 if n < 100 else 7]) for n in range(115)}
+    rows = [(n, f"{prose(n, n)} {quoted.get(n, '')} {prose(n + 0.5, 300)}") for n in range(300)]
+    flags = flag_contamination(table(spark, rows), table(spark, [(1, " ".join(item), "")], ITEMS))
+    flagged = {row.doc_id for row in flags.filter("contaminated").collect()}
+    assert flagged <= set(range(100)) and len(flagged) >= 90
+
+
 def test_a_short_item_is_found_amid_a_stutter_and_in_a_flood_of_near_copies(spark):
     short, flooded = prose(-3.5, 14), prose(-4.5, 20)
     rows = [(n, "buy " * (40 + n) + short + " now" * 40) for n in range(16)]
