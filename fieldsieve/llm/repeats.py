@@ -21,8 +21,8 @@ from fieldsieve.llm.columns import bytes_of
 from fieldsieve.llm.suffixes import Windows
 from fieldsieve.llm.tables import (
     Staged,
+    bucket_count,
     read_bucketed,
-    shuffle_partitions,
     store,
     union_all,
     write_bucketed,
@@ -79,7 +79,7 @@ class RepeatIndex:
         if latest_version(spark, folder):
             raise FileExistsError(f"{folder} already holds an index")
         with new_version(spark, folder) as version:
-            version.details = asdict(Manifest(min_length, buckets or shuffle_partitions(spark)))
+            version.details = asdict(Manifest(min_length, buckets or bucket_count(spark)))
         return cls(spark, folder)
 
     def manifest(self) -> Manifest:

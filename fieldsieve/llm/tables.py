@@ -23,6 +23,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """As many buckets as shuffle partitions, as far as Spark allows."""
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(shuffle_partitions(spark), most)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
@@ -120,4 +126,4 @@ def _part_of_row(spark: SparkSession, buckets: int) -> Column:
 def stage(rows: DataFrame, purpose: str) -> Staged:
     """Stage `rows` in the shared folder."""
     spark = rows.sparkSession
-    return Staged.write(rows, scratch_folder(spark, purpose), shuffle_partitions(spark))
+    return Staged.write(rows, scratch_folder(spark, purpose), bucket_count(spark))
