@@ -12,7 +12,7 @@ from fieldsieve.llm.mixing import mix_sources
 from fieldsieve.llm.pii import find_personal_data
 from fieldsieve.llm.quality import resample_by_quality
 from fieldsieve.llm.repeats import remove_repeats
-from fieldsieve.llm.sharding import write_shards
+from fieldsieve.llm.sharding import shuffle_into_shards, write_shards
 from fieldsieve.llm.simhash import near_duplicate_groups
 from fieldsieve.llm.warc import write_archive
 from fieldsieve.queries.dataset import Dataset
@@ -131,7 +131,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in eight written shards whose row counts are at most one apart."""
     data = Dataset(spark, data_dir)
-    return write_shards(data.table("documents"), data.output_dir("shards"), SHARDS).select(
+    sharded = shuffle_into_shards(data.table("documents"), SHARDS)
+    return write_shards(sharded, data.output_dir("shards")).select(
         "doc_id",
         _size(),
         F.crc32(bytes_of("text")).alias("text_crc32"),

@@ -105,13 +105,12 @@ def shuffle_into_shards(
     return unpack(placed, shard=shard.cast("int"), slot=F.col("position") - shard_start)
 
 
-def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 42) -> DataFrame:
-    """Write `shuffle_into_shards` to the new folder `path`, and return it as read from there.
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write the output of `shuffle_into_shards` to a new folder, and return it as read from there.
 
     Each shard is a subfolder `shard=N` of Parquet files whose rows are in the order of their slots.
     """
-    sharded = shuffle_into_shards(docs, shards, seed)
     ordered = sharded.sortWithinPartitions("shard", "slot")
     ordered.write.parquet(path, partitionBy="shard", compression="zstd")
     schema = sharded.schema.toNullable()
-    return docs.sparkSession.read.schema(schema).parquet(path).to(schema)
+    return sharded.sparkSession.read.schema(schema).parquet(path).to(schema)

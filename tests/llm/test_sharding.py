@@ -55,7 +55,8 @@ def test_the_seed_decides_the_order_and_the_partitioning_does_not(spark):
 def test_odd_rows_are_written_in_slot_order_and_read_back(spark, tmp_path):
     rows = [(None, None), (1, ""), (2, "é" * 1_000_000), *[(3, "twice")] * 2, *[(4, "flood")] * 200]
     docs = with_clashing_columns(table(spark, rows))
-    written = write_shards(docs.withColumn("shard", F.lit("mine")), str(tmp_path / "out"), 3)
+    sharded = shuffle_into_shards(docs.withColumn("shard", F.lit("mine")), 3)
+    written = write_shards(sharded, str(tmp_path / "out"))
     assert_even_and_gapless(written.collect(), 3)
     assert tuples(written.drop("shard", "slot")) == tuples(docs)
     for file in tmp_path.glob("out/shard=*/*.parquet"):
@@ -65,7 +66,7 @@ def test_odd_rows_are_written_in_slot_order_and_read_back(spark, tmp_path):
 
 def test_fewer_rows_than_shards(spark, tmp_path):
     assert_even_and_gapless(shuffle_into_shards(table(spark, [(1, "a"), (2, "b")]), 8).collect(), 8)
-    assert write_shards(table(spark, []), str(tmp_path / "out"), 8).count() == 0
+    assert write_shards(shuffle_into_shards(table(spark, []), 8), f"{tmp_path}/out").count() == 0
 
 
 def test_the_query_describes_the_written_texts(spark, data_dir):
