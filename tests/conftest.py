@@ -15,6 +15,7 @@ from tests.support import EXAMPLES
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that anything that leans on the session's time zone shows.
