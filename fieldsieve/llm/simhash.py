@@ -71,7 +71,9 @@ def fingerprint_links(
 
     links = []
     while True:
-        variants = _variants(entries.repartition(partitions, "fingerprint"), width, segments)
+        # Dealt by the same key as before, the rows would stay in tasks sized for their few bytes.
+        dealt = entries.repartition(partitions, F.xxhash64("fingerprint"))
+        variants = _variants(dealt, width, segments)
         sizes = variants.groupBy("variant").agg(F.count("*").alias("size")).filter("size > 1")
         shared = store(variants.join(sizes, "variant"), "variants")
         width -= width // segments
@@ -152,7 +154,8 @@ def near_duplicate_groups(
     grouped = _with_groups(store(hashed, "simhashes"), max_distance)
     names = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     # Stored, the names arrive through a shuffle of their own, which lets Spark split a hot group.
-    return grouped.join(store(names, "groups"), "root").select("doc_id", "fingerprint", "component_id")
+    named = grouped.join(store(names, "groups"), "root")
+    return named.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
