@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Spark's reader is lenient by default.
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 KEEP_NULLS = {"ignoreNullFields": "false"}
+# A schema's member of this name gets the whole text if some other member could not be read.
+UNPARSED_TEXT = "_unparsed"
 
 
 def is_strict_json(text: Column) -> Column:
@@ -24,7 +26,8 @@ def is_strict_json(text: Column) -> Column:
 
 def strict_json(text: Column, schema: str) -> Column:
     """`text` parsed into `schema`; null unless it is exactly one JSON value."""
-    return F.when(is_strict_json(text), F.from_json(text, schema))
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": UNPARSED_TEXT})
+    return F.when(is_strict_json(text), parsed)
 
 
 def is_json_string(value: Column) -> Column:
