@@ -23,6 +23,9 @@ from fieldsieve.session import materialize, task_count
 # Up to this many rows per group, Spark cuts a ranking window short before the shuffle.
 SHORT_RANKING = 1000
 SAMPLE_SEED = 42
+COUNTERS = 256
+# Drawing identical rows together multiplies an estimate's variance by their mean number.
+HARMLESS_COPIES = 1.3
 
 
 def uniform(seed: int, *identity: Column | str) -> Column:
@@ -63,23 +66,20 @@ def sample_values(cells: DataFrame, size: int = 3, seed: int = SAMPLE_SEED) -> D
         return -F.log(uniform(seed, "row_hash", nth.cast("long"))) / (copies - nth + 1)
 
     deadline = -F.log1p(-enough / F.col("total"))
-    tally = _tally(cells)
-    kept = _thinned(cells, tally, enough, keep=wait(F.lit(1)) <= deadline)
+    sizes, is_large = _field_sizes(cells), F.col("total") > enough
+    kept = _thinned(cells, sizes.filter(is_large), is_large, keep=wait(F.lit(1)) <= deadline)
     groups = kept.groupBy("field_id", "row_hash", F.col("cell_text").alias("value"))
     arrivals = groups.agg(F.count("*").alias("copies")).withColumn(
         "nth", F.explode(_one_to(F.least(copies, F.lit(size))))
     )
     arrival = F.aggregate(_one_to(F.col("nth")), F.lit(0.0), lambda time, nth: time + wait(nth))
     samples = F.coalesce("sample_values", no_texts())
-    return (
-        _totals(tally)
-        .join(first_values(arrivals.withColumn("draw", arrival), size), "field_id", "left")
-        .select(
-            "field_id",
-            F.col("total").alias("value_count"),
-            F.size(samples).alias("sample_count"),
-            samples.alias("sample_values"),
-        )
+    drawn = first_values(arrivals.withColumn("draw", arrival), size)
+    return sizes.join(drawn, "field_id", "left").select(
+        "field_id",
+        F.col("total").alias("value_count"),
+        F.size(samples).alias("sample_count"),
+        samples.alias("sample_values"),
     )
 
 
@@ -89,12 +89,14 @@ def estimate_pattern_ratios(
     """Each field's share of every format, searching only about `size` of its distinct rows.
 
     Smaller fields are searched in full. In a larger one a row is drawn as often as its copies
-    deserve, the fraction being rounded up or down at random. No text is shuffled.
+    deserve, the fraction being rounded up or down at random. Copies are counted only in fields
+    that have enough of them to matter. No text is shuffled.
     """
     drawn = F.floor(F.col("copies") * size / F.col("total") + uniform(seed, "row_hash"))
     # Identical rows share their draws. As decimals, the shares add up alike in any order.
     weight = F.coalesce(drawn / F.col("copies"), F.lit(1)).cast("decimal(18,16)")
-    sample = _thinned(cells, _tally(cells), size, keep=drawn > 0)
+    large = _field_sizes(cells).filter(F.col("total") > size)
+    sample = _thinned(cells, large, F.col("mean_copies") > HARMLESS_COPIES, keep=drawn > 0)
     searched = with_pattern_mask(sample, F.col("cell_text"))
     masks = searched.groupBy("field_id", "total", "pattern_mask").agg(F.sum(weight).alias("weight"))
     return count_mask_hits(masks, ["field_id", "total"], copies=F.col("weight")).select(
@@ -109,30 +111,42 @@ def _row_hash() -> Column:
     return F.xxhash64(F.struct("*")).alias("row_hash")
 
 
-def _tally(cells: DataFrame) -> DataFrame:
-    """The `copies` of each repeated filled row. A field's other rows share a null `row_hash`."""
-    is_filled = F.col("cell_text") != ""
-    rows = cells.select("field_id", _row_hash(), is_filled.alias("is_filled"))
-    counts = rows.groupBy("field_id", "row_hash").agg(F.count_if("is_filled").alias("copies"))
-    if_repeated = F.when(F.col("copies") > 1, F.col("row_hash")).alias("row_hash")
-    return materialize(counts.groupBy("field_id", if_repeated).agg(F.sum("copies").alias("copies")))
+def _field_sizes(cells: DataFrame) -> DataFrame:
+    """Each field's `total` of filled rows, and an estimate of the `mean_copies` of such a row.
 
-
-def _totals(tally: DataFrame) -> DataFrame:
-    return tally.groupBy("field_id").agg(F.sum("copies").alias("total"))
+    Rows add 1 or -1 to one of a few counters, both chosen by their hash. Identical rows pull the
+    same way, so the squares of the counters add up to about those of the numbers of copies.
+    """
+    is_filled, row_hash = F.col("cell_text") != "", F.col("row_hash")
+    return materialize(
+        cells.select("field_id", _row_hash(), is_filled.alias("is_filled"))
+        .groupBy("field_id", row_hash.bitwiseAND(COUNTERS - 1))
+        .agg(
+            F.count_if("is_filled").alias("rows"),
+            F.sum(F.when(F.col("is_filled"), F.signum(row_hash))).alias("counter"),
+        )
+        .groupBy("field_id")
+        .agg(
+            F.sum("rows").alias("total"),
+            F.try_divide(F.sum(F.col("counter") ** 2), F.sum("rows")).alias("mean_copies"),
+        )
+    )
 
 
-def _thinned(cells: DataFrame, tally: DataFrame, largest_whole: float, keep: Column) -> DataFrame:
-    """All filled rows of fields up to `largest_whole`, and of larger ones those to `keep`.
+def _thinned(cells: DataFrame, large: DataFrame, is_counted: Column, keep: Column) -> DataFrame:
+    """The filled rows to `keep` of the `large` fields, and all of the others, with a null `total`.
 
-    `keep` may use a row's `row_hash` and `copies` and its field's `total`, which is null in the
-    result for fields that are kept whole. It must not drop a row for having more copies.
+    `keep` may use a row's `row_hash`, its field's `total` and its `copies`, and must not drop a row
+    for having more of those. They are taken as 1 unless the field `is_counted`.
     """
-    large = materialize(_totals(tally).filter(F.col("total") > largest_whole))
-    repeated = tally.dropna(subset="row_hash").join(large, "field_id").filter(keep)
     rows = filled_cells(cells).select("field_id", "cell_text", _row_hash())
     rows = lookup(rows, large, "field_id", "left")
-    rows = lookup(rows, materialize(repeated.select("row_hash", "copies")), "row_hash", "left")
+    if large.filter(is_counted).isEmpty():
+        rows = rows.withColumn("copies", F.lit(1))
+    else:
+        groups = rows.filter(is_counted).groupBy("row_hash", "total")
+        repeated = groups.agg(F.count("*").alias("copies")).filter((F.col("copies") > 1) & keep)
+        rows = lookup(rows, materialize(repeated.drop("total")), "row_hash", "left")
     return rows.fillna({"copies": 1}).filter(F.col("total").isNull() | keep)
 
 
