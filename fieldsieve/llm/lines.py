@@ -24,7 +24,7 @@ MAX_EDITS = 2
 CROWD_SIZE = 32
 # Long segments come in multiples of this, so that lines of similar length mostly share a layout.
 WIDTH_STEP = 8
-CHARACTER_CLASSES = 13
+CHARACTER_CLASSES = 11
 HISTOGRAM_MASK = 2**61 - 1
 
 
@@ -165,7 +165,8 @@ def _histogram_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
 
     Lines within k edits have equal character counts once at most k characters are taken from each.
     The counts, by class of character, are hashed as a sum of weights, so taking a character away is
-    a subtraction. Two lines meet only once: where they gave up no class in common.
+    a subtraction. Two lines meet only once: where they gave up no class in common. There they are
+    held against the parities of finer counts, of which an edit changes at most two.
     """
     draw = random.Random(0)
     weights = [draw.getrandbits(56) for _ in range(CHARACTER_CLASSES)]
@@ -179,10 +180,14 @@ def _histogram_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
         weight = constant(weights, "long")[F.ascii(character) % CHARACTER_CLASSES]
         return (total + weight).bitwiseAND(HISTOGRAM_MASK)
 
-    histogram = F.aggregate(F.split("text", ""), F.lit(0).cast("long"), add)
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", zero + 1, F.ascii(character) % 64))
+
+    characters, zero = F.split("text", ""), F.lit(0).cast("long")
+    histogram, parities = (F.aggregate(characters, zero, step) for step in (add, flip))
     entries = (
         texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64("line"))
-        .select("line", histogram.alias("histogram"))
+        .select("line", histogram.alias("histogram"), parities.alias("parities"))
         .select("*", F.inline(constant(deletions, "struct<weight: long, taken: long>")))
         .withColumn("key", (F.col("histogram") - F.col("weight")).bitwiseAND(HISTOGRAM_MASK))
     )
@@ -190,6 +195,7 @@ def _histogram_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
         F.col("a.key") == F.col("b.key"),
         F.col("a.line") < F.col("b.line"),
         F.col("a.taken").bitwiseAND(F.col("b.taken")) == 0,
+        F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= 2 * max_edits,
     ]
     return _pairs(entries, is_candidate)
 
