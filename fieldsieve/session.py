@@ -37,8 +37,11 @@ def build_session(
 
 
 def task_count(spark: SparkSession) -> int:
-    """Into how many parts to deal rows whose work is costly: enough for every core at least."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many parts to deal rows whose work is costly: one per core, or as many as were set.
+
+    Spark's own default of 200 does not count, because these parts are not merged when small.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
