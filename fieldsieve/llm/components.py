@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.llm.tables import store
+from fieldsieve.llm.tables import store, summary_by
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return summary_by(edges, "node", F.min("root").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

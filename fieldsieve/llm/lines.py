@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldsieve.functions.arrays import bind, constant
 from fieldsieve.llm.columns import seniority
 from fieldsieve.llm.edit_distance import banded_edit_distance
-from fieldsieve.llm.tables import Staged, shuffle_partitions, stage, store
+from fieldsieve.llm.tables import Staged, shared_keys, shuffle_partitions, stage, store
 from fieldsieve.operators.scale import pin
 
 MAX_EDITS = 2
@@ -144,8 +144,7 @@ def _shared_substrings(classes: DataFrame, max_edits: int) -> DataFrame:
     entries = keys.select(
         "key", "line", "length", (F.col("index") <= max_edits).alias("is_segment")
     )
-    sizes = entries.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    return entries.join(sizes, "key")
+    return entries.join(shared_keys(entries, "key"), "key")
 
 
 def _segment_pairs(entries: DataFrame, max_edits: int) -> DataFrame:

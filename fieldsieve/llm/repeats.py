@@ -23,6 +23,7 @@ from fieldsieve.llm.tables import (
     Staged,
     bucket_count,
     read_bucketed,
+    shared_keys,
     store,
     union_all,
     write_bucketed,
@@ -184,7 +185,7 @@ def _repeated_windows(staged: Staged, runs: DataFrame, windows: Windows) -> Data
         )
         one_each = store(one_each.drop("hull"), "cells")
         marks += [weighted(runs, 1), weighted(one_each.filter("is_unique"), -1)]
-        undecided = one_each.groupBy("core").count().filter("count > 1")
+        undecided = shared_keys(one_each, "core")
         runs = one_each.join(undecided, "core", "left_semi").select(RUN_COLUMNS)
         runs = store(runs, "undecided") if size > 1 else runs
     return union_all(marks)

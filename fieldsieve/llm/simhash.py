@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldsieve.llm.columns import bytes_of, seniority
 from fieldsieve.llm.components import connected_components
-from fieldsieve.llm.tables import shuffle_partitions, stage, store, union_all
+from fieldsieve.llm.tables import shared_keys, shuffle_partitions, stage, store, union_all
 
 BITS = 64
 HASH_SEED = 42
@@ -74,8 +74,7 @@ def fingerprint_links(
         # Dealt by the same key as before, the rows would stay in tasks sized for their few bytes.
         dealt = entries.repartition(partitions, F.xxhash64("fingerprint"))
         variants = _variants(dealt, width, segments)
-        sizes = variants.groupBy("variant").agg(F.count("*").alias("size")).filter("size > 1")
-        shared = store(variants.join(sizes, "variant"), "variants")
+        shared = store(variants.join(shared_keys(variants, "variant"), "variant"), "variants")
         width -= width // segments
         is_crowded = (F.col("size") > crowd_size) & F.lit(width >= 2 * segments)
         links.append(_verified_pairs(shared.filter(~is_crowded), max_distance))

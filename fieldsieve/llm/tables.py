@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.arrays import constant
+from fieldsieve.operators.scale import pin
 from fieldsieve.session import scratch_folder
 
 # `monotonically_increasing_id` counts rows in this many low bits, and partitions above them.
@@ -33,6 +34,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The `aggregates` of each `key`, fit to be joined back to rows of which one key has many.
+
+    Spark splits the hot keys of a join only if both sides come straight from a shuffle, and it
+    does not shuffle a side that it knows to be grouped by the key. So that is hidden from it.
+    """
+    return pin(rows.groupBy(key).agg(*aggregates), key)
+
+
+def shared_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The `summary_by` of each `key` that several rows have, with their number as `size`."""
+    return summary_by(rows, key, F.count("*").alias("size")).filter("size > 1")
+
+
 def write_compressed(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` to a new folder and return it as read from there."""
     frame.write.parquet(path, compression="zstd")

@@ -6,12 +6,13 @@ import random
 from itertools import accumulate
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from fieldsieve.llm.batches import pieces
 from fieldsieve.llm.components import connected_components
 from fieldsieve.llm.scatter import bucket_starts, draw_rows
-from fieldsieve.llm.tables import stage
+from fieldsieve.llm.tables import shared_keys, stage, store
 from fieldsieve.llm.words import tokenize
 from tests.llm.support import plan_of, table, tuples, unordered
 
@@ -52,6 +53,31 @@ def test_notes_reach_staged_records_that_are_never_shuffled(spark):
     ]
 
 
+@pytest.fixture
+def everything_is_large(spark):
+    """Makes Spark plan small joins as it would huge ones."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_a_hot_key_meets_its_size_in_many_tasks(spark, everything_is_large):
+    numbers = spark.range(20_000, numPartitions=4)
+    rows = store(numbers.selectExpr("id", "IF(id % 100 = 0, id, -1) AS key"), "test")
+    plain = rows.join(rows.groupBy("key").count().filter("count > 1"), "key")
+    split = rows.join(shared_keys(rows, "key"), "key")
+    assert tuples(split) == tuples(plain)
+    assert "skew=true" in plan_of(split)
+    assert "skew=true" not in plan_of(plain)
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(1).sample(range(-50, 50), 100)
     links = [*zip(path, path[1:]), *((900, leaf) for leaf in range(700, 760)), (5000, 5000)]
