@@ -3,10 +3,14 @@
 Cut a line into k + 1 segments, and k edits leave one of them whole. A line within k edits of it
 therefore contains that segment, near a place that the two lengths decide. Lines probe an index of
 segments with those few substrings, and the candidates are verified by edit distance.
+
+Lines that crowd one segment are narrowed further before they are paired: by their character counts
+and, where even those are crowded, by their deletion variants. Neither step loses a link.
 """
 
 from __future__ import annotations
 
+import math
 import random
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -26,6 +30,8 @@ CROWD_SIZE = 32
 WIDTH_STEP = 8
 CHARACTER_CLASSES = 11
 HISTOGRAM_MASK = 2**61 - 1
+# About as many deletion variants can be made and joined for the cost of one candidate pair.
+VARIANTS_PER_PAIR = 8
 
 
 @dataclass(frozen=True)
@@ -67,7 +73,8 @@ def deduplicate_lines(
     crowded = shared.filter(F.col("size") > crowd_size).select("line")
     wanted = pairs.select(F.explode(F.array("left", "right")).alias("line")).union(crowded)
     texts = store(_texts(staged, classes.join(wanted, "line", "left_semi")), "line-texts")
-    pairs = pairs.union(_histogram_pairs(texts.join(crowded, "line", "left_semi"), max_edits))
+    crowd = texts.join(crowded, "line", "left_semi")
+    pairs = pairs.union(crowd_candidates(crowd, max_edits, crowd_size))
 
     links = store(_verified(pairs.distinct(), texts, distance, max_edits), "line-links")
     return LineDedup(
@@ -159,13 +166,39 @@ def _segment_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
     return _pairs(entries, is_candidate).distinct()
 
 
-def _histogram_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Candidates among lines whose shared segment is too common to tell them apart.
+def crowd_candidates(texts: DataFrame, max_edits: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Pairs `left` < `right` of `line`s, among which are all whose `text`s are within `max_edits`.
+
+    Such lines have equal character counts once at most `max_edits` characters are taken from each.
+    Two lines meet only once: where they gave up no class in common. There they are held against
+    the parities of finer counts, of which an edit changes at most two.
+
+    Counts cannot part lines that differ mostly in order, such as the serial numbers in a template.
+    Where more lines meet than their deletion variants would cost, they are joined on those.
+    """
+    entries = _histogram_keys(texts, max_edits)
+    variants = F.pow(F.max("length"), max_edits) / math.factorial(max_edits)
+    is_dense = F.count("*") > crowd_size + variants / VARIANTS_PER_PAIR
+    buckets = entries.groupBy("key").agg(is_dense.alias("is_dense"))
+    dense = store(buckets.filter("is_dense").select("key"), "dense-histograms")
+    is_candidate = [
+        F.col("a.key") == F.col("b.key"),
+        F.col("a.line") < F.col("b.line"),
+        F.col("a.taken").bitwiseAND(F.col("b.taken")) == 0,
+        F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= 2 * max_edits,
+    ]
+    if dense.isEmpty():
+        return _pairs(entries, is_candidate)
+    look_alikes = texts.join(entries.join(dense, "key", "left_semi"), "line", "left_semi")
+    sparse_pairs = _pairs(entries.join(dense, "key", "left_anti"), is_candidate)
+    return sparse_pairs.union(_deletion_pairs(look_alikes, max_edits))
+
+
+def _histogram_keys(texts: DataFrame, max_edits: int) -> DataFrame:
+    """For each line a `key` for every way of taking up to `max_edits` characters from its counts.
 
-    Lines within k edits have equal character counts once at most k characters are taken from each.
     The counts, by class of character, are hashed as a sum of weights, so taking a character away is
-    a subtraction. Two lines meet only once: where they gave up no class in common. There they are
-    held against the parities of finer counts, of which an edit changes at most two.
+    a subtraction. `taken` has a bit for each class that gave one up.
     """
     draw = random.Random(0)
     weights = [draw.getrandbits(56) for _ in range(CHARACTER_CLASSES)]
@@ -184,19 +217,34 @@ def _histogram_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
 
     characters, zero = F.split("text", ""), F.lit(0).cast("long")
     histogram, parities = (F.aggregate(characters, zero, step) for step in (add, flip))
-    entries = (
-        texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64("line"))
-        .select("line", histogram.alias("histogram"), parities.alias("parities"))
+    measures = {"length": F.length("text"), "histogram": histogram, "parities": parities}
+    counted = _dealt(texts).withColumns(measures).select("line", *measures)
+    return (
+        _dealt(store(counted, "histograms"))
         .select("*", F.inline(constant(deletions, "struct<weight: long, taken: long>")))
         .withColumn("key", (F.col("histogram") - F.col("weight")).bitwiseAND(HISTOGRAM_MASK))
     )
-    is_candidate = [
-        F.col("a.key") == F.col("b.key"),
-        F.col("a.line") < F.col("b.line"),
-        F.col("a.taken").bitwiseAND(F.col("b.taken")) == 0,
-        F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= 2 * max_edits,
-    ]
-    return _pairs(entries, is_candidate)
+
+
+def _deletion_pairs(texts: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of lines that are equal once up to `max_edits` characters are deleted from each.
+
+    Deletions go from left to right, and one at the end of a line deletes nothing.
+    """
+    at = F.col("at")
+    variants = _dealt(texts).select("line", "text", F.lit(0).alias("at"))
+    for _ in range(max_edits):
+        places = variants.withColumn("at", F.explode(F.sequence(at, F.length("text"))))
+        rest = F.concat(F.left("text", at), F.substr("text", at + 2))
+        variants = places.withColumn("text", rest)
+    keys = variants.select("line", F.xxhash64("text").alias("key"))
+    entries = keys.repartition(shuffle_partitions(texts.sparkSession), "key").distinct()
+    return _pairs(entries, [F.col("a.key") == F.col("b.key"), F.col("a.line") < F.col("b.line")])
+
+
+def _dealt(lines: DataFrame) -> DataFrame:
+    """Few lines make many rows, so they are spread over all tasks whatever their size."""
+    return lines.repartition(shuffle_partitions(lines.sparkSession), F.xxhash64("line"))
 
 
 def _pairs(entries: DataFrame, conditions: list[Column]) -> DataFrame:

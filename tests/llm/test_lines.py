@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldsieve.llm.edit_distance import banded_edit_distance
-from fieldsieve.llm.lines import deduplicate_lines
+from fieldsieve.llm.lines import crowd_candidates, deduplicate_lines
 from tests.llm.support import plan_of, prose, table, tuples, unordered, with_clashing_columns
 
 
@@ -43,7 +43,7 @@ def test_the_banded_distance_is_that_of_levenshtein(spark, max_edits):
     assert set(map(tuple, measured.collect())) == {(n, n) for n in range(max_edits + 2)}
 
 
-@pytest.mark.parametrize(("max_edits", "crowd_size"), [(2, 1000), (2, 4), (3, 12)])
+@pytest.mark.parametrize(("max_edits", "crowd_size"), [(2, 1000), (2, 4), (3, 12), (1, 0)])
 def test_every_link_is_found_and_later_lines_go(spark, max_edits, crowd_size):
     draw = random.Random(crowd_size)
     bases = [prose(n, 40)[:n] for n in (1, 3, 6, 11, 24, 47, 48, 49, 64, 72, 73, 150)]
@@ -75,6 +75,20 @@ def test_every_link_is_found_and_later_lines_go(spark, max_edits, crowd_size):
             assert match.n_links == sum(line in link[:2] for link in links)
 
 
+def test_numbers_in_a_template_are_not_all_paired(spark):
+    draw = random.Random(1)
+    numbers = {"".join(draw.sample("0123456789", 10)) for _ in range(500)}
+    anagrams = [f"Order {number} has shipped" for number in sorted(numbers)]
+    lines = anagrams + sorted({edited(draw, line, 2) for line in anagrams[:100]} - set(anagrams))
+    texts = table(spark, list(enumerate(lines)), "line long, text string")
+    candidates = set(tuples(crowd_candidates(texts, max_edits=2)))
+
+    every_pair = combinations(range(len(lines)), 2)
+    links = {(a, b) for a, b in every_pair if distance(lines[a], lines[b], 3) <= 2}
+    assert len(links) > 80 and links <= candidates
+    assert sum(right < len(anagrams) for _, right in candidates) < len(anagrams)
+
+
 def test_odd_rows_and_very_long_lines(spark):
     long = prose(1, 20_000)
     rows = [
