@@ -176,7 +176,7 @@ def crowd_candidates(texts: DataFrame, max_edits: int, crowd_size: int = CROWD_S
     Counts cannot part lines that differ mostly in order, such as the serial numbers in a template.
     Where more lines meet than their deletion variants would cost, they are joined on those.
     """
-    entries = _histogram_keys(texts, max_edits)
+    entries = store(_histogram_keys(texts, max_edits), "histogram-keys")
     variants = F.pow(F.max("length"), max_edits) / math.factorial(max_edits)
     is_dense = F.count("*") > crowd_size + variants / VARIANTS_PER_PAIR
     buckets = entries.groupBy("key").agg(is_dense.alias("is_dense"))
@@ -218,11 +218,13 @@ def _histogram_keys(texts: DataFrame, max_edits: int) -> DataFrame:
     characters, zero = F.split("text", ""), F.lit(0).cast("long")
     histogram, parities = (F.aggregate(characters, zero, step) for step in (add, flip))
     measures = {"length": F.length("text"), "histogram": histogram, "parities": parities}
-    counted = _dealt(texts).withColumns(measures).select("line", *measures)
     return (
-        _dealt(store(counted, "histograms"))
+        _dealt(texts)
+        .withColumns(measures)
+        .select("line", *measures)
         .select("*", F.inline(constant(deletions, "struct<weight: long, taken: long>")))
         .withColumn("key", (F.col("histogram") - F.col("weight")).bitwiseAND(HISTOGRAM_MASK))
+        .drop("histogram", "weight")
     )
 
 
@@ -248,7 +250,7 @@ def _dealt(lines: DataFrame) -> DataFrame:
 
 
 def _pairs(entries: DataFrame, conditions: list[Column]) -> DataFrame:
-    joined = entries.alias("a").join(entries.alias("b"), conditions)
+    joined = entries.alias("a").join(entries.hint("merge").alias("b"), conditions)
     ends = "a.line", "b.line"
     return joined.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
 
