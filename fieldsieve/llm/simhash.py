@@ -3,16 +3,21 @@
 Cut two fingerprints at most d bits apart into d // 2 + 1 segments, and one segment differs in at
 most one bit. With that bit as a wildcard the segments are equal, so an equality join on all
 one-wildcard variants finds every link.
+
+A wildcard leaves the other half of its segment whole. That half is the variant's *anchor*: equal
+variants have equal anchors, so they can be made and counted in the task that holds their anchor.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsieve.llm.columns import bytes_of, seniority
@@ -24,6 +29,8 @@ HASH_SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 CROWD_SIZE = 256
+# An anchor is hot if fewer than this many of its size fit into a task's even share of the rows.
+ANCHORS_PER_TASK = 4
 SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -64,17 +71,13 @@ def fingerprint_links(
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be between 0 and {BITS - 1} bits")
     segments, width = max_distance // 2 + 1, BITS
-    partitions = shuffle_partitions(fingerprints.sparkSession)
     zero = F.lit(0).cast("long")
     start = {"variant": zero, "rest": F.col("fingerprint"), "hidden": zero, "must_differ": zero}
     entries = fingerprints.select("fingerprint").distinct().withColumns(start)
 
     links = []
     while True:
-        # Dealt by the same key as before, the rows would stay in tasks sized for their few bytes.
-        dealt = entries.repartition(partitions, F.xxhash64("fingerprint"))
-        variants = _variants(dealt, width, segments)
-        shared = store(variants.join(shared_keys(variants, "variant"), "variant"), "variants")
+        shared = store(_shared_variants(entries, width, segments), "variants")
         width -= width // segments
         is_crowded = (F.col("size") > crowd_size) & F.lit(width >= 2 * segments)
         links.append(_verified_pairs(shared.filter(~is_crowded), max_distance))
@@ -83,33 +86,79 @@ def fingerprint_links(
             return union_all(links).distinct()
 
 
+def _shared_variants(entries: DataFrame, width: int, segments: int) -> DataFrame:
+    """The variants that several entries have, each with their number as `size`.
+
+    An entry is shuffled once for each anchor, not for each variant. Only the variants of hot
+    anchors travel one by one. There are fewer than `ANCHORS_PER_TASK` such anchors for each task,
+    which bounds their broadcast.
+    """
+    partitions = shuffle_partitions(entries.sparkSession)
+    halves = _halves(entries, width, segments)
+    limit = entries.count() * 2 * segments / (partitions * ANCHORS_PER_TASK)
+    hot = store(halves.groupBy("anchor").count().filter(F.col("count") > limit), "hot-anchors")
+
+    def variants_of(how: str, dealt_by: Column) -> DataFrame:
+        chosen = halves.join(F.broadcast(hot), "anchor", how)
+        return _variants(chosen.repartition(partitions, dealt_by), width, segments)
+
+    size = F.count("*").over(Window.partitionBy("variant", "anchor"))
+    shared = variants_of("left_anti", F.col("anchor")).withColumn("size", size).filter("size > 1")
+    if not hot.isEmpty():
+        spread = variants_of("left_semi", F.xxhash64("fingerprint"))
+        shared = shared.unionByName(spread.join(shared_keys(spread, "variant"), "variant"))
+    return shared.drop("anchor")
+
+
 def _signed(bits: int) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
-def _variants(entries: DataFrame, width: int, segments: int) -> DataFrame:
-    """One row for each of the `width` bits of `rest`, in which that bit is the wildcard.
+def _by_half(width: int, segments: int, value: Callable[[range, range], int]) -> Column:
+    """The `value` of the places of a row's `half` and of the segment that it is part of."""
+    cuts = [width * index // (2 * segments) for index in range(2 * segments + 1)]
+    values = (
+        value(half, range(low, high))
+        for low, middle, high in zip(cuts[::2], cuts[1::2], cuts[2::2])
+        for half in (range(low, middle), range(middle, high))
+    )
+    return F.array(*(F.lit(_signed(number)).cast("long") for number in values))[F.col("half")]
+
+
+def _mask(places: range) -> int:
+    return 2**places.stop - 2**places.start
+
+
+def _halves(entries: DataFrame, width: int, segments: int) -> DataFrame:
+    """One row for each `half` of each segment of the `width` bits of `rest`, with its `anchor`."""
+    other_half = _by_half(width, segments, lambda half, segment: _mask(segment) - _mask(half))
+    halves = entries.withColumn("half", F.explode(F.sequence(F.lit(0), F.lit(2 * segments - 1))))
+    anchor = F.xxhash64("variant", "half", F.col("rest").bitwiseAND(other_half))
+    return halves.withColumn("anchor", anchor)
+
+
+def _variants(halves: DataFrame, width: int, segments: int) -> DataFrame:
+    """One row for each bit of each half, in which that bit is the wildcard.
 
     Equal segments share all their variants. So that they meet only once, `must_differ` marks every
     wildcard but a segment's first, and `hidden` keeps the bits behind the wildcards.
     """
-    cuts = [width * index // segments for index in range(segments + 1)]
-    spans = [(low, high) for low, high in zip(cuts, cuts[1:]) for _ in range(low, high)]
+    by_half = partial(_by_half, width, segments)
     wildcard, rest = F.col("wildcard"), F.col("rest")
 
-    def by_wildcard(values: list[int]) -> Column:
-        return F.array(*(F.lit(_signed(value)).cast("long") for value in values))[wildcard]
-
     def shifted_down(bits: Column, places: Column) -> Column:
         return F.call_function("shiftrightunsigned", bits, places.cast("int"))
 
-    visible = by_wildcard([2**high - 2**low - 2**bit for bit, (low, high) in enumerate(spans)])
-    below = rest.bitwiseAND(by_wildcard([2**low - 1 for low, _ in spans]))
-    above = rest.bitwiseAND(by_wildcard([2**BITS - 2**high for _, high in spans]))
-    segment_width = by_wildcard([high - low for low, high in spans])
-    is_later = by_wildcard([int(bit > low) for bit, (low, _) in enumerate(spans)])
-    return entries.withColumn("wildcard", F.explode(F.sequence(F.lit(0), F.lit(width - 1)))).select(
+    wildcards = F.sequence(by_half(lambda half, _: half[0]), by_half(lambda half, _: half[-1]))
+    wildcard_bit = F.call_function("shiftleft", F.lit(1).cast("long"), wildcard.cast("int"))
+    visible = by_half(lambda _, segment: _mask(segment)).bitwiseXOR(wildcard_bit)
+    below = rest.bitwiseAND(by_half(lambda _, segment: _mask(range(segment.start))))
+    above = rest.bitwiseAND(by_half(lambda _, segment: _mask(range(segment.stop, BITS))))
+    segment_width = by_half(lambda _, segment: len(segment))
+    is_later = (wildcard > by_half(lambda _, segment: segment.start)).cast("long")
+    return halves.withColumn("wildcard", F.explode(wildcards)).select(
         "fingerprint",
+        "anchor",
         F.xxhash64("variant", wildcard, rest.bitwiseAND(visible)).alias("variant"),
         below.bitwiseOR(shifted_down(above, segment_width)).alias("rest"),
         (F.shiftleft("hidden", 1) + shifted_down(rest, wildcard).bitwiseAND(1)).alias("hidden"),

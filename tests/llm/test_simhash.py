@@ -57,6 +57,20 @@ def test_all_links_are_found_also_in_crowds(spark, max_distance, crowd_size):
     assert tuples(fingerprint_links(fingerprints, max_distance, crowd_size)) == unordered(expected)
 
 
+@pytest.mark.parametrize("look_alikes", [0, 1500])
+def test_every_two_bits_link_whether_or_not_an_anchor_is_hot(spark, look_alikes):
+    draw = random.Random(look_alikes)
+    values = set()
+    for first, second in combinations(range(0, 64, 3), 2):
+        value = draw.getrandbits(64)
+        values |= {value, value ^ 1 << first ^ 1 << second}
+    values |= {draw.getrandbits(20) for _ in range(look_alikes)}
+    values = sorted(value - 2**63 for value in values)
+    links = fingerprint_links(table(spark, [(value,) for value in values], "fingerprint long"))
+    expected = (pair for pair in combinations(values, 2) if bits_apart(*pair) <= 2)
+    assert tuples(links) == unordered(expected)
+
+
 def test_the_query_names_each_group_by_its_smallest_id(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").collect()
     values = {doc.doc_id: simhash((doc.text or "").encode()) % 2**64 for doc in docs}
