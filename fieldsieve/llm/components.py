@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldsieve.llm.batches import Batches
 from fieldsieve.llm.tables import store, summary_by
 
 
@@ -13,6 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has two columns of nodes. The number of passes grows with the logarithm of a component's
     size. Neighbours are only ever reduced to their minimum, so no task gathers those of a hub.
+    Each pass first contracts the links that are read together, which thins out dense components
+    before they are shuffled.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -20,7 +25,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = store(edges.filter(F.col("node") != F.col("root")).distinct(), "components")
         if _is_forest_of_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges.mapInArrow(_contract, edges.schema)))
+
+
+def _contract(batches: Batches) -> Batches:
+    """Replace the edges of each batch by stars that connect the same nodes."""
+    for batch in batches:
+        ends = np.concatenate([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        nodes, ends = np.unique(ends, return_inverse=True)
+        roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+        while ends.size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(above := roots[roots], roots):
+                roots = above
+            ends = roots[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch([nodes[leaves], nodes[roots[leaves]]], schema=batch.schema)
 
 
 def _edge(node: str, root: str) -> Column:

@@ -85,6 +85,23 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert roots == dict.fromkeys(range(-49, 50), -50) | dict.fromkeys([*range(701, 760), 900], 700)
 
 
+def test_components_span_the_batches_that_are_contracted(spark):
+    draw = random.Random(2)
+    links = [(draw.randrange(400), draw.randrange(400)) for _ in range(300)]
+    groups = {node: {node} for node in range(400)}
+    for left, right in links:
+        joined = groups[left] | groups[right]
+        groups |= dict.fromkeys(joined, joined)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, "256")
+    try:
+        roots = dict(connected_components(table(spark, links, "a long, b long")).collect())
+    finally:
+        spark.conf.unset(setting)
+    assert roots == {node: min(group) for node, group in groups.items() if node != min(group)}
+
+
 def test_running_totals_cross_ranges_of_buckets(spark):
     buckets = list(range(0, 20_000, 1_500))
     census = table(
