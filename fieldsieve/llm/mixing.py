@@ -10,22 +10,26 @@ from __future__ import annotations
 
 import heapq
 import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldsieve.llm.columns import quotient, text_of
-from fieldsieve.llm.scatter import bucket_starts, draw_rows, unpack
+from fieldsieve.llm.scatter import Draws, bucket_starts, draw_rows, unpack
+from fieldsieve.llm.slots import period_slots
+from fieldsieve.llm.tables import store
+from fieldsieve.operators.scale import lookup, measure_bytes, with_ranks
 
 BLOCK_SIZE = 4096
 BUCKET_SIZE = 4 << 20
 BUCKET_ROWS = 1 << 14
 MAX_PERIOD = 1_000_000
+LANE_COLUMNS = ["lane", "weight", "blocks", "buckets"]
 
 
 @dataclass(frozen=True)
@@ -54,36 +58,27 @@ class Tempered:
     """Target weights that follow each source's size to the power `1 / temperature`.
 
     They are scaled so that the mixture uses about `keep_share` of the corpus, and no source is
-    asked for more than it has. Weights are whole parts of `resolution`. Sources with less than one
-    such part of the corpus are pooled, which bounds how many are named.
+    asked for more than it has. Every source, however small, has its own quota and is given all the
+    blocks that this reaches into, so it gets no less than its quota and under one block more.
     """
 
     temperature: float = 2.0
     keep_share: float = 0.8
-    resolution: int = 10_000
 
-    def mixture(self, census: DataFrame, block_size: int) -> Mixture:
-        """The weights for rows of `source` and `size`."""
-        total = census.agg(F.sum("size")).first()[0]
+    def quotas(self, sources: DataFrame) -> DataFrame:
+        """Add to each source the `quota` of its `size`: a common level times its claim, or all."""
+        size = F.col("size")
+        claim = F.pow(size, 1 / self.temperature)
+        total, claims = sources.agg(F.sum(size), F.sum(claim)).first()
         if not total:
-            return Mixture({}, others=1)
-        by_source = census.groupBy("source").agg(F.sum("size").alias("size")).dropna()
-        named = dict(sorted(by_source.filter(F.col("size") >= total / self.resolution).collect()))
-        sizes = [total - sum(named.values()), *named.values()]
-        quotas = self._quotas([math.ceil(size / block_size) * block_size for size in sizes])
-        others, *weights = (int(quota / sum(quotas) * self.resolution) for quota in quotas)
-        return Mixture(dict(zip(named, weights)), others, budget=round(sum(quotas)))
-
-    def _quotas(self, sizes: Sequence[int]) -> list[float]:
-        """Smallest first, each source takes its part of what is left, or all it has."""
-        quotas = [0.0] * len(sizes)
-        left = self.keep_share * sum(sizes)
-        claims = sum(size ** (1 / self.temperature) for size in sizes)
-        for size, lane in sorted((size, lane) for lane, size in enumerate(sizes) if size):
-            claim = size ** (1 / self.temperature)
-            quotas[lane] = min(size, left * claim / claims)
-            left, claims = left - quotas[lane], claims - claim
-        return quotas
+            return sources.withColumn("quota", size)
+        # The order in which sources run dry as the level rises.
+        ordered = sources.withColumn("bucket", size if self.temperature >= 1 else -size)
+        before = bucket_starts(ordered, size)
+        claimed = bucket_starts(ordered, claim).select("bucket", F.col("start").alias("claimed"))
+        levels = (self.keep_share * total - F.col("start")) / (claims - F.col("claimed"))
+        level = before.join(claimed, "bucket").agg(F.max(levels)).first()[0]
+        return sources.withColumn("quota", size * F.least(F.lit(1.0), level / (size / claim)))
 
 
 def earliest_deadline_first(weights: Sequence[int]) -> list[list[int]]:
@@ -114,7 +109,8 @@ class Mix:
         `slot`, and whether it is `selected`. These replace input columns of the same names. A row
         that is not selected has no slot.
     kept: the selected input rows, unchanged and in no order.
-    interleaved: the same in the order of the schedule, which costs one more shuffle.
+    interleaved: the same in the order of the schedule, which costs a sort. With `Tempered`
+        weights, this and `schedule` also shuffle the rows to meet their slots.
     """
 
     schedule: DataFrame
@@ -133,54 +129,96 @@ def mix_sources(
 
     `size` measures a row, in the unit of `block_size`: by default the text's UTF-8 bytes and one
     separator. A document may span blocks, and is selected if its first block is scheduled. No
-    document is repeated. The schedule repeats with the sum of the weights, so one period is worked
-    out and joined to the rows; a source of any size is numbered in buckets, by many tasks.
-
-    Null and empty texts, and null sizes, have size 1. A null source is among the `others`. A source
-    of weight 0 is not selected, and one that has no rows gives up its weight. Null ids do not
-    matter, repeated rows each take their own room, and no input gives no rows.
+    document is repeated. One period of the schedule is worked out and joined to the rows: that of
+    a `Mixture` repeats, and that of `Tempered` weights is the whole mixture, made by many tasks. A
+    source of any size is numbered in buckets, also by many tasks.
+
+    Null and empty texts, and null sizes, have size 1. A null source is among the `others` of a
+    `Mixture`, and else a source of its own. A source of weight 0 is not selected, and one that has
+    no rows gives up its weight. Null ids do not matter, repeated rows each take their own room, and
+    no input gives no rows.
     """
     if block_size < 1:
         raise ValueError("The block size must be positive")
-    spark = docs.sparkSession
     size = F.octet_length(text_of("text")) + 1 if size is None else size
     size = F.greatest(size.cast("long"), F.lit(1))
     draws = draw_rows(docs, seed, source=F.col("source").cast("string"), size=size)
-    mixture = target if isinstance(target, Mixture) else target.mixture(draws.census, block_size)
-    records, census = (_with_lanes(rows, mixture) for rows in (draws.records, draws.census))
-
-    sizes, counts = [0] * len(mixture.lanes), [0] * len(mixture.lanes)
-    for lane, total, rows in census.groupBy("lane").agg(F.sum("size"), F.count("*")).collect():
-        sizes[lane], counts[lane] = total, rows
-    weights = [weight if total else 0 for weight, total in zip(mixture.lanes, sizes)]
-    period, slots = max(sum(weights), 1), earliest_deadline_first(weights)
-    end = _first_empty_slot(slots, [math.ceil(total / block_size) for total in sizes])
-    if mixture.budget is not None:
-        end = min(end, math.ceil(mixture.budget / block_size))
+    planner = _plan_given if isinstance(target, Mixture) else _plan_tempered
+    plan = planner(draws, target, block_size)
 
     block, weight = F.col("block"), F.nullif("weight", F.lit(0))
-    turns = [(lane, *turn) for lane, own in enumerate(slots) for turn in enumerate(own)]
-    scheduled = (
-        _with_stream_offsets(records, census, sizes, counts)
-        .join(_constants(spark, ["lane", "weight"], list(enumerate(weights))), "lane")
-        .withColumn("block", quotient(F.col("offset"), F.lit(block_size)))
-        .withColumn("turn", block % weight)
-        .join(_constants(spark, ["lane", "turn", "slot"], turns), ["lane", "turn"], "left")
+    is_selected = block < F.col("blocks")
+    placed = _with_stream_offsets(plan.records, plan.census).withColumn(
+        "block", quotient(F.col("offset"), F.lit(block_size))
     )
-    slot = quotient(block, weight) * period + F.col("slot")
-    is_selected = F.coalesce(slot < end, F.lit(False))
+    # Rows that are left out keep their block, or they would crowd the few turns of a light source.
+    turn = F.when(is_selected, block % weight).otherwise(block)
+    scheduled = placed.withColumn("turn", turn).join(plan.slots, ["lane", "turn"], "left")
+    slot = quotient(block, weight) * plan.period + F.col("slot")
+    wide_period = F.lit(plan.period).cast("decimal(19, 0)")
     schedule = unpack(
         scheduled,
-        target_weight=F.col("weight") / period,
+        target_weight=F.col("weight") / plan.period,
         block=block,
         block_offset=F.col("offset") % block_size,
-        release=quotient(block * period, weight),
-        deadline=quotient((block + 1) * period + weight - 1, weight),
+        release=quotient(block * wide_period, weight),
+        deadline=quotient((block + 1) * wide_period + weight - 1, weight),
         slot=F.when(is_selected, slot),
         selected=is_selected,
     )
-    kept = scheduled.filter(is_selected)
-    return Mix(schedule, unpack(kept), unpack(kept.orderBy(slot, "offset")))
+    in_order = scheduled.filter(is_selected).orderBy(slot, "offset")
+    return Mix(schedule, unpack(placed.filter(is_selected)), unpack(in_order))
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """Drawn rows with the `LANE_COLUMNS` of their stream, and the `slots` of one `period`.
+
+    A stream has `weight` turns in a period and its first `blocks` are selected.
+    """
+
+    records: DataFrame
+    census: DataFrame
+    slots: DataFrame
+    period: int
+
+
+def _plan_given(draws: Draws, mixture: Mixture, block_size: int) -> _Plan:
+    spark = draws.census.sparkSession
+    records, census = (_with_lanes(rows, mixture) for rows in (draws.records, draws.census))
+    sizes, buckets = [0] * len(mixture.lanes), [1] * len(mixture.lanes)
+    for lane, total, count in _measured(census, "lane").collect():
+        sizes[lane], buckets[lane] = total, count
+    weights = [weight if total else 0 for weight, total in zip(mixture.lanes, sizes)]
+    period, slots = max(sum(weights), 1), earliest_deadline_first(weights)
+    end = _first_empty_slot(slots, [math.ceil(total / block_size) for total in sizes])
+    if mixture.budget is not None:
+        end = min(end, math.ceil(mixture.budget / block_size))
+
+    blocks = [end // period * len(own) + bisect_left(own, end % period) for own in slots]
+    lanes = _constants(spark, LANE_COLUMNS, list(zip(range(len(slots)), weights, blocks, buckets)))
+    turns = [(lane, *turn) for lane, own in enumerate(slots) for turn in enumerate(own)]
+    table = _constants(spark, ["lane", "turn", "slot"], turns)
+    return _Plan(records.join(lanes, "lane"), census.join(lanes, "lane"), table, period)
+
+
+def _plan_tempered(draws: Draws, target: Tempered, block_size: int) -> _Plan:
+    never_null = text_of(F.concat(F.lit("="), "source"))
+    keyed = [rows.withColumn("source", never_null) for rows in (draws.records, draws.census)]
+    sources = target.quotas(store(_measured(keyed[1], "source"), "sources"))
+    blocks = F.ceil(F.col("quota") / block_size)
+    weighted = sources.withColumns({"weight": blocks, "blocks": blocks})
+    lanes = with_ranks(weighted, ["weight", "source"], "lane").select("source", *LANE_COLUMNS)
+    period, lane_bytes = lanes.agg(F.sum("weight")).first()[0] or 1, measure_bytes(lanes)
+    records, census = (lookup(rows, lanes, "source", table_bytes=lane_bytes) for rows in keyed)
+    return _Plan(records, census, period_slots(lanes).hint("merge"), period)
+
+
+def _measured(census: DataFrame, stream: str) -> DataFrame:
+    """The `size` of each stream, and in how many `buckets` it is numbered."""
+    size = F.sum("size")
+    buckets = F.floor(F.greatest(size / BUCKET_SIZE, F.count("*") / BUCKET_ROWS)) + 1
+    return census.groupBy(stream).agg(size.alias("size"), buckets.alias("buckets"))
 
 
 def _constants(spark: SparkSession, names: list[str], rows: list[tuple[int, ...]]) -> DataFrame:
@@ -203,28 +241,20 @@ def _first_empty_slot(slots: list[list[int]], blocks: list[int]) -> int:
     return min(ends, default=0)
 
 
-def _with_stream_offsets(
-    records: DataFrame, census: DataFrame, sizes: list[int], counts: list[int]
-) -> DataFrame:
+def _with_stream_offsets(records: DataFrame, census: DataFrame) -> DataFrame:
     """Add `offset`: the size of all that comes before a record in its stream."""
-    buckets = [
-        max(size // BUCKET_SIZE, rows // BUCKET_ROWS) + 1 for size, rows in zip(sizes, counts)
-    ]
-    lanes = zip(
-        range(len(sizes)), buckets, accumulate(buckets, initial=0), accumulate(sizes, initial=0)
-    )
-    layout = _constants(
-        records.sparkSession, ["lane", "buckets", "first_bucket", "lane_start"], list(lanes)
-    )
 
-    def bucketed(rows: DataFrame) -> DataFrame:
-        bucket = F.col("first_bucket") + F.pmod("draw", "buckets")
-        return rows.join(layout, "lane").withColumn("bucket", bucket)
+    def size_before(order: str, *within: str) -> Column:
+        in_order = Window.partitionBy(*within).orderBy(order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("size").over(so_far) - F.col("size")
 
-    so_far = Window.partitionBy("bucket").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    bucket = F.pmod("draw", "buckets")
+    totals = census.groupBy("lane", bucket.alias("bucket")).agg(F.sum("size").alias("size"))
+    starts = totals.select("lane", "bucket", size_before("bucket", "lane").alias("start"))
     return (
-        bucketed(records)
-        .withColumn("within", F.sum("size").over(so_far) - F.col("size"))
-        .join(bucket_starts(bucketed(census), F.col("size")), "bucket")
-        .select("record", "lane", F.expr("start - lane_start + within").alias("offset"))
+        records.withColumn("bucket", bucket)
+        .withColumn("within", size_before("draw", "lane", "bucket"))
+        .join(starts, ["lane", "bucket"])
+        .select("record", "lane", "weight", "blocks", F.expr("start + within").alias("offset"))
     )

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from fieldsieve.llm.mixing import Mixture, Tempered, earliest_deadline_first, mix_sources
 from fieldsieve.llm.queries import source_schedule
+from fieldsieve.llm.slots import period_slots
 from tests.llm.support import table, unordered, with_clashing_columns
 
 DOCS = "doc_id long, text string, source string"
+SIZED = "doc_id long, tokens long, source string"
 
 
 def largest_lag(order: list, weights: dict) -> Fraction:
@@ -72,6 +74,35 @@ def test_tempering_trims_the_largest_source_and_a_tiny_one_does_not_end_the_mix(
     assert sum(counts.values()) == pytest.approx(300, rel=0.05)
 
 
+def test_rare_sources_keep_their_whole_quota(spark):
+    sizes = [(100_000, "big")] * 1000 + [(1000, "rare")] * 15 + [(500, None), (500, "")] * 2
+    docs = table(spark, [(n, *size) for n, size in enumerate(sizes)], SIZED)
+    kept = mix_sources(docs, Tempered(keep_share=0.8), F.col("tokens"), block_size=1000).kept
+    counts = dict(kept.groupBy("source").count().collect())
+    assert counts == {"big": 800, "rare": 15, None: 2, "": 2}
+
+
+def test_a_long_tail_beside_a_hot_source_gets_its_quotas(spark):
+    sources = ["hot"] * 6000 + [f"tail{n}" for n in range(12_000)]
+    docs = table(spark, [(n, "", source) for n, source in enumerate(sources)], DOCS)
+    mix = mix_sources(docs, Tempered(keep_share=0.8), block_size=1)
+    chosen = mix.schedule.filter("selected").collect()
+    counts = Counter(row.source for row in chosen)
+    assert counts.pop("hot") == pytest.approx(2400, abs=1)
+    assert len(counts) == 12_000
+    assert sorted(row.slot for row in chosen) == list(range(len(chosen)))
+    assert all(row.release <= row.slot < row.deadline for row in chosen)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_spans_scheduled_side_by_side_give_the_order_of_one_pass(spark, seed):
+    weights = sorted(random.Random(seed).choices([0, 1, 1, 2, 3, 7, 30, 61, 400], k=25))
+    lanes = table(spark, list(enumerate(weights)), "lane long, weight long")
+    in_one_pass = enumerate(earliest_deadline_first(weights))
+    expected = [(lane, *turn) for lane, own in in_one_pass for turn in enumerate(own)]
+    assert sorted(map(tuple, period_slots(lanes, span_slots=10).collect())) == expected
+
+
 def test_odd_rows_each_take_their_own_room(spark):
     rows = [(None, None, None), (1, "", "a"), (2, "é" * 500_000, "a"), *[(3, "twice", "b")] * 2]
     docs = with_clashing_columns(table(spark, rows, DOCS)).withColumn("Slot", F.lit("mine"))
