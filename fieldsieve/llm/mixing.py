@@ -57,13 +57,23 @@ class Mixture:
 class Tempered:
     """Target weights that follow each source's size to the power `1 / temperature`.
 
-    They are scaled so that the mixture uses about `keep_share` of the corpus, and no source is
-    asked for more than it has. Every source, however small, has its own quota and is given all the
-    blocks that this reaches into, so it gets no less than its quota and under one block more.
+    The mixture is the largest that meets them without repeats: it ends where a source runs dry, so
+    one source, or equal ones, lose nothing. The first to run dry, as far as they hold no more than
+    `rare_share` of the corpus together, are kept whole without ending it, or one stray document
+    would shrink all others to its scale. With a `keep_share`, the mixture instead uses about that
+    share of the corpus, and no source is asked for more than it has.
+
+    Every source, however small, has its own quota and is given all the blocks that this reaches
+    into, so it gets no less than its quota and under one block more.
     """
 
     temperature: float = 2.0
-    keep_share: float = 0.8
+    keep_share: float | None = None
+    rare_share: float = 0.01
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.rare_share < 1:
+            raise ValueError("The share of rare sources must be at least 0 and less than 1")
 
     def quotas(self, sources: DataFrame) -> DataFrame:
         """Add to each source the `quota` of its `size`: a common level times its claim, or all."""
@@ -75,9 +85,13 @@ class Tempered:
         # The order in which sources run dry as the level rises.
         ordered = sources.withColumn("bucket", size if self.temperature >= 1 else -size)
         before = bucket_starts(ordered, size)
-        claimed = bucket_starts(ordered, claim).select("bucket", F.col("start").alias("claimed"))
-        levels = (self.keep_share * total - F.col("start")) / (claims - F.col("claimed"))
-        level = before.join(claimed, "bucket").agg(F.max(levels)).first()[0]
+        if self.keep_share is None:
+            common = before.filter(F.col("start") + F.col("total") > self.rare_share * total)
+            level = common.withColumn("size", F.abs("bucket")).agg(F.min(size / claim)).first()[0]
+        else:
+            claimed = bucket_starts(ordered, claim).selectExpr("bucket", "start AS claimed")
+            levels = (self.keep_share * total - F.col("start")) / (claims - F.col("claimed"))
+            level = before.join(claimed, "bucket").agg(F.max(levels)).first()[0]
         return sources.withColumn("quota", size * F.least(F.lit(1.0), level / (size / claim)))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,20 @@ def test_tempering_trims_the_largest_source_and_a_tiny_one_does_not_end_the_mix(
     assert sum(counts.values()) == pytest.approx(300, rel=0.05)
 
 
+@pytest.mark.parametrize(
+    "sizes, expected",
+    [
+        ({"only": 50}, {"only": 50}),
+        ({"a": 50, "b": 50, "c": 50}, {"a": 50, "b": 50, "c": 50}),
+        ({"big": 400, "small": 100, None: 1}, {"big": 200, "small": 100, None: 1}),
+    ],
+)
+def test_without_a_budget_only_what_the_weights_require_is_dropped(spark, sizes, expected):
+    rows = [(n, "", source) for n, source in enumerate(Counter(sizes).elements())]
+    kept = mix_sources(table(spark, rows, DOCS), block_size=1).kept
+    assert Counter(row.source for row in kept.collect()) == expected
+
+
 def test_rare_sources_keep_their_whole_quota(spark):
     sizes = [(100_000, "big")] * 1000 + [(1000, "rare")] * 15 + [(500, None), (500, "")] * 2
     docs = table(spark, [(n, *size) for n, size in enumerate(sizes)], SIZED)
@@ -127,4 +142,17 @@ def test_the_query_meets_its_targets(spark, data_dir):
         if row.selected:
             assert abs(row.block + 1 - (row.slot + 1) * row.target_weight) < 1
     kept_share = sum(row.size for row in rows if row.selected) / sum(row.size for row in rows)
+    sizes = Counter()
+    for row in rows:
+        sizes[row.source] += row.size
+    rising = sorted(sizes.values())
+    limit = next(s for s, held in zip(rising, accumulate(rising)) if held > sizes.total() / 100)
+    required = sum(min(size, (size * limit) ** 0.5) for size in rising) / sizes.total()
+    assert required <= kept_share <= required + 0.06
+
+
+def test_a_budget_keeps_its_share_of_the_bytes(spark, data_dir):
+    docs, size = spark.read.parquet(f"{data_dir}/documents.parquet"), F.sum(F.octet_length("text"))
+    kept = mix_sources(docs, Tempered(keep_share=0.8)).kept
+    kept_share = kept.agg(size).first()[0] / docs.agg(size).first()[0]
     assert kept_share == pytest.approx(0.8, abs=0.06)
