@@ -2,7 +2,8 @@
 
 Passages of documents and items are embedded in one latent space. Those close in cosine are
 candidates. A candidate is a leak if the text around it holds enough of the item's words in order,
-somewhat fewer together with the item's answer, or a long quotation from it.
+somewhat fewer together with the item's answer, or a long quotation from it. Items too short for
+that are sought word for word, and count where their stated answer stands beside them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from fieldsieve.llm.batches import Batches, broadcast_object, pieces
 from fieldsieve.llm.columns import text_of
 from fieldsieve.llm.latent import LatentSettings, LatentSpace, fit_latent_space, lower_case_words
 from fieldsieve.llm.tables import store, union_all
-from fieldsieve.llm.words import Tokens
+from fieldsieve.llm.words import Tokens, mix
 from fieldsieve.operators.scale import lookup, measure_bytes
 
 LEAKS = "text_hash long, item_id long, cosine double, overlap double, answer_found boolean"
@@ -38,7 +39,8 @@ class LeakSettings:
         subsequence with the text must reach.
     min_overlap_with_answer: the share that suffices if the item's answer is there too.
     min_quote_words: so many consecutive words of an item are a leak, however long the item is.
-    min_item_words: shorter items are not sought, as they occur by chance.
+    min_item_words: shorter items occur by chance, so they are a leak only if they stand whole in
+        the text with their stated answer nearby.
     block_bytes: items are broadcast in blocks of about this size, for one corpus pass each.
     """
 
@@ -61,6 +63,14 @@ def common_subsequence_weight(item: np.ndarray, weights: np.ndarray, text: np.nd
     return float(best[-1])
 
 
+def _phrase_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of `length` words."""
+    keys = words[: max(len(words) - length + 1, 0)]
+    for shift in range(1, length):
+        keys = mix(keys) ^ words[shift : shift + len(keys)]
+    return keys
+
+
 class ItemSearch:
     """A block of benchmark items, embedded, to be held against texts."""
 
@@ -75,13 +85,20 @@ class ItemSearch:
         lengths = self.words.counts
         filled = np.minimum(lengths, settings.min_quote_words) / space.settings.passage_words
         lowered = settings.min_cosine * np.sqrt(np.minimum(filled, 1))
-        is_sought = lengths >= settings.min_item_words
-        self.min_cosines = np.where(is_sought, lowered, np.inf).astype(np.float32)
+        is_long = lengths >= settings.min_item_words
+        self.min_cosines = np.where(is_long, lowered, np.inf).astype(np.float32)
+
+        self.short_items: dict[int, dict[int, list[int]]] = {}
+        for item in np.flatnonzero(~is_long & (lengths > 0) & (self.answers.counts > 0)).tolist():
+            words = self.words.of_text(item)
+            key = _phrase_keys(words, len(words)).item()
+            self.short_items.setdefault(len(words), {}).setdefault(key, []).append(item)
 
     def leaks(self, texts: Tokens, space: LatentSpace) -> Iterator[tuple]:
         """The text's index, item id, cosine, overlap and answer check of each confirmed leak.
 
         The closest candidates are tried first, and one that is confirmed settles its text and item.
+        A short item is matched by its very words, so its cosine and overlap are 1.
         """
         settled = set()
         closest_first = sorted(self._candidates(texts, space), key=itemgetter(3), reverse=True)
@@ -94,6 +111,34 @@ class ItemSearch:
             if evidence := self._confirm(item, nearby):
                 settled.add((text, item))
                 yield text, self.ids[item], round(cosine, 4), *evidence
+        for text, item, start in self._short_candidates(texts):
+            if (text, item) in settled:
+                continue
+            if self._is_answered(item, texts.of_text(text), start, space.settings.passage_words):
+                settled.add((text, item))
+                yield text, self.ids[item], 1.0, 1.0, True
+
+    def _short_candidates(self, texts: Tokens) -> Iterator[tuple[int, int, int]]:
+        """Text, item and first word of every run of words that hashes like a short item."""
+        for length, items in self.short_items.items():
+            keys = _phrase_keys(texts.hashes, length)
+            known = np.sort(np.fromiter(items, np.uint64))
+            places = np.flatnonzero(known.take(np.searchsorted(known, keys), mode="clip") == keys)
+            owners = np.searchsorted(texts.bounds, places, side="right") - 1
+            starts = places - texts.bounds[owners]
+            for text, start, key in zip(owners.tolist(), starts.tolist(), keys[places].tolist()):
+                yield from ((text, item, start) for item in items[key])
+
+    def _is_answered(self, item: int, text: np.ndarray, start: int, gap: int) -> bool:
+        """Whether the item is whole at `start`, with its answer up to `gap` words on either side.
+
+        An answer that is only among the item's own words does not count.
+        """
+        words, answer = self.words.of_text(item), self.answers.of_text(item)
+        end, reach = start + len(words), gap + len(answer)
+        sides = text[max(start - reach, 0) : start], text[end : end + reach]
+        is_whole = np.array_equal(text[start:end], words)
+        return is_whole and any(answer.tobytes() in side.tobytes() for side in sides)
 
     def _confirm(self, item: int, text: np.ndarray) -> tuple[float, bool] | None:
         """The overlap and the answer check, if they or a quotation show a leak."""

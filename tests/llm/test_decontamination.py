@@ -125,6 +125,26 @@ def test_a_short_item_is_found_amid_a_stutter_and_in_a_flood_of_near_copies(spar
     assert {row.doc_id for row in flags.filter("contaminated").collect()} == dict(rows).keys()
 
 
+def test_an_item_of_few_words_is_a_leak_if_it_stands_whole_beside_its_answer(spark):
+    # Questions and answers made up for the test.
+    question, choice = "Which river runs through old Zembla town?", "Red or blue?"
+    items = [(1, question, "The Onhava"), (2, choice, "blue"), (3, "Zembla", None)]
+    texts = [
+        (f"{prose(1, 5000)} {question.upper()} It is the Onhava. {prose(2, 50)}", [1]),
+        (f"The Onhava, of course: {question}", [1]),
+        (f"{question} {prose(3, 200)} {question} The Onhava. {choice} Blue!", [1, 2]),
+        (f"{question} {prose(4, 200)} the Onhava", []),
+        (f"{question.replace('old', 'new')} The Onhava", []),
+        ("The Onhava. Which river runs", []),
+        ("through old Zembla town? The Onhava", []),
+        (choice, []),
+    ]
+    docs = table(spark, [(n, text) for n, (text, _) in enumerate(texts)]).coalesce(1)
+    flags = flag_contamination(docs, table(spark, items, ITEMS), LeakSettings(latent=SMALL_SPACE))
+    expected = [(n, item_ids) for n, (_, item_ids) in enumerate(texts)]
+    assert tuples(flags.select("doc_id", "item_ids")) == expected
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     first, second = prose(-1.5, 40), prose(-2.5, 25)
     items = [
