@@ -23,6 +23,7 @@ from fieldsieve.llm.words import LOW_BYTES, mix
 # Larger rows would be allocated outside the young generation of the JVM, and make its heap grow.
 SLAB_BYTES = 1 << 18
 WINDOWS_AT_ONCE = 1 << 15
+SUFFIXES_AT_ONCE = 1 << 17
 LOW_HALF = np.uint64(0xFFFFFFFF)
 
 SLABS = "doc_ids array<long>, ends array<long>, text binary"
@@ -77,21 +78,21 @@ class Windows:
     def sample(self, batches: Batches) -> Batches:
         """Staged slabs as `SAMPLED_SUFFIXES`.
 
-        Suffixes that recur within a batch are marked, so that only the first needs to be indexed
-        and a passage that most documents share overloads no part of the index.
+        Suffixes that recur among about `SUFFIXES_AT_ONCE` are marked, so that only the first needs
+        to be indexed and a passage that most documents share overloads no part of the index.
         """
+        parts, held = [], 0
         for batch in batches:
-            parts = []
             for row, text, ends, _ in _slabs(batch):
                 runs = self.runs(text, ends)
                 suffixes = [text[anchor : anchor + self.depth] for anchor in runs[0].tolist()]
                 parts.append(_run_batch(row, *runs, suffix=pa.array(suffixes, pa.binary())))
-            sampled = pa.concat_batches(parts)
-            codes = sampled["suffix"].dictionary_encode().indices.to_numpy()
-            _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
-            is_first = pa.array(firsts[codes] == np.arange(len(codes)))
-            marked = sampled.append_column("is_first", is_first)
-            yield marked.append_column("is_repeated", pa.array(counts[codes] > 1))
+                held += len(suffixes)
+                if held >= SUFFIXES_AT_ONCE:
+                    yield _with_recurrences(pa.concat_batches(parts))
+                    parts, held = [], 0
+        if parts:
+            yield _with_recurrences(pa.concat_batches(parts))
 
     def cut_into_cells(self, size: int, batches: Batches) -> Batches:
         """Slabs with runs as their notes, as `CELLS` of at most `size` windows.
@@ -152,6 +153,13 @@ def _slabs(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray, pa.S
         yield slab["row"].as_py(), record["text"].as_py(), record["ends"].values.to_numpy(), slab
 
 
+def _with_recurrences(sampled: pa.RecordBatch) -> pa.RecordBatch:
+    codes = sampled["suffix"].dictionary_encode().indices.to_numpy()
+    _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
+    marked = sampled.append_column("is_first", pa.array(firsts[codes] == np.arange(len(codes))))
+    return marked.append_column("is_repeated", pa.array(counts[codes] > 1))
+
+
 def _notes(slab: pa.StructScalar, *names: str) -> list[np.ndarray]:
     return [slab["notes"].values.field(name).to_numpy().astype(np.int64) for name in names]
 

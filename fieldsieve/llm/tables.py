@@ -59,10 +59,10 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     return write_compressed(frame, scratch_folder(frame.sparkSession, purpose))
 
 
-def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int) -> None:
+def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int, **options: str) -> None:
     """Write `frame` in sorted buckets, so that joining or grouping it by `key` needs no shuffle."""
     with _table_name(frame.sparkSession) as name:
-        writer = frame.write.bucketBy(buckets, key).sortBy(key)
+        writer = frame.write.options(**options).bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(name, format="parquet", path=path, compression="zstd")
 
 
@@ -100,12 +100,14 @@ class Staged:
     buckets: int
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str, buckets: int, after_row: int = -1) -> Staged:
-        """Stage `rows` at `path`, with numbers above `after_row`."""
+    def write(
+        cls, rows: DataFrame, path: str, buckets: int, after_row: int = -1, **options: str
+    ) -> Staged:
+        """Stage `rows` at `path`, with numbers above `after_row` and any Parquet `options`."""
         number = F.monotonically_increasing_id() + (((after_row >> ROW_BITS) + 1) << ROW_BITS)
         numbered = rows.select(number.alias("row"), F.struct("*").alias("record"))
         table = numbered.withColumn("part", _part_of_row(rows.sparkSession, buckets))
-        write_bucketed(table, path, "part", buckets)
+        write_bucketed(table, path, "part", buckets, **options)
         schema = table.schema.toNullable().toDDL()
         return cls(read_bucketed(rows.sparkSession, path, schema, "part", buckets), buckets)
 

@@ -9,6 +9,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from fieldsieve.llm import suffixes
 from fieldsieve.llm.queries import REPEATED_PASSAGES_SQL, repeated_passages
 from fieldsieve.llm.repeats import RepeatIndex, remove_repeats
 from tests.llm.support import plan_of, prose, table, unordered, with_clashing_columns
@@ -94,6 +95,26 @@ def test_an_index_grows_batch_by_batch_and_keeps_few_levels(spark, tmp_path):
         RepeatIndex.create(spark, str(tmp_path))
 
 
+def test_a_task_with_much_text_holds_only_a_few_megabytes_of_it(spark, tmp_path, monkeypatch):
+    most_bytes, pack_slabs = 5 << 20, suffixes.pack_slabs
+
+    def small(batch):
+        if batch.nbytes > most_bytes:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(suffixes, "pack_slabs", lambda batches: pack_slabs(map(small, batches)))
+    text = "array_join(transform(sequence(1, 1000), n -> sha2(concat(id, ':', n), 256)), ' ')"
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", f"{text} AS text")
+    settings = spark.conf.getAll
+    RepeatIndex.create(spark, str(tmp_path)).add(docs)
+    assert spark.conf.getAll == settings
+
+    (layout,) = map(pq.read_metadata, tmp_path.glob("*/slabs/part*"))
+    sizes = [layout.row_group(n).total_byte_size for n in range(layout.num_row_groups)]
+    assert max(sizes) < most_bytes < sum(sizes) / 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(table(spark, []), min_length=5, batches=1).count() == 0
 
