@@ -1,7 +1,7 @@
 """Latent semantic analysis: a randomised SVD (Halko et al., 2011) of TF-IDF passages.
 
-The matrix of passages by hashed terms exists only as text in the tasks. They multiply their share
-of it with a thin matrix, and the products are added up; nothing larger is ever collected.
+The matrix of passages by hashed terms is a table with a row for each distinct text. Tasks multiply
+their share of it with a thin matrix, and the products are added up; nothing larger is collected.
 """
 
 from __future__ import annotations
@@ -15,17 +15,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsieve.llm.batches import pieces, places_within, sum_over_rows
+from fieldsieve.llm.batches import Batches, concatenated, pieces, places_within, sum_over_rows
 from fieldsieve.llm.tables import store
 from fieldsieve.llm.words import Tokens, bucket_of, tokenize
 
 OVERSAMPLING = 8
 PASSAGES_AT_ONCE = 1024
-FIT_WORDS_PER_TASK = 1_000_000
+CELLS_AT_ONCE = 1024
+# Every task sends on a product as large as the model, so it is given many words to make it from.
+LEAST_WORDS_PER_TASK = 1_000_000
+MOST_WORDS_PER_TASK = 50_000_000
 # A direction that carries the weight of fewer passages than this is no trend, however it ranks.
 TREND_PASSAGES = 4.0
 # Keeps the directions that a tiny corpus leaves free spread over all terms.
 RIDGE = 1e-3
+# Beyond so many passages the ridge grows with them, or it would be lost in rounding.
+RIDGE_PASSAGES = 200_000
 
 
 @dataclass(frozen=True)
@@ -34,14 +39,11 @@ class LatentSettings:
 
     bucket_bits: words are hashed to 2 ** bucket_bits terms. With `rank`, it fixes the model's size.
     passage_words: the even length of a passage. Passages overlap by half when they are embedded.
-    max_fit_words: the SVD is fitted on a seeded sample of documents with about this many words.
-        Term frequencies always count the whole corpus.
     """
 
     bucket_bits: int = 15
     rank: int = 128
     passage_words: int = 32
-    max_fit_words: int = 6_000_000
     power_iterations: int = 1
     seed: int = 42
 
@@ -49,6 +51,11 @@ class LatentSettings:
     def terms(self) -> int:
         return 1 << self.bucket_bits
 
+    @property
+    def term_type(self) -> np.dtype:
+        """The smallest type that holds every term and the padding."""
+        return np.min_scalar_type(self.terms)
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -90,80 +97,123 @@ def lower_case_words(texts: pa.Array) -> Tokens:
 
 
 def fit_latent_space(texts: DataFrame, settings: LatentSettings = LatentSettings()) -> LatentSpace:
-    """Fit on the column `text`, which is valid UTF-8 and not null.
+    """Fit on every row of the column `text`, which is valid UTF-8 and not null.
 
     A term's vector is its row of the right singular vectors, at the length of its IDF: as they
     come, the rows of rare words, which say most about a passage, are next to nothing. The leading
     directions only tell languages and genres apart, and are damped to the weight of the others.
     """
-    idf, words = _count_terms(texts, settings)
-    energies, vectors = _randomised_svd(_fitting_sample(texts, words, settings), idf, settings)
+    matrix = _passage_matrix(texts, settings)
+    idf, passages = _count_terms(matrix, settings)
+    energies, vectors = _randomised_svd(matrix, passages, idf, settings)
     usual = max(np.median(energies), TREND_PASSAGES)
     vectors *= usual / np.maximum(energies, usual)
     return LatentSpace(idf, _unit_rows(vectors) * idf[:, None], settings)
 
 
+def _passage_matrix(texts: DataFrame, settings: LatentSettings) -> DataFrame:
+    """For each distinct text its `copies`, and the sorted `terms` of its passages, end to end."""
+
+    def encode(batches: Batches) -> Batches:
+        for batch in batches:
+            for piece in pieces(batch["text"]):
+                tokens = lower_case_words(batch["text"][piece])
+                terms, counts = _term_rows(tokens, settings.passage_words, settings)
+                by_text = np.split(np.sort(terms).astype(settings.term_type), counts.cumsum()[:-1])
+                packed = pa.array([own.tobytes() for own in by_text], pa.binary())
+                yield pa.record_batch({"text_hash": batch["text_hash"][piece], "terms": packed})
+
+    hashed = texts.select(F.xxhash64("text").alias("text_hash"), "text")
+    encoded = hashed.mapInArrow(encode, "text_hash long, terms binary")
+    return store(encoded.groupBy(encoded.columns).agg(F.count("*").alias("copies")), "passages")
+
+
+def _passages(packed: pa.Array, settings: LatentSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The passages of some texts of the matrix as rows of terms, and how many each text has."""
+    data, bounds = concatenated(packed)
+    terms = np.frombuffer(data, settings.term_type).reshape(-1, settings.passage_words)
+    return terms, np.diff(bounds) // (terms.itemsize * settings.passage_words)
+
+
 def _randomised_svd(
-    texts: DataFrame, idf: np.ndarray, settings: LatentSettings
+    matrix: DataFrame, passages: int, idf: np.ndarray, settings: LatentSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The largest squared singular values of the passages, and their right singular vectors."""
+    """The largest squared singular values of the passages, and their right singular vectors.
+
+    Copies count once, or a large group of them would take over the leading directions.
+    """
+    words = passages * settings.passage_words
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(words // LEAST_WORDS_PER_TASK + 1, cores), words // MOST_WORDS_PER_TASK + 1)
+    shares = matrix.select("terms").coalesce(tasks)
     shape = (settings.terms + 1, settings.rank + OVERSAMPLING)
     product = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
     for _ in range(settings.power_iterations + 1):
         basis = _orthonormal(product)
-        product = _times_gram_matrix(texts, basis, idf, settings)
-        product += RIDGE * basis
+        product = _times_gram_matrix(shares, basis, idf, settings)
+        product += RIDGE * max(passages / RIDGE_PASSAGES, 1) * basis
     energies, rotation = np.linalg.eigh(basis.T @ product)
     return energies[OVERSAMPLING:], basis @ rotation[:, OVERSAMPLING:]
 
 
-def _count_terms(texts: DataFrame, settings: LatentSettings) -> tuple[np.ndarray, int]:
-    """The IDF of each term over all passages, and about how many words these have."""
+def _count_terms(matrix: DataFrame, settings: LatentSettings) -> tuple[np.ndarray, int]:
+    """The IDF of each term over all passages, those of copies too, and the number of these."""
 
     def count(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        for piece in pieces(batch["text"]):
-            tokens = lower_case_words(batch["text"][piece])
-            terms = np.sort(_term_rows(tokens, settings.passage_words, settings)[0])
-            np.add.at(totals, terms[np.diff(terms, append=settings.terms) > 0], 1)
-            totals[-1] += len(terms)
-
-    totals = sum_over_rows(texts.select("text"), count, (settings.terms + 1,), np.int64)
+        for piece in pieces(batch["terms"]):
+            terms, counts = _passages(batch["terms"][piece], settings)
+            copies = np.repeat(batch["copies"][piece].to_numpy(), counts)
+            is_last = np.diff(terms, append=settings.terms) > 0
+            np.add.at(totals, terms[is_last], np.repeat(copies, is_last.sum(axis=1)))
+            totals[-1] += copies.sum()
+
+    totals = sum_over_rows(matrix.drop("text_hash"), count, (settings.terms + 1,), np.int64)
     frequencies, passages = totals[:-1], int(totals[-1])
     idf = np.append(np.log1p((passages + 1) / (frequencies + 1)), 0)
-    return idf.astype(np.float32), passages * settings.passage_words
-
-
-def _fitting_sample(texts: DataFrame, words: int, settings: LatentSettings) -> DataFrame:
-    """Copies count once, or a large group of them would take over the leading directions."""
-    share = settings.max_fit_words / max(words, 1)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "text"), 11) / 2.0**53
-    tasks = -(-min(words, settings.max_fit_words) // FIT_WORDS_PER_TASK) or 1
-    drawn = texts.select("text").filter(draw < share).distinct()
-    return store(drawn.repartition(tasks), "latent-sample").coalesce(tasks)
+    return idf.astype(np.float32), passages
 
 
 def _times_gram_matrix(
-    texts: DataFrame, basis: np.ndarray, idf: np.ndarray, settings: LatentSettings
+    matrix: DataFrame, basis: np.ndarray, idf: np.ndarray, settings: LatentSettings
 ) -> np.ndarray:
-    """A'A times `basis`, where the rows of A are the TF-IDF vectors of passages, of length 1."""
-    shared = texts.sparkSession.sparkContext.broadcast(basis)
+    """A'A times `basis`, where the rows of A are the TF-IDF vectors of passages, of length 1.
+
+    The IDF is applied before and after, so that the tasks only have to add up rows.
+    """
+    shared = matrix.sparkSession.sparkContext.broadcast(basis * idf[:, None])
 
     def multiply(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for piece in pieces(batch["text"]):
-            tokens = lower_case_words(batch["text"][piece])
-            terms, _ = _term_rows(tokens, settings.passage_words, settings)
-            terms.sort()
-            is_twice = (terms == np.roll(terms, 1, axis=1)) | (terms == np.roll(terms, -1, axis=1))
-            repeats = is_twice.astype(np.float32) + 1
-            weights = idf[terms] / np.sqrt((idf[terms] ** 2 * repeats).sum(axis=1, keepdims=True))
-            projected = sum(w[:, None] * shared.value[t] for w, t in zip(weights.T, terms.T))
-            for column, values in zip(total, projected.T):
-                column += np.bincount(terms.ravel(), (weights * values[:, None]).ravel(), len(idf))
+        for piece in pieces(batch["terms"]):
+            terms, _ = _passages(batch["terms"][piece], settings)
+            squares = idf.take(terms) ** 2
+            doubled = squares[:, 1:] * (terms[:, 1:] == terms[:, :-1])
+            projected = _row_sums(shared.value, terms)
+            projected /= (squares.sum(axis=1) + 2 * doubled.sum(axis=1))[:, None]
+
+            holders = np.argsort(terms, axis=None, kind="stable") // settings.passage_words
+            uses = np.bincount(terms.ravel())[: settings.terms]
+            starts = np.cumsum(uses) - uses
+            for times in np.unique(uses[uses > 0]):
+                alike = np.flatnonzero(uses == times)
+                cells = starts[alike, None] + np.arange(times)
+                total[alike] += _row_sums(projected, holders[cells])
 
     try:
-        return sum_over_rows(texts, multiply, basis.T.shape, np.float32).T
+        product = sum_over_rows(matrix, multiply, basis.shape, np.float32)
     finally:
         shared.destroy()
+    product *= idf[:, None]
+    return product
+
+
+def _row_sums(rows: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each line of `picks` the sum of the `rows` that it names, in blocks that stay cached."""
+    sums = np.empty((len(picks), rows.shape[1]), rows.dtype)
+    ones, step = np.ones(picks.shape[1], rows.dtype), max(CELLS_AT_ONCE // picks.shape[1], 1)
+    for start in range(0, len(picks), step):
+        picked = rows.take(picks[start : start + step].T, axis=0)
+        np.dot(ones, picked.reshape(len(ones), -1), out=sums[start : start + step].ravel())
+    return sums
 
 
 def _term_rows(

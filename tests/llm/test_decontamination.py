@@ -61,6 +61,16 @@ def test_texts_on_one_topic_are_close_without_sharing_a_word(spark):
     assert abs(first @ other_topic) < 0.2
 
 
+def test_every_text_of_a_large_corpus_shapes_the_latent_space(spark):
+    topics = [[f"t{topic}w{word}" for word in range(16)] for topic in range(12)]
+    rare = table(spark, [(n, " ".join(words * 20)) for n, words in enumerate(topics)])
+    flood = spark.range(400_000, numPartitions=4).withColumn("text", F.lit("filler"))
+    space = fit_latent_space(rare.union(flood), LatentSettings(rank=16))
+    halves = [" ".join(half) for words in topics for half in (words[:8], words[8:])]
+    vectors = next(space.embed(lower_case_words(pa.array(halves)))).vectors
+    assert (vectors[::2] * vectors[1::2]).sum(axis=1).min() > 0.95
+
+
 def test_retrieval_finds_nine_tenths_of_what_checking_every_pair_finds(spark):
     draw = random.Random(2)
     items = [(n, prose(-1 - n / 100, draw.randrange(12, 90)), "") for n in range(20)]
