@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fieldsieve.functions.arrays import constant
 from fieldsieve.operators.scale import pin
 from fieldsieve.session import scratch_folder
+from fieldsieve.session import store as store
+from fieldsieve.session import write_compressed as write_compressed
 
 # `monotonically_increasing_id` counts rows in this many low bits, and partitions above them.
 ROW_BITS = 33
@@ -48,17 +50,6 @@ def shared_keys(rows: DataFrame, key: str) -> DataFrame:
     return summary_by(rows, key, F.count("*").alias("size")).filter("size > 1")
 
 
-def write_compressed(frame: DataFrame, path: str) -> DataFrame:
-    """Write `frame` to a new folder and return it as read from there."""
-    frame.write.parquet(path, compression="zstd")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def store(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute `frame` once. Unlike a checkpoint, the copy is compressed and read by column."""
-    return write_compressed(frame, scratch_folder(frame.sparkSession, purpose))
-
-
 def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int, **options: str) -> None:
     """Write `frame` in sorted buckets, so that joining or grouping it by `key` needs no shuffle."""
     with _table_name(frame.sparkSession) as name:
