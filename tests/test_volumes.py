@@ -25,3 +25,12 @@ def test_joining_rare_terms_reads_back_only_the_columns_in_use(examples, limit_b
     assert "SortMergeJoin" in physical_plan(joined)
     assert "ballast" not in physical_plan(joined)
     assert_same_rows(rows_of(joined), expected)
+
+
+def test_training_looks_up_no_term_that_one_example_alone_holds(examples, monkeypatch):
+    looked_up, split = [], tfidf.Vocabulary.split
+    monkeypatch.setattr(tfidf.Vocabulary, "split", lambda t: looked_up.append(t) or split(t))
+    vocabulary = bayes.fit(examples).vocabulary.select("term", "example_count", "idf")
+    assert looked_up[0].agg(F.min("example_count")).first()[0] == 3
+    expected = tfidf.inverse_document_frequencies(examples, 300)
+    assert_same_rows(rows_of(vocabulary), rows_of(expected))
