@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fieldsieve.functions.terms import TermMatrix
 from fieldsieve.operators import bayes, tfidf
 from fieldsieve.operators.classification import classify
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -34,3 +37,21 @@ def test_training_looks_up_no_term_that_one_example_alone_holds(examples, monkey
     assert looked_up[0].agg(F.min("example_count")).first()[0] == 3
     expected = tfidf.inverse_document_frequencies(examples, 300)
     assert_same_rows(rows_of(vocabulary), rows_of(expected))
+
+
+def test_a_large_batch_is_scored_in_parts_with_the_same_result(examples, monkeypatch):
+    scorer, texts = bayes.fit(examples).scorer(), ["kind0", "kind1 own7", None]
+    ((_, alone),) = scorer.millionths(pa.array(texts), pa.nulls(3))
+    sizes, matrix_of = [], TermMatrix.of
+    monkeypatch.setattr(TermMatrix, "of", lambda part: sizes.append(len(part)) or matrix_of(part))
+    scores = np.zeros((9999, 2), np.int64)
+    for rows, millionths in scorer.millionths(pa.array(texts * 3333), pa.nulls(9999)):
+        scores[rows] += millionths
+    assert max(sizes) <= 2500
+    assert (scores == np.tile(alone, (3333, 1))).all()
+
+
+def test_the_workers_of_an_executor_share_the_broadcast_limit(examples, limit_broadcasts):
+    model = bayes.fit(examples)
+    limit_broadcasts(model.vocabulary_bytes)
+    assert 0 < model.terms.common.value.nbytes <= model.vocabulary_bytes / 4
