@@ -55,3 +55,29 @@ def test_the_workers_of_an_executor_share_the_broadcast_limit(examples, limit_br
     model = bayes.fit(examples)
     limit_broadcasts(model.vocabulary_bytes)
     assert 0 < model.terms.common.value.nbytes <= model.vocabulary_bytes / 4
+
+
+def test_terms_seen_with_many_labels_are_not_expanded_for_every_text(examples, monkeypatch):
+    model = bayes.fit(examples.withColumn("label", (F.col("id") % 50).cast("string")))
+    texts = pa.array([f"shared kind{n % 2} own{n} unknown" for n in range(200)] + [""])
+    known = {row["term"]: row for row in rows_of(model.vocabulary)}
+    scorer, sizes, bincount = model.scorer(), [], np.bincount
+
+    def counting(places, *more, **named):
+        sizes.append(len(places))
+        return bincount(places, *more, **named)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "bincount", counting)
+        scores = np.vstack([part for _, part in scorer.millionths(texts, pa.nulls(len(texts)))])
+    assert sum(sizes) < len(texts) * len(model.classes)
+
+    for terms, found in zip(TermMatrix.of(texts).lists().to_pylist(), scores):
+        entries = [known[cell["term"]] for cell in terms if cell["term"] in known]
+        length = np.linalg.norm([entry["idf"] for entry in entries])
+        logs = np.array([label.log_prior for label in model.classes])
+        for entry in entries:
+            likelihoods = np.array([label.unseen_log_likelihood for label in model.classes])
+            likelihoods[entry["label_nos"]] += np.log1p(np.array(entry["weight_sums"]) / 0.05)
+            logs += entry["idf"] / length * likelihoods
+        assert found.tolist() == np.rint(np.exp(logs) / np.exp(logs).sum() * 1e6).tolist()
