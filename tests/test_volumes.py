@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fieldsieve.functions.terms import TermMatrix
 from fieldsieve.operators import bayes, tfidf
 from fieldsieve.operators.classification import classify
+from fieldsieve.session import overridden
+from fieldsieve.sources import reports
+from fieldsieve.sources.inputs import read_source
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 
@@ -81,3 +84,15 @@ def test_terms_seen_with_many_labels_are_not_expanded_for_every_text(examples, m
             likelihoods[entry["label_nos"]] += np.log1p(np.array(entry["weight_sums"]) / 0.05)
             logs += entry["idf"] / length * likelihoods
         assert found.tolist() == np.rint(np.exp(logs) / np.exp(logs).sum() * 1e6).tolist()
+
+
+def test_json_reports_are_compressed_and_still_serve_as_input(spark, examples, tmp_path):
+    assert_same_rows(rows_of(reports.write_json(examples, f"{tmp_path}/small")), rows_of(examples))
+    with overridden(spark, {"spark.fieldsieve.compressReports": "false"}):
+        reports.write_json(examples, f"{tmp_path}/plain")
+    small, plain = (
+        sum(file.stat().st_size for file in tmp_path.glob(f"{name}/part*"))
+        for name in ("small", "plain")
+    )
+    assert small < plain / 4
+    assert read_source(spark, tmp_path / "small").count() == 300
