@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 from fieldsieve.functions.terms import TermMatrix
 from fieldsieve.operators import bayes, tfidf
 from fieldsieve.operators.classification import classify
+from fieldsieve.plans.analysis import analyze_catalog
 from fieldsieve.session import overridden
 from fieldsieve.sources import reports
 from fieldsieve.sources.inputs import read_source
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, records_of, rows_of
 
 
 @pytest.fixture
@@ -96,3 +99,14 @@ def test_json_reports_are_compressed_and_still_serve_as_input(spark, examples, t
     )
     assert small < plain / 4
     assert read_source(spark, tmp_path / "small").count() == 300
+
+
+def test_a_flat_report_beyond_a_spreadsheet_is_the_same_text_compressed(
+    spark, example_setup, tmp_path, monkeypatch
+):
+    fields = records_of(spark, {"column_name": "电话"}, {"column_comment": 'a,"b"\n'}).coalesce(1)
+    for most_rows in (2, 1):
+        monkeypatch.setattr(reports, "SPREADSHEET_ROWS", most_rows)
+        analyze_catalog(spark, fields, example_setup, str(tmp_path), byte_order_mark=True)
+    (plain,), (small,) = tmp_path.glob("*/flat/*.csv"), tmp_path.glob("*/flat/*.csv.gz")
+    assert gzip.decompress(small.read_bytes()) == plain.read_bytes()
