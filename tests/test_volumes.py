@@ -16,7 +16,7 @@ from fieldsieve.plans.analysis import analyze_catalog
 from fieldsieve.session import overridden
 from fieldsieve.sources import reports
 from fieldsieve.sources.inputs import read_source
-from tests.support import assert_same_rows, physical_plan, records_of, rows_of
+from tests.support import assert_same_rows, at, physical_plan, records_of, rows_of, table_of
 
 
 @pytest.fixture
@@ -110,3 +110,13 @@ def test_a_flat_report_beyond_a_spreadsheet_is_the_same_text_compressed(
         analyze_catalog(spark, fields, example_setup, str(tmp_path), byte_order_mark=True)
     (plain,), (small,) = tmp_path.glob("*/flat/*.csv"), tmp_path.glob("*/flat/*.csv.gz")
     assert gzip.decompress(small.read_bytes()) == plain.read_bytes()
+
+
+def test_advice_is_merged_without_a_row_by_row_copy(spark, example_setup, tmp_path, monkeypatch):
+    analyzer, fields = example_setup.load(spark), records_of(spark, {"column_name": "title"})
+    reply = {"field_id": 1, "received_at": at(1), "reply_text": '{"level": "L4"}'}
+    replies = table_of(spark, "advisor_replies", [reply])
+    monkeypatch.setattr(type(example_setup), "load", lambda *_: analyzer)
+    monkeypatch.setattr(type(fields), "checkpoint", lambda *_: pytest.fail("a checkpoint"))
+    merged = analyze_catalog(spark, fields, example_setup, str(tmp_path), "llm", replies)
+    assert merged.select("reply_id", "level").collect() == [(1, "L4")]
