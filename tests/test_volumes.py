@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from fieldsieve.functions.terms import TermMatrix
 from fieldsieve.operators import bayes, tfidf
 from fieldsieve.operators.classification import classify
+from fieldsieve.plans import advising
 from fieldsieve.plans.analysis import analyze_catalog
 from fieldsieve.session import overridden
-from fieldsieve.sources import reports
+from fieldsieve.sources import chat, reports
 from fieldsieve.sources.inputs import read_source
 from tests.support import assert_same_rows, at, physical_plan, records_of, rows_of, table_of
 
@@ -120,3 +121,20 @@ def test_advice_is_merged_without_a_row_by_row_copy(spark, example_setup, tmp_pa
     monkeypatch.setattr(type(fields), "checkpoint", lambda *_: pytest.fail("a checkpoint"))
     merged = analyze_catalog(spark, fields, example_setup, str(tmp_path), "llm", replies)
     assert merged.select("reply_id", "level").collect() == [(1, "L4")]
+
+
+def test_waves_are_sent_by_several_tasks_without_another_shuffle(spark, tmp_path, monkeypatch):
+    waves = []
+
+    def noting(prompts, *more):
+        waves.append((prompts.rdd.getNumPartitions(), "Exchange" in physical_plan(prompts)))
+        return chat.request_replies(prompts, *more)
+
+    monkeypatch.setattr(advising, "request_replies", noting)
+    answer = b'{"choices": [{"message": {"content": "{}"}}]}'
+    service = chat.ChatService("made-up:", "model", key_variable=None, transport=lambda *_: answer)
+    messages = ["'grade' AS system_message", "string(id % 100) AS user_message"]
+    advisor = advising.LiveAdvisor(service, f"{tmp_path}/replies", tasks=3, wave_size=50)
+    assert advisor.consult(spark.range(250).selectExpr("id AS field_id", *messages)).count() == 250
+    assert spark.read.parquet(advisor.replies_dir).count() == 100
+    assert waves[1:] == [(3, False)] * 2
