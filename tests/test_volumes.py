@@ -138,3 +138,13 @@ def test_waves_are_sent_by_several_tasks_without_another_shuffle(spark, tmp_path
     assert advisor.consult(spark.range(250).selectExpr("id AS field_id", *messages)).count() == 250
     assert spark.read.parquet(advisor.replies_dir).count() == 100
     assert waves[1:] == [(3, False)] * 2
+
+
+def test_two_models_share_one_shuffle_of_the_texts(examples, limit_broadcasts):
+    models = {"first": bayes.fit(examples), "second": bayes.fit(examples.filter("id < 150"))}
+    limit_broadcasts(3000)
+    both = tfidf.with_entries_of(examples, **{name: model.terms for name, model in models.items()})
+    assert physical_plan(both).count("ReadSchema: struct<id:") == 1
+    for name, model in models.items():
+        shared, alone = classify(both, model, entries=name), classify(examples, model)
+        assert_same_rows(*(rows_of(rows.select("id", "candidates")) for rows in (shared, alone)))
