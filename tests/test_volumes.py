@@ -14,6 +14,7 @@ from fieldsieve.operators import bayes, tfidf
 from fieldsieve.operators.classification import classify
 from fieldsieve.plans import advising
 from fieldsieve.plans.analysis import analyze_catalog
+from fieldsieve.plans.retraining import preview_retraining
 from fieldsieve.session import overridden
 from fieldsieve.sources import chat, reports
 from fieldsieve.sources.inputs import read_source
@@ -148,3 +149,10 @@ def test_two_models_share_one_shuffle_of_the_texts(examples, limit_broadcasts):
     for name, model in models.items():
         shared, alone = classify(both, model, entries=name), classify(examples, model)
         assert_same_rows(*(rows_of(rows.select("id", "candidates")) for rows in (shared, alone)))
+
+
+def test_comparing_two_models_describes_each_field_once(spark, example_setup, tmp_path):
+    fields = spark.range(3).selectExpr("id AS field_id", "'t' AS table_name", "hex(id) column_name")
+    moved = preview_retraining(spark, fields, example_setup, example_setup.examples, str(tmp_path))
+    assert physical_plan(moved).count("mask(") == 1
+    assert moved.isEmpty()
