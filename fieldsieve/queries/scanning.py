@@ -11,8 +11,9 @@ from fieldsieve.functions import profiles
 from fieldsieve.functions.text import or_empty
 from fieldsieve.operators import profiling, sampling, scanning
 from fieldsieve.operators.features import with_sample_profile
-from fieldsieve.operators.warehouse import TEXT_AND_INTEGERS, unpivot_tables
+from fieldsieve.operators.warehouse import TEXT_AND_INTEGERS, bounded_counting, unpivot_tables
 from fieldsieve.queries.dataset import Dataset
+from fieldsieve.session import materialize
 from fieldsieve.sources.versions import publish_table
 
 
@@ -77,8 +78,11 @@ def profile_inline_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same profile for every text and integer column of the warehouse tables."""
-    unpivoted = unpivot_tables(Dataset(spark, data_dir).warehouse(), TEXT_AND_INTEGERS)
+    tables = Dataset(spark, data_dir).warehouse()
+    unpivoted = unpivot_tables(tables, TEXT_AND_INTEGERS)
     profiled = profiling.profile_values(unpivoted.counted).join(unpivoted.fields, "field_id")
+    with bounded_counting(spark, tables):
+        profiled = materialize(profiled)
     return profiled.select("table_name", "column_name", *profiles.profile_columns(F.col("profile")))
 
 

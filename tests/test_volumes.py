@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldsieve.functions.terms import TermMatrix
-from fieldsieve.operators import bayes, tfidf
+from fieldsieve.operators import bayes, tfidf, warehouse
 from fieldsieve.operators.classification import classify
-from fieldsieve.plans import advising
+from fieldsieve.plans import advising, catalog
 from fieldsieve.plans.analysis import analyze_catalog
 from fieldsieve.plans.retraining import preview_retraining
 from fieldsieve.session import overridden
@@ -156,3 +156,11 @@ def test_comparing_two_models_describes_each_field_once(spark, example_setup, tm
     moved = preview_retraining(spark, fields, example_setup, example_setup.examples, str(tmp_path))
     assert physical_plan(moved).count("mask(") == 1
     assert moved.isEmpty()
+
+
+def test_more_cells_are_harvested_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog, "publish_table", lambda rows, _: physical_plan(rows))
+    for tasks in (20, 200):
+        tables = {"numbers": spark.range(tasks * warehouse.CELLS_PER_TASK - 1)}
+        plan = catalog.harvest_catalog(spark, tables, str(tmp_path))
+        assert f", {tasks}), ENSURE_REQUIREMENTS" in plan
