@@ -21,7 +21,9 @@ from fieldsieve.llm.words import Tokens, bucket_of, tokenize
 
 OVERSAMPLING = 8
 PASSAGES_AT_ONCE = 1024
-CELLS_AT_ONCE = 1024
+CELLS_AT_ONCE = 512
+# The more of the matrix is multiplied at once, the less often a term's total is updated.
+MATRIX_BYTES_AT_ONCE = 1 << 20
 # Every task sends on a product as large as the model, so it is given many words to make it from.
 LEAST_WORDS_PER_TASK = 1_000_000
 MOST_WORDS_PER_TASK = 50_000_000
@@ -183,7 +185,7 @@ def _times_gram_matrix(
     shared = matrix.sparkSession.sparkContext.broadcast(basis * idf[:, None])
 
     def multiply(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for piece in pieces(batch["terms"]):
+        for piece in pieces(batch["terms"], MATRIX_BYTES_AT_ONCE):
             terms, _ = _passages(batch["terms"][piece], settings)
             squares = idf.take(terms) ** 2
             doubled = squares[:, 1:] * (terms[:, 1:] == terms[:, :-1])

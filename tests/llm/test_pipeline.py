@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from fieldsieve.llm import latent
 from fieldsieve.llm.tables import store
 from tests.llm.support import prose, table, with_clashing_columns
 
@@ -60,6 +61,20 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert removed["sharding"] == []
 
 
+def test_decontamination_is_fitted_on_all_texts_of_a_large_corpus(spark, folder, monkeypatch):
+    fitted, multiply = [], latent._times_gram_matrix
+
+    def counting(texts, *more):
+        fitted.append(texts.count())
+        return multiply(texts, *more)
+
+    monkeypatch.setattr(latent, "_times_gram_matrix", counting)
+    docs = spark.range(250_000, numPartitions=3).selectExpr("id AS doc_id", "hex(id) AS text")
+    leak = table(spark, [(-1, ITEM)])
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs.union(leak), folder).count() == 250_000
+    assert set(fitted) == {250_001}
+
+
 def test_an_empty_corpus_passes_through(spark, folder):
     shards = corpus_pipeline.run(spark, folder)
     assert (shards.count(), shards.columns) == (0, ["doc_id", "text", "source", "shard", "slot"])
