@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +52,16 @@ def places_within(counts: np.ndarray) -> np.ndarray:
 
 
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object with its class, since executors need not have this package."""
+    """Broadcast an object with its class, since executors need not have this package.
+
+    Its arrays are written straight from where they are, without a copy.
+    """
 
     class ByValue:
         def __reduce__(self) -> tuple:
-            return pickle.loads, (cloudpickle.dumps(value),)
+            buffers: list[pickle.PickleBuffer] = []
+            rest = cloudpickle.dumps(value, buffer_callback=buffers.append)
+            return partial(pickle.loads, buffers=buffers), (rest,)
 
     return spark.sparkContext.broadcast(ByValue())
 
@@ -69,7 +75,8 @@ def sum_over_rows(
     """An array of fixed `shape` to which `add_batch` has added every batch of `rows`.
 
     Each task fills its own array. These are added up slice by slice, first within teams of tasks,
-    so that no task reads all of them and only the total is collected.
+    so that no task reads all of them and only the total is collected. It comes as Arrow batches,
+    because rows would be copied several times over on their way through the JVM.
     """
 
     def fill(batches: Batches) -> Batches:
@@ -93,9 +100,10 @@ def sum_over_rows(
     by_task = rows.mapInArrow(fill, PARTIAL_SUMS)
     by_team = by_task.repartition("slice", "team").mapInArrow(combine, PARTIAL_SUMS)
     one_team = by_team.withColumn("team", F.lit(0).cast("long"))
+    totals = one_team.repartition("slice").mapInArrow(combine, PARTIAL_SUMS).toArrow()
     result = np.zeros(shape, dtype)
-    for start, _, data in one_team.repartition("slice").mapInArrow(combine, PARTIAL_SUMS).collect():
-        result.ravel()[start : start + SUM_SLICE_VALUES] = np.frombuffer(data, dtype)
+    for start, data in zip(totals["slice"].to_pylist(), totals["values"]):
+        result.ravel()[start : start + SUM_SLICE_VALUES] = np.frombuffer(data.as_buffer(), dtype)
     return result
 
 

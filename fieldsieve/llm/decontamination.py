@@ -193,6 +193,7 @@ def find_leaks(
         search = broadcast_object(docs.sparkSession, ItemSearch(part.toArrow(), space, settings))
         found.append(store(_search_corpus(texts, search, shared_space), "leaks"))
         search.destroy()
+    shared_space.destroy()
     evidence = (F.max(name).alias(name) for name in LEAK_COLUMNS[2:])
     return union_all(found).groupBy("text_hash", "item_id").agg(*evidence)
 

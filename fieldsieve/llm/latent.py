@@ -110,7 +110,9 @@ def fit_latent_space(texts: DataFrame, settings: LatentSettings = LatentSettings
     energies, vectors = _randomised_svd(matrix, passages, idf, settings)
     usual = max(np.median(energies), TREND_PASSAGES)
     vectors *= usual / np.maximum(energies, usual)
-    return LatentSpace(idf, _unit_rows(vectors) * idf[:, None], settings)
+    for block, lengths in zip(_blocks(vectors), _blocks(idf)):
+        block[:] = _unit_rows(block) * lengths[:, None]
+    return LatentSpace(idf, vectors, settings)
 
 
 def _passage_matrix(texts: DataFrame, settings: LatentSettings) -> DataFrame:
@@ -151,10 +153,11 @@ def _randomised_svd(
     shape = (settings.terms + 1, settings.rank + OVERSAMPLING)
     product = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
     for _ in range(settings.power_iterations + 1):
-        basis = _orthonormal(product)
+        basis = _orthonormalise(product)
         product = _times_gram_matrix(shares, basis, idf, settings)
-        product += RIDGE * max(passages / RIDGE_PASSAGES, 1) * basis
+        _add_multiple(product, RIDGE * max(passages / RIDGE_PASSAGES, 1), basis)
     energies, rotation = np.linalg.eigh(basis.T @ product)
+    del product
     return energies[OVERSAMPLING:], basis @ rotation[:, OVERSAMPLING:]
 
 
@@ -236,15 +239,27 @@ def _term_rows(
     return halves.reshape(-1, width), rows
 
 
-def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """The Q of a QR decomposition, from the Cholesky factor of the small Gram matrix.
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    """Views of a few `rows` each, through which a matrix is changed without a second copy of it."""
+    return np.array_split(rows, 32)
+
+
+def _add_multiple(total: np.ndarray, factor: float, rows: np.ndarray) -> None:
+    for block, added in zip(_blocks(total), _blocks(rows)):
+        block += factor * added
+
+
+def _orthonormalise(columns: np.ndarray) -> np.ndarray:
+    """Turn `columns` into their QR decomposition's Q, by the Cholesky factor of their Gram matrix.
 
     That needs double precision, into which only a few rows at a time are copied.
     """
-    blocks = np.array_split(columns, 32)
+    blocks = _blocks(columns)
     gram = sum(block.T @ block.astype(np.float64) for block in blocks)
     whitening = np.linalg.inv(np.linalg.cholesky(gram)).T
-    return np.concatenate([(block @ whitening).astype(np.float32) for block in blocks])
+    for block in blocks:
+        block[:] = block @ whitening
+    return columns
 
 
 def _unit_rows(rows: np.ndarray) -> np.ndarray:

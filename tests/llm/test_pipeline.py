@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -75,6 +76,26 @@ def test_decontamination_is_fitted_on_all_texts_of_a_large_corpus(spark, folder,
     assert set(fitted) == {250_001}
 
 
+def test_decontamination_holds_few_copies_of_its_model_and_leaves_none(spark, folder, monkeypatch):
+    context, sent = spark.sparkContext, []
+    broadcast = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda v: sent.append(broadcast(v)) or sent[-1])
+    docs = spark.range(100_000, numPartitions=2).selectExpr("id AS doc_id", "hex(id) AS text")
+    settings = latent.LatentSettings()
+    model_bytes = settings.terms * (settings.rank + latent.OVERSAMPLING) * 4
+    # Modules that load on first use must not count.
+    latent.fit_latent_space(docs.limit(9), latent.LatentSettings(bucket_bits=8, rank=2))
+    sent.clear()
+    tracemalloc.start()
+    try:
+        corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3.5 * model_bytes
+    assert not any(shared._jbroadcast.isValid() for shared in sent)
+
+
 def test_an_empty_corpus_passes_through(spark, folder):
     shards = corpus_pipeline.run(spark, folder)
     assert (shards.count(), shards.columns) == (0, ["doc_id", "text", "source", "shard", "slot"])
