@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fieldsieve.functions.terms import TermMatrix
+from fieldsieve.functions.terms import TermMatrix, small_batches
 from fieldsieve.operators import bayes, tfidf, warehouse
 from fieldsieve.operators.classification import classify
 from fieldsieve.plans import advising, catalog
@@ -164,3 +164,22 @@ def test_more_cells_are_harvested_by_more_tasks(spark, tmp_path, monkeypatch):
         tables = {"numbers": spark.range(tasks * warehouse.CELLS_PER_TASK - 1)}
         plan = catalog.harvest_catalog(spark, tables, str(tmp_path))
         assert f", {tasks}), ENSURE_REQUIREMENTS" in plan
+
+
+def test_long_texts_are_scored_a_few_at_a_time(examples, monkeypatch):
+    scorer, texts = bayes.fit(examples).scorer(), ["kind0 " * 2000, "kind1 own7", None]
+    ((_, alone),) = scorer.millionths(pa.array(texts), pa.nulls(3))
+    sizes, matrix_of = [], TermMatrix.of
+    monkeypatch.setattr(TermMatrix, "of", lambda part: sizes.append(part.nbytes) or matrix_of(part))
+    parts = [part for _, part in scorer.millionths(pa.array(texts * 500), pa.nulls(1500))]
+    assert max(sizes) <= 2 << 20
+    assert (np.vstack(parts) == np.tile(alone, (500, 1))).all()
+
+
+def test_texts_with_many_entries_come_in_smaller_parts_and_none_is_lost():
+    entries = [[{"term": "rare" * 100, "weight_sums": [0.5] * 30}] * 10] * 1000
+    batch = pa.record_batch({"text": ["short"] * 999 + ["x" * (3 << 20)], "entries": entries})
+    parts = list(small_batches([batch]))
+    assert all(part.nbytes <= 2 << 20 or len(part) == 1 for part in parts)
+    assert len(parts) < 20
+    assert pa.concat_batches(parts) == batch
