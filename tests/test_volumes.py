@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -183,3 +184,25 @@ def test_texts_with_many_entries_come_in_smaller_parts_and_none_is_lost():
     assert all(part.nbytes <= 2 << 20 or len(part) == 1 for part in parts)
     assert len(parts) < 20
     assert pa.concat_batches(parts) == batch
+
+
+def test_a_batch_asks_for_a_rare_term_once(examples, limit_broadcasts):
+    model = bayes.fit(examples)
+    limit_broadcasts(0)
+    wanted = model.terms.uncommon_terms(examples.withColumn("_row", F.col("id")).coalesce(1))
+    assert wanted.count() == model.vocabulary_size
+    assert dict(wanted.collect())["group7"] == [7, 107, 207]
+
+
+def test_storing_verdicts_copies_no_samples_or_profiles(
+    spark, analyzer, tmp_path, limit_broadcasts, monkeypatch
+):
+    copied, number = [], tfidf.numbered_texts
+    monkeypatch.setattr(tfidf, "numbered_texts", lambda t: copied.extend(t.columns) or number(t))
+    limit_broadcasts(analyzer.model.vocabulary_bytes)
+    fields = table_of(spark, "field_catalog", [{"column_name": "email", "listed_at": at(1)}])
+    joining = replace(analyzer, model=replace(analyzer.model))
+    catalog.store_analysis(spark, fields, joining, str(tmp_path))
+    assert "feature_text" in copied
+    assert not {"samples", "sample_value", "profile"} & set(copied)
+    assert catalog.live_fields(spark, str(tmp_path)).first().label_id == "email"
