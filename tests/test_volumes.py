@@ -206,3 +206,35 @@ def test_storing_verdicts_copies_no_samples_or_profiles(
     assert "feature_text" in copied
     assert not {"samples", "sample_value", "profile"} & set(copied)
     assert catalog.live_fields(spark, str(tmp_path)).first().label_id == "email"
+
+
+def test_weights_are_summed_in_one_shuffle_however_batches_are_cut(spark, examples):
+    weights = bayes._sum_weights(tfidf.numbered_texts(examples), 300, ["l0", "l1"])
+    assert physical_plan(weights).count("Exchange") == 1
+    whole = rows_of(bayes.term_weights(bayes.fit(examples)))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(rows_of(bayes.term_weights(bayes.fit(examples))), whole)
+
+
+def test_a_run_of_one_term_is_summed_across_batches():
+    def batch(*terms):
+        label_nos = pa.array([[1, 0]] * len(terms), pa.list_(pa.int32()))
+        sums = {"label_nos": label_nos, "weight_sums": [[1.0, 0.5]] * len(terms)}
+        return pa.record_batch({"term": list(terms), "example_count": [9] * len(terms), **sums})
+
+    merged = pa.Table.from_batches(bayes._merge_runs([batch(*"ab"), batch("b"), batch(*"bbc")]))
+    assert merged["term"].to_pylist() == ["a", "b", "c"]
+    assert merged["label_nos"].to_pylist() == [[0, 1]] * 3
+    assert merged["weight_sums"].to_pylist() == [[0.5, 1.0], [2.0, 4.0], [0.5, 1.0]]
+
+
+@pytest.mark.parametrize("count", [2, 3, 20])
+def test_top_terms_are_those_of_a_full_sort(spark, examples, count):
+    lone = spark.createDataFrame([(300, "l2", "shared kind0 once"), (301, "l2", "alone")])
+    model = bayes.fit(examples.union(lone))
+    weights = bayes.term_weights(model).collect()
+    pairs = sorted((row.label, -round(row.weight_sum, 6), row.term) for row in weights)
+    ranked = sorted(bayes.top_terms(model, count).collect())
+    for label in model.labels:
+        best = [term for owner, _, term in pairs if owner == label][:count]
+        assert [row.term for row in ranked if row.label == label] == best
