@@ -18,6 +18,7 @@ from fieldsieve.llm.warc import write_archive
 from fieldsieve.queries.dataset import Dataset
 
 SHARDS = 8
+PASSAGE_WORDS = 51
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 # Second statements of two queries, in DuckDB's SQL, which the tests compare them with.
@@ -36,7 +37,7 @@ SELECT page_id, payload_bytes, payload_digest,
     nullif(target, page_id) AS refers_to
 FROM targets
 """
-REPEATED_PASSAGES_SQL = """
+REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes FROM documents),
 windows AS (SELECT *, unnest(range(1, octet_length(bytes) - 398)) AS start FROM texts),
 hashed AS (SELECT doc_id, start, hash(bytes[start:start + 399]) AS digest FROM windows),
@@ -45,12 +46,25 @@ stops AS (FROM repeated UNION ALL SELECT doc_id, octet_length(bytes) + 1 FROM te
 gaps AS (
     SELECT doc_id, lag(start + 400, 1, 1) OVER (PARTITION BY doc_id ORDER BY start) AS low, start
     FROM stops QUALIFY low < start OR low = 1
-)
+),
+split AS (SELECT doc_id, regexp_extract_all(text, '[^\x00-\x20]+') AS parts FROM documents),
+words AS (SELECT doc_id, unnest(parts) AS word, generate_subscripts(parts, 1) AS place FROM split),
+passages AS (
+    SELECT doc_id, place, hash(string_agg(word, ' ') OVER passage) AS digest FROM words
+    WINDOW passage AS (PARTITION BY doc_id ORDER BY place ROWS 50 PRECEDING) QUALIFY place > 50
+),
+recurring AS (SELECT doc_id, place FROM passages QUALIFY count(*) OVER (PARTITION BY digest) > 1),
+steps AS (
+    SELECT doc_id, place - lag(place, 1, 0) OVER (PARTITION BY doc_id ORDER BY place) AS step
+    FROM recurring
+),
+covered AS (SELECT doc_id, sum(least(step, 51)) AS n_words FROM steps GROUP BY doc_id)
 SELECT doc_id, any_value(octet_length(bytes)) AS n_bytes,
     (n_bytes - sum(start - low))::BIGINT AS n_removed,
     count(*) FILTER (start <= octet_length(bytes)) AS n_spans,
-    sha256(unhex(string_agg(hex(bytes[low:start - 1]), '' ORDER BY low))) AS kept_sha256
-FROM gaps JOIN texts USING (doc_id) GROUP BY doc_id
+    sha256(unhex(string_agg(hex(bytes[low:start - 1]), '' ORDER BY low))) AS kept_sha256,
+    coalesce(any_value(n_words), 0)::BIGINT AS n_repeated_words
+FROM gaps JOIN texts USING (doc_id) LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
 
 
@@ -61,15 +75,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies under repeated 400-byte strings, and a digest of the rest."""
-    trimmed = remove_repeats(Dataset(spark, data_dir).spread("documents"))
+    """How much of each document lies under repeated 400-byte strings, and a digest of the rest.
+
+    `n_repeated_words` counts the words in repeated passages of over 50 words, removed or not.
+    """
+    trimmed = remove_repeats(Dataset(spark, data_dir).spread("documents"), min_words=PASSAGE_WORDS)
     total = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    words = F.aggregate("passages", F.lit(0).cast("long"), lambda n, passage: n + passage.words)
     return trimmed.select(
         "doc_id",
         "n_bytes",
         total.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
     )
 
 

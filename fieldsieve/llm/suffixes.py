@@ -5,20 +5,21 @@ A *slab* is some whole documents end to end, stored as one row. A *window* is a
 bytes of the window, whose first bytes have the smallest hash (a minimizer). Equal windows therefore
 have equal suffixes at their anchors, and only anchored suffixes need sorting (Grabowski and
 Raniszewski, 2015). A *run* is the consecutive windows, starting from `first` to `last`, that share
-an anchor.
+an anchor. `WordWindows` does the same with words in place of bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
 from fieldsieve.llm.batches import Batches, concatenated, eight_bytes_at, pieces, places_within
-from fieldsieve.llm.words import LOW_BYTES, mix
+from fieldsieve.llm.words import LOW_BYTES, mix, spaced_words
 
 # Larger rows would be allocated outside the young generation of the JVM, and make its heap grow.
 SLAB_BYTES = 1 << 18
@@ -32,6 +33,8 @@ SAMPLED_SUFFIXES = f"{RUNS}, suffix binary, is_first boolean, is_repeated boolea
 CELLS = f"{RUNS}, core long, hull long"
 TRIMMED = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+WITH_PASSAGES = f"{TRIMMED}, passages array<struct<start: long, end: long, words: long>>"
+PASSAGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "words": pa.int64()}))
 
 
 def pack_slabs(batches: Batches) -> Batches:
@@ -49,6 +52,11 @@ class Windows:
 
     min_length: int
     depth: int
+    width: ClassVar[int] = 1
+
+    def symbols(self, text: bytes, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """A slab as symbols of `width` bytes, and where among them its documents end."""
+        return text, ends
 
     def runs(self, text: bytes, ends: np.ndarray) -> np.ndarray:
         """Three rows: the anchor and the first and last window of every run in a slab."""
@@ -84,6 +92,8 @@ class Windows:
         parts, held = [], 0
         for batch in batches:
             for row, text, ends, _ in _slabs(batch):
+                symbols, ends = self.symbols(text, ends)
+                text = symbols[self.width - 1 :: self.width]
                 runs = self.runs(text, ends)
                 suffixes = [text[anchor : anchor + self.depth] for anchor in runs[0].tolist()]
                 parts.append(_run_batch(row, *runs, suffix=pa.array(suffixes, pa.binary())))
@@ -102,43 +112,45 @@ class Windows:
         hashes all bytes of the cell's windows, so cells with equal hulls have equal windows.
         """
         for batch in batches:
-            for row, text, _, slab in _slabs(batch):
+            for row, text, ends, slab in _slabs(batch):
+                symbols, _ = self.symbols(text, ends)
                 anchor, first, last = _notes(slab, "anchor", "first", "last")
                 counts = (anchor - first) // size - (anchor - last) // size + 1
                 anchor, first, last = np.repeat([anchor, first, last], counts, axis=1)
                 distance = ((anchor - last) // size + places_within(counts)) * size
                 latest, earliest = anchor - distance, anchor - distance - size + 1
                 first, last = np.maximum(first, earliest), np.minimum(last, latest)
-                core = _digests(text, latest, earliest + self.min_length, seeds=distance)
-                hull = _digests(text, first, last + self.min_length, seeds=distance + 1)
+                core = _digests(symbols, self.width, latest, earliest + self.min_length, distance)
+                hull = _digests(symbols, self.width, first, last + self.min_length, distance + 1)
                 yield _run_batch(row, anchor, first, last, core=core, hull=hull)
 
-    def trim(self, batches: Batches) -> Batches:
+    def trim(self, words: WordWindows | None, batches: Batches) -> Batches:
         """Slabs with weighted runs as their notes, as `TRIMMED` documents.
 
-        A window is removed if the weights of the runs that hold it add up to more than 0.
+        A window is removed if the weights of the runs that hold it add up to more than 0. Given
+        `words`, the documents come `WITH_PASSAGES`. A run's `width` says which windows it holds.
         """
         for batch in batches:
             for _, text, ends, slab in _slabs(batch):
                 starts = np.append(0, ends[:-1]).tolist()
                 removed: list[list[tuple[int, int]]] = [[] for _ in starts]
-                runs = _notes(slab, "first", "last", "weight")
-                for doc, start, end in self._covered(ends, *runs):
+                for doc, start, end in self._covered(ends, slab):
                     removed[doc].append((start - starts[doc], end - starts[doc]))
                 texts = (text[start:end] for start, end in zip(starts, ends))
-                yield pa.record_batch(
-                    {
-                        "doc_id": slab["record"]["doc_ids"].values,
-                        "n_bytes": ends - starts,
-                        "removed": pa.array(removed, SPANS),
-                        "kept": pa.array(map(_without, texts, removed), pa.binary()),
-                    }
-                )
-
-    def _covered(
-        self, ends: np.ndarray, first: np.ndarray, last: np.ndarray, weight: np.ndarray
-    ) -> list[list[int]]:
-        """Document, start and end of each maximal span of bytes under removed windows."""
+                columns = {
+                    "doc_id": slab["record"]["doc_ids"].values,
+                    "n_bytes": ends - starts,
+                    "removed": pa.array(removed, SPANS),
+                    "kept": pa.array(map(_without, texts, removed), pa.binary()),
+                }
+                if words:
+                    columns["passages"] = words.passages(text, ends, slab)
+                yield pa.record_batch(columns)
+
+    def _covered(self, ends: np.ndarray, slab: pa.StructScalar) -> list[list[int]]:
+        """Document, start and end of each maximal span of symbols under repeated windows."""
+        width, *runs = _notes(slab, "width", "first", "last", "weight")
+        first, last, weight = (values[width == self.width] for values in runs)
         points, point_of = np.unique(np.append(first, last + 1), return_inverse=True)
         removed = np.flatnonzero(np.bincount(point_of, np.append(weight, -weight)).cumsum() > 0)
         start, end = points[removed], points[removed + 1] - 1 + self.min_length
@@ -147,6 +159,30 @@ class Windows:
         return np.column_stack([doc[opens], start[opens], end[np.roll(opens, -1)]]).tolist()
 
 
+@dataclass(frozen=True)
+class WordWindows(Windows):
+    """Windows of `min_length` words, however these are spaced.
+
+    A word's symbol is its hash. Suffixes are sorted by one byte of each, and cells compare all.
+    """
+
+    width: ClassVar[int] = 8
+
+    def symbols(self, text: bytes, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+        hashes, word_starts, _ = spaced_words(text, ends)
+        return hashes.tobytes(), np.searchsorted(word_starts, ends)
+
+    def passages(self, text: bytes, ends: np.ndarray, slab: pa.StructScalar) -> pa.Array:
+        """For each document the maximal runs of words under repeated windows, as `PASSAGES`."""
+        _, word_starts, word_ends = spaced_words(text, ends)
+        starts = np.append(0, ends[:-1])
+        passages: list[list[tuple[int, int, int]]] = [[] for _ in starts]
+        for doc, first, stop in self._covered(np.searchsorted(word_starts, ends), slab):
+            start, end = word_starts[first] - starts[doc], word_ends[stop - 1] - starts[doc]
+            passages[doc].append((start, end, stop - first))
+        return pa.array(passages, PASSAGES)
+
+
 def _slabs(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray, pa.StructScalar]]:
     for slab in batch.to_struct_array():
         record = slab["record"]
@@ -172,8 +208,11 @@ def _run_batch(
     return pa.record_batch({"row": np.full(len(anchor), row), **columns, **more})
 
 
-def _digests(text: bytes, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    strings = (text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+def _digests(
+    symbols: bytes, width: int, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray
+) -> np.ndarray:
+    spans = zip((starts * width).tolist(), (ends * width).tolist())
+    strings = (symbols[start:end] for start, end in spans)
     digests = map(xxhash.xxh3_64_intdigest, strings, seeds.tolist())
     return np.fromiter(digests, np.uint64, len(starts)).view(np.int64)
 

@@ -73,6 +73,16 @@ def tokenize(texts: pa.Array, keep_marks: bool) -> Tokens:
     return Tokens(hashes, np.searchsorted(starts, bounds))
 
 
+def spaced_words(data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the runs between spaces, control characters and `bounds`."""
+    in_word = np.frombuffer(b" " + data + b" ", np.uint8) > 0x20
+    before, after = in_word[:-1], in_word[1:]
+    is_cut = before != after
+    is_cut[bounds] = True
+    starts, ends = np.flatnonzero(is_cut & after), np.flatnonzero(is_cut & before)
+    return _hash_runs(data, starts, ends - starts), starts, ends
+
+
 def _classify_wide_characters(data: np.ndarray, kinds: np.ndarray, is_cut: np.ndarray) -> None:
     for first_byte, width in ((LATIN_MARKS, 2), (GENERAL_MARKS, 3)):
         kinds[np.flatnonzero(data == first_byte)[:, None] + np.arange(width)] = MARK

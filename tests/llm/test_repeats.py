@@ -34,6 +34,29 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return unordered(trimmed)
 
 
+def brute_force_passages(rows: list[tuple], length: int) -> list[tuple]:
+    texts = [(key, list(re.finditer(rb"[^\0- ]+", (text or "").encode()))) for key, text in rows]
+
+    def windows(found: list[re.Match]):
+        words = tuple(word[0] for word in found)
+        return (words[start : start + length] for start in range(len(words) - length + 1))
+
+    counts = Counter(window for _, words in texts for window in windows(words))
+    passages = []
+    for doc_id, words in texts:
+        covered = bytearray(len(words))
+        for start, window in enumerate(windows(words)):
+            if counts[window] > 1:
+                covered[start : start + length] = b"x" * length
+        runs = (run.span() for run in re.finditer(b"x+", covered))
+        passages.append((doc_id, [(words[a].start(), words[b - 1].end(), b - a) for a, b in runs]))
+    return unordered(passages)
+
+
+def passages_of(frame) -> list[tuple]:
+    return unordered((row.doc_id, list(map(tuple, row.passages))) for row in frame.collect())
+
+
 def plain(frame) -> list[tuple]:
     rows = frame.collect()
     return unordered(
@@ -95,6 +118,40 @@ def test_an_index_grows_batch_by_batch_and_keeps_few_levels(spark, tmp_path):
         RepeatIndex.create(spark, str(tmp_path))
 
 
+def test_passages_of_words_are_found_across_additions_and_change_no_cut(spark, tmp_path):
+    words = prose(1, 51).split()
+    earlier = patchwork(1, 15, 700) + [
+        (1, " ".join(words)),
+        (2, " ".join(words[:25])),
+        (3, " ".join(words[25:])),
+        (4, "a " * 51),
+        (5, "b " * 52),
+        (6, prose(6, 40_000) + " " + prose(6, 51)),
+        (None, None),
+    ]
+    later = patchwork(2, 15, 700) + [
+        (7, "é " + " \r\n\t".join(words) + "\0é"),
+        *[(8, prose(8, 55))] * 2,
+        (None, " "),
+    ]
+    RepeatIndex.create(spark, str(tmp_path), min_words=51).add(table(spark, earlier))
+    reopened = RepeatIndex(spark, str(tmp_path))
+    reopened.add(table(spark, later))
+    trimmed = reopened.deduplicated()
+    assert passages_of(trimmed) == brute_force_passages(earlier + later, 51)
+    assert plain(trimmed) == brute_force(earlier + later, 400)
+
+
+def test_the_query_counts_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
+    enough, one_short = (" ".join(f"{n}w{size}" for n in range(size)) for size in (51, 50))
+    rows = [(1, f"a {enough} b"), (2, f"c {enough}"), (3, f"d {one_short}"), (4, f"{one_short} e")]
+    table(spark, [*rows, (5, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(repeated_passages(spark, str(tmp_path)).orderBy("doc_id"))
+    assert [row["n_removed"] for row in found] == [0] * 5
+    assert [row["n_repeated_words"] for row in found] == [51, 51, 0, 0, 0]
+    assert_same_rows(found, sql_rows(duckdb_over(str(tmp_path)), REPEATED_PASSAGES_SQL))
+
+
 def test_a_task_with_much_text_holds_only_a_few_megabytes_of_it(spark, tmp_path, monkeypatch):
     most_bytes, pack_slabs = 5 << 20, suffixes.pack_slabs
 
